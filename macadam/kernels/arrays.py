@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,3 +29,36 @@ def number_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     """The sorted distinct ids of two columns, and both columns as positions among those ids."""
     ids, positions = np.unique(np.concatenate([first, second]), return_inverse=True)
     return ids, positions[: len(first)], positions[len(first) :]
+
+
+def lookup(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted id among sorted ids, or -1 if it is not there."""
+    if not len(sorted_ids):
+        return np.full(len(wanted), -1)
+    positions = np.minimum(np.searchsorted(sorted_ids, wanted), len(sorted_ids) - 1)
+    return np.where(sorted_ids[positions] == wanted, positions, -1)
+
+
+def is_enclosed(block: pa.Table, first: str, second: str, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each vertex of a block with ``<end>_degree`` columns, whether all of its edges are in the block."""
+    held = np.bincount(np.concatenate([a, b]))
+    degree = np.empty(len(held), np.int64)
+    degree[a], degree[b] = values(block, f"{first}_degree"), values(block, f"{second}_degree")
+    return held == degree
+
+
+def in_blocks(kernel: Callable[[pa.Table], pa.Table], max_rows: int) -> Callable:
+    """A ``mapInArrow`` function that shows a kernel at most ``max_rows`` consecutive rows at a time."""
+
+    def run(batches):
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            while sum(map(len, waiting)) >= max_rows:
+                rows = pa.Table.from_batches(waiting)
+                waiting = rows[max_rows:].to_batches()
+                yield from kernel(rows[:max_rows]).to_batches()
+        if sum(map(len, waiting)):
+            yield from kernel(pa.Table.from_batches(waiting)).to_batches()
+
+    return run

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from macadam.functions.parsing import parse_coordinate, parse_id, parse_ids
 from macadam.functions.tags import is_one_way, is_road, tag_value
@@ -11,12 +12,12 @@ from macadam.operators.ordering import newest
 
 def current_nodes(nodes: DataFrame) -> DataFrame:
     """The highest revision of every node. Nodes without a ``node_id`` are dropped."""
-    return newest(nodes.where("node_id IS NOT NULL"), ["node_id"], "revision")
+    return newest(nodes.where("node_id IS NOT NULL"), ["node_id"], _revision())
 
 
 def current_ways(ways: DataFrame) -> DataFrame:
     """The highest revision of every way. Ways without a ``way_id`` are dropped."""
-    return newest(ways.where("way_id IS NOT NULL"), ["way_id"], "revision")
+    return newest(ways.where("way_id IS NOT NULL"), ["way_id"], _revision())
 
 
 def typed_nodes(raw_nodes: DataFrame) -> DataFrame:
@@ -49,3 +50,8 @@ def road_ways(ways: DataFrame) -> DataFrame:
 def two_way_roads(roads: DataFrame) -> DataFrame:
     """Keep the roads that may be travelled in both directions."""
     return roads.where("NOT one_way")
+
+
+def _revision() -> Column:
+    """Extracts may be published without versions."""
+    return F.expr("coalesce(revision, 0)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macadam.functions.geo import hilbert_key, is_located
@@ -17,6 +17,12 @@ from macadam.operators.network.edges import (
 from macadam.scratch import materialize_counted
 from macadam.sinks.tables import write_table
 
+# An edge's coordinates with the smaller id's end first.
+_COORDINATES_BY_ID = (
+    *(f"if(src < dst, src_{axis}, dst_{axis}) AS {axis}_a" for axis in ("lat", "lon")),
+    *(f"if(src < dst, dst_{axis}, src_{axis}) AS {axis}_b" for axis in ("lat", "lon")),
+)
+
 
 @dataclass(frozen=True)
 class RoadGraph:
@@ -78,6 +84,12 @@ class RoadGraph:
         lengths = F.expr("min(dist_m) AS dist_m"), F.expr("min(dist_mm) AS dist_mm")
         return self.routable_edges.groupBy("src", "dst").agg(*lengths)
 
+    @property
+    def placed_arcs(self) -> DataFrame:
+        """``(src, dst, dist_mm, place)``: the arcs, both directions of a link having the link's place."""
+        arcs = self.routable_edges.selectExpr("src", "dst", "dist_mm", *_COORDINATES_BY_ID).dropDuplicates(["src", "dst"])
+        return arcs.select("src", "dst", "dist_mm", _link_place().alias("place"))
+
     @property
     def links(self) -> DataFrame:
         """The pairs ``node_a < node_b`` with an arc in either direction.
@@ -85,14 +97,13 @@ class RoadGraph:
         Also has ``dist_mm``, the coordinates ``lat_a, lon_a, lat_b, lon_b`` and a ``place``.
         """
         ordered = self.routable_edges.where("is_forward").selectExpr(
-            "least(src, dst) AS node_a",
-            "greatest(src, dst) AS node_b",
-            "dist_mm",
-            *(f"if(src < dst, src_{axis}, dst_{axis}) AS {axis}_a" for axis in ("lat", "lon")),
-            *(f"if(src < dst, dst_{axis}, src_{axis}) AS {axis}_b" for axis in ("lat", "lon")),
+            "least(src, dst) AS node_a", "greatest(src, dst) AS node_b", "dist_mm", *_COORDINATES_BY_ID
         )
-        place = F.coalesce(hilbert_key("lat_a", "lon_a"), hilbert_key("lat_b", "lon_b"), F.lit(0))
-        return ordered.dropDuplicates(["node_a", "node_b"]).withColumn("place", place)
+        return ordered.dropDuplicates(["node_a", "node_b"]).withColumn("place", _link_place())
+
+
+def _link_place() -> Column:
+    return F.coalesce(hilbert_key("lat_a", "lon_a"), hilbert_key("lat_b", "lon_b"), F.lit(0))
 
 
 def _vertices(segments: DataFrame) -> DataFrame:

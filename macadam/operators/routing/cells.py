@@ -14,7 +14,9 @@ from pyspark.sql.types import ArrayType, IntegralType, NumericType
 from macadam.kernels.cell_search import pack_cell
 from macadam.operators.network.graph import RoadGraph
 from macadam.scratch import materialize, materialize_observed
-from macadam.session import task_slots
+from macadam.session import shuffle_tasks, task_slots
+
+ALONG, AGAINST = 0, 1
 
 # Larger cells mean fewer steps per search and smaller ones more parallelism.
 MIN_CELL_VERTICES = 16_384
@@ -25,20 +27,20 @@ _MAX_TASKS_PER_SLOT = 16
 _POSITION_BITS = 33
 
 
-def assign_cells(graph: RoadGraph, cell_size: int | None = None) -> DataFrame:
-    """Store the graph's vertices with a ``cell`` each: a run of neighbouring vertices by ``place``.
+def assign_cells(vertices: DataFrame, count: int) -> DataFrame:
+    """Store about ``count`` vertices with a ``cell`` each: a run of neighbouring vertices by ``place``.
 
-    ``cell_size`` is the size to aim for. It defaults to the setting ``spark.macadam.cellVertices``, or
-    else to an even share per task slot. No cell exceeds :data:`MAX_CELL_VERTICES`, even if all its
-    vertices lie on one spot. Cells affect the speed of a search, never its answers.
+    The size to aim for is the setting ``spark.macadam.cellVertices``, or else an even share per task
+    slot. No cell exceeds :data:`MAX_CELL_VERTICES`, even if all vertices lie on one spot. Cells affect
+    the speed of a search, never its answers.
     """
-    spark = graph.vertices.sparkSession
-    share = min(max(graph.size / task_slots(spark), MIN_CELL_VERTICES), MAX_CELL_VERTICES)
-    cell_size = cell_size or float(spark.conf.get("spark.macadam.cellVertices", str(share)))
-    ranges = min(max(math.ceil(graph.size / cell_size), 1), _MAX_RANGES)
+    spark = vertices.sparkSession
+    share = min(max(count / task_slots(spark), MIN_CELL_VERTICES), MAX_CELL_VERTICES)
+    cell_size = float(spark.conf.get("spark.macadam.cellVertices", str(share)))
+    ranges = min(max(math.ceil(count / cell_size), 1), _MAX_RANGES)
     position = f"monotonically_increasing_id() % {1 << _POSITION_BITS}"
     return materialize(
-        graph.vertices.repartitionByRange(ranges, "place", "node_id")
+        vertices.repartitionByRange(ranges, "place", "node_id")
         .sortWithinPartitions("place", "node_id")
         .selectExpr("*", f"int(spark_partition_id() + {ranges} * ({position} div {MAX_CELL_VERTICES})) AS cell")
     )
@@ -55,6 +57,7 @@ class CellGraph:
         arc_count: The number of arcs in them.
         cost_type: ``bigint`` for integer weights, which are summed exactly, else ``double``.
         cost_per_mm: The usual weight of a millimetre of road, to guess how far a search must look.
+        has_closures: Whether scenarios differ in which arcs they may use.
     """
 
     vertices: DataFrame
@@ -63,11 +66,27 @@ class CellGraph:
     arc_count: int
     cost_type: str
     cost_per_mm: float
+    has_closures: bool
 
     @classmethod
     def by_length(cls, graph: RoadGraph) -> CellGraph:
         """The road graph weighted by ``dist_mm``."""
-        return cls.build(assign_cells(graph), graph.arcs)
+        return cls.build(assign_cells(graph.vertices, graph.size), graph.arcs)
+
+    @classmethod
+    def both_ways(cls, graph: RoadGraph) -> CellGraph:
+        """The graph by length, to be searched along the arcs in scenario ``ALONG`` and back in ``AGAINST``."""
+        arcs = (
+            graph.routable_edges.selectExpr(
+                "dist_mm", f"stack(2, src, dst, {ALONG}, dst, src, {AGAINST}) AS (src, dst, open_in)"
+            )
+            .groupBy("src", "dst")
+            .agg(
+                F.expr("min(dist_mm) AS dist_mm"),
+                F.expr(f"if(min(open_in) = max(open_in), {ALONG + AGAINST} - min(open_in), NULL) AS closed_in"),
+            )
+        )
+        return cls.build(assign_cells(graph.vertices, graph.size), arcs)
 
     @classmethod
     def build(cls, vertices: DataFrame, arcs: DataFrame, weight: str = "dist_mm", cost_per_mm: float = 1.0) -> CellGraph:
@@ -81,16 +100,16 @@ class CellGraph:
             ValueError: If a weight is negative, null, NaN or not a number at all.
         """
         weights, cost_type = _checked_weights(arcs, weight)
-        closed_in = "closed_in" if "closed_in" in arcs.columns else "NULL"
+        has_closures = "closed_in" in arcs.columns
+        closed_in = "closed_in" if has_closures else "NULL"
         homed = (
             arcs.selectExpr("bigint(src) AS src", "bigint(dst) AS dst", weights, f"bigint({closed_in}) AS closed_in")
             .join(vertices.selectExpr("node_id AS src", "cell AS src_cell"), "src")
             .join(vertices.selectExpr("node_id AS dst", "cell AS dst_cell"), "dst")
             .selectExpr("*", "explode(if(src_cell = dst_cell, array(src_cell), array(src_cell, dst_cell))) AS cell")
         )
-        spark = arcs.sparkSession
-        tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        packed = homed.repartitionById(tasks, "cell").groupBy("cell").applyInArrow(
+        by_cell = homed.repartitionById(shuffle_tasks(arcs.sparkSession), "cell").groupBy("cell")
+        packed = by_cell.applyInArrow(
             pack_cell,
             "cell int, ids array<bigint>, homes array<int>, degrees array<int>, heads array<int>,"
             f"weights array<{cost_type}>, closed_in array<bigint>",
@@ -100,7 +119,7 @@ class CellGraph:
         )
         if seen["rejected"]:
             raise ValueError(f"Column {weight} holds negative, null or NaN weights")
-        return cls(vertices, cells, seen["cells"], seen["arcs"], cost_type, cost_per_mm)
+        return cls(vertices, cells, seen["cells"], seen["arcs"], cost_type, cost_per_mm, has_closures)
 
     def cost_limit(self, max_cost: float | None = None) -> str:
         """SQL for a cost limit; by default one that no route exceeds."""
@@ -109,9 +128,9 @@ class CellGraph:
         return f"cast({max_cost} AS {self.cost_type})"
 
     def weightless(self) -> CellGraph:
-        """The same arcs, all open and free of cost, for questions of reachability alone."""
-        free = {"weights": F.expr("array_repeat(0L, size(heads))"), "closed_in": F.expr("array_repeat(0L, 0)")}
-        return replace(self, cells=self.cells.withColumns(free), cost_type="bigint")
+        """The same arcs free of cost, for questions of reachability alone."""
+        free = self.cells.withColumn("weights", F.expr("array_repeat(0L, size(heads))"))
+        return replace(self, cells=free, cost_type="bigint")
 
     def visit(
         self, rows: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str, searches_per_lane: int

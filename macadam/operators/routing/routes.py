@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from macadam.functions.geo import great_circle_mm, is_located
 from macadam.functions.parsing import format_route
-from macadam.operators.routing.cells import CellGraph
+from macadam.operators.network.graph import RoadGraph
+from macadam.operators.routing.cells import CellGraph, assign_cells
 from macadam.operators.routing.search import MAX_STEPS, SEARCH, settle, sweep, trace_paths
 from macadam.scratch import materialize
 
@@ -49,7 +50,6 @@ def route_requests(
     Raises:
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
-    scenario = "scenario" if "scenario" in requests.columns else "0"
     max_cost = f"{graph.cost_type}(max_cost)" if "max_cost" in requests.columns else "NULL"
     ends = ("source_lat", "source_lon", "target_lat", "target_lon")
     straight_mm = F.when(is_located(*ends[:2]) & is_located(*ends[2:]), great_circle_mm(*ends)).otherwise(0)
@@ -57,7 +57,7 @@ def route_requests(
         "struct(*) AS request",
         "source",
         "target",
-        f"bigint({scenario}) AS scenario",
+        _scenario(requests),
         f"coalesce({max_cost}, {graph.cost_limit()}) AS max_cost",
     )
     asked = materialize(
@@ -80,35 +80,48 @@ def route_requests(
     return (
         asked.join(answers, [*SEARCH, "target"], "left")
         .withColumn("answer", F.expr("if(answer.cost <= max_cost, answer, NULL)"))
-        .selectExpr(
-            "request.*",
-            f"""CASE WHEN NOT target_known THEN '{UNKNOWN_TARGET}' WHEN NOT source_known THEN '{UNKNOWN_SOURCE}'
-                     WHEN answer IS NULL THEN '{UNREACHABLE}' ELSE '{OK}' END AS status""",
-            "answer.*",
-        )
+        .select("request.*", route_status("answer"), "answer.*")
+    )
+
+
+def route_status(answer: str) -> Column:
+    """The ``status`` of a row of :func:`check_endpoints`, given a column that is null without a route."""
+    return F.expr(
+        f"""CASE WHEN NOT target_known THEN '{UNKNOWN_TARGET}' WHEN NOT source_known THEN '{UNKNOWN_SOURCE}'
+                 WHEN {answer} IS NULL THEN '{UNREACHABLE}' ELSE '{OK}' END AS status"""
     )
 
 
 def shortest_distances(
     graph: CellGraph, sources: DataFrame, *, max_cost: float | None = None, max_steps: int = MAX_STEPS
 ) -> DataFrame:
-    """The route tree ``(source, node_id, cost, hops, pred)`` of each distinct ``source`` that is a vertex.
+    """The route tree of each distinct ``source`` (and ``scenario``, if given) that is a vertex.
+
+    Returns:
+        ``(source, scenario, node_id, cost, hops, pred)`` for every vertex reached within ``max_cost``.
 
     Raises:
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
-    starts = graph.vertices.join(sources.selectExpr("source AS node_id"), "node_id", "left_semi").selectExpr(
-        "node_id AS source", "0 AS scenario", "node_id AS node", "cell", "0 AS cost", "0 AS hops"
+    searches = sources.selectExpr("source AS node_id", _scenario(sources)).distinct()
+    starts = searches.join(graph.vertices, "node_id").selectExpr(
+        "node_id AS source", "scenario", "node_id AS node", "cell", "0 AS cost", "0 AS hops"
     )
     labels = sweep(graph, starts, max_cost, max_steps)
-    return labels.selectExpr("source", "node AS node_id", "cost", "int(hops) AS hops", "pred")
+    return labels.selectExpr(*SEARCH, "node AS node_id", "cost", "int(hops) AS hops", "pred")
 
 
-def shortest_path(graph: CellGraph, source: int | None, target: int | None) -> DataFrame:
-    """One best route as ``(step_no, node_id, lat, lon, cost)``, with the cost so far; no rows if there is none."""
+def shortest_path(graph: RoadGraph, source: int | None, target: int | None, weight: str = "dist_mm") -> DataFrame:
+    """One best route by any weight column of the graph's edges; no rows if there is none.
+
+    Returns:
+        ``(step_no, node_id, lat, lon)`` per vertex, and the total so far under the weight's name.
+    """
+    cells = CellGraph.build(assign_cells(graph.vertices, graph.size), graph.routable_edges.select("src", "dst", weight).distinct(), weight)
     ends = (F.lit(source).cast("bigint").alias("source"), F.lit(target).cast("bigint").alias("target"))
-    route = route_requests(graph, graph.vertices.sparkSession.range(0, 1, 1, 1).select(*ends))
-    return route_vertices(route).join(graph.vertices, "node_id").select("step_no", "node_id", "lat", "lon", "cost")
+    route = route_requests(cells, graph.vertices.sparkSession.range(0, 1, 1, 1).select(*ends))
+    steps = route_vertices(route).join(cells.vertices, "node_id")
+    return steps.select("step_no", "node_id", "lat", "lon", F.col("cost").alias(weight))
 
 
 def route_vertices(routes: DataFrame, *carried: str) -> DataFrame:
@@ -129,3 +142,7 @@ def route_line() -> Column:
     return F.when(F.col("status") == UNKNOWN_TARGET, "").otherwise(
         F.coalesce(format_route("path"), F.col("target").cast("string"))
     )
+
+
+def _scenario(rows: DataFrame) -> str:
+    return "bigint(scenario) AS scenario" if "scenario" in rows.columns else "0L AS scenario"

@@ -71,7 +71,7 @@ def settle(
     Raises:
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
-    state, seen = _store(_initial_state(graph, starts, goals))
+    state, seen = _store(graph, _initial_state(graph, starts, goals))
     retired, guessing, step = [], goals is not None, 0
     while seen["pending"] or (guessing and seen["missed"]):
         if step == max_steps:
@@ -79,7 +79,7 @@ def settle(
         widening = guessing and (step == _GUESSING_STEPS or not seen["pending"])
         guessing = guessing and not widening
         live, spent = state, [state]
-        if widening and _may_sweep_in_vain(graph, seen["missed"]):
+        if widening and _may_sweep_in_vain(graph, seen["boundless"]):
             live = materialize(_without_hopeless_goals(graph, state))
             spent.append(live)
         elif step > _GUESSING_STEPS and step.bit_count() == 1 and seen["rows"] >= _RETIRE_FROM_ROWS:
@@ -90,7 +90,7 @@ def settle(
             visitors = _open_ended(graph, live, max_cost, awake="pending")
         else:
             visitors = _goal_directed(live, guessing, widening)
-        state, seen = _store(_keep_best(live, _cross_cells(graph, visitors, keep_via)))
+        state, seen = _store(graph, _keep_best(live, _cross_cells(graph, visitors, keep_via)))
         discard(*spent)
         step += 1
     return reduce(DataFrame.unionByName, retired, state).where("cost IS NOT NULL")
@@ -161,9 +161,15 @@ def _label_schema(graph: CellGraph) -> str:
     return f"source bigint, scenario bigint, node bigint, cost {graph.cost_type}, hops bigint, pred bigint"
 
 
-def _store(state: DataFrame) -> tuple[DataFrame, dict]:
-    missing = f"approx_count_distinct(if({_MISSED}, xxhash64(source, scenario), NULL), 0.1)"
-    return materialize_observed(state, rows="count(*)", pending="count_if(pending)", missed=missing)
+def _store(graph: CellGraph, state: DataFrame) -> tuple[DataFrame, dict]:
+    boundless = f"{_MISSED} AND max_cost = {graph.cost_limit()}"
+    return materialize_observed(
+        state,
+        rows="count(*)",
+        pending="count_if(pending)",
+        missed=f"count_if({_MISSED})",
+        boundless=f"approx_count_distinct(if({boundless}, xxhash64(source, scenario), NULL), 0.1)",
+    )
 
 
 def _initial_state(graph: CellGraph, starts: DataFrame, goals: DataFrame | None) -> DataFrame:
@@ -270,14 +276,20 @@ def _without_hopeless_goals(graph: CellGraph, state: DataFrame) -> DataFrame:
     One shared sweep gives every vertex the least random rank among the sources that reach it. Whatever
     reaches a source reaches its reachable goals too, so a goal ranked after its source is not one.
     """
-    missed = state.where(_MISSED)
-    sources = state.where("entry AND pred IS NULL").join(missed, SEARCH, "left_semi")
-    shared, unlimited = ("0 AS source", "0 AS scenario", "node", "cell"), graph.weightless().cost_limit()
+    free = graph.weightless()
+    rows = state.withColumn("network", F.expr("scenario" if graph.has_closures else "0L"))
+    missed = rows.where(_MISSED)
+    sources = rows.where("entry AND pred IS NULL").join(missed, SEARCH, "left_semi")
+    shared = ("0 AS source", "network AS scenario", "node", "cell")
     ranks = settle(
-        graph.weightless(),
-        sources.selectExpr(*shared, "shiftrightunsigned(xxhash64(node), 2) AS cost", "0 AS hops"),
-        missed.unionByName(sources).selectExpr(*shared, f"{unlimited} AS max_cost", f"{unlimited} AS guess"),
-    ).selectExpr("node", "cost AS rank")
-    source_ranks = sources.join(ranks, "node").groupBy(*SEARCH).agg(F.max("rank").alias("source_rank"))
-    hopeless = missed.join(source_ranks, SEARCH).join(ranks, "node", "left").where("rank IS NULL OR rank > source_rank")
+        free,
+        sources.selectExpr(*shared, "xxhash64(node) AS cost", "0 AS hops"),
+        missed.unionByName(sources).selectExpr(*shared, *(f"{free.cost_limit()} AS {n}" for n in ("max_cost", "guess"))),
+    ).selectExpr("scenario AS network", "node", "cost AS rank")
+    source_ranks = sources.join(ranks, ["network", "node"]).groupBy(*SEARCH).agg(F.max("rank").alias("source_rank"))
+    hopeless = (
+        missed.join(source_ranks, SEARCH)
+        .join(ranks, ["network", "node"], "left")
+        .where("rank IS NULL OR rank > source_rank")
+    )
     return state.join(hopeless, [*SEARCH, "node"], "left_anti")

@@ -1,0 +1,55 @@
+"""Jobs that start from raw files: map XML and request text."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macadam import job
+from macadam.functions.parsing import format_ids
+from macadam.operators.network import importing
+from macadam.operators.network.elements import typed_nodes, typed_ways
+from macadam.plans.outputs import output_folder
+from macadam.scratch import scratch_path
+from macadam.sources import osm_xml, text
+from macadam.sources.files import unpack_files
+from macadam.sources.tables import DataFolder
+
+
+def run_routing_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole job on the archived map and request files, and return every line that it wrote."""
+    folder = output_folder(spark, output_dir)
+    extracts, requests = _unpacked(spark, data_dir, "extract_files"), _unpacked(spark, data_dir, "request_files")
+    job.run_routing_job(spark, extracts, requests, f"{folder}/adjacency", f"{folder}/routes")
+    adjacency, routes = (
+        text.read_lines(spark, f"{folder}/{name}").select(F.lit(name).alias("output_name"), "line_no", "line_text")
+        for name in ("adjacency", "routes")
+    )
+    return adjacency.unionByName(routes)
+
+
+def import_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the XML extracts into node and way tables, and report what became of each file's elements."""
+    return importing.import_extracts(spark, _unpacked(spark, data_dir, "extract_files"), output_folder(spark, output_dir))
+
+
+def read_osm_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every node element of the XML extracts, repeats included."""
+    nodes = typed_nodes(osm_xml.read_osm_nodes(spark, _unpacked(spark, data_dir, "extract_files")))
+    return nodes.selectExpr("file_name", "node_id", "revision", "lat", "lon", "greatest(size(tags), 0) AS tag_count")
+
+
+def read_osm_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every way element of the XML extracts, with its nodes and tags in document order."""
+    ways = typed_ways(osm_xml.read_osm_ways(spark, _unpacked(spark, data_dir, "extract_files")))
+    tags = F.expr("concat_ws('|', transform(tags, tag -> concat(coalesce(tag.k, ''), '=', coalesce(tag.v, ''))))")
+    return ways.select("file_name", "way_id", "revision", format_ids("refs").alias("refs"), tags.alias("tags"))
+
+
+def read_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the lines of the request files and read their source and target."""
+    return text.read_route_requests(spark, _unpacked(spark, data_dir, "request_files"))
+
+
+def _unpacked(spark: SparkSession, data_dir: str, archive: str) -> str:
+    return unpack_files(DataFolder(spark, data_dir).table(archive), scratch_path(spark, archive))

@@ -1,0 +1,57 @@
+"""Jobs that summarize the map, its traffic and the demand for routes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from macadam.operators.insights import centrality, demand, speeds, summaries
+from macadam.sources.tables import DataFolder
+
+
+def editor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which accounts last edited the nodes, and whose vertices lack usable coordinates."""
+    data = DataFolder(spark, data_dir)
+    return summaries.editor_summary(data.nodes(), data.roads())
+
+
+def road_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the tags on roads, to show which ones a routing rule can rely on."""
+    return summaries.road_tag_usage(DataFolder(spark, data_dir).roads())
+
+
+def network_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the network by road class and direction rule."""
+    data = DataFolder(spark, data_dir)
+    return summaries.network_length_summary(data.roads(), data.nodes())
+
+
+def demand_between_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the origin-destination matrix of requests between map tiles."""
+    data = DataFolder(spark, data_dir)
+    return demand.demand_between_tiles(data.requests(), data.nodes())
+
+
+def top_route_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the 100 most requested pairs, whose routes are worth caching."""
+    return demand.top_route_pairs(DataFolder(spark, data_dir).requests())
+
+
+def approx_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distinct sources and pairs per day and rolling week, to size searches and caches."""
+    return demand.daily_demand(DataFolder(spark, data_dir).requests())
+
+
+def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each road's congested, typical and free-flow speed."""
+    data = DataFolder(spark, data_dir)
+    return speeds.speed_percentiles(data.speed_readings(), data.roads())
+
+
+def approx_reach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many vertices lie within ten arcs of each vertex."""
+    return centrality.approx_reach_counts(DataFolder(spark, data_dir).graph())
+
+
+def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of all shortest routes that pass through each vertex."""
+    return centrality.approx_betweenness(DataFolder(spark, data_dir).graph())

@@ -1,0 +1,64 @@
+"""Jobs that train a model, store it or its score, and return its predictions."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macadam.learning import origins, road_class, road_speed, route_distance
+from macadam.operators.routing.cells import CellGraph
+from macadam.operators.routing.routes import route_requests
+from macadam.plans.outputs import output_folder
+from macadam.scratch import materialize
+from macadam.sinks.tables import write_table
+from macadam.sources.tables import DataFolder
+
+# By default, models learn from what happened before this instant and predict the rest.
+TRAIN_BEFORE = datetime(2025, 3, 24, tzinfo=UTC)
+
+
+def learn_route_distance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
+    """Route the earlier requests, learn their lengths, and predict the later ones' without a search."""
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
+    graph = CellGraph.by_length(data.graph())
+    trips = materialize(route_distance.located_trips(data.requests(), graph.vertices))
+    is_early = F.col("requested_at") < train_before
+    routed = route_requests(graph, trips.where(is_early), paths=False)
+    route_distance.train_distance_model(routed).write().overwrite().save(f"{folder}/model")
+    predictions = route_distance.predict_distances(PipelineModel.load(f"{folder}/model"), trips.where(~is_early))
+    return predictions.select("request_id", "straight_mm", "predicted_mm")
+
+
+def learn_road_speed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
+    """Learn road speeds from the earlier readings, predict the later ones, and store the model and its error."""
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
+    readings = materialize(road_speed.describe_readings(data.speed_readings(), data.roads()))
+    is_early = F.col("observed_at") < train_before
+    model = road_speed.SpeedModel.train(readings.where(is_early)).save(f"{folder}/model")
+    predictions = materialize(model.predict(readings.where(~is_early)))
+    write_table(road_speed.error_report(predictions, readings.where(is_early)), f"{folder}/errors")
+    return predictions.select("reading_id", "way_id", "predicted_kmh")
+
+
+def learn_road_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict every road's class with a model that has not seen that road, and store the accuracy."""
+    data = DataFolder(spark, data_dir)
+    predictions = materialize(road_class.predict_road_classes(data.graph(), data.roads()))
+    write_table(road_class.accuracy_report(predictions), output_folder(spark, output_dir))
+    return predictions
+
+
+def cluster_request_origins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group the requests' origins around eight centres, as candidate regions for depots, and store the centres."""
+    data = DataFolder(spark, data_dir)
+    clustered = origins.cluster_origins(data.requests(), data.nodes())
+    centres = clustered.groupBy("cluster_no", "centre_lat", "centre_lon").agg(F.sum("requests").alias("requests"))
+    write_table(centres, output_folder(spark, output_dir))
+    return clustered

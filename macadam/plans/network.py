@@ -1,0 +1,128 @@
+"""Jobs that build the road graph, show each stage of it, and export it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macadam.functions.geo import is_located
+from macadam.functions.parsing import format_ids
+from macadam.operators.network import edges, elements, streets
+from macadam.operators.topology import partitioning
+from macadam.plans.outputs import output_folder
+from macadam.sinks import text
+from macadam.sinks.tables import write_table
+from macadam.sources.tables import DataFolder
+from macadam.sources.text import read_lines
+
+_LOCATED_EDGE = ("src", "dst", "src_lat", "src_lon", "dst_lat", "dst_lon")
+
+
+def build_road_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the graph's vertex and edge tables, and return the edges with their lengths."""
+    stored = DataFolder(spark, data_dir).graph().save(output_folder(spark, output_dir))
+    return stored.edges.select(*_LOCATED_EDGE, "dist_mm")
+
+
+def write_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False) -> DataFrame:
+    """Export the graph as text, one line per vertex, and return the lines as read back."""
+    folder = output_folder(spark, output_dir)
+    text.write_adjacency(edges.adjacency_list(DataFolder(spark, data_dir).graph().edges), folder, single_file)
+    return read_lines(spark, folder).selectExpr("bigint(substring_index(line_text, ' ', 1)) AS src", "line_no", "line_text")
+
+
+def write_graph_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the graph by map tile, so that a region loads alone, and count what each tile holds."""
+    vertices, arcs = partitioning.write_tiles(DataFolder(spark, data_dir).graph(), output_folder(spark, output_dir))
+    return partitioning.summarize_tiles(vertices, arcs)
+
+
+def road_geometries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each road's line as well-known text, with its length, for map tools."""
+    data = DataFolder(spark, data_dir)
+    return write_table(streets.road_geometries(data.roads(), data.table("map_nodes")), output_folder(spark, output_dir))
+
+
+def merge_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join touching ways of one name into streets."""
+    data = DataFolder(spark, data_dir)
+    return streets.merge_streets(data.roads(), data.nodes())
+
+
+def node_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each node its current coordinates, and say whether they are usable."""
+    return DataFolder(spark, data_dir).nodes().select("node_id", "lat", "lon", is_located().alias("located"))
+
+
+def way_node_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each way, road or not, its current node ids in drawing order."""
+    return DataFolder(spark, data_dir).ways().select("way_id", format_ids("refs").alias("refs"))
+
+
+def road_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ways that are roads, with class, direction rule and nodes."""
+    return _flat_roads(DataFolder(spark, data_dir).roads())
+
+
+def two_way_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the roads that are open in both directions."""
+    return _flat_roads(elements.two_way_roads(DataFolder(spark, data_dir).roads())).drop("one_way")
+
+
+def forward_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every road into pairs of consecutive nodes."""
+    return edges.forward_segments(DataFolder(spark, data_dir).roads())
+
+
+def reverse_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the segments of two-way roads against their drawing order."""
+    return edges.reverse_segments(DataFolder(spark, data_dir).roads())
+
+
+def directed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every segment in each direction in which it may be travelled."""
+    return edges.directed_edges(DataFolder(spark, data_dir).roads())
+
+
+def dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that traffic can enter but not leave, and say whether a node declares them."""
+    data = DataFolder(spark, data_dir)
+    declared = data.nodes().selectExpr("node_id", "true AS declared")
+    return edges.dead_ends(edges.directed_edges(data.roads())).join(declared, "node_id", "left").fillna({"declared": False})
+
+
+def pad_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the edges, with one to nowhere for each dead end."""
+    return edges.pad_dead_ends(directed_edges(spark, data_dir).select("src", "dst"))
+
+
+def edge_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the edges that leave a declared node the coordinates of both ends."""
+    return edges.edge_coordinates(pad_dead_ends(spark, data_dir), DataFolder(spark, data_dir).nodes()).select(*_LOCATED_EDGE)
+
+
+def edge_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every edge by its great-circle length."""
+    return edges.edge_lengths(edge_coordinates(spark, data_dir)).select("src", "dst", "dist_mm")
+
+
+def drop_isolated_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the nodes that lie on a road segment."""
+    nodes = DataFolder(spark, data_dir).nodes().select("node_id", "lat", "lon")
+    return edges.drop_isolated_vertices(nodes, forward_segments(spark, data_dir))
+
+
+def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the graph's edges once each, with the number of copies that overlapping roads gave."""
+    return edges.distinct_edges(DataFolder(spark, data_dir).graph().edges)
+
+
+def adjacency_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where one step leads from each vertex."""
+    adjacency = edges.adjacency_list(DataFolder(spark, data_dir).graph().edges)
+    return adjacency.withColumn("neighbours", format_ids("neighbours"))
+
+
+def _flat_roads(roads: DataFrame) -> DataFrame:
+    ref_count = F.expr("greatest(size(refs), 0) AS ref_count")
+    return roads.select("way_id", "highway", "one_way", ref_count, format_ids("refs").alias("refs"))

@@ -1,0 +1,47 @@
+"""Jobs that find, and sometimes repair, mistakes in the map."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from macadam.operators.network import quality
+from macadam.operators.spatial import lines, points
+from macadam.plans.outputs import output_folder
+from macadam.sinks.tables import write_table
+from macadam.sources.tables import DataFolder
+
+
+def validate_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a report of the faulty nodes and roads."""
+    data = DataFolder(spark, data_dir)
+    return write_table(quality.validate_map(data.table("map_nodes"), data.roads()), output_folder(spark, output_dir))
+
+
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where roads name nodes that the map lacks."""
+    data = DataFolder(spark, data_dir)
+    return quality.dangling_references(data.roads(), data.nodes())
+
+
+def oneway_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the roads that the strict one-way rule reads differently from their mappers."""
+    return quality.oneway_audit(DataFolder(spark, data_dir).roads())
+
+
+def near_miss_road_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the roads that stop within five metres of another without joining it."""
+    return points.near_miss_road_ends(DataFolder(spark, data_dir).graph())
+
+
+def crossings_without_junction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the roads that cross at ground level without a shared node."""
+    data = DataFolder(spark, data_dir)
+    return lines.crossings_without_junction(data.roads(), data.nodes())
+
+
+def merge_coincident_vertices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the arcs with vertices within a metre of each other merged, and list the merged vertices."""
+    graph = DataFolder(spark, data_dir).graph()
+    groups = points.coincident_vertices(graph.vertices)
+    write_table(points.merge_vertices(graph, groups), output_folder(spark, output_dir))
+    return groups

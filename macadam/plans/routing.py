@@ -1,0 +1,179 @@
+"""Jobs that search the road graph."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macadam.functions.times import utc_hour
+from macadam.operators.network.edges import drop_isolated_vertices, forward_segments
+from macadam.operators.routing import alternatives, labels, landmarks, profiles, reports, routes, shortcuts, turns
+from macadam.operators.routing.batches import LOT_REQUESTS, answer_missing
+from macadam.operators.routing.cells import CellGraph
+from macadam.plans.outputs import flat_routes, output_folder
+from macadam.scratch import materialize, materialize_counted
+from macadam.sinks import text
+from macadam.sinks.tables import KeyedTable, write_table
+from macadam.sources.tables import DataFolder
+from macadam.sources.text import read_lines
+
+ROUTE_COLUMNS = ("request_id", "source", "target", "status", "dist_mm", "hops", "route")
+
+
+def route_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every request's status, length and shortest route."""
+    data = DataFolder(spark, data_dir)
+    answers = routes.route_requests(CellGraph.by_length(data.graph()), _requests(data))
+    return write_table(flat_routes(answers).select(*ROUTE_COLUMNS), output_folder(spark, output_dir))
+
+
+def write_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False) -> DataFrame:
+    """Write the routes as text in request order, working in stored lots, and return the lines as read back.
+
+    The first lot is answered on its own. The rest is then found from the stored answers alone, just as it
+    is when the job is started again with the same ``output_dir`` after a stop.
+    """
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
+    graph, answers = CellGraph.by_length(data.graph()), KeyedTable(spark, f"{folder}/answers", ["request_id"])
+    requests, count = materialize_counted(_requests(data))
+    if answer_missing(graph, requests, answers, lot_size=min(count // 2 + 1, LOT_REQUESTS), max_lots=1):
+        answer_missing(graph, requests, answers)
+    text.write_routes(answers.read(), f"{folder}/text", single_file)
+    return read_lines(spark, f"{folder}/text").select("line_no", "line_text")
+
+
+def check_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every request whether its ends are vertices, without any search."""
+    data = DataFolder(spark, data_dir)
+    return routes.check_endpoints(_requests(data), drop_isolated_vertices(data.nodes(), forward_segments(data.roads())))
+
+
+def shortest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each landmark's route tree over the whole network."""
+    data = DataFolder(spark, data_dir)
+    trees = routes.shortest_distances(CellGraph.by_length(data.graph()), data.landmarks().selectExpr("node_id AS source"))
+    return trees.selectExpr("source", "node_id", "cost AS dist_mm", "hops", "pred")
+
+
+def shortest_path(
+    spark: SparkSession, data_dir: str, source: int | None = None, target: int | None = None, weight: str = "dist_mm"
+) -> DataFrame:
+    """List the vertices of one best route, by default from the first landmark to the last."""
+    data = DataFolder(spark, data_dir)
+    if source is None or target is None:
+        first, last = data.landmarks().select(F.min_by("node_id", "landmark_id"), F.max_by("node_id", "landmark_id")).first()
+        source, target = first if source is None else source, last if target is None else target
+    return routes.shortest_path(data.graph(), source, target, weight)
+
+
+def hop_limited_distances(spark: SparkSession, data_dir: str, max_hops: int = 8) -> DataFrame:
+    """Find the cheapest way from each depot to every vertex within a few arcs of it."""
+    starts, arcs = _depot_labels(spark, data_dir)
+    return labels.hop_limited_distances(starts, arcs, max_hops).selectExpr("source", "node_id", "cost AS dist_mm", "hops")
+
+
+def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cheapest way from each depot to every vertex in exactly two arcs."""
+    starts, arcs = _depot_labels(spark, data_dir)
+    return labels.cheapest_offers(labels.cheapest_offers(starts, arcs), arcs).withColumnRenamed("cost", "dist_mm")
+
+
+def merge_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each depot's routes of up to two arcs, marking those that the second arc opened or improved."""
+    starts, arcs = _depot_labels(spark, data_dir)
+    first_hop = materialize(labels.cheapest_offers(starts, arcs))
+    merged = labels.merge_labels(starts.unionByName(first_hop), labels.cheapest_offers(first_hop, arcs))
+    return merged.withColumnRenamed("cost", "dist_mm")
+
+
+def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route every request by travel time at the roads' measured speeds."""
+    data = DataFolder(spark, data_dir)
+    answers = routes.route_requests(profiles.by_travel_time(data.graph(), data.speed_readings()), _requests(data))
+    return flat_routes(answers, "travel_ms").select("request_id", "status", "travel_ms", "route")
+
+
+def departure_hour_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every request's least travel time in the traffic usual at its hour of the day."""
+    data = DataFolder(spark, data_dir)
+    requests = data.requests().select("request_id", "source", "target", utc_hour("requested_at").alias("departure_hour"))
+    answers = routes.route_requests(
+        profiles.by_hourly_travel_time(data.graph(), data.speed_readings()),
+        requests.withColumn("scenario", profiles.hour_scenario("departure_hour")),
+        paths=False,
+    )
+    return answers.selectExpr("request_id", "departure_hour", "status", "cost AS travel_ms")
+
+
+def car_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route every request over the roads and directions that a car may use."""
+    data = DataFolder(spark, data_dir)
+    answers = routes.route_requests(profiles.for_cars(data.graph(), data.roads()), _requests(data))
+    return flat_routes(answers).select("request_id", "status", "dist_mm", "route")
+
+
+def turn_restricted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route every request without making a forbidden turn."""
+    data = DataFolder(spark, data_dir)
+    answers = turns.turn_restricted_routes(data.graph(), data.turn_restrictions(), _requests(data))
+    return flat_routes(answers).select("request_id", "status", "dist_mm", "route")
+
+
+def alternative_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each request up to two routes that are not much longer than the best, yet clearly differ from it."""
+    data = DataFolder(spark, data_dir)
+    return flat_routes(alternatives.alternative_routes(data.graph(), _requests(data))).drop("path")
+
+
+def route_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every request's route street by street."""
+    data = DataFolder(spark, data_dir)
+    return reports.route_directions(data.graph(), data.roads(), _requests(data))
+
+
+def route_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each requested trip with the straight line and the way back, to expose missing links."""
+    data = DataFolder(spark, data_dir)
+    return reports.route_detours(data.graph(), _requests(data))
+
+
+def edge_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the requests and accounts whose shortest routes use each arc."""
+    data = DataFolder(spark, data_dir)
+    return reports.edge_loads(CellGraph.by_length(data.graph()), data.requests()).withColumnRenamed("weight", "dist_mm")
+
+
+def closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the local diversion for each road if that road alone were closed."""
+    data = DataFolder(spark, data_dir)
+    return reports.closure_detours(data.graph(), data.roads())
+
+
+def landmark_distance_bounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the distances to and from the landmarks, and bracket every request's length with them."""
+    data = DataFolder(spark, data_dir)
+    distances = write_table(landmarks.landmark_distances(data.graph(), data.landmarks()), output_folder(spark, output_dir))
+    return landmarks.distance_bounds(distances, _requests(data)).select("request_id", "lower_mm", "upper_mm")
+
+
+def build_shortcut_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a hierarchy of shortcuts with which any route takes few arcs."""
+    return write_table(shortcuts.build_shortcut_index(DataFolder(spark, data_dir).graph()), output_folder(spark, output_dir))
+
+
+def shortcut_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request's exact length from the shortcut hierarchy."""
+    data = DataFolder(spark, data_dir)
+    graph = data.graph()
+    answers = shortcuts.shortcut_distances(graph, shortcuts.build_shortcut_index(graph), _requests(data))
+    return answers.selectExpr("request_id", "status", "cost AS dist_mm")
+
+
+def _requests(data: DataFolder) -> DataFrame:
+    return data.requests().select("request_id", "source", "target")
+
+
+def _depot_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    data = DataFolder(spark, data_dir)
+    graph = data.graph()
+    return labels.start_labels(data.depots(), graph.vertices), graph.arcs

@@ -1,0 +1,30 @@
+"""Each job's result stated in plain DuckDB SQL, over views named like the tables of a data folder.
+
+The statements favour being obviously right over being fast, and the tests hold the jobs to them. A
+query may use the relations defined in ``shared``, and may repeat any script's text as ``$name``.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from importlib.resources import files
+from string import Template
+
+
+def statements() -> dict[str, str]:
+    """A complete statement per job name."""
+    return {name: statement(query) for name, query in _scripts().items()}
+
+
+def statement(query: str) -> str:
+    """Complete a query with the shared relations."""
+    text, scripts = f"WITH\n$tables,\n$graph,\n$derived\nSELECT * FROM (\n{query}\n)", _scripts() | _scripts("shared")
+    while (expanded := Template(text).safe_substitute(scripts)) != text:
+        text = expanded
+    return text
+
+
+@cache
+def _scripts(*folder: str) -> dict[str, str]:
+    scripts = (file for file in files(__name__).joinpath(*folder).iterdir() if file.name.endswith(".sql"))
+    return dict(sorted((file.name.removesuffix(".sql"), file.read_text(encoding="utf-8").strip()) for file in scripts))

@@ -1,0 +1 @@
+SELECT src, neighbours FROM adjacency

@@ -1,0 +1 @@
+SELECT src, dst, dist_mm FROM edges

@@ -1,0 +1 @@
+SELECT node_id, lat, lon, located FROM nodes

@@ -1,0 +1 @@
+SELECT src, dst FROM padded

@@ -1,0 +1,3 @@
+WITH nodes AS (FROM edited_nodes), ways AS (FROM edited_ways),
+$graph
+SELECT src, neighbours FROM adjacency

@@ -22,3 +22,8 @@ def create_session(app_name: str = "macadam", settings: Mapping[str, str] | None
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """A partition count for shuffles whose small input hides much work, and so must not be coalesced."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

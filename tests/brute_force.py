@@ -1,0 +1,148 @@
+"""Slow and obviously right versions of the graph algorithms, in plain Python."""
+
+from __future__ import annotations
+
+import heapq
+import math
+import re
+from collections import defaultdict
+
+
+def read_id(text):
+    return int(text) if text and re.fullmatch(r"-?[0-9]+", text) and -(2**63) <= int(text) < 2**63 else None
+
+
+def read_coordinate(text):
+    return float(text) if text and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) else None
+
+
+def length_mm(a, b):
+    lat_a, lon_a, lat_b, lon_b = (degrees or 0.0 for degrees in (*a, *b))
+    across = math.cos(math.radians(lat_a)) * math.cos(math.radians(lat_b))
+    h = math.sin(math.radians(lat_b - lat_a) / 2) ** 2 + across * math.sin(math.radians(lon_b - lon_a) / 2) ** 2
+    return math.floor(2 * 6_371_000_000 * math.asin(math.sqrt(min(max(h, 0), 1))) + 0.5)
+
+
+def successors(arcs):
+    """``{src: [(dst, weight)]}`` for ``(src, dst, weight)`` triples."""
+    onward = defaultdict(list)
+    for src, dst, weight in arcs:
+        onward[src].append((dst, weight))
+    return onward
+
+
+def route_tree(onward, source, targets=None):
+    """``{vertex: (cost, hops, pred)}`` in order of cost, stopping once all targets are settled."""
+    tree, queue, waiting = {}, [(0, 0, None, source)], set(targets or [])
+    while queue and (waiting or targets is None):
+        cost, hops, pred, vertex = heapq.heappop(queue)
+        if vertex not in tree:
+            tree[vertex] = (cost, hops, pred)
+            waiting.discard(vertex)
+            for dst, weight in onward.get(vertex, ()):
+                heapq.heappush(queue, (cost + weight, hops + 1, vertex, dst))
+    return tree
+
+
+def best_routes(vertices, arcs, pairs):
+    """``{(source, target): (status, cost, path)}``."""
+    onward, targets, answers = successors(arcs), defaultdict(set), {}
+    for source, target in pairs:
+        if target not in vertices:
+            answers[source, target] = ("unknown_target", None, None)
+        elif source not in vertices:
+            answers[source, target] = ("unknown_source", None, None)
+        else:
+            targets[source].add(target)
+    for source, wanted in targets.items():
+        tree = route_tree(onward, source, wanted)
+        for target in wanted:
+            path = [target]
+            while target in tree and path[-1] != source:
+                path.append(tree[path[-1]][2])
+            found = target in tree
+            answers[source, target] = ("ok", tree[target][0], path[::-1]) if found else ("unreachable", None, None)
+    return answers
+
+
+def neighbours(pairs, both_ways=True):
+    around = defaultdict(set)
+    for a, b, *_ in pairs:
+        around[a].add(b)
+        if both_ways:
+            around[b].add(a)
+    return around
+
+
+def reachable(around, start, max_hops=math.inf, barred=()):
+    """The vertices within some hops of a start, never using the ``barred`` pairs."""
+    seen, frontier, hops = {start}, {start}, 0
+    while frontier and hops < max_hops:
+        frontier = {b for a in frontier for b in around.get(a, ()) if b not in seen and (a, b) not in barred}
+        seen |= frontier
+        hops += 1
+    return seen
+
+
+def components(vertices, forward, backward=None):
+    """``{vertex: the set of vertices that it reaches and is reached from}``."""
+    members = {}
+    for vertex in vertices:
+        if vertex not in members:
+            group = reachable(forward, vertex)
+            if backward is not None:
+                group &= reachable(backward, vertex)
+            members.update(dict.fromkeys(group, group))
+    return members
+
+
+def kruskal(links):
+    """The minimum spanning forest of ``(a, b, length)`` links."""
+    tree_of, forest = {}, []
+    for a, b, length in sorted(links, key=lambda link: (link[2], link[0], link[1])):
+        small, large = sorted((tree_of.setdefault(a, {a}), tree_of.setdefault(b, {b})), key=len)
+        if small is not large:
+            forest.append((a, b, length))
+            large |= small
+            tree_of.update(dict.fromkeys(small, large))
+    return forest
+
+
+def bridges(links):
+    """``(a, b, size of the smaller side)``, by growing both sides of each link until they meet or one ends."""
+    around, found = neighbours(links), []
+    for a, b, *_ in links:
+        sides, waiting = ({a}, {b}), ([a], [b])
+        met = False
+        while not met and waiting[turn := int(len(sides[1]) < len(sides[0]))]:
+            vertex = waiting[turn].pop(0)
+            onward = {other for other in around[vertex] if {vertex, other} != {a, b}} - sides[turn]
+            met = not onward.isdisjoint(sides[1 - turn])
+            sides[turn].update(onward)
+            waiting[turn].extend(onward)
+        if not met:
+            found.append((a, b, len(sides[turn])))
+    return found
+
+
+def two_core(vertices, links):
+    around, core = neighbours(links), set(vertices)
+    while loose := {vertex for vertex in core if len(around[vertex] & core) < 2}:
+        core -= loose
+    return core
+
+
+def chains(vertices, arcs):
+    """The paths between the vertices that are more than shape points."""
+    out, around = neighbours(arcs, both_ways=False), neighbours(arcs)
+    inner = {v for v in vertices if len(around[v]) == 2 and len(out[v]) == sum(v in out[u] for u in around[v])}
+    inner -= {v for v, group in components(inner, around).items() if len(group) <= len(inner) and group <= inner and v == min(group)}
+    paths = [[src, dst] for src, dst, _ in arcs if src not in inner]
+    for path in paths:
+        while path[-1] in inner:
+            path.extend(around[path[-1]] - {path[-2]})
+    return paths
+
+
+def route_text(path):
+    return None if path is None else " -> ".join(map(str, path))

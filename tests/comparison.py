@@ -1,0 +1,55 @@
+"""Comparing results with their SQL statements in DuckDB."""
+
+from __future__ import annotations
+
+from collections import Counter
+from datetime import UTC, datetime
+
+import duckdb
+import pyarrow as pa
+
+from macadam.plans.sql import statements
+from macadam.sources.tables import SCHEMAS
+
+STATEMENTS = statements()
+
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory database with a view per table of a data folder."""
+    database = duckdb.connect()
+    for table in SCHEMAS:
+        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return database
+
+
+def stated_result(name: str, data_dir: str) -> pa.Table:
+    """What a job should return, according to its SQL."""
+    with connect(data_dir) as database:
+        return database.sql(STATEMENTS[name]).to_arrow_table()
+
+
+def tuples(table: pa.Table) -> list[tuple]:
+    """A table's rows."""
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    """Compare rows as bags, floats to twelve digits and instants in UTC."""
+    got, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (actual, expected))
+    extra, missing = list(got - wanted), list(wanted - got)
+    assert not extra and not missing, f"{len(extra)} extra, such as {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+
+
+def assert_matches_sql(name: str, result: pa.Table, data_dir: str) -> None:
+    """Compare a job's result with its SQL."""
+    expected = stated_result(name, data_dir)
+    assert result.column_names == expected.column_names
+    assert_same_rows(tuples(result), tuples(expected))
+
+
+def _comparable(value):
+    if isinstance(value, float):
+        return float(f"{value:.12g}")
+    if isinstance(value, datetime) and value.tzinfo:
+        return value.astimezone(UTC).replace(tzinfo=None)
+    return tuple(value) if isinstance(value, list) else value

@@ -1,0 +1,426 @@
+"""What must hold of the jobs whose results SQL cannot state: a check per job, over any data folder."""
+
+from __future__ import annotations
+
+import math
+import re
+import statistics
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from functools import cached_property
+from itertools import combinations, pairwise, permutations
+from xml.etree import ElementTree
+
+from macadam.plans.sql import statement
+from tests import brute_force as slow
+from tests.comparison import assert_same_rows, connect
+
+CHECKS = {}
+TRAIN_BEFORE = datetime(2025, 3, 24)
+
+
+def check(function):
+    CHECKS[function.__name__] = function
+    return function
+
+
+def grouped(rows):
+    groups = defaultdict(list)
+    for key, *rest in rows:
+        groups[key].append(rest[0] if len(rest) == 1 else tuple(rest))
+    return groups
+
+
+def parse_route(text):
+    return [int(part) for part in text.split(" -> ")]
+
+
+class World:
+    """A data folder in Python collections."""
+
+    def __init__(self, data_dir: str):
+        self.database = connect(data_dir)
+
+    def rows(self, query: str) -> list[tuple]:
+        return self.database.sql(statement(query)).fetchall()
+
+    @cached_property
+    def vertices(self):
+        return {node: (lat, lon) for node, lat, lon in self.rows("SELECT node_id, lat, lon FROM vertices")}
+
+    @cached_property
+    def arcs(self):
+        return self.rows("FROM arcs")
+
+    @cached_property
+    def lengths(self):
+        return {(src, dst): length for src, dst, length in self.arcs}
+
+    @cached_property
+    def links(self):
+        return self.rows("FROM links")
+
+    @cached_property
+    def requests(self):
+        return {request: (source, target) for request, source, target in self.rows("SELECT request_id, source, target FROM requests")}
+
+    @cached_property
+    def routes(self):
+        return slow.best_routes(self.vertices, self.arcs, self.requests.values())
+
+    @cached_property
+    def extracts(self):
+        files = self.rows("SELECT file_name, file_text FROM extract_files")
+        return {name: ElementTree.fromstring(text.encode()) for name, text in sorted(files)}
+
+    def current_elements(self, kind: str):
+        """``{id: (file_name, element)}`` for the highest version in the first file."""
+        elements = [(name, element) for name, root in self.extracts.items() for element in root.findall(kind)]
+        elements.sort(key=lambda entry: -int(entry[1].get("version")))
+        current = {slow.read_id(element.get("id")): (name, element) for name, element in reversed(elements)}
+        current.pop(None, None)
+        return current
+
+    def path_length(self, path):
+        return sum(self.lengths[arc] for arc in pairwise(path))
+
+
+def position(node):
+    return slow.read_coordinate(node.get("lat")), slow.read_coordinate(node.get("lon"))
+
+
+def references(way):
+    return [slow.read_id(entry.get("ref")) for entry in way.findall("nd")]
+
+
+def tags(element):
+    return [(tag.get("k"), tag.get("v")) for tag in element.findall("tag")]
+
+
+@check
+def read_osm_nodes(rows, world):
+    expected = [
+        (name, slow.read_id(node.get("id")), int(node.get("version")), *position(node), len(tags(node)))
+        for name, root in world.extracts.items()
+        for node in root.findall("node")
+    ]
+    assert_same_rows(rows, expected)
+
+
+@check
+def read_osm_ways(rows, world):
+    expected = [
+        (
+            name,
+            slow.read_id(way.get("id")),
+            int(way.get("version")),
+            " ".join("?" if ref is None else str(ref) for ref in references(way)),
+            "|".join(f"{k or ''}={v or ''}" for k, v in tags(way)),
+        )
+        for name, root in world.extracts.items()
+        for way in root.findall("way")
+    ]
+    assert_same_rows(rows, expected)
+
+
+@check
+def import_extracts(rows, world):
+    kept = [Counter(name for name, _ in world.current_elements(kind).values()) for kind in ("node", "way")]
+    expected = []
+    for name, root in world.extracts.items():
+        nodes, ways = root.findall("node"), root.findall("way")
+        fates = [kept[0][name], kept[1][name], sum(slow.read_id(element.get("id")) is None for element in nodes + ways)]
+        expected.append((name, len(nodes), len(ways), *fates, len(nodes + ways) - sum(fates)))
+    assert_same_rows(rows, expected)
+
+
+@check
+def run_routing_job(rows, world):
+    nodes = {node_id: position(node) for node_id, (_, node) in world.current_elements("node").items()}
+    edges = set()
+    for _, way in world.current_elements("way").values():
+        if "highway" in dict(tags(way)):
+            segments = [pair for pair in pairwise(references(way)) if None not in pair]
+            edges.update(segments, [] if ("oneway", "yes") in tags(way) else [pair[::-1] for pair in segments])
+    vertices, onward = {end for edge in edges for end in edge} & nodes.keys(), slow.neighbours(edges, both_ways=False)
+    adjacency = [f"{vertex} " + " ".join(map(str, sorted(onward[vertex]))) for vertex in sorted(vertices)]
+
+    pairs = []
+    for _, text in sorted(world.rows("SELECT file_name, file_text FROM request_files")):
+        lines = re.split(r"\r\n|\r|\n", text)
+        pairs += [tuple(map(slow.read_id, (line + " ").split(" ")[:2])) for line in (lines if lines[-1] else lines[:-1])]
+    arcs = [(a, b, slow.length_mm(nodes[a], nodes[b])) for a, b in edges if a != b and {a, b} <= vertices]
+    answers = slow.best_routes(vertices, arcs, pairs)
+    routes = [slow.route_text(answers[pair][2] or pair[1:]) if pair[1] in vertices else "" for pair in pairs]
+    outputs = {"adjacency": adjacency, "routes": routes}
+    assert_same_rows(rows, [(name, number, line) for name in outputs for number, line in enumerate(outputs[name], 1)])
+
+
+def labelled(members):
+    names = {id(group): min(group) for group in {id(group): group for group in members.values()}.values()}
+    return [(vertex, names[id(group)], len(group)) for vertex, group in members.items()]
+
+
+@check
+def connected_components(rows, world):
+    assert_same_rows(rows, labelled(slow.components(world.vertices, slow.neighbours(world.links))))
+
+
+@check
+def strong_components(rows, world):
+    backward = slow.neighbours([(dst, src) for src, dst, _ in world.arcs], both_ways=False)
+    expected = labelled(slow.components(world.vertices, slow.neighbours(world.arcs, both_ways=False), backward))
+    main = min(((-size, name) for _, name, size in expected), default=(0, None))[1]
+    assert_same_rows(rows, [(*row, row[1] == main) for row in expected])
+
+
+@check
+def contract_chains(rows, world):
+    expected = [
+        (path[0], path[1], path[-1], len(path) - 1, world.path_length(path), slow.route_text(path))
+        for path in slow.chains(world.vertices, world.arcs)
+    ]
+    assert_same_rows(rows, expected)
+
+
+@check
+def cul_de_sac_trees(rows, world):
+    core = slow.two_core(world.vertices, world.links)
+    onward = slow.successors([*world.links, *((b, a, length) for a, b, length in world.links)])
+    found, waiting = {vertex: (vertex, 0, 0) for vertex in core}, list(core)
+    while waiting:
+        root, hops, total = found[vertex := waiting.pop()]
+        for other, length in onward[vertex]:
+            if other not in found:
+                found[other] = (root, hops + 1, total + length)
+                waiting.append(other)
+    assert_same_rows(rows, [(vertex, *found.get(vertex, [None] * 3)) for vertex in world.vertices.keys() - core])
+
+
+@check
+def critical_links(rows, world):
+    assert_same_rows(rows, slow.bridges(world.links))
+
+
+@check
+def spanning_backbone(rows, world):
+    assert_same_rows(rows, slow.kruskal(world.links))
+
+
+@check
+def partition_graph(rows, world):
+    cell = {node: cell_id for node, cell_id, _ in rows}
+    assert len(rows) == len(cell) and cell.keys() == world.vertices.keys()
+    sizes = Counter(cell.values())
+    assert None not in sizes and max(sizes.values(), default=0) <= 500 and len(sizes) <= 2 * math.ceil(len(cell) / 500)
+    cut = [(a, b) for a, b, _ in world.links if cell[a] != cell[b]]
+    assert len(cut) <= 0.05 * len(world.links)
+    assert {node for node, _, on_border in rows if on_border} == {end for link in cut for end in link}
+
+
+@check
+def turn_restricted_routes(rows, world):
+    exits = grouped(world.rows("SELECT DISTINCT src, way_id, dst, dist_mm FROM edges WHERE routable"))
+    rules = defaultdict(list)
+    for _, arrival, via, exit_way, rule in world.rows("FROM turn_restrictions"):
+        exists = any(way == exit_way for way, _, _ in exits[slow.read_id(via)])
+        if arrival is not None and exists and (rule or "").startswith(("no_", "only_")):
+            rules[slow.read_id(via), arrival].append((exit_way, rule.startswith("only_")))
+
+    class Moves:
+        """States are ``(vertex, way)`` after an arrival, ``(vertex, inf)`` at the start and ``(vertex,)`` at the end."""
+
+        def get(self, state, _=None):
+            if len(state) == 1:
+                return []
+            allowed = [move for move in exits[state[0]] if all((move[0] == way) == only for way, only in rules[state])]
+            return [(state[:1], 0), *(((dst, way), length) for way, dst, length in allowed)]
+
+    wanted = grouped(pair for pair in world.requests.values() if world.routes[pair][0] == "ok")
+    trees = {source: slow.route_tree(Moves(), (source, math.inf), [(end,) for end in ends]) for source, ends in wanted.items()}
+    assert sorted(row[0] for row in rows) == sorted(world.requests)
+    for request, status, length, route in rows:
+        source, target = world.requests[request]
+        if label := trees.get(source, {}).get((target,)):
+            path, states = parse_route(route), {(source, math.inf)}
+            assert (status, length, world.path_length(path), path[0], path[-1]) == ("ok", label[0], length, source, target)
+            for vertex in path[1:]:
+                states = {state for last in states for state, _ in Moves().get(last)[1:] if state[0] == vertex}
+            assert states
+        else:
+            assert (status, length, route) == (world.routes[source, target][0].replace("ok", "unreachable"), None, None)
+
+
+@check
+def alternative_routes(rows, world):
+    for request, offers in grouped(rows).items():
+        _, shortest, best = world.routes[world.requests[request]]
+        assert sorted(offer[2] for offer in offers) in ([1], [1, 2])
+        paths = [parse_route(offer[-1]) for offer in offers]
+        for (_, _, _, length, shortest_mm, shared_mm, _), path in zip(offers, paths, strict=True):
+            assert (path[0], path[-1], len(set(path))) == (best[0], best[-1], len(path))
+            assert shortest_mm == shortest <= world.path_length(path) == length <= 1.4 * shortest
+            assert shared_mm == sum(world.lengths[arc] for arc in set(pairwise(path)) & set(pairwise(best)))
+        for one, other in combinations([best, *paths], 2):
+            assert sum(world.lengths[arc] for arc in set(pairwise(one)) & set(pairwise(other))) <= 0.7 * shortest
+
+
+@check
+def build_shortcut_index(rows, world):
+    lengths = grouped(((src, dst), length) for src, dst, length, *_ in rows)
+    for src, dst, length, _, via, _, _ in rows:
+        halves = [a + b for a in lengths[src, via] for b in lengths[via, dst]]
+        assert length == world.lengths[src, dst] if via is None else length in halves
+    up = slow.successors(row[:3] for row in rows if row[-1] != "down")
+    down = slow.successors((dst, src, length) for src, dst, length, *_, direction in rows if direction != "up")
+    for (source, target), (status, length, _) in world.routes.items():
+        if not status.startswith("unknown"):
+            ascent, descent = slow.route_tree(up, source), slow.route_tree(down, target)
+            assert min((ascent[top][0] + descent[top][0] for top in ascent.keys() & descent.keys()), default=None) == length
+
+
+@check
+def fleet_tours(rows, world):
+    fleets = grouped(world.rows("SELECT fleet_id, depot_id, node_id FROM sites SEMI JOIN vertices USING (node_id)"))
+    fleets.pop(None, None)
+    pairs = [(a, b) for depots in fleets.values() for _, a in depots for _, b in depots]
+    routes = slow.best_routes(world.vertices, world.arcs, pairs)
+    node = dict(depot for depots in fleets.values() for depot in depots)
+
+    def legs(order):
+        return [routes[node[a], node[b]][1] for a, b in pairwise([*order, order[0]])]
+
+    tours = grouped((fleet, number, depot, leg) for depot, fleet, number, leg in rows)
+    assert tours.keys() == fleets.keys()
+    for fleet, depots in fleets.items():
+        numbers, order, lengths = map(list, zip(*sorted(tours[fleet]), strict=True))
+        greedy = [min(depots)[0]]
+        stops = {depot for depot, _ in depots if None not in legs([greedy[0], depot])}
+        assert (numbers, order[0], set(order), lengths) == (list(range(len(stops))), greedy[0], stops, legs(order))
+        while left := stops - set(greedy):
+            greedy.append(min(left, key=lambda depot: (legs([greedy[-1], depot])[0], depot)))
+        assert sum(lengths) <= sum(legs(greedy))
+        if len(stops) <= 8:
+            assert sum(lengths) == min(sum(legs([order[0], *rest])) for rest in permutations(order[1:]))
+
+
+@check
+def match_traces(rows, world):
+    traces, gaps = grouped(sorted(rows)), 0
+    for arcs in traces.values():
+        assert [arc[0] for arc in arcs] == list(range(len(arcs)))
+        assert all(world.lengths[src, dst] == length for _, src, dst, _, length, _ in arcs)
+        assert all((last[2] != arc[1]) == arc[5] for last, arc in pairwise(arcs))
+        gaps += sum(arc[5] for arc in arcs)
+    travelled = {(trace, *sorted(arc[1:3])) for trace, arcs in traces.items() for arc in arcs}
+    nearest = world.rows(
+        """SELECT trace_id, node_a, node_b FROM points JOIN ($snap_points_to_roads) USING (point_id)
+           WHERE recorded_at IS NOT NULL AND offset_mm < 20000"""
+    )
+    assert sum(link in travelled for link in nearest) >= 0.85 * len(nearest)
+    assert gaps <= 0.05 * len(rows) + 1
+
+
+@check
+def approx_reach_counts(rows, world):
+    onward = slow.neighbours(world.arcs, both_ways=False)
+    assert sorted(node for node, _ in rows) == sorted(world.vertices)
+    errors = [(abs(estimate - (true := len(slow.reachable(onward, node, 10)))), true) for node, estimate in rows]
+    assert all(estimate >= 1 for _, estimate in rows)
+    assert all(error <= max(0.5 * true, 3) for error, true in errors)
+    assert sum(error <= max(0.15 * true, 2) for error, true in errors) >= 0.95 * len(errors)
+
+
+@check
+def approx_betweenness(rows, world):
+    onward, passes, pairs = slow.successors(world.arcs), Counter(), 0
+    for source in world.vertices:
+        tree, beyond = slow.route_tree(onward, source), Counter()
+        pairs += len(tree) - 1
+        for vertex in reversed(tree):
+            if vertex != source:
+                passes[vertex] += beyond[vertex]
+                beyond[tree[vertex][2]] += beyond[vertex] + 1
+    assert sorted(node for node, _ in rows) == sorted(world.vertices)
+    for node, estimate in rows:
+        assert abs(estimate - passes[node] / pairs) <= 0.1 if passes[node] else estimate == 0
+    assert abs(sum(estimate for _, estimate in rows) * pairs - passes.total()) <= 0.15 * passes.total()
+
+
+@check
+def approx_speed_percentiles(rows, world):
+    speeds = grouped(sorted(world.rows("SELECT way_id, speed_kmh FROM readings SEMI JOIN roads USING (way_id)")))
+    assert sorted(row[:2] for row in rows) == [(way, len(values)) for way, values in speeds.items()]
+    for way, count, *estimates in rows:
+        for share, estimate in zip((0.15, 0.5, 0.85), estimates, strict=True):
+            assert estimate in speeds[way][max(math.floor((share - 0.01) * count), 1) - 1 : math.ceil((share + 0.01) * count)]
+
+
+@check
+def approx_daily_demand(rows, world):
+    days = grouped(row for row in world.rows("SELECT requested_at::DATE, source, target FROM requests") if None not in row)
+    assert sorted(row[:2] for row in rows) == sorted((day, len(pairs)) for day, pairs in days.items())
+    for day, _, *estimates in rows:
+        week = {pair for back in range(7) for pair in days.get(day - timedelta(back), [])}
+        for estimate, true in zip(estimates, ({source for source, _ in days[day]}, set(days[day]), week), strict=True):
+            assert abs(estimate - len(true)) <= max(0.05 * len(true), 2)
+
+
+@check
+def learn_route_distance(rows, world):
+    wanted = world.rows(
+        f"""SELECT request_id FROM requests JOIN vertices p ON p.node_id = source JOIN vertices q ON q.node_id = target
+            WHERE source <> target AND p.located AND q.located AND requested_at >= '{TRAIN_BEFORE}'"""
+    )
+    assert sorted(row[:1] for row in rows) == sorted(wanted)
+    errors = []
+    for request, straight, predicted in rows:
+        pair = world.requests[request]
+        assert straight == slow.length_mm(*map(world.vertices.get, pair)) and 0 <= predicted < math.inf
+        if true := world.routes[pair][1]:
+            errors.append((abs(predicted - true) / true, abs(straight - true) / true))
+    if len(errors) >= 100:
+        model, baseline = map(statistics.median, zip(*errors, strict=True))
+        assert model <= 0.75 * baseline
+
+
+@check
+def learn_road_speed(rows, world):
+    query = "SELECT reading_id, way_id, highway, speed_kmh FROM readings JOIN roads USING (way_id) WHERE observed_at"
+    training, later = (world.rows(f"{query} {comparison} '{TRAIN_BEFORE}'") for comparison in ("<", ">="))
+    assert sorted(row[:2] for row in rows) == sorted(row[:2] for row in later)
+    predicted = {reading: speed for reading, _, speed in rows}
+    assert all(1 <= speed <= 200 for speed in predicted.values())
+    if len(rows) >= 100:
+        means = {highway: statistics.fmean(speeds) for highway, speeds in grouped(row[2:] for row in training).items()}
+        overall = statistics.fmean(row[3] for row in training)
+        model = sum(abs(predicted[reading] - speed) for reading, _, _, speed in later)
+        assert model <= 0.9 * sum(abs(means.get(highway, overall) - speed) for _, _, highway, speed in later)
+
+
+@check
+def learn_road_class(rows, world):
+    assert_same_rows([row[:2] for row in rows], world.rows("SELECT way_id, highway FROM roads"))
+    labels = Counter(highway for _, highway, _ in rows if highway not in (None, "road"))
+    assert all(predicted in labels for _, _, predicted in rows)
+    if labels.total() >= 1000:
+        hits = sum(highway == predicted for _, highway, predicted in rows)
+        assert hits >= max(labels.values()) + 0.2 * labels.total()
+
+
+@check
+def cluster_request_origins(rows, world):
+    origins = world.rows("SELECT source, count(*), lat, lon FROM requests JOIN nodes ON node_id = source WHERE located GROUP BY ALL")
+    assert sorted(row[:2] for row in rows) == sorted(origin[:2] for origin in origins)
+    places = {source: (lat, lon) for source, _, lat, lon in origins}
+    clusters = grouped((row[2:], *row[:2]) for row in rows)
+    assert sorted(number for number, _, _ in clusters) == list(range(min(8, len(set(places.values())))))
+    for (_, *centre), members in clusters.items():
+        x = y = z = 0.0
+        for source, weight in members:
+            lat, lon = map(math.radians, places[source])
+            x, y, z = x + weight * math.cos(lat) * math.cos(lon), y + weight * math.cos(lat) * math.sin(lon), z + weight * math.sin(lat)
+            nearest = min(slow.length_mm(places[source], other[1:]) for other in clusters)
+            assert slow.length_mm(places[source], centre) <= 1.01 * nearest + 10_000
+        mean = math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
+        assert slow.length_mm(mean, centre) <= 10_000
