@@ -10,11 +10,6 @@ from macadam.functions.columns import ColumnOrName, as_column
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_194.93
 
-# A Hilbert curve as a state machine. Entry [4 * orientation + quadrant] holds
-# 4 * (the quadrant's place along the curve) + (the curve's orientation inside that quadrant).
-_HILBERT_MOVES = (1, 4, 15, 8, 0, 14, 5, 9, 10, 13, 6, 3, 11, 7, 12, 2)
-_HILBERT_LEVELS = 22
-
 
 def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """Whether both coordinates are present and in range. Never null; NaN is out of range."""
@@ -57,23 +52,18 @@ def tile_index(degrees: ColumnOrName, tiles_per_degree: int) -> Column:
     return F.floor(as_column(degrees) * tiles_per_degree).cast("int")
 
 
-def hilbert_key(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
-    """The place of a located point along a Hilbert curve, to about ten metres; null for other points.
+def z_order(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+    """The place of a located point along a Z-order curve, to about a metre; null for other points.
 
-    Any run of consecutive keys covers a compact region, so range partitioning by this key keeps
-    neighbouring roads together however unevenly they are spread over the globe.
+    A run of consecutive keys covers at most two compact regions, so range partitioning by this key
+    keeps neighbouring roads together however unevenly they are spread over the globe.
     """
-    scale = (2**_HILBERT_LEVELS - 1) / 360
-    x, y = F.floor((as_column(lon) + 180) * scale), F.floor((as_column(lat) + 90) * scale)
-    moves = F.expr(f"array{_HILBERT_MOVES}")
 
-    def descend(walk: Column, level: Column) -> Column:
-        orientation = walk % 4
-        move = F.get(moves, (4 * orientation + 2 * F.getbit(x, level) + F.getbit(y, level)).cast("int"))
-        return 4 * (walk - orientation) + move
+    def spread_bits(degrees: Column) -> Column:
+        # Reading binary digits in base 4 leaves a free bit beside each of them.
+        return F.conv(F.bin(F.floor(degrees * (2**25 / 360))), 4, 10).cast("bigint")
 
-    levels = F.sequence(F.lit(_HILBERT_LEVELS - 1), F.lit(0))
-    return F.when(is_located(lat, lon), F.shiftright(F.aggregate(levels, F.lit(0).cast("bigint"), descend), 2))
+    return F.when(is_located(lat, lon), 2 * spread_bits(as_column(lat) + 90) + spread_bits(as_column(lon) + 180))
 
 
 def _haversine(degrees: Column) -> Column:

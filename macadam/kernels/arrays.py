@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,15 @@ def values(table: pa.Table, name: str, default=None) -> np.ndarray:
     return (column if default is None else column.fill_null(default)).to_numpy()
 
 
-def as_lists(items: np.ndarray, sizes) -> pa.ListArray:
+def as_lists(items: np.ndarray | pa.Array, sizes: Sequence[int], is_null: np.ndarray | None = None) -> pa.ListArray:
     """Cut a flat array into consecutive lists of the given sizes."""
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), items)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, items, mask=None if is_null is None else pa.array(is_null))
+
+
+def concat_tables(tables: Sequence[pa.Table]) -> pa.Table:
+    """One table in one batch. Spark takes a table without columns as no rows of any schema."""
+    return pa.concat_tables(tables).combine_chunks() if tables else pa.table({})
 
 
 def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

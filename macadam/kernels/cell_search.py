@@ -1,23 +1,23 @@
 """Shortest paths inside one cell of the graph, for a bounded group of searches at once.
 
-Each public step takes the rows of the searches that visit a cell and that cell's packed arcs. A row
-is an ``entry`` (a vertex at which the search arrives with a ``cost``, ``hops`` and ``pred``), a
-``goal``, or both. ``reach`` is the cost beyond which the search has no interest, and ``local`` says
-that all of its goals are among these rows.
+The steps take a cell's packed arcs and the state rows of the searches that visit it, as described in
+:mod:`macadam.operators.routing.search`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from macadam.kernels.arrays import as_lists, expand_ranges, number_ends, values
+from macadam.kernels.arrays import as_lists, concat_tables, expand_ranges, number_ends, values
 
 # Searches are taken in batches whose label arrays have at most this many slots.
 LABEL_SLOTS = 1 << 21
-NEVER_CLOSED = np.iinfo(np.int64).min
+# A route of up to this many arcs is handed on to the next cell in full.
+CARRIED_HOPS = 64
+_NEVER_CLOSED = np.iinfo(np.int64).min
 _NO_ARC = -1
 
 
@@ -28,64 +28,82 @@ def pack_cell(arcs: pa.Table) -> pa.Table:
     homes[tails], homes[heads] = values(arcs, "src_cell"), values(arcs, "dst_cell")
     order = np.lexsort((heads, tails))
     weights = arcs.column("weights").combine_chunks().flatten().to_numpy().reshape(len(order), -1)
-    closed_in = values(arcs, "closed_in", NEVER_CLOSED)[order]
+    closed_in = values(arcs, "closed_in", _NEVER_CLOSED)[order]
     packed = {
         "ids": ids,
         "homes": homes,
         "degrees": np.bincount(tails, minlength=len(ids)).astype(np.int32),
         "heads": heads[order].astype(np.int32),
         "weights": weights[order].ravel(),
-        "closed_in": closed_in if (closed_in != NEVER_CLOSED).any() else closed_in[:0],
+        "closed_in": closed_in if (closed_in != _NEVER_CLOSED).any() else closed_in[:0],
     }
-    return pa.table({"cell": arcs.column("cell")[:1], **{name: as_lists(a, [len(a)]) for name, a in packed.items()}})
+    lists = {name: as_lists(items, [len(items)]) for name, items in packed.items()}
+    return pa.table({"cell": arcs.column("cell")[:1], **lists})
 
 
-def cross_cell(rows: pa.Table, cell: pa.Table) -> pa.Table:
-    """The labels of the goals and of both ends of the arcs between cells, each with its entry's ``via``."""
+def cross_cell(rows: pa.Table, packed: pa.Table) -> pa.Table:
+    """The labels that pending entries give to goals and to both ends of the arcs between cells.
 
-    def report(tree: _Trees) -> dict:
-        slots = np.union1d(tree.reached[tree.cell.on_border[tree.reached % tree.width]], tree.reached_goals())
-        slots = slots[tree.parents(slots) >= 0]
-        vertices = slots % tree.width
-        return {
-            **tree.labels(slots),
-            "cell": tree.cell.homes[vertices],
-            "entry": ~tree.cell.is_own[vertices],
-            "via": tree.rows.column("via").take(tree.entry_rows(slots)),
+    A label comes with the ``via`` and ``path`` of its entry, and with the ``leg`` from there if its
+    route is to be spelled out.
+    """
+    found = []
+    for trees in _grow_in_batches(rows, packed):
+        cell = trees.cell
+        slots = np.union1d(trees.reached[cell.on_border[trees.reached % cell.size]], trees.goals)
+        slots = slots[trees.is_within_reach(slots)]
+        slots = slots[trees.parents(slots) >= 0]
+        entry_rows = trees.entry_rows(slots)
+        is_news = values(trees.rows, "pending")[entry_rows]
+        slots, entries = slots[is_news], trees.rows.take(entry_rows[is_news])
+
+        is_goal, leaves_cell = np.isin(slots, trees.goals), ~cell.is_own[slots % cell.size]
+        is_spelled = entries.column("path").is_valid().to_numpy()
+        is_spelled = is_spelled & (is_goal | leaves_cell & (trees.hops[slots] <= CARRIED_HOPS))
+        columns = {
+            "cell": cell.homes[slots % cell.size],
+            "entry": leaves_cell,
+            "goal": is_goal,
+            "reach": trees.reach[slots // cell.size],
+            "leg": trees.legs(slots, values(entries, "hops"), is_spelled),
+            **{name: entries.column(name) for name in ("goal_cell", "via", "path")},
         }
-
-    return _search(rows, cell, report)
+        found.append(pa.table(trees.labels(slots) | columns))
+    return concat_tables(found)
 
 
-def label_cell(rows: pa.Table, cell: pa.Table) -> pa.Table:
+def label_cell(rows: pa.Table, packed: pa.Table) -> pa.Table:
     """The labels of all the cell's vertices within reach, other than the entries."""
+    found = []
+    for trees in _grow_in_batches(rows, packed):
+        slots = trees.reached[len(trees.entries) :]
+        found.append(pa.table(trees.labels(slots[trees.cell.is_own[slots % trees.cell.size]])))
+    return concat_tables(found)
 
-    def report(tree: _Trees) -> dict:
-        slots = tree.reached[len(tree.entries) :]
-        return tree.labels(slots[tree.cell.is_own[slots % tree.width]])
 
-    return _search(rows, cell, report)
+def _grow_in_batches(rows: pa.Table, packed: pa.Table) -> Iterator[_Trees]:
+    """Yield the trees of the searches that have a pending entry, as many at a time as fit the label arrays."""
+    if not rows.num_rows or not packed.num_rows or not values(rows, "pending").any():
+        return
+    cell = _Cell(packed)
+    rows = rows.sort_by([(name, "ascending") for name in ("source", "scenario", "node")])
+    search_no, has_arcs = _number_searches(rows), np.isin(values(rows, "node"), cell.ids)
+    rows = rows.filter(has_arcs & np.isin(search_no, search_no[has_arcs & values(rows, "pending")]))
+    if not rows.num_rows:
+        return
+    search_no = _number_searches(rows)
+    searches = search_no[-1] + 1
+    batch_size = int(np.clip(LABEL_SLOTS // cell.size, 1, searches))
+    trees = _Trees(cell, batch_size)
+    for first in range(0, searches, batch_size):
+        start, stop = np.searchsorted(search_no, [first, first + batch_size])
+        trees.grow(rows[start:stop], search_no[start:stop] - first)
+        yield trees
 
 
-def trace_cell(rows: pa.Table, cell: pa.Table) -> pa.Table:
-    """For each goal, the vertices and costs from its entry up to, but without, the goal."""
-
-    def report(tree: _Trees) -> dict:
-        goals = np.unique(tree.reached_goals())
-        sizes = tree.hops[goals] - values(tree.rows, "hops", 0)[tree.entry_rows(goals)]
-        steps = np.empty(sizes.sum(), np.int64)
-        slots, positions = tree.parents(goals), np.cumsum(sizes) - 1
-        while (going := slots >= 0).any():
-            steps[positions[going]] = slots[going]
-            slots, positions = tree.parents(slots[going]), positions[going] - 1
-        return {
-            **tree.labels(goals),
-            "cell": pa.repeat(cell.column("cell")[0], len(goals)),
-            "path": as_lists(tree.cell.ids[steps % tree.width], sizes),
-            "path_costs": as_lists(tree.cost[steps], sizes),
-        }
-
-    return _search(rows, cell, report)
+def _number_searches(sorted_rows: pa.Table) -> np.ndarray:
+    source, scenario = values(sorted_rows, "source"), values(sorted_rows, "scenario")
+    return np.concatenate([[0], np.cumsum((source[1:] != source[:-1]) | (scenario[1:] != scenario[:-1]))])
 
 
 class _Cell:
@@ -96,45 +114,26 @@ class _Cell:
             packed.column(name)[0].values.to_numpy()
             for name in ("ids", "homes", "degrees", "heads", "weights", "closed_in")
         )
+        self.number, self.size = packed.column("cell")[0].as_py(), len(self.ids)
         self.weights = weights.reshape(len(self.heads), -1)
         self.first_arc = np.cumsum(self.degrees) - self.degrees
-        self.tails = np.repeat(np.arange(len(self.ids)), self.degrees)
-        self.is_own = self.homes == packed.column("cell")[0].as_py()
+        self.tails = np.repeat(np.arange(self.size), self.degrees)
+        self.is_own = self.homes == self.number
         self.on_border = ~self.is_own
         self.on_border[self.heads[~self.is_own[self.tails]]] = True
 
 
-def _search(rows: pa.Table, packed: pa.Table, report: Callable[[_Trees], dict]) -> pa.Table:
-    """Grow the trees of all searches, batch by batch, and gather what ``report`` reads off them."""
-    if not rows.num_rows or not packed.num_rows:
-        return pa.table({})
-    cell = _Cell(packed)
-    rows = rows.filter(np.isin(values(rows, "node"), cell.ids))
-    if not rows.num_rows:
-        return pa.table({})
-    rows = rows.sort_by([(name, "ascending") for name in ("source", "scenario", "node")])
-    source, scenario = values(rows, "source"), values(rows, "scenario")
-    search_no = np.concatenate([[0], np.cumsum((source[1:] != source[:-1]) | (scenario[1:] != scenario[:-1]))])
-    batch_size = int(np.clip(LABEL_SLOTS // len(cell.ids), 1, search_no[-1] + 1))
-    trees, reports = _Trees(cell, batch_size), []
-    for first in range(0, search_no[-1] + 1, batch_size):
-        start, stop = np.searchsorted(search_no, [first, first + batch_size])
-        trees.grow(rows[start:stop], search_no[start:stop] - first)
-        reports.append(pa.table(report(trees)))
-    return pa.concat_tables(reports).combine_chunks()
-
-
 class _Trees:
-    """The route trees of a batch of searches. Search ``s`` labels vertex ``v`` in slot ``s * width + v``.
+    """The route trees of a batch of searches. Search ``s`` labels vertex ``v`` in slot ``s * cell.size + v``.
 
     A label is ``(cost, hops, arc)`` and the least one wins. Arcs are numbered in the order of their
     tails' ids, so the least arc is the one from the smallest predecessor.
     """
 
     def __init__(self, cell: _Cell, batch_size: int):
-        self.cell, self.width = cell, len(cell.ids)
+        self.cell = cell
         self.unreached = np.inf if cell.weights.dtype.kind == "f" else np.iinfo(np.int64).max
-        self.cost = np.full(batch_size * self.width, self.unreached, cell.weights.dtype)
+        self.cost = np.full(batch_size * cell.size, self.unreached, cell.weights.dtype)
         self.hops = np.zeros(len(self.cost), np.int64)
         self.arc = np.zeros(len(self.cost), np.int32)
         self.reached = np.empty(0, np.int64)
@@ -143,66 +142,37 @@ class _Trees:
         """Replace the trees by those of other searches, relaxing all their frontiers together."""
         cell, self.rows = self.cell, rows
         self.cost[self.reached] = self.unreached
-        self.first_row = np.flatnonzero(np.diff(search_no, prepend=-1))
-        self.row_slots = search_no * self.width + np.searchsorted(cell.ids, values(rows, "node"))
+        first_rows = np.flatnonzero(np.diff(search_no, prepend=-1))
+        self.source, self.scenario = (values(rows, name)[first_rows] for name in ("source", "scenario"))
+        self.reach = np.minimum.reduceat(values(rows, "reach"), first_rows)
+        self.row_slots = search_no * cell.size + np.searchsorted(cell.ids, values(rows, "node"))
         self.entries = np.flatnonzero(values(rows, "entry"))
         self.goals = self.row_slots[values(rows, "goal")]
-        scenario, reach = (values(rows, name)[self.first_row] for name in ("scenario", "reach"))
-        local_goals = self.row_slots[values(rows, "goal") & values(rows, "local")]
-        bounded, first_goal = np.unique(local_goals // self.width, return_index=True)
+        # A search whose goals all lie in this cell need not look beyond the dearest of them.
+        local_goals = self.row_slots[values(rows, "goal") & (values(rows, "goal_cell", -1) == cell.number)]
+        local, first_goal = np.unique(local_goals // cell.size, return_index=True)
 
         frontier = self._plant(rows.take(self.entries), self.row_slots[self.entries])
         reached = [frontier]
         while len(frontier):
-            if len(bounded):
-                reach[bounded] = np.minimum(reach[bounded], np.maximum.reduceat(self.cost[local_goals], first_goal))
-            improved, is_new = self._accept(*self._offers(frontier, scenario, reach))
+            if len(local):
+                dearest = np.maximum.reduceat(self.cost[local_goals], first_goal)
+                self.reach[local] = np.minimum(self.reach[local], dearest)
+            improved, is_new = self._accept(*self._offers(frontier))
             reached.append(improved[is_new])
-            frontier = improved[cell.is_own[improved % self.width]]
+            frontier = improved[cell.is_own[improved % cell.size]]
         self.reached = np.concatenate(reached)
 
-    def _plant(self, entries: pa.Table, slots: np.ndarray) -> np.ndarray:
-        has_pred = entries.column("pred").is_valid().to_numpy()
-        preds = np.searchsorted(self.cell.ids, values(entries, "pred", 0)[has_pred])
-        self.cost[slots], self.hops[slots], self.arc[slots] = values(entries, "cost"), values(entries, "hops"), _NO_ARC
-        self.arc[slots[has_pred]] = self.cell.first_arc[preds]
-        return slots
-
-    def _offers(self, frontier: np.ndarray, scenario: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``(slot, cost, hops, arc)`` along the frontier's open arcs, where no dearer than the slot's label."""
-        cell = self.cell
-        search, vertex = np.divmod(frontier, self.width)
-        sender, arc = expand_ranges(cell.first_arc[vertex], cell.degrees[vertex])
-        search = search[sender]
-        slot = search * self.width + cell.heads[arc]
-        cost = self.cost[frontier][sender] + cell.weights[arc, scenario[search] if cell.weights.shape[1] > 1 else 0]
-        wanted = cost <= np.minimum(self.cost[slot], reach[search])
-        if len(cell.closed_in):
-            wanted &= cell.closed_in[arc] != scenario[search]
-        wanted = np.flatnonzero(wanted)
-        return slot[wanted], cost[wanted], self.hops[frontier[sender[wanted]]] + 1, arc[wanted]
-
-    def _accept(self, slot, cost, hops, arc) -> tuple[np.ndarray, np.ndarray]:
-        """Keep the least label per slot. Returns the slots with less cost or hops, and which are new."""
-        old_cost, old_hops = self.cost[slot], self.hops[slot]
-        rivals = slot, cost, hops, arc
-        while len(rivals[0]):
-            at, c, h, a = rivals
-            held_cost, held_hops = self.cost[at], self.hops[at]
-            wins = (c < held_cost) | (c == held_cost) & ((h < held_hops) | (h == held_hops) & (a < self.arc[at]))
-            at, c, h, a = rivals = tuple(column[wins] for column in rivals)
-            self.cost[at], self.hops[at], self.arc[at] = c, h, a
-        improved = (self.arc[slot] == arc) & ((cost < old_cost) | (hops < old_hops))
-        return slot[improved], old_cost[improved] == self.unreached
-
-    def reached_goals(self) -> np.ndarray:
-        return self.goals[self.cost[self.goals] != self.unreached]
+    def is_within_reach(self, slots: np.ndarray) -> np.ndarray:
+        """Whether each slot has a label that its search still cares about."""
+        cost = self.cost[slots]
+        return (cost != self.unreached) & (cost <= self.reach[slots // self.cell.size])
 
     def parents(self, slots: np.ndarray) -> np.ndarray:
         """The slot before each slot on its route, or -1 where the route enters the cell."""
         arc = self.arc[slots]
         pred = self.cell.tails[arc]
-        return np.where((arc != _NO_ARC) & self.cell.is_own[pred], slots - slots % self.width + pred, -1)
+        return np.where((arc != _NO_ARC) & self.cell.is_own[pred], slots - slots % self.cell.size + pred, -1)
 
     def entry_rows(self, slots: np.ndarray) -> np.ndarray:
         """The input row at which each slot's route enters the cell."""
@@ -214,13 +184,64 @@ class _Trees:
         return self.entries[np.searchsorted(self.row_slots[self.entries], roots)]
 
     def labels(self, slots: np.ndarray) -> dict:
-        search, vertex = np.divmod(slots, self.width)
+        """The columns that name each slot's search and vertex, and give its label."""
+        search, vertex = np.divmod(slots, self.cell.size)
         arc = self.arc[slots]
         return {
-            "source": values(self.rows, "source")[self.first_row][search],
-            "scenario": values(self.rows, "scenario")[self.first_row][search],
+            "source": self.source[search],
+            "scenario": self.scenario[search],
             "node": self.cell.ids[vertex],
             "cost": self.cost[slots],
             "hops": self.hops[slots],
             "pred": pa.array(self.cell.ids[self.cell.tails[arc]], mask=arc == _NO_ARC),
         }
+
+    def legs(self, slots: np.ndarray, entry_hops: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
+        """For each wanted slot, the ``(node, cost)`` from its entry up to, but without, itself."""
+        sizes = np.where(wanted, self.hops[slots] - entry_hops, 0)
+        steps = np.empty(sizes.sum(), np.int64)
+        slots, positions = self.parents(slots[wanted]), np.cumsum(sizes)[wanted] - 1
+        while (going := slots >= 0).any():
+            steps[positions[going]] = slots[going]
+            slots, positions = self.parents(slots[going]), positions[going] - 1
+        stops = pa.StructArray.from_arrays([self.cell.ids[steps % self.cell.size], self.cost[steps]], ["node", "cost"])
+        return as_lists(stops, sizes, is_null=~wanted)
+
+    def _plant(self, entries: pa.Table, slots: np.ndarray) -> np.ndarray:
+        has_pred = entries.column("pred").is_valid().to_numpy()
+        preds = np.searchsorted(self.cell.ids, values(entries, "pred", 0)[has_pred])
+        self.cost[slots], self.hops[slots], self.arc[slots] = values(entries, "cost"), values(entries, "hops"), _NO_ARC
+        self.arc[slots[has_pred]] = self.cell.first_arc[preds]
+        return slots
+
+    def _offers(self, frontier: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``(slot, cost, hops, arc)`` along the frontier's open arcs, where no dearer than the slot's label."""
+        cell = self.cell
+        search, vertex = np.divmod(frontier, cell.size)
+        sender, arc = expand_ranges(cell.first_arc[vertex], cell.degrees[vertex])
+        search = search[sender]
+        slot = search * cell.size + cell.heads[arc]
+        weight = cell.weights[arc, self.scenario[search] if cell.weights.shape[1] > 1 else 0]
+        cost = self.cost[frontier][sender] + weight
+        wanted = cost <= np.minimum(self.cost[slot], self.reach[search])
+        if len(cell.closed_in):
+            wanted &= cell.closed_in[arc] != self.scenario[search]
+        wanted = np.flatnonzero(wanted)
+        return slot[wanted], cost[wanted], self.hops[frontier[sender[wanted]]] + 1, arc[wanted]
+
+    def _accept(self, slot, cost, hops, arc) -> tuple[np.ndarray, np.ndarray]:
+        """Keep the least label per slot. Returns the slots with less cost or hops, and which are new."""
+        old_cost, old_hops = self.cost[slot], self.hops[slot]
+        # Of several offers written to one slot any may stick, so those that beat it are written again.
+        rivals = slot, cost, hops, arc
+        while len(rivals[0]):
+            wins = self._beats_label(*rivals)
+            at, *label = rivals = [column[wins] for column in rivals]
+            self.cost[at], self.hops[at], self.arc[at] = label
+        improved = (self.arc[slot] == arc) & ((cost < old_cost) | (hops < old_hops))
+        return slot[improved], old_cost[improved] == self.unreached
+
+    def _beats_label(self, slot, cost, hops, arc) -> np.ndarray:
+        held_cost, held_hops = self.cost[slot], self.hops[slot]
+        wins_tie = (hops < held_hops) | (hops == held_hops) & (arc < self.arc[slot])
+        return (cost < held_cost) | (cost == held_cost) & wins_tie

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macadam.functions.geo import hilbert_key, is_located
+from macadam.functions.geo import is_located, z_order
 from macadam.operators.network.edges import (
     edge_lengths,
     forward_segments,
@@ -103,7 +103,7 @@ class RoadGraph:
 
 
 def _link_place() -> Column:
-    return F.coalesce(hilbert_key("lat_a", "lon_a"), hilbert_key("lat_b", "lon_b"), F.lit(0))
+    return F.coalesce(z_order("lat_a", "lon_a"), z_order("lat_b", "lon_b"), F.lit(0))
 
 
 def _vertices(segments: DataFrame) -> DataFrame:
@@ -118,8 +118,5 @@ def _vertices(segments: DataFrame) -> DataFrame:
         *(F.expr(f"max({name}) AS {name}") for name in ("lat", "lon", "has_exit")),
         *(F.min_by(name, located_neighbour).alias(name) for name in ("near_lat", "near_lon")),
     )
-    anchored = vertices.withColumn("located", is_located()).selectExpr(
-        "*", "if(located, lat, near_lat) AS place_lat", "if(located, lon, near_lon) AS place_lon"
-    )
-    place = F.coalesce(hilbert_key("place_lat", "place_lon"), F.lit(0))
-    return anchored.select("node_id", "lat", "lon", place.alias("place"), "has_exit")
+    place = F.coalesce(z_order(), z_order("near_lat", "near_lon"), F.lit(0))
+    return vertices.select("node_id", "lat", "lon", place.alias("place"), "has_exit")

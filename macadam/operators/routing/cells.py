@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType
 
@@ -21,6 +21,8 @@ ALONG, AGAINST = 0, 1
 # Larger cells mean fewer steps per search and smaller ones more parallelism.
 MIN_CELL_VERTICES = 16_384
 MAX_CELL_VERTICES = 65_536
+# With up to this many cells it is cheaper to send them all than to find out which are busy.
+_FEW_CELLS = 8
 _MAX_RANGES = 20_000
 _MAX_TASKS_PER_SLOT = 16
 # monotonically_increasing_id() keeps a row's position within its partition in this many low bits.
@@ -31,18 +33,18 @@ def assign_cells(vertices: DataFrame, count: int) -> DataFrame:
     """Store about ``count`` vertices with a ``cell`` each: a run of neighbouring vertices by ``place``.
 
     The size to aim for is the setting ``spark.macadam.cellVertices``, or else an even share per task
-    slot. No cell exceeds :data:`MAX_CELL_VERTICES`, even if all vertices lie on one spot. Cells affect
-    the speed of a search, never its answers.
+    slot. No cell exceeds twice :data:`MAX_CELL_VERTICES`, even if all vertices lie on one spot. Cells
+    affect the speed of a search, never its answers.
     """
     spark = vertices.sparkSession
     share = min(max(count / task_slots(spark), MIN_CELL_VERTICES), MAX_CELL_VERTICES)
     cell_size = float(spark.conf.get("spark.macadam.cellVertices", str(share)))
     ranges = min(max(math.ceil(count / cell_size), 1), _MAX_RANGES)
-    position = f"monotonically_increasing_id() % {1 << _POSITION_BITS}"
+    overflow = f"(monotonically_increasing_id() % {1 << _POSITION_BITS}) div {2 * MAX_CELL_VERTICES}"
     return materialize(
         vertices.repartitionByRange(ranges, "place", "node_id")
         .sortWithinPartitions("place", "node_id")
-        .selectExpr("*", f"int(spark_partition_id() + {ranges} * ({position} div {MAX_CELL_VERTICES})) AS cell")
+        .selectExpr("*", f"int(spark_partition_id() + {ranges} * ({overflow})) AS cell")
     )
 
 
@@ -133,38 +135,41 @@ class CellGraph:
         return replace(self, cells=free, cost_type="bigint")
 
     def visit(
-        self, rows: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str, searches_per_lane: int
+        self,
+        rows: DataFrame,
+        kernel: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+        searches_per_lane: int,
+        visits: int | None = None,
     ) -> DataFrame:
-        """Run a kernel on each search in each ``cell`` where it has an ``awake`` row.
+        """Run a kernel on the rows of each ``cell`` that has a ``pending`` row, together with that cell.
 
         The searches in a busy cell are salted into lanes that each get their own copy of the cell, so a
-        group is bounded by the cell size and ``searches_per_lane``. Idle cells are not shuffled.
+        group is bounded by the cell size and ``searches_per_lane``. ``visits``, if known, is about how
+        many pairs of a search and a cell the rows hold.
         """
+        if visits is not None and self.cell_count <= _FEW_CELLS:
+            lanes = F.lit(visits // (searches_per_lane * max(self.cell_count, 1)) + 1)
+            visitors, cells = rows.withColumn("lanes", lanes), self.cells.withColumn("lanes", lanes)
+        else:
+            searches = "approx_count_distinct(xxhash64(source, scenario), 0.2)"
+            busy = (
+                rows.groupBy("cell")
+                .agg(F.expr(f"if(bool_or(pending), {searches} div {searches_per_lane} + 1, 0) AS lanes"))
+                .where("lanes > 0")
+            )
+            visitors, cells = rows.join(busy, "cell"), self.cells.join(busy, "cell")
+
         slots = task_slots(rows.sparkSession)
         tasks = slots * min(max(self.cell_count // (4 * slots), 1), _MAX_TASKS_PER_SLOT)
-        task = f"int(pmod(cell + lane, {tasks})) AS task"
-        group = ("task", "cell", "lane")
-        searches = "approx_count_distinct(xxhash64(source, scenario), 0.2)"
-        lanes = (
-            rows.where("awake")
-            .groupBy("cell")
-            .agg(F.expr(f"greatest(ceil({searches} / {searches_per_lane}), 1) AS lanes"))
-        )
-        visitors = (
-            rows.join(lanes, "cell")
-            .selectExpr("* EXCEPT (lanes)", "pmod(hash(source, scenario), lanes) AS lane")
-            .selectExpr("*", task)
-            .repartitionById(tasks, "task")
-            .withColumn("awake", F.max("awake").over(Window.partitionBy(*group, "source", "scenario")))
-            .where("awake")
-        )
-        copies = (
-            self.cells.join(lanes, "cell")
-            .selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
-            .selectExpr("*", task)
-            .repartitionById(tasks, "task")
-        )
-        return visitors.groupBy(*group).cogroup(copies.groupBy(*group)).applyInArrow(kernel, schema)
+
+        def by_lane(side: DataFrame, lane: str) -> GroupedData:
+            laned = side.selectExpr("* EXCEPT (lanes)", f"{lane} AS lane")
+            spread = laned.selectExpr("*", "int(cell + lane) AS task").repartitionById(tasks, "task")
+            return spread.groupBy("task", "cell", "lane")
+
+        copies = by_lane(cells, "explode(sequence(0, lanes - 1))")
+        return by_lane(visitors, "pmod(hash(source, scenario), lanes)").cogroup(copies).applyInArrow(kernel, schema)
 
 
 def _checked_weights(arcs: DataFrame, weight: str) -> tuple[str, str]:

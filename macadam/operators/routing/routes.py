@@ -9,7 +9,7 @@ from macadam.functions.geo import great_circle_mm, is_located
 from macadam.functions.parsing import format_route
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import CellGraph, assign_cells
-from macadam.operators.routing.search import MAX_STEPS, SEARCH, settle, sweep, trace_paths
+from macadam.operators.routing.search import MAX_STEPS, SEARCH, find_goals, sweep
 from macadam.scratch import materialize
 
 OK, UNREACHABLE, UNKNOWN_SOURCE, UNKNOWN_TARGET = "ok", "unreachable", "unknown_source", "unknown_target"
@@ -66,17 +66,15 @@ def route_requests(
         .drop(*ends)
     )
     known = asked.where("source_known AND target_known")
-    settled = settle(
+    found = find_goals(
         graph,
         known.selectExpr(*SEARCH, "source AS node", "source_cell AS cell", "0 AS cost", "0 AS hops"),
         known.selectExpr(*SEARCH, "target AS node", "target_cell AS cell", "max_cost", "guess"),
-        keep_via=paths,
+        paths=paths,
         max_steps=max_steps,
     )
-    reached, fields = settled.where("cost <= max_cost"), "cost, int(hops) AS hops"
-    if paths:
-        reached, fields = trace_paths(graph, settled, reached), f"{fields}, path, path_costs"
-    answers = reached.selectExpr(*SEARCH, "node AS target", f"struct({fields}) AS answer")
+    stops = ", path.node AS path, path.cost AS path_costs" if paths else ""
+    answers = found.selectExpr(*SEARCH, "node AS target", f"struct(cost, int(hops) AS hops{stops}) AS answer")
     return (
         asked.join(answers, [*SEARCH, "target"], "left")
         .withColumn("answer", F.expr("if(answer.cost <= max_cost, answer, NULL)"))

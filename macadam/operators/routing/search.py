@@ -1,8 +1,8 @@
 """The distributed shortest-path search: any number of searches advance together, a cell per step.
 
 Road networks are thousands of arcs deep, so a search that shuffles once per arc never ends on a real
-map. Here one step carries every search across every cell that it has newly entered, and a shuffle then
-keeps the best label offered to each vertex on a cell border. A search takes as many steps as its
+map. Here one step carries every search across every cell that it has newly entered, and an aggregation
+then keeps the best label offered to each vertex on a cell border. A search takes as many steps as its
 routes cross borders, and its state is only those border labels and its goals.
 
 A search is named by ``(source, scenario)``. Its state has a row per vertex, with these columns:
@@ -13,278 +13,282 @@ A search is named by ``(source, scenario)``. Its state has a row per vertex, wit
     The best label so far, null for a goal not yet reached. The least such triple wins.
 ``entry``
     Whether the best route enters the cell here. All other labels in a cell follow from its entries.
-``via``
-    The entries that the best route passes before this vertex, if routes are wanted.
 ``pending``
-    Whether this entry changed in the last step, so that its cell must be crossed again.
-``max_cost``, ``guess``
-    Set on goals only: the cost up to which the goal is wanted, and a cost it is probably within.
+    Whether this entry is new, so that its cell must be crossed again.
+``via``, ``path``
+    If routes are wanted, the entries and the ``(node, cost)`` stops before this vertex. The stops of
+    a long route are not carried along; they are traced from ``via`` when the search is over.
+``max_cost``
+    Set on goals only: the cost up to which the goal is wanted.
+``reach``, ``goal_cell``
+    The cost beyond which the search does not look, and the cell of its goals if they share one.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macadam.errors import NotConvergedError
-from macadam.kernels.cell_search import cross_cell, label_cell, trace_cell
+from macadam.kernels.cell_search import cross_cell, label_cell
 from macadam.operators.routing.cells import CellGraph
-from macadam.scratch import discard, materialize, materialize_observed
+from macadam.scratch import discard, materialize_observed
 from macadam.session import task_slots
 
 SEARCH = ["source", "scenario"]
 MAX_STEPS = 10_000
 
-_SEARCHES_PER_LANE = 256
+_SEARCHES_PER_LANE = 512
 _LABELLED_SEARCHES_PER_LANE = 32
 # For this many steps a search looks no further than its guesses. That keeps a short trip over a
 # cell border from flooding the cells on both sides before its goal's cost is known.
 _GUESSING_STEPS = 2
-_MISSED = "cost IS NULL AND guess < max_cost"
+# After that its reach is reviewed at this interval, and in every step that has many cells to cross.
+_REVIEW_INTERVAL = 4
+_MANY_CROSSINGS_PER_SLOT = 16
 # Arcs per task slot that may be swept in vain before it pays to rule out unreachable goals first.
 _AFFORDABLE_SWEEP = 25_000_000
 # State rows from which it pays to set finished searches aside rather than to carry them along.
-_RETIRE_FROM_ROWS = 1_000_000
+_RETIRE_FROM_ROWS = 200_000
 
+_IS_GOAL = "max_cost IS NOT NULL"
+_IS_FOUND = "cost <= max_cost"
+_IS_MISSED = "cost IS NULL AND reach < max_cost"
 
-def settle(
-    graph: CellGraph,
-    starts: DataFrame,
-    goals: DataFrame | None = None,
-    *,
-    max_cost: float | None = None,
-    keep_via: bool = False,
-    max_steps: int = MAX_STEPS,
+
+def find_goals(
+    graph: CellGraph, starts: DataFrame, goals: DataFrame, *, paths: bool = False, max_steps: int = MAX_STEPS
 ) -> DataFrame:
-    """Run searches to their end and return their labelled state rows.
+    """Run each search until nothing can improve its goals.
 
     Args:
         starts: The labels ``(source, scenario, node, cell, cost, hops)`` that the searches begin with.
-        goals: ``(source, scenario, node, cell, max_cost, guess)``. A search stops once nothing can
-            improve its goals, so only the goals within their ``max_cost``, and the entries on the
-            routes to them, are final.
-        max_cost: Without goals, the cost up to which all entries are final.
-        keep_via: Record what :func:`trace_paths` needs.
+        goals: ``(source, scenario, node, cell, max_cost, guess)``. The guess is a cost that the goal is
+            probably within. It affects only the speed of the search.
+
+    Returns:
+        ``(source, scenario, node, cost, hops)`` for each goal within its ``max_cost``, and with
+        ``paths`` also ``path``: the ``(node, cost)`` of every stop, both ends included.
 
     Raises:
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
-    state, seen = _store(graph, _initial_state(graph, starts, goals))
-    retired, guessing, step = [], goals is not None, 0
-    while seen["pending"] or (guessing and seen["missed"]):
-        if step == max_steps:
-            raise NotConvergedError(f"The search is unfinished after {max_steps} steps")
-        widening = guessing and (step == _GUESSING_STEPS or not seen["pending"])
-        guessing = guessing and not widening
-        live, spent = state, [state]
-        if widening and _may_sweep_in_vain(graph, seen["boundless"]):
-            live = materialize(_without_hopeless_goals(graph, state))
-            spent.append(live)
-        elif step > _GUESSING_STEPS and step.bit_count() == 1 and seen["rows"] >= _RETIRE_FROM_ROWS:
-            running = state.where("pending").select(*SEARCH).distinct()
-            retired.append(state.join(running, SEARCH, "left_anti"))
-            live, spent = state.join(running, SEARCH, "left_semi"), []
-        if goals is None:
-            visitors = _open_ended(graph, live, max_cost, awake="pending")
-        else:
-            visitors = _goal_directed(live, guessing, widening)
-        state, seen = _store(graph, _keep_best(live, _cross_cells(graph, visitors, keep_via)))
-        discard(*spent)
-        step += 1
-    return reduce(DataFrame.unionByName, retired, state).where("cost IS NOT NULL")
+    first_reach = "least(guess, max_cost)" if graph.cell_count > 1 else "max_cost"
+    rows = _with_reach(_first_rows(graph, starts, goals, paths), first_reach).drop("guess")
+    settled = _settle(graph, rows, max_steps, has_goals=True)
+    found = settled.rows.where(_IS_FOUND)
+    if not paths:
+        return found.select(*SEARCH, "node", "cost", "hops")
+    routes = found.where("path IS NOT NULL").select(*SEARCH, "node", "cost", "hops", "path")
+    if settled.unspelled:
+        routes = routes.unionByName(_trace_paths(graph, settled.rows, found.where("path IS NULL")))
+    return routes.withColumn("path", F.expr("concat(path, array(struct(node, cost)))"))
 
 
 def sweep(graph: CellGraph, starts: DataFrame, max_cost: float | None = None, max_steps: int = MAX_STEPS) -> DataFrame:
-    """``(source, scenario, node, cost, hops, pred)`` for every vertex that a search reaches within a cost."""
-    entries = settle(graph, starts, max_cost=max_cost, max_steps=max_steps).where("entry")
-    visitors = _open_ended(graph, entries, max_cost, awake="true").drop("via")
+    """``(source, scenario, node, cost, hops, pred)`` for every vertex that a search reaches within a cost.
+
+    Raises:
+        NotConvergedError: If a search is unfinished after ``max_steps``.
+    """
+    rows = _first_rows(graph, starts, None, paths=False).selectExpr(
+        "* EXCEPT (guess)", f"{graph.cost_limit(max_cost)} AS reach", "int(NULL) AS goal_cell"
+    )
+    entries = _settle(graph, rows, max_steps, has_goals=False).rows.where("entry")
+    visitors = entries.selectExpr("* EXCEPT (pending, via, path)", "true AS pending", "false AS goal")
     inner = graph.visit(visitors, label_cell, _label_schema(graph), _LABELLED_SEARCHES_PER_LANE)
     return inner.unionByName(entries.select(*inner.columns))
 
 
-def trace_paths(graph: CellGraph, settled: DataFrame, reached: DataFrame) -> DataFrame:
-    """Spell out the routes to some rows of a state settled with ``keep_via``.
+@dataclass(frozen=True)
+class _State:
+    """The stored rows of all searches, and what was counted while they were written.
 
-    A route is a series of legs, each from one entry to the next. All legs are traced in one visit to
-    their cells, once however many routes share them.
-
-    Returns:
-        ``(source, scenario, node, cost, hops, path, path_costs)``, with the cost so far at each vertex.
+    Attributes:
+        visits: About how many pairs of a search and a cell have rows.
+        crossings: About how many of those have a pending entry. Zero is exact.
+        missed: The goals not found that may lie beyond their search's reach.
+        boundless: About how many searches have missed a goal that is wanted at any cost.
+        unspelled: The goals found that have no ``path``.
     """
-    gates = settled.where("entry").select(*SEARCH, "node", "cell", "cost", "hops", "pred")
-    legs = (
-        reached.selectExpr(
-            *SEARCH,
-            "named_struct('node', node, 'cost', cost, 'hops', hops) AS goal",
-            "posexplode_outer(zip_with(via, slice(concat(via, array(node)), 2, size(via)), (a, b) -> (a, b)))",
-        )
-        .selectExpr(*SEARCH, "goal", "pos AS leg_no", "col.a AS node", "col.b AS leg_end")
-        .join(gates, [*SEARCH, "node"], "left")
-    )
-    visitors = (
-        legs.where("cell IS NOT NULL")
-        .selectExpr(
-            *SEARCH,
-            "cell",
-            "stack(2, node, cost, hops, pred, leg_end, NULL, NULL, NULL) AS (node, cost, hops, pred)",
-        )
-        .distinct()
-        .selectExpr(
-            "*",
-            "cost IS NOT NULL AS entry",
-            "cost IS NULL AS goal",
-            "true AS local",
-            "true AS awake",
-            f"{graph.cost_limit()} AS reach",
-        )
-    )
-    schema = f"{_label_schema(graph)}, cell int, path array<bigint>, path_costs array<{graph.cost_type}>"
-    traced = graph.visit(visitors, trace_cell, schema, _SEARCHES_PER_LANE).selectExpr(
-        *SEARCH, "cell", "node AS leg_end", "path", "path_costs"
-    )
-    return (
-        legs.join(traced, [*SEARCH, "cell", "leg_end"], "left")
-        .groupBy(*SEARCH, "goal")
-        .agg(F.expr("sort_array(collect_list(if(path IS NULL, NULL, struct(leg_no, path, path_costs)))) AS legs"))
-        .selectExpr(
-            *SEARCH,
-            "goal.*",
-            "concat(flatten(legs.path), array(goal.node)) AS path",
-            "concat(flatten(legs.path_costs), array(goal.cost)) AS path_costs",
+
+    rows: DataFrame
+    size: int
+    visits: int
+    crossings: int
+    missed: int
+    boundless: int
+    unspelled: int
+
+    @classmethod
+    def store(cls, graph: CellGraph, rows: DataFrame) -> _State:
+        def about(columns: str, condition: str) -> str:
+            return f"approx_count_distinct(if({condition}, xxhash64({columns}), NULL), 0.2)"
+
+        stored, counts = materialize_observed(
+            rows,
+            size="count(*)",
+            visits=about("source, scenario, cell", "true"),
+            crossings=about("source, scenario, cell", "pending"),
+            missed=f"count_if({_IS_MISSED})",
+            boundless=about("source, scenario", f"{_IS_MISSED} AND max_cost = {graph.cost_limit()}"),
+            unspelled=f"count_if({_IS_FOUND} AND path IS NULL)",
         )
-    )
+        return cls(stored, **counts)
 
 
-def _label_schema(graph: CellGraph) -> str:
-    return f"source bigint, scenario bigint, node bigint, cost {graph.cost_type}, hops bigint, pred bigint"
+def _settle(graph: CellGraph, rows: DataFrame, max_steps: int, has_goals: bool) -> _State:
+    """Take steps until no entry is pending and no goal can lie beyond its search's reach."""
+    state, retired, unspelled, step = _State.store(graph, rows), [], 0, 0
+    slots = task_slots(rows.sparkSession)
+    while state.crossings or state.missed:
+        if step == max_steps:
+            raise NotConvergedError(f"The search is unfinished after {max_steps} steps")
+        live, spent = state.rows, [state.rows]
+        if has_goals and _is_review_due(state, step, slots):
+            if state.boundless > 2 and state.boundless * graph.arc_count > _AFFORDABLE_SWEEP * slots:
+                live = _State.store(graph, _without_hopeless_goals(graph, live)).rows
+            live = _review(live)
+        if step >= _GUESSING_STEPS and step.bit_count() == 1 and state.size >= _RETIRE_FROM_ROWS:
+            running = live.where("pending").select(*SEARCH).distinct()
+            retired.append(state.rows.join(running, SEARCH, "left_anti"))
+            live, spent, unspelled = live.join(running, SEARCH, "left_semi"), [], unspelled + state.unspelled
+        state = _State.store(graph, _keep_best(live, _cross_cells(graph, live, state.visits)))
+        discard(*spent)
+        step += 1
+    rows = reduce(DataFrame.unionByName, retired, state.rows)
+    return replace(state, rows=rows, unspelled=unspelled + state.unspelled)
 
 
-def _store(graph: CellGraph, state: DataFrame) -> tuple[DataFrame, dict]:
-    boundless = f"{_MISSED} AND max_cost = {graph.cost_limit()}"
-    return materialize_observed(
-        state,
-        rows="count(*)",
-        pending="count_if(pending)",
-        missed=f"count_if({_MISSED})",
-        boundless=f"approx_count_distinct(if({boundless}, xxhash64(source, scenario), NULL), 0.1)",
-    )
+def _is_review_due(state: _State, step: int, slots: int) -> bool:
+    if not state.crossings:
+        return True
+    is_busy = state.crossings > _MANY_CROSSINGS_PER_SLOT * slots
+    return step >= _GUESSING_STEPS and (is_busy or (step - _GUESSING_STEPS) % _REVIEW_INTERVAL == 0)
 
 
-def _initial_state(graph: CellGraph, starts: DataFrame, goals: DataFrame | None) -> DataFrame:
-    vertex = ("bigint(source) AS source", "bigint(scenario) AS scenario", "bigint(node) AS node", "cell")
+def _first_rows(graph: CellGraph, starts: DataFrame, goals: DataFrame | None, paths: bool) -> DataFrame:
+    """One row per start and goal, still without a reach."""
     cost = graph.cost_type
-    rows = starts.selectExpr(
-        *vertex,
-        f"struct({cost}(cost) AS cost, bigint(hops) AS hops) AS label",
-        f"{cost}(NULL) AS max_cost",
-        f"{cost}(NULL) AS guess",
-    )
+    vertex = ("bigint(source) AS source", "bigint(scenario) AS scenario", "bigint(node) AS node", "cell")
+    label = f"struct({cost}(cost) AS cost, bigint(hops) AS hops) AS label"
+    rows = starts.selectExpr(*vertex, label, f"{cost}(NULL) AS max_cost", f"{cost}(NULL) AS guess")
     if goals is not None:
-        wanted = goals.selectExpr(*vertex, f"{cost}(max_cost) AS max_cost", f"least({cost}(guess), max_cost) AS guess")
-        rows = rows.unionByName(wanted, allowMissingColumns=True)
+        wanted = goals.selectExpr(*vertex, "NULL AS label", f"{cost}(max_cost) AS max_cost", f"{cost}(guess) AS guess")
+        rows = rows.unionByName(wanted)
+    nothing_yet = "array()" if paths else "NULL"
     return (
         rows.groupBy(*SEARCH, "node", "cell")
-        .agg(*map(F.expr, ("min(label) AS label", "max(max_cost) AS max_cost", "max(guess) AS guess")))
+        .agg(F.expr("min(label) AS label"), F.expr("max(max_cost) AS max_cost"), F.expr("max(guess) AS guess"))
         .selectExpr(
             "* EXCEPT (label)",
             "label.*",
             "bigint(NULL) AS pred",
-            "array_repeat(0L, 0) AS via",
             "label IS NOT NULL AS entry",
             "label IS NOT NULL AS pending",
+            f"cast({nothing_yet} AS array<bigint>) AS via",
+            f"cast({nothing_yet} AS {_path_type(graph)}) AS path",
         )
     )
 
 
-def _open_ended(graph: CellGraph, state: DataFrame, max_cost: float | None, awake: str) -> DataFrame:
-    """Kernel input for searches that only a fixed cost limits."""
-    return _kernel_input(state, reach=graph.cost_limit(max_cost), local="false", awake=awake)
+def _with_reach(rows: DataFrame, goal_cost: str, *more: str) -> DataFrame:
+    """Give each search the greatest ``goal_cost`` of its goals as its reach, and ``more`` aggregates of them."""
+    aggregates = (f"max({goal_cost}) AS reach", "if(min(cell) = max(cell), min(cell), NULL) AS goal_cell", *more)
+    outlook = rows.where(_IS_GOAL).groupBy(*SEARCH).agg(*map(F.expr, aggregates))
+    return rows.drop("reach", "goal_cell").join(outlook, SEARCH)
 
 
-def _goal_directed(state: DataFrame, guessing: bool, widening: bool) -> DataFrame:
-    """Kernel input for searches that look as far as their dearest goal.
+def _review(rows: DataFrame) -> DataFrame:
+    """Let each search look just as far as its dearest goal. One that had guessed too low crosses its cells again."""
+    reviewed = _with_reach(rows, "least(cost, max_cost)", f"bool_or({_IS_MISSED}) AS missed")
+    return reviewed.selectExpr("* EXCEPT (pending, missed)", "pending OR (entry AND missed) AS pending")
 
-    When guessing ends, the searches that have missed a goal cross all their cells again.
-    """
-    outlook = (
-        state.where("max_cost IS NOT NULL")
-        .groupBy(*SEARCH)
-        .agg(
-            F.expr(f"max(if(cost IS NULL AND {guessing}, guess, least(cost, max_cost))) AS reach"),
-            F.expr("if(min(cell) = max(cell), min(cell), NULL) AS goal_cell"),
-            F.expr(f"bool_or({_MISSED}) AS missed"),
-        )
-    )
-    return _kernel_input(
-        state.join(outlook, SEARCH, "left"),
-        reach="coalesce(reach, -1)",
-        local="cell <=> goal_cell",
-        awake="pending OR (entry AND missed)" if widening else "pending",
-    )
 
-
-def _kernel_input(state: DataFrame, reach: str, local: str, awake: str) -> DataFrame:
-    return state.where("entry OR max_cost IS NOT NULL").selectExpr(
-        *SEARCH,
-        *("node", "cell", "cost", "hops", "pred", "via", "entry"),
-        "max_cost IS NOT NULL AS goal",
-        f"{reach} AS reach",
-        f"{local} AS local",
-        f"{awake} AS awake",
+def _cross_cells(graph: CellGraph, rows: DataFrame, visits: int | None = None) -> DataFrame:
+    """The offers that the pending entries make to the borders and goals of their cells."""
+    visitors = rows.where(f"entry OR {_IS_GOAL}").selectExpr(
+        "* EXCEPT (via, max_cost)", "concat(via, array(node)) AS via", f"{_IS_GOAL} AS goal"
     )
+    schema = f"""{_label_schema(graph)}, cell int, entry boolean, goal boolean, reach {graph.cost_type},
+                 goal_cell int, via array<bigint>, path {_path_type(graph)}, leg {_path_type(graph)}"""
+    return graph.visit(visitors, cross_cell, schema, _SEARCHES_PER_LANE, visits)
 
 
-def _cross_cells(graph: CellGraph, visitors: DataFrame, keep_via: bool) -> DataFrame:
-    if keep_via:
-        visitors = visitors.withColumn("via", F.expr("concat(via, array(node))"))
-    schema = f"{_label_schema(graph)}, cell int, entry boolean, via array<bigint>"
-    return graph.visit(visitors, cross_cell, schema, _SEARCHES_PER_LANE)
-
-
-def _keep_best(state: DataFrame, offers: DataFrame) -> DataFrame:
-    """Merge offers into the state. Among equal labels the offer wins, as its ``via`` is the newer."""
-    held = state.drop("pending").withColumn("held", F.lit(True))
+def _keep_best(rows: DataFrame, offers: DataFrame) -> DataFrame:
+    """Merge offers into the state. Among equal labels the offer wins, as it knows the newer route."""
+    vertex = (*SEARCH, "node", "cell")
+    held = "if(cost IS NULL, NULL, struct(cost, hops, pred, true AS held, entry, via, path)) AS label"
+    offered = "struct(cost, hops, pred, false AS held, entry, via, concat(path, leg) AS path) AS label"
+    merged = ("min(label) AS best", "max(max_cost) AS max_cost", "min(reach) AS reach", "max(goal_cell) AS goal_cell")
     return (
-        held.unionByName(offers.withColumn("held", F.lit(False)), allowMissingColumns=True)
-        .withColumn("label", F.expr("if(cost IS NULL, NULL, struct(cost, hops, pred, held, via, entry))"))
-        .groupBy(*SEARCH, "node", "cell")
-        .agg(
-            F.expr("min(label) AS best"),
-            F.expr("min(if(held, label, NULL)) AS old"),
-            F.expr("max(max_cost) AS max_cost"),
-            F.expr("max(guess) AS guess"),
-        )
+        rows.selectExpr(*vertex, "reach", "goal_cell", "max_cost", held)
+        .unionByName(offers.selectExpr(*vertex, "reach", "goal_cell", "NULL AS max_cost", offered))
+        .groupBy(*vertex)
+        .agg(*map(F.expr, merged))
         .selectExpr(
-            "* EXCEPT (best, old)",
-            *(f"best.{name}" for name in ("cost", "hops", "pred", "via", "entry")),
-            """coalesce(best.entry, false) AND NOT (
-                 best.cost <=> old.cost AND best.hops <=> old.hops AND best.pred <=> old.pred AND best.via <=> old.via
-               ) AS pending""",
+            "* EXCEPT (best)",
+            *(f"best.{name}" for name in ("cost", "hops", "pred", "via", "path")),
+            "best.entry <=> true AS entry",
+            "(best.entry AND NOT best.held) <=> true AS pending",
         )
     )
 
 
-def _may_sweep_in_vain(graph: CellGraph, searches: int) -> bool:
-    return searches > 2 and searches * graph.arc_count > _AFFORDABLE_SWEEP * task_slots(graph.cells.sparkSession)
+def _trace_paths(graph: CellGraph, settled: DataFrame, goals: DataFrame) -> DataFrame:
+    """Give some goals of a settled state the ``path`` that was too long to carry.
+
+    A route is a series of legs, each from one entry to the next. All legs are traced in one visit to
+    their cells, once however many routes share them.
+    """
+    entries = settled.where("entry").select(*SEARCH, "node", "cell", "cost", "hops", "pred")
+    leg_ends = "slice(concat(via, array(node)), 2, size(via))"
+    legs = (
+        goals.selectExpr(*SEARCH, "struct(node, cost, hops) AS goal", "via", f"{leg_ends} AS leg_end")
+        .selectExpr(*SEARCH, "goal", "posexplode(arrays_zip(via, leg_end)) AS (leg_no, ends)")
+        .selectExpr(*SEARCH, "goal", "leg_no", "ends.via AS node", "ends.leg_end")
+        .join(entries, [*SEARCH, "node"])
+    )
+    both_ends = "stack(2, node, cost, hops, pred, leg_end, NULL, NULL, NULL) AS (node, cost, hops, pred)"
+    rows = legs.selectExpr(*SEARCH, "cell", both_ends).distinct()
+    rows = rows.selectExpr(
+        "*",
+        "cost IS NOT NULL AS entry",
+        "cost IS NOT NULL AS pending",
+        f"if(cost IS NULL, {graph.cost_limit()}, NULL) AS max_cost",
+        f"{graph.cost_limit()} AS reach",
+        "cell AS goal_cell",
+        "cast(NULL AS array<bigint>) AS via",
+        f"cast(array() AS {_path_type(graph)}) AS path",
+    )
+    traced = _cross_cells(graph, rows).where("goal").selectExpr(*SEARCH, "leg[0].node", "node AS leg_end", "leg")
+    return (
+        legs.join(traced.toDF(*SEARCH, "node", "leg_end", "leg"), [*SEARCH, "node", "leg_end"])
+        .groupBy(*SEARCH, "goal")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(leg_no, leg))).leg) AS path"))
+        .select(*SEARCH, "goal.*", "path")
+    )
 
 
-def _without_hopeless_goals(graph: CellGraph, state: DataFrame) -> DataFrame:
+def _without_hopeless_goals(graph: CellGraph, rows: DataFrame) -> DataFrame:
     """Drop missed goals that are certainly unreachable, each of which would cost a sweep of its network.
 
     One shared sweep gives every vertex the least random rank among the sources that reach it. Whatever
     reaches a source reaches its reachable goals too, so a goal ranked after its source is not one.
     """
     free = graph.weightless()
-    rows = state.withColumn("network", F.expr("scenario" if graph.has_closures else "0L"))
-    missed = rows.where(_MISSED)
-    sources = rows.where("entry AND pred IS NULL").join(missed, SEARCH, "left_semi")
+    in_network = rows.withColumn("network", F.expr("scenario" if graph.has_closures else "0L"))
+    missed = in_network.where(f"{_IS_MISSED} AND max_cost = {graph.cost_limit()}")
+    sources = in_network.where("entry AND pred IS NULL").join(missed, SEARCH, "left_semi")
     shared = ("0 AS source", "network AS scenario", "node", "cell")
-    ranks = settle(
+    anywhere = (f"{free.cost_limit()} AS max_cost", f"{free.cost_limit()} AS guess")
+    ranks = find_goals(
         free,
         sources.selectExpr(*shared, "xxhash64(node) AS cost", "0 AS hops"),
-        missed.unionByName(sources).selectExpr(*shared, *(f"{free.cost_limit()} AS {n}" for n in ("max_cost", "guess"))),
+        missed.unionByName(sources).selectExpr(*shared, *anywhere),
     ).selectExpr("scenario AS network", "node", "cost AS rank")
     source_ranks = sources.join(ranks, ["network", "node"]).groupBy(*SEARCH).agg(F.max("rank").alias("source_rank"))
     hopeless = (
@@ -292,4 +296,12 @@ def _without_hopeless_goals(graph: CellGraph, state: DataFrame) -> DataFrame:
         .join(ranks, ["network", "node"], "left")
         .where("rank IS NULL OR rank > source_rank")
     )
-    return state.join(hopeless, [*SEARCH, "node"], "left_anti")
+    return rows.join(hopeless, [*SEARCH, "node"], "left_anti")
+
+
+def _label_schema(graph: CellGraph) -> str:
+    return f"source bigint, scenario bigint, node bigint, cost {graph.cost_type}, hops bigint, pred bigint"
+
+
+def _path_type(graph: CellGraph) -> str:
+    return f"array<struct<node: bigint, cost: {graph.cost_type}>>"

@@ -8,11 +8,9 @@ from datetime import UTC, datetime
 import duckdb
 import pyarrow as pa
 
-from macadam.plans.sql import statements
+from macadam.plans.statements import statement
 from macadam.sources.tables import SCHEMAS
 
-STATEMENTS = statements()
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view per table of a data folder."""
@@ -25,7 +23,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def stated_result(name: str, data_dir: str) -> pa.Table:
     """What a job should return, according to its SQL."""
     with connect(data_dir) as database:
-        return database.sql(STATEMENTS[name]).to_arrow_table()
+        return database.sql(statement(name)).to_arrow_table()
 
 
 def tuples(table: pa.Table) -> list[tuple]:

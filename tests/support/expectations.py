@@ -11,9 +11,9 @@ from functools import cached_property
 from itertools import combinations, pairwise, permutations
 from xml.etree import ElementTree
 
-from macadam.plans.sql import statement
-from tests import brute_force as slow
-from tests.comparison import assert_same_rows, connect
+from macadam.plans.statements import with_shared_relations
+from tests.support import brute_force as slow
+from tests.support.comparison import assert_same_rows, connect
 
 CHECKS = {}
 TRAIN_BEFORE = datetime(2025, 3, 24)
@@ -42,7 +42,7 @@ class World:
         self.database = connect(data_dir)
 
     def rows(self, query: str) -> list[tuple]:
-        return self.database.sql(statement(query)).fetchall()
+        return self.database.sql(with_shared_relations(query)).fetchall()
 
     @cached_property
     def vertices(self):
