@@ -14,6 +14,16 @@ def values(table: pa.Table, name: str, default=None) -> np.ndarray:
     return (column if default is None else column.fill_null(default)).to_numpy()
 
 
+def is_set(table: pa.Table, name: str) -> np.ndarray:
+    """Where a column is not null."""
+    return table.column(name).is_valid().to_numpy()
+
+
+def with_columns(table: pa.Table, **columns) -> pa.Table:
+    """A table with some columns replaced or added."""
+    return pa.table(dict(zip(table.column_names, table.columns, strict=True)) | columns)
+
+
 def as_lists(items: np.ndarray | pa.Array, sizes: Sequence[int], is_null: np.ndarray | None = None) -> pa.ListArray:
     """Cut a flat array into consecutive lists of the given sizes."""
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -22,7 +32,7 @@ def as_lists(items: np.ndarray | pa.Array, sizes: Sequence[int], is_null: np.nda
 
 def concat_tables(tables: Sequence[pa.Table]) -> pa.Table:
     """One table in one batch. Spark takes a table without columns as no rows of any schema."""
-    return pa.concat_tables(tables).combine_chunks() if tables else pa.table({})
+    return pa.concat_tables(tables, promote_options="default").combine_chunks() if tables else pa.table({})
 
 
 def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +47,7 @@ def number_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return ids, positions[: len(first)], positions[len(first) :]
 
 
-def lookup(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def positions_of(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted id among sorted ids, or -1 if it is not there."""
     if not len(sorted_ids):
         return np.full(len(wanted), -1)

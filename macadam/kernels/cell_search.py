@@ -6,12 +6,13 @@ The steps take a cell's packed arcs and the state rows of the searches that visi
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from macadam.kernels.arrays import as_lists, concat_tables, expand_ranges, number_ends, values
+from macadam.kernels.arrays import as_lists, concat_tables, expand_ranges, is_set, number_ends, values, with_columns
 
 # Searches are taken in batches whose label arrays have at most this many slots.
 LABEL_SLOTS = 1 << 21
@@ -19,78 +20,103 @@ LABEL_SLOTS = 1 << 21
 CARRIED_HOPS = 64
 _NEVER_CLOSED = np.iinfo(np.int64).min
 _NO_ARC = -1
+_LABEL_COLUMNS = ["source", "scenario", "node", "cost", "hops", "pred"]
 
 
 def pack_cell(arcs: pa.Table) -> pa.Table:
-    """Pack the arcs that start or end in a cell into one row of arrays, sorted by their tails."""
+    """Pack the arcs that start or end in a cell into one row, as arrays sorted by the arcs' tails."""
     ids, tails, heads = number_ends(values(arcs, "src"), values(arcs, "dst"))
     homes = np.empty(len(ids), np.int32)
     homes[tails], homes[heads] = values(arcs, "src_cell"), values(arcs, "dst_cell")
     order = np.lexsort((heads, tails))
     weights = arcs.column("weights").combine_chunks().flatten().to_numpy().reshape(len(order), -1)
     closed_in = values(arcs, "closed_in", _NEVER_CLOSED)[order]
-    packed = {
-        "ids": ids,
-        "homes": homes,
-        "degrees": np.bincount(tails, minlength=len(ids)).astype(np.int32),
-        "heads": heads[order].astype(np.int32),
-        "weights": weights[order].ravel(),
-        "closed_in": closed_in if (closed_in != _NEVER_CLOSED).any() else closed_in[:0],
-    }
-    lists = {name: as_lists(items, [len(items)]) for name, items in packed.items()}
-    return pa.table({"cell": arcs.column("cell")[:1], **lists})
+    arrays = io.BytesIO()
+    np.savez(
+        arrays,
+        ids=ids,
+        homes=homes,
+        degrees=np.bincount(tails, minlength=len(ids)).astype(np.int32),
+        heads=heads[order].astype(np.int32),
+        weights=weights[order],
+        closed_in=closed_in if (closed_in != _NEVER_CLOSED).any() else closed_in[:0],
+    )
+    summary = {"cell": arcs.column("cell")[:1], "arcs": [len(order)], "least_weight": [float(weights.min())]}
+    return pa.table({**summary, "arrays": [arrays.getvalue()]})
 
 
 def cross_cell(rows: pa.Table, packed: pa.Table) -> pa.Table:
     """The labels that pending entries give to goals and to both ends of the arcs between cells.
 
     A label comes with the ``via`` and ``path`` of its entry, and with the ``leg`` from there if its
-    route is to be spelled out.
+    route is to be spelled out. A new goal that cannot be reached comes back with a ``max_cost`` of -1.
     """
-    found = []
-    for trees in _grow_in_batches(rows, packed):
-        cell = trees.cell
-        slots = np.union1d(trees.reached[cell.on_border[trees.reached % cell.size]], trees.goals)
-        slots = slots[trees.is_within_reach(slots)]
-        slots = slots[trees.parents(slots) >= 0]
-        entry_rows = trees.entry_rows(slots)
-        is_news = values(trees.rows, "pending")[entry_rows]
-        slots, entries = slots[is_news], trees.rows.take(entry_rows[is_news])
-
-        is_goal, leaves_cell = np.isin(slots, trees.goals), ~cell.is_own[slots % cell.size]
-        is_spelled = entries.column("path").is_valid().to_numpy()
-        is_spelled = is_spelled & (is_goal | leaves_cell & (trees.hops[slots] <= CARRIED_HOPS))
-        columns = {
-            "cell": cell.homes[slots % cell.size],
-            "entry": leaves_cell,
-            "goal": is_goal,
-            "reach": trees.reach[slots // cell.size],
-            "leg": trees.legs(slots, values(entries, "hops"), is_spelled),
-            **{name: entries.column(name) for name in ("goal_cell", "via", "path")},
-        }
-        found.append(pa.table(trees.labels(slots) | columns))
+    if not _has_work(rows, packed):
+        return concat_tables([])
+    cell, rows = _Cell(packed), _by_search(rows)
+    is_sealed_off = _sealed_off_goals(rows, cell)
+    sealed_off = rows.filter(is_sealed_off)
+    not_wanted = np.full(sealed_off.num_rows, -1, cell.weights.dtype)
+    found = [with_columns(sealed_off, max_cost=not_wanted, leg=sealed_off.column("path"))]
+    found += [_border_and_goal_labels(trees) for trees in _grow_in_batches(rows.filter(~is_sealed_off), cell)]
     return concat_tables(found)
 
 
 def label_cell(rows: pa.Table, packed: pa.Table) -> pa.Table:
-    """The labels of all the cell's vertices within reach, other than the entries."""
-    found = []
-    for trees in _grow_in_batches(rows, packed):
-        slots = trees.reached[len(trees.entries) :]
-        found.append(pa.table(trees.labels(slots[trees.cell.is_own[slots % trees.cell.size]])))
+    """The labels of all the cell's vertices within reach. One start of a search may lose to another."""
+    if not _has_work(rows, packed):
+        return concat_tables([rows.select(_LABEL_COLUMNS)] if rows.num_rows else [])
+    cell = _Cell(packed)
+    found = [rows.filter(~np.isin(values(rows, "node"), cell.ids)).select(_LABEL_COLUMNS)]
+    for trees in _grow_in_batches(_by_search(rows), cell):
+        found.append(pa.table(trees.labels(trees.reached[cell.is_own[trees.reached % cell.size]])))
     return concat_tables(found)
 
 
-def _grow_in_batches(rows: pa.Table, packed: pa.Table) -> Iterator[_Trees]:
+def _sealed_off_goals(rows: pa.Table, cell: _Cell) -> np.ndarray:
+    """Which rows are new goals in a pocket that neither the cell's border nor their search's start leads into.
+
+    Without this test, a search that wants such a goal at any cost would flood its whole network.
+    """
+    is_entry, search_no = values(rows, "entry"), _number_searches(rows)
+    in_doubt = values(rows, "pending") & ~is_entry & (values(rows, "max_cost", 0) == cell.unreached)
+    scenarios = values(rows, "scenario") if cell.has_closures else np.zeros(rows.num_rows, np.int64)
+    in_pocket = np.zeros(rows.num_rows, bool)
+    for scenario in np.unique(scenarios[in_doubt]):
+        same = scenarios == scenario
+        in_pocket[same] = ~np.isin(values(rows, "node")[same], cell.reachable_from_border(scenario))
+    may_start_inside = np.isin(search_no, search_no[in_pocket & is_entry]) & np.isin(values(rows, "node"), cell.ids)
+    return in_doubt & in_pocket & ~may_start_inside
+
+
+def _border_and_goal_labels(trees: _Trees) -> pa.Table:
+    cell = trees.cell
+    slots = np.union1d(trees.reached[cell.on_border[trees.reached % cell.size]], trees.goals)
+    slots = slots[trees.is_within_reach(slots)]
+    slots = slots[trees.parents(slots) >= 0]
+    entry_rows = trees.entry_rows(slots)
+    is_news = values(trees.rows, "pending")[entry_rows]
+    slots, entries = slots[is_news], trees.rows.take(entry_rows[is_news])
+
+    leaves_cell = ~cell.is_own[slots % cell.size]
+    needs_leg = np.isin(slots, trees.goals) | leaves_cell & (trees.hops[slots] <= CARRIED_HOPS)
+    return with_columns(
+        entries,
+        **trees.labels(slots),
+        cell=cell.homes[slots % cell.size],
+        entry=leaves_cell,
+        max_cost=pa.nulls(len(slots), entries.column("max_cost").type),
+        leg=trees.legs(slots, values(entries, "hops"), needs_leg & is_set(entries, "path")),
+    )
+
+
+def _grow_in_batches(rows: pa.Table, cell: _Cell) -> Iterator[_Trees]:
     """Yield the trees of the searches that have a pending entry, as many at a time as fit the label arrays."""
-    if not rows.num_rows or not packed.num_rows or not values(rows, "pending").any():
-        return
-    cell = _Cell(packed)
-    rows = rows.sort_by([(name, "ascending") for name in ("source", "scenario", "node")])
     search_no, has_arcs = _number_searches(rows), np.isin(values(rows, "node"), cell.ids)
-    rows = rows.filter(has_arcs & np.isin(search_no, search_no[has_arcs & values(rows, "pending")]))
-    if not rows.num_rows:
+    awake = search_no[has_arcs & values(rows, "pending") & values(rows, "entry")]
+    if not len(awake):
         return
+    rows = rows.filter(has_arcs & np.isin(search_no, awake))
     search_no = _number_searches(rows)
     searches = search_no[-1] + 1
     batch_size = int(np.clip(LABEL_SLOTS // cell.size, 1, searches))
@@ -101,27 +127,48 @@ def _grow_in_batches(rows: pa.Table, packed: pa.Table) -> Iterator[_Trees]:
         yield trees
 
 
+def _has_work(rows: pa.Table, packed: pa.Table) -> bool:
+    return rows.num_rows > 0 and packed.num_rows > 0 and values(rows, "pending").any()
+
+
+def _by_search(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in ("source", "scenario", "node")])
+
+
 def _number_searches(sorted_rows: pa.Table) -> np.ndarray:
     source, scenario = values(sorted_rows, "source"), values(sorted_rows, "scenario")
-    return np.concatenate([[0], np.cumsum((source[1:] != source[:-1]) | (scenario[1:] != scenario[:-1]))])
+    is_next = np.zeros(len(source), bool)
+    is_next[1:] = (source[1:] != source[:-1]) | (scenario[1:] != scenario[:-1])
+    return np.cumsum(is_next)
 
 
 class _Cell:
     """A packed cell. Vertices of other cells appear as the far ends of its border arcs."""
 
     def __init__(self, packed: pa.Table):
-        self.ids, self.homes, self.degrees, self.heads, weights, self.closed_in = (
-            packed.column(name)[0].values.to_numpy()
-            for name in ("ids", "homes", "degrees", "heads", "weights", "closed_in")
-        )
-        self.number, self.size = packed.column("cell")[0].as_py(), len(self.ids)
-        self.weights = weights.reshape(len(self.heads), -1)
+        (row,) = packed.to_pylist()
+        with np.load(io.BytesIO(row["arrays"])) as arrays:
+            self.ids, self.homes, self.degrees = arrays["ids"], arrays["homes"], arrays["degrees"]
+            self.heads, self.closed_in = arrays["heads"], arrays["closed_in"]
+            self.weights = np.zeros((len(self.heads), 1), np.int64) if row.get("weightless") else arrays["weights"]
+        self.number, self.size, self.has_closures = row["cell"], len(self.ids), len(self.closed_in) > 0
+        self.unreached = np.inf if self.weights.dtype.kind == "f" else np.iinfo(np.int64).max
         self.first_arc = np.cumsum(self.degrees) - self.degrees
         self.tails = np.repeat(np.arange(self.size), self.degrees)
         self.is_own = self.homes == self.number
         self.on_border = ~self.is_own
         self.on_border[self.heads[~self.is_own[self.tails]]] = True
 
+    def reachable_from_border(self, scenario: int) -> np.ndarray:
+        """The ids of the vertices that a route from another cell can lead to."""
+        seen, frontier = self.on_border.copy(), np.flatnonzero(self.on_border)
+        while len(frontier):
+            _, arcs = expand_ranges(self.first_arc[frontier], self.degrees[frontier])
+            heads = self.heads[arcs[self.closed_in[arcs] != scenario] if self.has_closures else arcs]
+            frontier = np.unique(heads[~seen[heads]])
+            seen[frontier] = True
+        return self.ids[seen]
+
 
 class _Trees:
     """The route trees of a batch of searches. Search ``s`` labels vertex ``v`` in slot ``s * cell.size + v``.
@@ -132,8 +179,7 @@ class _Trees:
 
     def __init__(self, cell: _Cell, batch_size: int):
         self.cell = cell
-        self.unreached = np.inf if cell.weights.dtype.kind == "f" else np.iinfo(np.int64).max
-        self.cost = np.full(batch_size * cell.size, self.unreached, cell.weights.dtype)
+        self.cost = np.full(batch_size * cell.size, cell.unreached, cell.weights.dtype)
         self.hops = np.zeros(len(self.cost), np.int64)
         self.arc = np.zeros(len(self.cost), np.int32)
         self.reached = np.empty(0, np.int64)
@@ -141,15 +187,15 @@ class _Trees:
     def grow(self, rows: pa.Table, search_no: np.ndarray) -> None:
         """Replace the trees by those of other searches, relaxing all their frontiers together."""
         cell, self.rows = self.cell, rows
-        self.cost[self.reached] = self.unreached
+        self.cost[self.reached] = cell.unreached
         first_rows = np.flatnonzero(np.diff(search_no, prepend=-1))
         self.source, self.scenario = (values(rows, name)[first_rows] for name in ("source", "scenario"))
         self.reach = np.minimum.reduceat(values(rows, "reach"), first_rows)
         self.row_slots = search_no * cell.size + np.searchsorted(cell.ids, values(rows, "node"))
         self.entries = np.flatnonzero(values(rows, "entry"))
-        self.goals = self.row_slots[values(rows, "goal")]
+        self.goals = self.row_slots[is_set(rows, "max_cost")]
         # A search whose goals all lie in this cell need not look beyond the dearest of them.
-        local_goals = self.row_slots[values(rows, "goal") & (values(rows, "goal_cell", -1) == cell.number)]
+        local_goals = self.row_slots[is_set(rows, "max_cost") & (values(rows, "goal_cell", -1) == cell.number)]
         local, first_goal = np.unique(local_goals // cell.size, return_index=True)
 
         frontier = self._plant(rows.take(self.entries), self.row_slots[self.entries])
@@ -166,7 +212,7 @@ class _Trees:
     def is_within_reach(self, slots: np.ndarray) -> np.ndarray:
         """Whether each slot has a label that its search still cares about."""
         cost = self.cost[slots]
-        return (cost != self.unreached) & (cost <= self.reach[slots // self.cell.size])
+        return (cost != self.cell.unreached) & (cost <= self.reach[slots // self.cell.size])
 
     def parents(self, slots: np.ndarray) -> np.ndarray:
         """The slot before each slot on its route, or -1 where the route enters the cell."""
@@ -208,7 +254,7 @@ class _Trees:
         return as_lists(stops, sizes, is_null=~wanted)
 
     def _plant(self, entries: pa.Table, slots: np.ndarray) -> np.ndarray:
-        has_pred = entries.column("pred").is_valid().to_numpy()
+        has_pred = is_set(entries, "pred")
         preds = np.searchsorted(self.cell.ids, values(entries, "pred", 0)[has_pred])
         self.cost[slots], self.hops[slots], self.arc[slots] = values(entries, "cost"), values(entries, "hops"), _NO_ARC
         self.arc[slots[has_pred]] = self.cell.first_arc[preds]
@@ -224,7 +270,7 @@ class _Trees:
         weight = cell.weights[arc, self.scenario[search] if cell.weights.shape[1] > 1 else 0]
         cost = self.cost[frontier][sender] + weight
         wanted = cost <= np.minimum(self.cost[slot], self.reach[search])
-        if len(cell.closed_in):
+        if cell.has_closures:
             wanted &= cell.closed_in[arc] != self.scenario[search]
         wanted = np.flatnonzero(wanted)
         return slot[wanted], cost[wanted], self.hops[frontier[sender[wanted]]] + 1, arc[wanted]
@@ -239,7 +285,7 @@ class _Trees:
             at, *label = rivals = [column[wins] for column in rivals]
             self.cost[at], self.hops[at], self.arc[at] = label
         improved = (self.arc[slot] == arc) & ((cost < old_cost) | (hops < old_hops))
-        return slot[improved], old_cost[improved] == self.unreached
+        return slot[improved], old_cost[improved] == self.cell.unreached
 
     def _beats_label(self, slot, cost, hops, arc) -> np.ndarray:
         held_cost, held_hops = self.cost[slot], self.hops[slot]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from macadam.kernels.arrays import is_enclosed, lookup, number_ends, values
+from macadam.kernels.arrays import is_enclosed, number_ends, positions_of, values
 
 
 def join_block(links: pa.Table) -> pa.Table:
@@ -62,7 +62,7 @@ def grow_forest(links: pa.Table) -> pa.Table:
 def jump_pointers(rows: pa.Table, sums: Sequence[str], xors: Sequence[str]) -> pa.Table:
     """Advance each row's ``next`` to the first id outside the block, combining the totals on the way."""
     rows = rows.sort_by("id")
-    ahead = lookup(values(rows, "id"), values(rows, "next", 0))
+    ahead = positions_of(values(rows, "id"), values(rows, "next", 0))
     ahead[rows.column("next").is_null().to_numpy()] = -1
     last = np.arange(len(ahead))
     totals = {name: values(rows, name).copy() for name in (*sums, *xors)}

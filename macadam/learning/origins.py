@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from macadam.errors import NotConvergedError
 from macadam.functions.geo import EARTH_RADIUS_M, is_located, unit_vector
 from macadam.scratch import materialize
 
+Vector = list[float]
+
 _AXES = ("x", "y", "z")
 _SETTLED_M = 2.0
 
@@ -24,51 +26,62 @@ def cluster_origins(requests: DataFrame, nodes: DataFrame, clusters: int = 8, ma
     Raises:
         NotConvergedError: If centres still move after ``max_steps``.
     """
+    # Rounding makes the many names of a pole or of the 180th meridian one position.
+    position = [F.round(part, 12).alias(axis) for axis, part in zip(_AXES, unit_vector(), strict=True)]
     origins = materialize(
         requests.groupBy("source")
         .agg(F.count("*").alias("requests"))
         .join(nodes.where(is_located()), F.expr("source = node_id"))
-        .select("source", "requests", *(F.round(part, 12).alias(axis) for axis, part in zip(_AXES, unit_vector(), strict=True)))
+        .select("source", "requests", *position)
     )
     centres = _fill_up(origins, [], clusters)
     if not centres:
         return origins.selectExpr("source", "requests", "0 AS cluster_no", "0D AS centre_lat", "0D AS centre_lon")
+    # Decimal sums do not depend on the order of the rows, so neither do the clusters.
+    sums = [F.expr(f"double(sum(cast(requests * {axis} AS decimal(28, 12)))) AS {axis}") for axis in _AXES]
     for _ in range(max_steps):
-        # Decimal sums do not depend on the order of the rows, so neither do the clusters.
-        sums = (F.expr(f"double(sum(cast(requests * {axis} AS decimal(28, 12)))) AS {axis}") for axis in _AXES)
-        totals = origins.groupBy(_nearest(centres)["cluster_no"].alias("cluster_no")).agg(*sums).collect()
-        moved = [_direction(row, centres[row["cluster_no"]]) for row in sorted(totals)]
-        if len(moved) == len(centres) and np.linalg.norm(np.subtract(moved, centres), axis=1).max() * EARTH_RADIUS_M <= _SETTLED_M:
-            x, y, z = np.transpose(moved)
-            lats, lons = np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x))
-            assigned = origins.select("source", "requests", _nearest(centres)["cluster_no"].alias("cluster_no"))
-            return assigned.withColumns(
-                {"centre_lat": F.get(F.lit(lats.tolist()), "cluster_no"), "centre_lon": F.get(F.lit(lons.tolist()), "cluster_no")}
-            )
+        assigned = _with_nearest_centre(origins, centres)
+        totals = sorted(assigned.groupBy("cluster_no").agg(*sums).collect())
+        moved = [_direction(total, centres[total["cluster_no"]]) for total in totals]
+        if len(moved) == len(centres) and _largest_move_m(centres, moved) <= _SETTLED_M:
+            return _with_centre_positions(assigned.select("source", "requests", "cluster_no"), moved)
         centres = _fill_up(origins, moved, len(centres))
     raise NotConvergedError(f"The centres still move after {max_steps} steps")
 
 
-def _fill_up(origins: DataFrame, centres: list, clusters: int) -> list:
+def _fill_up(origins: DataFrame, centres: list[Vector], clusters: int) -> list[Vector]:
     """Add centres at the worst-served origins until there are enough, or every origin lies on one."""
     centres = list(centres)
     while len(centres) < clusters:
-        gap = _nearest(centres)["gap"] if centres else F.lit(1.0)
-        worst = origins.withColumn("gap", gap).where("gap > 1e-22").orderBy(F.expr("-gap * requests"), "source").first()
+        served = _with_nearest_centre(origins, centres) if centres else origins.withColumn("gap", F.lit(1.0))
+        worst = served.where("gap > 1e-22").orderBy(F.expr("-gap * requests"), "source").first()
         if worst is None:
             break
         centres.append([worst[axis] for axis in _AXES])
     return centres
 
 
-def _nearest(centres: list) -> Column:
-    """A struct of the squared chord ``gap`` to the nearest centre, and its ``cluster_no``."""
+def _with_nearest_centre(origins: DataFrame, centres: list[Vector]) -> DataFrame:
+    """Add the nearest centre's ``cluster_no``, and the squared chord ``gap`` to it."""
     listed = ", ".join(f"array({x}D, {y}D, {z}D)" for x, y, z in centres)
     gap = " + ".join(f"({axis} - centre[{i}]) * ({axis} - centre[{i}])" for i, axis in enumerate(_AXES))
-    return F.expr(f"array_min(transform(array({listed}), (centre, i) -> struct({gap} AS gap, i AS cluster_no)))")
+    nearest = f"array_min(transform(array({listed}), (centre, i) -> struct({gap} AS gap, i AS cluster_no)))"
+    return origins.selectExpr("*", f"{nearest} AS nearest").select(*origins.columns, "nearest.*")
+
+
+def _with_centre_positions(assigned: DataFrame, centres: list[Vector]) -> DataFrame:
+    x, y, z = np.transpose(centres)
+    angles = {"centre_lat": np.arctan2(z, np.hypot(x, y)), "centre_lon": np.arctan2(y, x)}
+    return assigned.withColumns(
+        {name: F.get(F.lit(np.degrees(radians).tolist()), "cluster_no") for name, radians in angles.items()}
+    )
 
 
-def _direction(total, fallback: list) -> list:
+def _direction(total: Row, fallback: Vector) -> Vector:
     vector = np.array([total[axis] for axis in _AXES])
     length = np.linalg.norm(vector)
     return (vector / length).tolist() if length else fallback
+
+
+def _largest_move_m(before: list[Vector], after: list[Vector]) -> float:
+    return np.linalg.norm(np.subtract(after, before), axis=1).max() * EARTH_RADIUS_M

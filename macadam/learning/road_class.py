@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from macadam.functions.tags import has_key, tag_value
 from macadam.operators.network.graph import RoadGraph
+from macadam.operators.skew import lookup
 from macadam.scratch import materialize, materialize_observed
 
 # Mappers write `highway=road` when they do not know the class.
@@ -30,10 +31,10 @@ def predict_road_classes(graph: RoadGraph, roads: DataFrame, folds: int = 3) ->
     described = materialize(_describe(graph, roads).withColumn("fold", F.pmod(F.xxhash64("way_id"), folds)))
     commonest = described.where(IS_LABELLED).groupBy("highway").count().orderBy(F.desc("count"), "highway")
     classes = F.lit([row["highway"] for row in commonest.take(_MAX_CLASSES)]).cast("array<string>")
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
+    label = (F.array_position(classes, F.col("highway")) - 1).alias("label")
     examples, seen = materialize_observed(
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
-        .transform(described)
-        .select("way_id", "highway", "fold", "features", (F.array_position(classes, F.col("highway")) - 1).alias("label")),
+        hashing.transform(described).select("way_id", "highway", "fold", "features", label),
         **{f"outside_{fold}": f"count_if(fold != {fold} AND label >= 0)" for fold in range(folds)},
     )
     parts = []
@@ -44,8 +45,9 @@ def predict_road_classes(graph: RoadGraph, roads: DataFrame, folds: int = 3) ->
             held_out = model.transform(held_out)
         else:
             held_out = held_out.withColumn("prediction", F.lit(0))
-        parts.append(held_out.select("way_id", "highway", F.get(classes, F.col("prediction").cast("int")).alias("predicted_highway")))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(held_out.select("way_id", "highway", "prediction"))
+    predicted = F.get(classes, F.col("prediction").cast("int")).alias("predicted_highway")
+    return reduce(DataFrame.unionByName, parts).select("way_id", "highway", predicted)
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
@@ -54,7 +56,11 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
         predictions.where(IS_LABELLED)
         .groupBy("highway")
         .agg(F.count("*").alias("roads"), F.expr("count_if(predicted_highway = highway) AS hits"))
-        .selectExpr("sum(roads) AS labelled_roads", "sum(hits) / sum(roads) AS accuracy", "max(roads) / sum(roads) AS commonest_share")
+        .selectExpr(
+            "sum(roads) AS labelled_roads",
+            "sum(hits) / sum(roads) AS accuracy",
+            "max(roads) / sum(roads) AS commonest_share",
+        )
     )
 
 
@@ -62,7 +68,7 @@ def _describe(graph: RoadGraph, roads: DataFrame) -> DataFrame:
     """``(way_id, highway, traits)``, the traits being words that say nothing of any ``highway`` tag."""
     visits = roads.selectExpr("way_id", "explode(array_distinct(array_compact(refs))) AS node_id")
     connections = (
-        visits.join(visits.groupBy("node_id").count(), "node_id")
+        lookup(visits, visits.groupBy("node_id").count(), "node_id")
         .groupBy("way_id")
         .agg(F.expr("count_if(count > 1) AS junctions"), F.expr("max(count) AS busiest"))
     )

@@ -16,6 +16,7 @@ from macadam.functions.tags import tag_value
 from macadam.functions.times import utc_date, utc_hour
 from macadam.operators.insights.speeds import MAX_KMH, MIN_KMH, usable_readings
 from macadam.operators.routing.profiles import DEFAULT_KMH
+from macadam.operators.skew import lookup
 from macadam.scratch import materialize, materialize_observed
 from macadam.sinks.tables import write_table
 
@@ -26,13 +27,11 @@ _PRIOR_WEIGHT = 1.5
 def describe_readings(readings: DataFrame, roads: DataFrame) -> DataFrame:
     """The usable, timed readings on roads, with the road's ``highway`` and ``kind`` and the time ``slot``."""
     kind = F.struct("highway", tag_value("maxspeed").alias("maxspeed")).alias("kind")
-    weekend = (F.weekday(utc_date("observed_at")) >= 5).cast("int")
-    return (
-        usable_readings(readings)
-        .where("observed_at IS NOT NULL")
-        .select("reading_id", "way_id", "speed_kmh", "observed_at", (24 * weekend + utc_hour("observed_at")).alias("slot"))
-        .join(roads.select("way_id", "highway", kind), "way_id")
-    )
+    is_weekend = F.weekday(utc_date("observed_at")) >= 5
+    slot = (24 * is_weekend.cast("int") + utc_hour("observed_at")).alias("slot")
+    timed = usable_readings(readings).where("observed_at IS NOT NULL")
+    described = timed.select("reading_id", "way_id", "speed_kmh", "observed_at", slot)
+    return lookup(described, roads.select("way_id", "highway", kind), "way_id")
 
 
 @dataclass(frozen=True)
@@ -79,9 +78,10 @@ class SpeedModel:
             "slot": slots,
             "highway": classes,
             "kind": kinds,
-            "way_id": ways.join(kinds.toDF("kind", "prior"), "kind").select("way_id", shrunk),
+            "way_id": lookup(ways, kinds.toDF("kind", "prior"), "kind").select("way_id", shrunk),
         }
-        effects = readings.sparkSession.range(0, 1, 1, 1).select(F.lit("overall").alias("level"), overall.alias("effect"))
+        one_row = readings.sparkSession.range(1, numPartitions=1)
+        effects = one_row.select(F.lit("overall").alias("level"), overall.alias("effect"))
         for level, rows in levels.items():
             effects = effects.unionByName(rows.withColumn("level", F.lit(level)), allowMissingColumns=True)
         return cls(effects)
@@ -100,19 +100,20 @@ class SpeedModel:
         overall = self.effects.where("level = 'overall'").first()["effect"]
         scored = readings
         for level in ("way_id", "kind", "highway", "slot"):
-            effects = self.effects.where(f"level = '{level}'").selectExpr(f"{level} AS _{level}", f"effect AS by_{level}")
-            scored = scored.join(effects, F.expr(f"{level} <=> _{level}"), "left")
+            effects = self.effects.where(F.col("level") == level).selectExpr(level, f"effect AS by_{level}")
+            scored = lookup(scored, effects, level, "left")
         speed = f"exp(coalesce(by_way_id, by_kind, by_highway, {overall}D) + coalesce(by_slot, 0))"
-        return scored.selectExpr(*readings.columns, f"round(least(greatest({speed}, {MIN_KMH}), {MAX_KMH}), 6) AS predicted_kmh")
+        plausible = f"least(greatest({speed}, {MIN_KMH}), {MAX_KMH})"
+        return scored.selectExpr(*readings.columns, f"round({plausible}, 6) AS predicted_kmh")
 
 
 def error_report(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """One row with the mean absolute error of the model, and of predicting each road class's training mean."""
     classes, seen = materialize_observed(
-        training.groupBy(F.col("highway").alias("class")).agg(F.avg("speed_kmh").alias("mean"), F.count("*").alias("count")),
+        training.groupBy("highway").agg(F.avg("speed_kmh").alias("mean"), F.count("*").alias("count")),
         mean=f"coalesce(sum(mean * count) / sum(count), {DEFAULT_KMH})",
     )
-    return predictions.join(classes, F.expr("highway <=> class"), "left").selectExpr(
+    return lookup(predictions, classes, "highway", "left").selectExpr(
         "count(*) AS readings",
         "avg(abs(predicted_kmh - speed_kmh)) AS model_error_kmh",
         f"avg(abs(coalesce(mean, {seen['mean']}D) - speed_kmh)) AS baseline_error_kmh",

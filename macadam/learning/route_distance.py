@@ -9,7 +9,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from macadam.functions.geo import great_circle_mm, is_located
 from macadam.operators.routing.routes import check_endpoints

@@ -15,6 +15,7 @@ from macadam.scratch import discard, materialize, materialize_observed
 # Sketches have 2 ** 10 registers, for a standard error of about three percent.
 _SKETCH_BITS = 10
 _LEAST_SOURCES_PER_COMPONENT = 4
+_LEAST_TARGETS_PER_SOURCE = 16
 
 
 def approx_reach_counts(graph: RoadGraph, max_hops: int = 10) -> DataFrame:
@@ -47,34 +48,40 @@ def approx_betweenness(graph: RoadGraph, sources: int = 192, targets: int = 64)
     """
     cells = CellGraph.by_length(graph)
     members = label_components(graph.links).join(cells.vertices.select("node_id", "place"), "node_id")
-    members = materialize(with_position(members, ["component_id", "place", "node_id"], "position"))
+    routed = route_requests(cells, _sample_pairs(members, sources, targets)).where("hops > 0")
+    routes, seen = materialize_observed(
+        routed.selectExpr("pairs", "slice(path, 2, hops - 1) AS passed"), pairs="double(coalesce(sum(pairs), 1))"
+    )
+    passes = routes.selectExpr("pairs", "explode(passed) AS node_id")
+    shares = passes.groupBy("node_id").agg((F.sum("pairs") / seen["pairs"]).alias("share_estimate"))
+    return cells.vertices.select("node_id").join(shares, "node_id", "left").fillna({"share_estimate": 0.0})
+
+
+def _sample_pairs(members: DataFrame, sources: int, targets: int) -> DataFrame:
+    """``(source, target, pairs)``, each row standing for so many ``pairs`` of its component.
+
+    Weights are decimals, whose sums do not depend on the order of the rows.
+    """
+    members = with_position(members, ["component_id", "place", "node_id"], "position")
     components, seen = materialize_observed(
         members.groupBy("component_id").agg(F.min("position").alias("first"), F.count("*").alias("size")),
-        pairs="coalesce(sum(double(size) * size), 1)",
+        pairs="double(coalesce(sum(cast(size AS decimal(19)) * size), 1))",
     )
     fair_share = f"ceil({sources} * double(size) * size / {seen['pairs']}D)"
-    sample = (
+    return (
         components.selectExpr(
             "*",
             f"least(size, greatest({_LEAST_SOURCES_PER_COMPONENT}, {fair_share})) AS sources",
-            f"least(size, {targets}, {_LEAST_SOURCES_PER_COMPONENT**2} * {fair_share}) AS targets",
+            f"least(size, {targets}, {_LEAST_TARGETS_PER_SOURCE} * {fair_share}) AS targets",
         )
         .selectExpr("*", "explode(sequence(0, sources - 1)) AS i")
         .selectExpr("*", "explode(sequence(0, targets - 1)) AS j")
         .selectExpr(
             "first + ((2 * i + 1) * size) div (2 * sources) AS source_position",
             "first + ((j * size) div targets + pmod(xxhash64(component_id, i), size)) % size AS target_position",
-            "(size / sources) * (size / targets) AS pairs",
+            "cast((size / sources) * (size / targets) AS decimal(28, 3)) AS pairs",
         )
         .join(members.selectExpr("position AS source_position", "node_id AS source"), "source_position")
         .join(members.selectExpr("position AS target_position", "node_id AS target"), "target_position")
         .select("source", "target", "pairs")
     )
-    routes, seen = materialize_observed(
-        route_requests(cells, sample).where("hops > 0").selectExpr("pairs", "slice(path, 2, hops - 1) AS passed"),
-        pairs="coalesce(sum(pairs), 1)",
-    )
-    passes = routes.selectExpr("pairs", "explode(passed) AS node_id").groupBy("node_id").agg(F.sum("pairs").alias("pairs"))
-    return cells.vertices.join(passes, "node_id", "left").selectExpr(
-        "node_id", f"round(least(coalesce(pairs, 0) / {seen['pairs']}D, 1), 12) AS share_estimate"
-    )

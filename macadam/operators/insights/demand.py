@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macadam.functions.geo import is_located, tile_index
 from macadam.functions.times import utc_date
+from macadam.operators.skew import lookup
 
 _HAS_ENDS = "source IS NOT NULL AND target IS NOT NULL"
 # Sketches have 2 ** 14 registers, for a standard error under one percent.
@@ -22,7 +23,7 @@ def demand_between_tiles(requests: DataFrame, nodes: DataFrame, tiles_per_degree
             tile_index("lat", tiles_per_degree).alias(f"{prefix}_row"),
             tile_index("lon", tiles_per_degree).alias(f"{prefix}_col"),
         )
-        trips = trips.join(tiles, end)
+        trips = lookup(trips, tiles, end)
     return trips.groupBy("from_row", "from_col", "to_row", "to_col").agg(
         F.count("*").alias("requests"),
         F.count_distinct("source", "target").alias("node_pairs"),

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from macadam.functions.geo import is_located
 from macadam.operators.network.edges import located_segments
+from macadam.operators.skew import lookup
 
 
 def editor_summary(nodes: DataFrame, roads: DataFrame) -> DataFrame:
     """Per last editor: ``nodes``, ``vertices``, ``unlocated_vertices``, ``roads`` and ``last_edited_at``."""
     use = "struct(ref AS node_id, coalesce(get(refs, i - 1), get(refs, i + 1)) IS NOT NULL AS on_edge)"
     uses = roads.selectExpr("way_id", f"inline(transform(refs, (ref, i) -> {use}))").where("node_id IS NOT NULL")
-    used = nodes.select("node_id", "editor_id", "edited_at", is_located().alias("located")).join(uses, "node_id", "left")
-    per_node = used.groupBy("node_id", "editor_id", "edited_at", "located").agg(F.bool_or("on_edge").alias("is_vertex"))
-    per_road = used.where("way_id IS NOT NULL").select("editor_id", "way_id").distinct()
+    edited = nodes.select("node_id", "editor_id", "edited_at", is_located().alias("located"))
+    per_node = edited.join(uses.groupBy("node_id").agg(F.bool_or("on_edge").alias("is_vertex")), "node_id", "left")
+    per_road = lookup(uses, edited, "node_id").select("editor_id", "way_id").distinct()
     return (
         per_node.unionByName(per_road, allowMissingColumns=True)
         .groupBy("editor_id")
@@ -55,7 +56,11 @@ def network_length_summary(roads: DataFrame, nodes: DataFrame) -> DataFrame:
     details = (
         parts.unionByName(roads.select("highway", "one_way"), allowMissingColumns=True)
         .groupBy("highway", "one_way")
-        .agg(F.expr("count_if(dist_mm IS NULL) AS roads"), F.count("dist_mm").alias("segments"), F.sum("dist_mm").alias("length_mm"))
+        .agg(
+            F.expr("count_if(dist_mm IS NULL) AS roads"),
+            F.expr("count(dist_mm) AS segments"),
+            F.expr("sum(dist_mm) AS length_mm"),
+        )
     )
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("roads", "segments", "length_mm")]
     classes = details.groupingSets([["highway", "one_way"], ["highway"]], "highway", "one_way").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from macadam.functions.geo import great_circle_m, is_located, to_millimetres
 from macadam.operators.network.elements import two_way_roads
+from macadam.operators.skew import lookup
 
 _OTHER_END = {"src": "dst", "dst": "src"}
 
@@ -78,12 +79,9 @@ def pad_dead_ends(edges: DataFrame) -> DataFrame:
 def with_end_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``_lat``, ``_lon`` and ``_declared`` (whether the node exists) for ``src`` and ``dst``."""
     for end in ("src", "dst"):
-        known = nodes.selectExpr("node_id AS _node", f"lat AS {end}_lat", f"lon AS {end}_lon")
-        edges = (
-            edges.join(known, F.expr(f"{end} = _node"), "left")
-            .selectExpr("*", f"_node IS NOT NULL AS {end}_declared")
-            .drop("_node")
-        )
+        declared = f"{end}_declared"
+        known = nodes.selectExpr(f"node_id AS {end}", f"lat AS {end}_lat", f"lon AS {end}_lon", f"true AS {declared}")
+        edges = lookup(edges, known, end, "left").fillna({declared: False})
     return edges
 
 

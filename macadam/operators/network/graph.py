@@ -8,19 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macadam.functions.geo import is_located, z_order
-from macadam.operators.network.edges import (
-    edge_lengths,
-    forward_segments,
-    in_travel_directions,
-    with_end_nodes,
-)
+from macadam.operators.network.edges import edge_lengths, forward_segments, in_travel_directions, with_end_nodes
 from macadam.scratch import materialize_counted
 from macadam.sinks.tables import write_table
 
 # An edge's coordinates with the smaller id's end first.
 _COORDINATES_BY_ID = (
-    *(f"if(src < dst, src_{axis}, dst_{axis}) AS {axis}_a" for axis in ("lat", "lon")),
-    *(f"if(src < dst, dst_{axis}, src_{axis}) AS {axis}_b" for axis in ("lat", "lon")),
+    "if(src < dst, src_lat, dst_lat) AS lat_a",
+    "if(src < dst, src_lon, dst_lon) AS lon_a",
+    "if(src < dst, dst_lat, src_lat) AS lat_b",
+    "if(src < dst, dst_lon, src_lon) AS lon_b",
 )
 
 
@@ -87,8 +84,8 @@ class RoadGraph:
     @property
     def placed_arcs(self) -> DataFrame:
         """``(src, dst, dist_mm, place)``: the arcs, both directions of a link having the link's place."""
-        arcs = self.routable_edges.selectExpr("src", "dst", "dist_mm", *_COORDINATES_BY_ID).dropDuplicates(["src", "dst"])
-        return arcs.select("src", "dst", "dist_mm", _link_place().alias("place"))
+        edges = self.routable_edges.selectExpr("src", "dst", "dist_mm", *_COORDINATES_BY_ID)
+        return edges.dropDuplicates(["src", "dst"]).select("src", "dst", "dist_mm", _link_place().alias("place"))
 
     @property
     def links(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macadam.functions.tags import is_one_way, is_road
 from macadam.operators.ordering import newest
+from macadam.operators.skew import having_key_in, lookup
 from macadam.sinks.tables import KeyedTable
 
 _KEY = ["way_id", "revision"]
@@ -26,16 +27,15 @@ class WayHistory:
         """
         revisions = _revisions(raw_ways)
         if self.table.exists():
-            affected = self.table.read().join(revisions, "way_id", "left_semi").drop("valid_to")
+            affected = having_key_in(self.table.read(), revisions, "way_id").drop("valid_to")
             revisions = revisions.unionByName(affected)
         self.table.upsert(_with_valid_to(newest(revisions, _KEY, F.expr("struct(change_id IS NULL, change_id)"))))
 
     def roads(self) -> DataFrame:
         """All revisions of the ways that are a road in at least one."""
         history = self.table.read()
-        return history.join(history.where("is_road").select("way_id").distinct(), "way_id", "left_semi").select(
-            *_KEY, "valid_from", "valid_to", "deleted", "is_road", "one_way"
-        )
+        of_roads = having_key_in(history, history.where("is_road"), "way_id")
+        return of_roads.select(*_KEY, "valid_from", "valid_to", "deleted", "is_road", "one_way")
 
 
 def _revisions(raw_ways: DataFrame) -> DataFrame:
@@ -60,5 +60,5 @@ def _with_valid_to(revisions: DataFrame) -> DataFrame:
         .select("way_id", "page", F.lead("begins").over(Window.partitionBy("way_id").orderBy("page")).alias("ends"))
     )
     following = F.lead("valid_from").over(Window.partitionBy("way_id", "page").orderBy("revision"))
-    closed = paged.join(page_ends, ["way_id", "page"]).withColumn("valid_to", F.coalesce(following, "ends"))
+    closed = lookup(paged, page_ends, ["way_id", "page"]).withColumn("valid_to", F.coalesce(following, "ends"))
     return closed.drop("page", "ends")

@@ -13,7 +13,6 @@ from macadam.sources.files import list_files
 from macadam.sources.osm_xml import read_osm_nodes, read_osm_ways
 
 _QUARANTINE_KEY = ["file_name", "element_kind", "element"]
-_COUNTS = ("nodes_read", "ways_read", "nodes_kept", "ways_kept", "quarantined")
 
 
 def quarantine_table(spark: SparkSession, store_path: str) -> KeyedTable:
@@ -36,17 +35,26 @@ def import_extracts(spark: SparkSession, extracts_path: str, store_path: str) ->
     store = MapStore(spark, store_path)
     store.merge_nodes(nodes)
     store.merge_ways(ways)
-
-    events = list_files(spark, extracts_path).selectExpr("file_name", "'listed' AS event")
-    for event, rows in zip(_COUNTS, (nodes, ways, store.nodes(), store.ways(), unreadable), strict=True):
-        events = events.unionByName(rows.selectExpr("file_name", f"'{event}' AS event"))
-    return (
-        events.groupBy("file_name")
-        .agg(*(F.expr(f"count_if(event = '{event}') AS {event}") for event in ("listed", *_COUNTS)))
-        .where("listed > 0")
-        .selectExpr("file_name", *_COUNTS, "nodes_read + ways_read - nodes_kept - ways_kept - quarantined AS superseded")
-    )
+    counted = {
+        "nodes_read": nodes,
+        "ways_read": ways,
+        "nodes_kept": store.nodes(),
+        "ways_kept": store.ways(),
+        "quarantined": unreadable,
+    }
+    report = _count_by_file(list_files(spark, extracts_path), counted)
+    return report.withColumn("superseded", F.expr("nodes_read + ways_read - nodes_kept - ways_kept - quarantined"))
+
+
+def _count_by_file(files: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
+    """For each of the files, how many rows of each frame name it."""
+    events = files.selectExpr("file_name", "'listed' AS event")
+    for name, rows in counted.items():
+        events = events.unionByName(rows.selectExpr("file_name", f"'{name}' AS event"))
+    counts = [F.expr(f"count_if(event = '{name}') AS {name}") for name in ("listed", *counted)]
+    return events.groupBy("file_name").agg(*counts).where("listed > 0").drop("listed")
 
 
 def _described(elements: DataFrame, kind: str) -> DataFrame:
-    return elements.selectExpr("file_name", f"'{kind}' AS element_kind", "to_json(struct(* EXCEPT (file_name))) AS element")
+    content = "to_json(struct(* EXCEPT (file_name))) AS element"
+    return elements.selectExpr("file_name", f"'{kind}' AS element_kind", content)

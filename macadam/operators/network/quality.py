@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from macadam.functions.parsing import parse_coordinate, parse_id
 from macadam.functions.tags import BOTH, FORWARD, tag_value, usual_direction
 from macadam.operators.network.elements import current_nodes
+from macadam.operators.skew import lookup
+from macadam.scratch import materialize
 
 
 def validate_map(raw_nodes: DataFrame, roads: DataFrame) -> DataFrame:
@@ -31,13 +33,10 @@ def validate_map(raw_nodes: DataFrame, roads: DataFrame) -> DataFrame:
 
 def dangling_references(roads: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(way_id, ref_no, missing_id, roads_affected)`` for each readable id on a road that no node declares."""
-    dangling = (
-        roads.selectExpr("way_id", "posexplode(refs) AS (ref_no, missing_id)")
-        .where("missing_id IS NOT NULL")
-        .join(nodes.selectExpr("node_id AS missing_id"), "missing_id", "left_anti")
-    )
+    references = roads.selectExpr("way_id", "posexplode(refs) AS (ref_no, missing_id)").where("missing_id IS NOT NULL")
+    dangling = materialize(lookup(references, nodes.selectExpr("node_id AS missing_id"), "missing_id", "left_anti"))
     spread = dangling.groupBy("missing_id").agg(F.count_distinct("way_id").alias("roads_affected"))
-    return dangling.join(spread, "missing_id").select("way_id", "ref_no", "missing_id", "roads_affected")
+    return lookup(dangling, spread, "missing_id")
 
 
 def oneway_audit(roads: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from macadam.functions.geo import great_circle_mm, is_located
 from macadam.functions.tags import tag_value
 from macadam.operators.network.edges import located_segments
 from macadam.operators.network.elements import node_coordinates
+from macadam.operators.skew import lookup
 from macadam.operators.topology.components import label_components
 from macadam.scratch import materialize
 
@@ -20,8 +21,7 @@ def road_geometries(roads: DataFrame, raw_nodes: DataFrame) -> DataFrame:
     """
     nodes = node_coordinates(raw_nodes.withColumn("point_text", F.concat_ws(" ", "lon", "lat"))).where(is_located())
     outlines = (
-        roads.selectExpr("way_id", "posexplode_outer(refs) AS (ref_no, node_id)")
-        .join(nodes, "node_id", "left")
+        lookup(roads.selectExpr("way_id", "posexplode_outer(refs) AS (ref_no, node_id)"), nodes, "node_id", "left")
         .groupBy("way_id")
         .agg(
             F.expr("count(*) >= 2 AND count(*) = count(point_text) AS complete"),
@@ -45,7 +45,8 @@ def road_geometries(roads: DataFrame, raw_nodes: DataFrame) -> DataFrame:
 
 def merge_streets(roads: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(street_id, street_name, ways, length_mm)`` for each group of equally named roads that share nodes."""
-    named = materialize(roads.select("way_id", "refs", tag_value("name").alias("street_name")).where("street_name != ''"))
+    street_name = tag_value("name").alias("street_name")
+    named = materialize(roads.select("way_id", "refs", street_name).where("street_name != ''"))
     visits = named.selectExpr("way_id", "street_name", "explode(refs) AS node_id").where("node_id IS NOT NULL")
     # Tying the roads at a junction to the first of them connects them without listing their pairs.
     junctions = (
@@ -53,7 +54,7 @@ def merge_streets(roads: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg(F.min("way_id").alias("first_way"), F.max("way_id").alias("last_way"))
         .where("first_way < last_way")
     )
-    ties = visits.join(junctions, ["street_name", "node_id"]).selectExpr("first_way AS node_a", "way_id AS node_b")
+    ties = lookup(visits, junctions, ["street_name", "node_id"]).selectExpr("first_way AS node_a", "way_id AS node_b")
     streets = label_components(ties).selectExpr("node_id AS way_id", "component_id")
     lengths = located_segments(named, nodes).groupBy("way_id").agg(F.sum("dist_mm").alias("length_mm"))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from macadam.operators.network.edges import directed_edges, edge_coordinates, edge_lengths
 from macadam.operators.network.store import MapStore, MapUpdate
+from macadam.operators.skew import having_key_in
 from macadam.scratch import materialize
 from macadam.sinks.tables import KeyedTable
 
@@ -18,7 +19,7 @@ def arc_changes(arcs: DataFrame, update: MapUpdate) -> DataFrame:
     """``(src, dst, arc_change, old_dist_mm, new_dist_mm)`` for the arcs that an update adds, removes or reweights."""
     touched = materialize(update.touched_ids())
     edges = materialize(_touching(directed_edges(update.roads()).where("src != dst").select("src", "dst"), touched))
-    ends = update.nodes().join(edges.selectExpr("explode(array(src, dst)) AS node_id"), "node_id", "left_semi")
+    ends = having_key_in(update.nodes(), edges.selectExpr("explode(array(src, dst)) AS node_id"), "node_id")
     new = edge_lengths(edge_coordinates(edges, ends).where("dst_declared"))
     return (
         _touching(arcs.selectExpr("src", "dst", "dist_mm AS old_dist_mm"), touched)
@@ -39,7 +40,8 @@ def update_arcs(store: MapStore, arc_table: KeyedTable, changes: DataFrame) -> D
     """Apply a lot of the change feed to a map store and its ``(src, dst, dist_mm)`` table; return the differences."""
     update = store.prepare(changes)
     differences = materialize(arc_changes(arc_table.read(), update))
-    arc_table.upsert(differences.selectExpr("src", "dst", "new_dist_mm AS dist_mm", "new_dist_mm IS NULL AS gone"), "gone")
+    rows = differences.selectExpr("src", "dst", "new_dist_mm AS dist_mm", "new_dist_mm IS NULL AS gone")
+    arc_table.upsert(rows, deleted="gone")
     store.commit(update)
     return differences
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.functions.columns import ColumnOrName
 from macadam.scratch import materialize
 
+# monotonically_increasing_id() counts the rows of a partition in this many low bits.
+_ROW_NUMBER_BITS = 33
+
 
 def newest(rows: DataFrame, keys: Sequence[str], version: ColumnOrName) -> DataFrame:
     """One row per key, the one with the highest version. Rows equal in key and version must be copies.
@@ -22,19 +25,33 @@ def newest(rows: DataFrame, keys: Sequence[str], version: ColumnOrName) -> DataF
     return rows.groupBy(*keys).agg(*others).select(*rows.columns)
 
 
-def with_preceding_total(rows: DataFrame, order: Sequence[str], amount: ColumnOrName, name: str) -> DataFrame:
-    """Add the sum of an integer amount over all rows that come earlier in a unique order.
+def in_sorted_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Cut a unique order into about equal ranges, adding each row's ``_range`` and its ``_offset`` in it.
 
-    Ranges of the order are summed side by side. Only one subtotal per shuffle partition is collected.
+    The cuts come from a sample and may differ each time, so materialize the result before reusing it.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    subtotals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    offsets = accumulate((subtotals.get(index) or 0 for index in range(max(subtotals, default=0))), initial=0)
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[_range]")
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return ranged.withColumn(name, offset + F.coalesce(F.sum(amount).over(earlier), F.lit(0))).drop("_range")
+    ranged = rows.repartitionByRange(*order) if ranges is None else rows.repartitionByRange(ranges, *order)
+    offset = f"monotonically_increasing_id() % {1 << _ROW_NUMBER_BITS} AS _offset"
+    return ranged.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() AS _range", offset)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's position in a unique order, from 0 and without gaps."""
-    return with_preceding_total(rows, order, F.lit(1), name)
+    """Store the rows, and add each one's position in a unique order, from 0 and without gaps."""
+    ranged = materialize(in_sorted_ranges(rows, order))
+    position = _total_of_earlier_ranges(ranged, F.lit(1)) + F.col("_offset")
+    return ranged.withColumn(name, position).drop("_range", "_offset")
+
+
+def with_preceding_total(rows: DataFrame, order: Sequence[str], amount: ColumnOrName, name: str) -> DataFrame:
+    """Add the sum of an integer amount over all rows that come earlier in a unique order."""
+    ranged = materialize(in_sorted_ranges(rows, order))
+    earlier = Window.partitionBy("_range").orderBy("_offset").rowsBetween(Window.unboundedPreceding, -1)
+    total = _total_of_earlier_ranges(ranged, amount) + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return ranged.withColumn(name, total).drop("_range", "_offset")
+
+
+def _total_of_earlier_ranges(ranged: DataFrame, amount: ColumnOrName) -> Column:
+    """Only one subtotal per shuffle partition is collected."""
+    subtotals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
+    totals = accumulate((subtotals.get(index) or 0 for index in range(max(subtotals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{total}L' for total in totals)})[_range]")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import CellGraph
 from macadam.operators.routing.routes import route_requests
+from macadam.operators.skew import lookup
 from macadam.scratch import materialize
 
-_PAIR = ["source", "goal"]
+_TRIP = ["source", "goal"]
 
 
 def alternative_routes(
@@ -32,22 +33,21 @@ def alternative_routes(
         The requests' columns with ``alternative_no`` (1 or 2), ``dist_mm``, ``shortest_mm``,
         ``shared_mm`` (with the best route) and ``path``.
     """
-    candidates = materialize(
-        _side_routes(graph, requests, max_stretch).where(f"shared_mm <= {max_overlap}D * shortest_mm")
-    )
+    overlap_limit = f"{max_overlap}D * shortest_mm"
+    candidates = materialize(_side_routes(graph, requests, max_stretch).where(f"shared_mm <= {overlap_limit}"))
     first = materialize(_most_attractive(candidates))
+    # Two alternatives share a start, an end, and any stretch of the best route between their deviations.
     shared_with_first = f"""approach_costs[{_common_start("approach", "first.approach")} - 1]
         + shortest_mm - greatest(join_mm, first.join_mm)
         + greatest(fork_mm - first.join_mm, first.fork_mm - join_mm, 0)"""
     second = _most_attractive(
-        candidates.join(first.selectExpr(*_PAIR, "struct(path, approach, fork_mm, join_mm) AS first"), _PAIR)
-        .where(f"path != first.path AND {shared_with_first} <= {max_overlap}D * shortest_mm")
+        candidates.join(first.selectExpr(*_TRIP, "struct(path, approach, fork_mm, join_mm) AS first"), _TRIP)
+        .where(f"path != first.path AND {shared_with_first} <= {overlap_limit}")
         .drop("first")
     )
     chosen = first.withColumn("alternative_no", F.lit(1)).unionByName(second.withColumn("alternative_no", F.lit(2)))
-    return requests.join(chosen.withColumnRenamed("goal", "target"), ["source", "target"]).select(
-        *requests.columns, "alternative_no", "dist_mm", "shortest_mm", "shared_mm", "path"
-    )
+    offers = lookup(requests, chosen.withColumnRenamed("goal", "target"), ["source", "target"])
+    return offers.select(*requests.columns, "alternative_no", "dist_mm", "shortest_mm", "shared_mm", "path")
 
 
 def _side_routes(graph: RoadGraph, requests: DataFrame, max_stretch: float) -> DataFrame:
@@ -58,28 +58,25 @@ def _side_routes(graph: RoadGraph, requests: DataFrame, max_stretch: float) -> D
         .where("cost > 0")
         .selectExpr("source", "target AS goal", "cost AS shortest_mm", "path AS best", "path_costs AS best_costs")
     )
+    junction = "struct(dst, i AS join_no, best_costs[i] AS join_mm, get(best, i - 1) AS pred)"
+    junctions = best.selectExpr(*_TRIP, "shortest_mm", f"inline(transform(best, (dst, i) -> {junction}))")
+    longest_approach = f"floor({max_stretch}D * shortest_mm) - (shortest_mm - join_mm) - side_mm"
     side_streets = (
-        best.selectExpr(
-            *_PAIR,
-            "shortest_mm",
-            "inline(transform(best, (dst, i) -> struct(dst, i AS join_no, best_costs[i] AS join_mm, get(best, i - 1) AS pred)))",
-        )
-        .join(graph.arcs.selectExpr("src AS target", "dst", "dist_mm AS side_mm"), "dst")
+        lookup(junctions, graph.arcs.selectExpr("src AS target", "dst", "dist_mm AS side_mm"), "dst")
         .where("target != pred")
-        .selectExpr(
-            *(*_PAIR, "target", "join_no", "join_mm", "side_mm"),
-            f"floor({max_stretch}D * shortest_mm) - shortest_mm + join_mm - side_mm AS max_cost",
-        )
+        .selectExpr(*_TRIP, "target", "join_no", "join_mm", "side_mm", f"{longest_approach} AS max_cost")
         .where("max_cost >= 0")
     )
     return (
         route_requests(cells, side_streets)
         .where("cost IS NOT NULL")
-        .join(best, _PAIR)
+        .join(best, _TRIP)
         .withColumn("common", F.expr(_common_start("path", "best")))
         .where("common <= join_no")
         .selectExpr(
-            *(*_PAIR, "shortest_mm", "join_mm"),
+            *_TRIP,
+            "shortest_mm",
+            "join_mm",
             "best_costs[common - 1] AS fork_mm",
             "cost + side_mm + shortest_mm - join_mm AS dist_mm",
             "best_costs[common - 1] + shortest_mm - join_mm AS shared_mm",
@@ -96,4 +93,5 @@ def _common_start(path: str, other: str) -> str:
 
 
 def _most_attractive(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy(*_PAIR).agg(F.expr("min_by(struct(*), struct(dist_mm + shared_mm, path)) AS c")).select("c.*")
+    winner = F.expr("min_by(struct(*), struct(dist_mm + shared_mm, path)) AS winner")
+    return candidates.groupBy(*_TRIP).agg(winner).select("winner.*")

@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, IntegralType, NumericType
 
 from macadam.kernels.cell_search import pack_cell
 from macadam.operators.network.graph import RoadGraph
+from macadam.operators.ordering import in_sorted_ranges
+from macadam.operators.skew import lookup
 from macadam.scratch import materialize, materialize_observed
 from macadam.session import shuffle_tasks, task_slots
 
@@ -25,8 +27,6 @@ MAX_CELL_VERTICES = 65_536
 _FEW_CELLS = 8
 _MAX_RANGES = 20_000
 _MAX_TASKS_PER_SLOT = 16
-# monotonically_increasing_id() keeps a row's position within its partition in this many low bits.
-_POSITION_BITS = 33
 
 
 def assign_cells(vertices: DataFrame, count: int) -> DataFrame:
@@ -40,12 +40,8 @@ def assign_cells(vertices: DataFrame, count: int) -> DataFrame:
     share = min(max(count / task_slots(spark), MIN_CELL_VERTICES), MAX_CELL_VERTICES)
     cell_size = float(spark.conf.get("spark.macadam.cellVertices", str(share)))
     ranges = min(max(math.ceil(count / cell_size), 1), _MAX_RANGES)
-    overflow = f"(monotonically_increasing_id() % {1 << _POSITION_BITS}) div {2 * MAX_CELL_VERTICES}"
-    return materialize(
-        vertices.repartitionByRange(ranges, "place", "node_id")
-        .sortWithinPartitions("place", "node_id")
-        .selectExpr("*", f"int(spark_partition_id() + {ranges} * ({overflow})) AS cell")
-    )
+    cell = f"int(_range + {ranges} * (_offset div {2 * MAX_CELL_VERTICES})) AS cell"
+    return materialize(in_sorted_ranges(vertices, ["place", "node_id"], ranges).selectExpr(*vertices.columns, cell))
 
 
 @dataclass(frozen=True)
@@ -73,7 +69,13 @@ class CellGraph:
     @classmethod
     def by_length(cls, graph: RoadGraph) -> CellGraph:
         """The road graph weighted by ``dist_mm``."""
-        return cls.build(assign_cells(graph.vertices, graph.size), graph.arcs)
+        return cls.by_weight(graph, "dist_mm")
+
+    @classmethod
+    def by_weight(cls, graph: RoadGraph, weight: str) -> CellGraph:
+        """The road graph weighted by any numeric column of its edges."""
+        arcs = graph.routable_edges.select("src", "dst", weight).distinct()
+        return cls.build(assign_cells(graph.vertices, graph.size), arcs, weight)
 
     @classmethod
     def both_ways(cls, graph: RoadGraph) -> CellGraph:
@@ -91,7 +93,9 @@ class CellGraph:
         return cls.build(assign_cells(graph.vertices, graph.size), arcs)
 
     @classmethod
-    def build(cls, vertices: DataFrame, arcs: DataFrame, weight: str = "dist_mm", cost_per_mm: float = 1.0) -> CellGraph:
+    def build(
+        cls, vertices: DataFrame, arcs: DataFrame, weight: str = "dist_mm", cost_per_mm: float = 1.0
+    ) -> CellGraph:
         """Pack ``arcs`` (``src``, ``dst`` and the weight) between the ``vertices`` of :func:`assign_cells`.
 
         Every search runs in a numbered *scenario*, 0 unless it says otherwise. If the weight column is
@@ -111,13 +115,9 @@ class CellGraph:
             .selectExpr("*", "explode(if(src_cell = dst_cell, array(src_cell), array(src_cell, dst_cell))) AS cell")
         )
         by_cell = homed.repartitionById(shuffle_tasks(arcs.sparkSession), "cell").groupBy("cell")
-        packed = by_cell.applyInArrow(
-            pack_cell,
-            "cell int, ids array<bigint>, homes array<int>, degrees array<int>, heads array<int>,"
-            f"weights array<{cost_type}>, closed_in array<bigint>",
-        )
+        packed = by_cell.applyInArrow(pack_cell, "cell int, arcs bigint, least_weight double, arrays binary")
         cells, seen = materialize_observed(
-            packed, cells="count(*)", arcs="coalesce(sum(size(heads)), 0)", rejected="count_if(array_min(weights) < 0)"
+            packed, cells="count(*)", arcs="coalesce(sum(arcs), 0)", rejected="count_if(least_weight < 0)"
         )
         if seen["rejected"]:
             raise ValueError(f"Column {weight} holds negative, null or NaN weights")
@@ -131,8 +131,7 @@ class CellGraph:
 
     def weightless(self) -> CellGraph:
         """The same arcs free of cost, for questions of reachability alone."""
-        free = self.cells.withColumn("weights", F.expr("array_repeat(0L, size(heads))"))
-        return replace(self, cells=free, cost_type="bigint")
+        return replace(self, cells=self.cells.withColumn("weightless", F.lit(True)), cost_type="bigint")
 
     def visit(
         self,
@@ -140,16 +139,16 @@ class CellGraph:
         kernel: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
         searches_per_lane: int,
-        visits: int | None = None,
+        searches: int | None = None,
     ) -> DataFrame:
         """Run a kernel on the rows of each ``cell`` that has a ``pending`` row, together with that cell.
 
         The searches in a busy cell are salted into lanes that each get their own copy of the cell, so a
-        group is bounded by the cell size and ``searches_per_lane``. ``visits``, if known, is about how
-        many pairs of a search and a cell the rows hold.
+        group is bounded by the cell size and ``searches_per_lane``. ``searches``, if known, is about how
+        many searches the rows belong to.
         """
-        if visits is not None and self.cell_count <= _FEW_CELLS:
-            lanes = F.lit(visits // (searches_per_lane * max(self.cell_count, 1)) + 1)
+        if searches is not None and self.cell_count <= _FEW_CELLS:
+            lanes = F.lit(searches // (searches_per_lane * max(self.cell_count, 1)) + 1)
             visitors, cells = rows.withColumn("lanes", lanes), self.cells.withColumn("lanes", lanes)
         else:
             searches = "approx_count_distinct(xxhash64(source, scenario), 0.2)"
@@ -158,7 +157,7 @@ class CellGraph:
                 .agg(F.expr(f"if(bool_or(pending), {searches} div {searches_per_lane} + 1, 0) AS lanes"))
                 .where("lanes > 0")
             )
-            visitors, cells = rows.join(busy, "cell"), self.cells.join(busy, "cell")
+            visitors, cells = lookup(rows, busy, "cell"), self.cells.join(busy, "cell")
 
         slots = task_slots(rows.sparkSession)
         tasks = slots * min(max(self.cell_count // (4 * slots), 1), _MAX_TASKS_PER_SLOT)
@@ -168,8 +167,11 @@ class CellGraph:
             spread = laned.selectExpr("*", "int(cell + lane) AS task").repartitionById(tasks, "task")
             return spread.groupBy("task", "cell", "lane")
 
+        def run(lane_rows: pa.Table, cell: pa.Table) -> pa.Table:
+            return kernel(lane_rows.drop_columns(["task", "lane"]), cell)
+
         copies = by_lane(cells, "explode(sequence(0, lanes - 1))")
-        return by_lane(visitors, "pmod(hash(source, scenario), lanes)").cogroup(copies).applyInArrow(kernel, schema)
+        return by_lane(visitors, "pmod(hash(source, scenario), lanes)").cogroup(copies).applyInArrow(run, schema)
 
 
 def _checked_weights(arcs: DataFrame, weight: str) -> tuple[str, str]:

@@ -12,11 +12,11 @@ from macadam.operators.ordering import with_position
 from macadam.operators.routing.cells import CellGraph
 from macadam.operators.routing.routes import route_requests, shortest_distances
 from macadam.operators.routing.search import sweep
-from macadam.operators.skew import spread_join
-from macadam.scratch import materialize
+from macadam.operators.skew import lookup, spread_join
 
 # More arcs than any route has.
 _HOPS_PER_RANK = 2**28
+_AREA_SIZES = ["vertices", "arcs", "length_mm"]
 
 
 def nearest_depot(graph: CellGraph, depots: DataFrame) -> DataFrame:
@@ -26,15 +26,12 @@ def nearest_depot(graph: CellGraph, depots: DataFrame) -> DataFrame:
     with a handicap in hops by its rank: ties go to the smallest id, and a label names its depot.
     """
     sites = depots.groupBy("node_id").agg(F.min("depot_id").alias("depot_id")).join(graph.vertices, "node_id")
-    ranked = materialize(with_position(sites.select("depot_id", "node_id", "cell"), ["depot_id"], "rank"))
+    ranked = with_position(sites.select("depot_id", "node_id", "cell"), ["depot_id"], "rank")
     starts = ranked.selectExpr(
         "0 AS source", "0 AS scenario", "node_id AS node", "cell", "0 AS cost", f"rank * {_HOPS_PER_RANK} AS hops"
     )
-    served = (
-        sweep(graph, starts)
-        .selectExpr("node AS node_id", f"hops div {_HOPS_PER_RANK} AS rank", "cost")
-        .join(ranked.select("rank", "depot_id"), "rank")
-    )
+    reached = sweep(graph, starts).selectExpr("node AS node_id", f"hops div {_HOPS_PER_RANK} AS rank", "cost")
+    served = lookup(reached, ranked.select("rank", "depot_id"), "rank")
     return graph.vertices.join(served, "node_id", "left").select("node_id", "depot_id", "cost")
 
 
@@ -45,23 +42,21 @@ def service_areas(graph: RoadGraph, depots: DataFrame, limits_m: Sequence[int] =
     pieces = graph.arcs.selectExpr("src AS node_id", "true AS is_arc", "dist_mm").unionByName(
         cells.vertices.selectExpr("node_id", "false AS is_arc", "0L AS dist_mm")
     )
-
-    def area(limit_m: int) -> str:
-        within = f"cost + dist_mm <= {limit_m * 1000}"
-        return f"""{limit_m}, struct(count_if({within} AND NOT is_arc) AS vertices,
-                                     count_if({within} AND is_arc) AS arcs, sum(if({within}, dist_mm, 0)) AS length_mm)"""
-
     limits = sorted(set(limits_m))
-    areas = reached.join(pieces, "node_id").groupBy("source").agg(F.expr(f"map({', '.join(map(area, limits))}) AS areas"))
-    return (
-        depots.join(areas, F.expr("node_id = source"), "left")
+    # A piece counts for the least limit that covers it, and the few sums per limit are then accumulated.
+    least_limit = F.coalesce(*(F.expr(f"if(cost + dist_mm <= {limit * 1000}, {limit}, NULL)") for limit in limits))
+    sizes = ("count_if(NOT is_arc) AS vertices", "count_if(is_arc) AS arcs", "sum(dist_mm) AS length_mm")
+    areas = (
+        lookup(reached, pieces, "node_id")
+        .groupBy("source", least_limit.alias("least_limit"))
+        .agg(*map(F.expr, sizes))
         .withColumn("limit_m", F.explode(F.lit(limits)))
-        .selectExpr(
-            "depot_id",
-            "limit_m",
-            *(f"coalesce(areas[limit_m].{name}, 0) AS {name}" for name in ("vertices", "arcs", "length_mm")),
-        )
+        .where("limit_m >= least_limit")
+        .groupBy(F.col("source").alias("node_id"), "limit_m")
+        .agg(*(F.sum(name).alias(name) for name in _AREA_SIZES))
     )
+    sized = lookup(depots.withColumn("limit_m", F.explode(F.lit(limits))), areas, ["node_id", "limit_m"], "left")
+    return sized.select("depot_id", "limit_m", *_AREA_SIZES).fillna(0, _AREA_SIZES)
 
 
 def depot_distance_matrix(graph: CellGraph, depots: DataFrame) -> DataFrame:

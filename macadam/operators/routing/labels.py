@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macadam.operators.skew import having_key_in
 from macadam.scratch import discard, materialize, materialize_counted
 
 _KEY = ["source", "node_id"]
@@ -16,7 +17,7 @@ _ROUTE = "struct(cost, hops, pred)"
 
 def start_labels(sources: DataFrame, vertices: DataFrame) -> DataFrame:
     """A label of cost 0 for each distinct ``node_id`` of ``sources`` that is a vertex."""
-    return vertices.join(sources, "node_id", "left_semi").selectExpr(
+    return having_key_in(vertices, sources, "node_id").selectExpr(
         "node_id AS source", "node_id", "0L AS cost", "0 AS hops", "bigint(NULL) AS pred"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import AGAINST, ALONG, CellGraph
 from macadam.operators.routing.routes import shortest_distances
+from macadam.operators.skew import lookup
 
 
 def landmark_distances(graph: RoadGraph, landmarks: DataFrame) -> DataFrame:
@@ -28,17 +29,15 @@ def distance_bounds(distances: DataFrame, requests: DataFrame) -> DataFrame:
     def per_landmark(first: str, operator: str, second: str) -> str:
         return f"map_values(map_zip_with({first}, {second}, (landmark, a, b) -> a {operator} b))"
 
-    ends = [
-        distances.selectExpr(f"node_id AS {end}", f"from_landmark AS to_{end}", f"to_landmark AS from_{end}")
-        for end in ("source", "target")
-    ]
-    return (
-        requests.join(ends[0], "source")
-        .join(ends[1], "target")
-        .selectExpr(
-            *requests.columns,
-            f"""greatest(0L, array_max({per_landmark("to_target", "-", "to_source")}),
-                             array_max({per_landmark("from_source", "-", "from_target")})) AS lower_mm""",
-            f"array_min({per_landmark('from_source', '+', 'to_target')}) AS upper_mm",
-        )
+    bounded = requests
+    for end in ("source", "target"):
+        lengths = distances.selectExpr(f"node_id AS {end}", f"from_landmark AS to_{end}", f"to_landmark AS from_{end}")
+        bounded = lookup(bounded, lengths, end)
+    beyond_source = per_landmark("to_target", "-", "to_source")
+    before_target = per_landmark("from_source", "-", "from_target")
+    through_landmark = per_landmark("from_source", "+", "to_target")
+    return bounded.selectExpr(
+        *requests.columns,
+        f"greatest(0L, array_max({beyond_source}), array_max({before_target})) AS lower_mm",
+        f"array_min({through_landmark}) AS upper_mm",
     )

@@ -54,11 +54,12 @@ def hour_scenario(hour: str) -> Column:
 def for_cars(graph: RoadGraph, roads: DataFrame) -> CellGraph:
     """The graph by length with only drivable roads, each in the direction that its mapper meant."""
     rules = roads.where(is_drivable()).select("way_id", usual_direction().alias("direction"))
+    both_ways = f"stack(2, src, dst, '{BACKWARD}', dst, src, '{FORWARD}') AS (src, dst, barred_by)"
     arcs = (
         graph.routable_edges.where("is_forward")
         .join(rules, "way_id")
-        .selectExpr("dist_mm", "direction", f"stack(2, src, dst, '{BACKWARD}', dst, src, '{FORWARD}') AS (src, dst, barred)")
-        .where("direction != barred")
+        .selectExpr("dist_mm", "direction", both_ways)
+        .where("direction != barred_by")
         .select("src", "dst", "dist_mm")
         .distinct()
     )

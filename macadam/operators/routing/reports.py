@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macadam.functions.geo import great_circle_mm, is_located
 from macadam.functions.tags import tag_value
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import AGAINST, ALONG, CellGraph, assign_cells
-from macadam.operators.routing.routes import check_endpoints, route_arcs, route_requests
+from macadam.operators.routing.routes import (
+    OK,
+    UNREACHABLE,
+    check_endpoints,
+    route_arcs,
+    route_requests,
+    straight_line_mm,
+)
+from macadam.operators.skew import lookup
 
 _PAIR = ["source", "target"]
 
@@ -31,8 +38,7 @@ def route_directions(graph: RoadGraph, roads: DataFrame, requests: DataFrame) ->
     along = Window.partitionBy(*_PAIR).orderBy("arc_no")
     turns = (F.col("arc_no") == 0) | ~F.lag("street_name").over(along).eqNullSafe(F.col("street_name"))
     legs = (
-        route_arcs(routes, *_PAIR)
-        .join(names, ["src", "dst"])
+        lookup(route_arcs(routes, *_PAIR), names, ["src", "dst"])
         .withColumn("turns", turns)
         .withColumn("leg_no", F.count_if("turns").over(along).cast("int"))
         .groupBy(*_PAIR, "leg_no", "street_name")
@@ -43,7 +49,7 @@ def route_directions(graph: RoadGraph, roads: DataFrame, requests: DataFrame) ->
             F.expr("sum(weight) AS dist_mm"),
         )
     )
-    return requests.select("request_id", *_PAIR).join(legs, _PAIR).drop(*_PAIR)
+    return lookup(requests.select("request_id", *_PAIR), legs, _PAIR).drop(*_PAIR)
 
 
 def edge_loads(graph: CellGraph, requests: DataFrame) -> DataFrame:
@@ -52,7 +58,11 @@ def edge_loads(graph: CellGraph, requests: DataFrame) -> DataFrame:
     return (
         route_arcs(route_requests(graph, demand), "account_id", "requests")
         .groupBy("src", "dst")
-        .agg(F.expr("sum(requests) AS requests"), F.expr("count(DISTINCT account_id) AS accounts"), F.expr("min(weight) AS weight"))
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.count_distinct("account_id").alias("accounts"),
+            F.min("weight").alias("weight"),
+        )
     )
 
 
@@ -75,11 +85,9 @@ def route_detours(graph: RoadGraph, requests: DataFrame) -> DataFrame:
         )
         .where("dist_mm IS NOT NULL")
     )
-    ends = ("source_lat", "source_lon", "target_lat", "target_lon")
-    straight = F.when(is_located(*ends[:2]) & is_located(*ends[2:]), great_circle_mm(*ends))
     return (
         check_endpoints(lengths, cells.vertices, "lat", "lon")
-        .select(*lengths.columns, straight.alias("straight_mm"))
+        .select(*lengths.columns, straight_line_mm().alias("straight_mm"))
         .withColumn("detour_ratio", F.try_divide("dist_mm", "straight_mm"))
     )
 
@@ -98,6 +106,6 @@ def closure_detours(graph: RoadGraph, roads: DataFrame, max_mm: int = 2_000_000)
     cells = CellGraph.build(assign_cells(graph.vertices, graph.size), arcs)
     return (
         route_requests(cells, closures.where("source != target"), paths=False)
-        .where("NOT startswith(status, 'unknown')")
+        .where(F.col("status").isin(OK, UNREACHABLE))
         .selectExpr("scenario AS way_id", "source AS from_node", "target AS to_node", "cost AS detour_mm")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from macadam.functions.geo import great_circle_mm, is_located
 from macadam.functions.parsing import format_route
 from macadam.operators.network.graph import RoadGraph
-from macadam.operators.routing.cells import CellGraph, assign_cells
+from macadam.operators.routing.cells import CellGraph
 from macadam.operators.routing.search import MAX_STEPS, SEARCH, find_goals, sweep
+from macadam.operators.skew import lookup
 from macadam.scratch import materialize
 
 OK, UNREACHABLE, UNKNOWN_SOURCE, UNKNOWN_TARGET = "ok", "unreachable", "unknown_source", "unknown_target"
@@ -17,17 +18,15 @@ OK, UNREACHABLE, UNKNOWN_SOURCE, UNKNOWN_TARGET = "ok", "unreachable", "unknown_
 # Nearly all routes are shorter than this multiple of the straight line plus this allowance.
 _USUAL_DETOUR = 3
 _USUAL_ALLOWANCE_MM = 1_000_000
+_SOURCE_POSITION, _TARGET_POSITION = ("source_lat", "source_lon"), ("target_lat", "target_lon")
 
 
 def check_endpoints(requests: DataFrame, vertices: DataFrame, *carried: str) -> DataFrame:
     """Add ``source_known`` and ``target_known``, and each ``carried`` vertex column for both ends."""
     for end in ("source", "target"):
-        known = vertices.selectExpr("node_id AS _vertex", *(f"{name} AS {end}_{name}" for name in carried))
-        requests = (
-            requests.join(known, F.expr(f"{end} = _vertex"), "left")
-            .selectExpr("*", f"_vertex IS NOT NULL AS {end}_known")
-            .drop("_vertex")
-        )
+        columns = (f"{name} AS {end}_{name}" for name in carried)
+        known = vertices.selectExpr(f"node_id AS {end}", *columns, f"true AS {end}_known")
+        requests = lookup(requests, known, end, "left").fillna({f"{end}_known": False})
     return requests
 
 
@@ -51,8 +50,7 @@ def route_requests(
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
     max_cost = f"{graph.cost_type}(max_cost)" if "max_cost" in requests.columns else "NULL"
-    ends = ("source_lat", "source_lon", "target_lat", "target_lon")
-    straight_mm = F.when(is_located(*ends[:2]) & is_located(*ends[2:]), great_circle_mm(*ends)).otherwise(0)
+    likely_mm = F.coalesce(straight_line_mm(), F.lit(0)) * _USUAL_DETOUR + _USUAL_ALLOWANCE_MM
     asked = requests.selectExpr(
         "struct(*) AS request",
         "source",
@@ -62,8 +60,8 @@ def route_requests(
     )
     asked = materialize(
         check_endpoints(asked, graph.vertices, "cell", "lat", "lon")
-        .withColumn("guess", (straight_mm * _USUAL_DETOUR + _USUAL_ALLOWANCE_MM) * graph.cost_per_mm)
-        .drop(*ends)
+        .withColumn("guess", likely_mm * graph.cost_per_mm)
+        .drop(*_SOURCE_POSITION, *_TARGET_POSITION)
     )
     known = asked.where("source_known AND target_known")
     found = find_goals(
@@ -76,12 +74,18 @@ def route_requests(
     stops = ", path.node AS path, path.cost AS path_costs" if paths else ""
     answers = found.selectExpr(*SEARCH, "node AS target", f"struct(cost, int(hops) AS hops{stops}) AS answer")
     return (
-        asked.join(answers, [*SEARCH, "target"], "left")
+        lookup(asked, answers, [*SEARCH, "target"], "left")
         .withColumn("answer", F.expr("if(answer.cost <= max_cost, answer, NULL)"))
         .select("request.*", route_status("answer"), "answer.*")
     )
 
 
+def straight_line_mm() -> Column:
+    """The length between a request's ends, null unless :func:`check_endpoints` found positions for both."""
+    both_located = is_located(*_SOURCE_POSITION) & is_located(*_TARGET_POSITION)
+    return F.when(both_located, great_circle_mm(*_SOURCE_POSITION, *_TARGET_POSITION))
+
+
 def route_status(answer: str) -> Column:
     """The ``status`` of a row of :func:`check_endpoints`, given a column that is null without a route."""
     return F.expr(
@@ -115,9 +119,9 @@ def shortest_path(graph: RoadGraph, source: int | None, target: int | None, weig
     Returns:
         ``(step_no, node_id, lat, lon)`` per vertex, and the total so far under the weight's name.
     """
-    cells = CellGraph.build(assign_cells(graph.vertices, graph.size), graph.routable_edges.select("src", "dst", weight).distinct(), weight)
+    cells = CellGraph.by_weight(graph, weight)
     ends = (F.lit(source).cast("bigint").alias("source"), F.lit(target).cast("bigint").alias("target"))
-    route = route_requests(cells, graph.vertices.sparkSession.range(0, 1, 1, 1).select(*ends))
+    route = route_requests(cells, graph.vertices.sparkSession.range(1, numPartitions=1).select(*ends))
     steps = route_vertices(route).join(cells.vertices, "node_id")
     return steps.select("step_no", "node_id", "lat", "lon", F.col("cost").alias(weight))
 

@@ -14,7 +14,7 @@ A search is named by ``(source, scenario)``. Its state has a row per vertex, wit
 ``entry``
     Whether the best route enters the cell here. All other labels in a cell follow from its entries.
 ``pending``
-    Whether this entry is new, so that its cell must be crossed again.
+    Whether this entry or goal is new, so that its cell must be visited.
 ``via``, ``path``
     If routes are wanted, the entries and the ``(node, cost)`` stops before this vertex. The stops of
     a long route are not carried along; they are traced from ``via`` when the search is over.
@@ -26,6 +26,8 @@ A search is named by ``(source, scenario)``. Its state has a row per vertex, wit
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -35,7 +37,8 @@ from pyspark.sql import functions as F
 from macadam.errors import NotConvergedError
 from macadam.kernels.cell_search import cross_cell, label_cell
 from macadam.operators.routing.cells import CellGraph
-from macadam.scratch import discard, materialize_observed
+from macadam.operators.skew import having_key_in, lookup
+from macadam.scratch import discard, materialize, materialize_observed
 from macadam.session import task_slots
 
 SEARCH = ["source", "scenario"]
@@ -49,14 +52,16 @@ _GUESSING_STEPS = 2
 # After that its reach is reviewed at this interval, and in every step that has many cells to cross.
 _REVIEW_INTERVAL = 4
 _MANY_CROSSINGS_PER_SLOT = 16
-# Arcs per task slot that may be swept in vain before it pays to rule out unreachable goals first.
-_AFFORDABLE_SWEEP = 25_000_000
+# Default for the setting `spark.macadam.floodArcs`: how many arcs per task slot searches without a
+# bound may sweep before it pays to rule out their unreachable goals.
+_FLOOD_ARCS = 25_000_000
 # State rows from which it pays to set finished searches aside rather than to carry them along.
-_RETIRE_FROM_ROWS = 200_000
+_RETIRE_FROM_ROWS = 5_000
 
 _IS_GOAL = "max_cost IS NOT NULL"
 _IS_FOUND = "cost <= max_cost"
 _IS_MISSED = "cost IS NULL AND reach < max_cost"
+_IS_UNFINISHED = f"pending OR {_IS_MISSED}"
 
 
 def find_goals(
@@ -76,9 +81,10 @@ def find_goals(
     Raises:
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
-    first_reach = "least(guess, max_cost)" if graph.cell_count > 1 else "max_cost"
-    rows = _with_reach(_first_rows(graph, starts, goals, paths), first_reach).drop("guess")
-    settled = _settle(graph, rows, max_steps, has_goals=True)
+    max_cost = f"{graph.cost_type}(max_cost)"
+    first_reach = f"least({graph.cost_type}(guess), {max_cost})" if graph.cell_count > 1 else max_cost
+    rows = lookup(_first_rows(graph, starts, goals, paths), _outlook(goals, first_reach), SEARCH)
+    settled = _settle(graph, rows, max_steps, _Steering(graph))
     found = settled.rows.where(_IS_FOUND)
     if not paths:
         return found.select(*SEARCH, "node", "cost", "hops")
@@ -94,13 +100,10 @@ def sweep(graph: CellGraph, starts: DataFrame, max_cost: float | None = None, ma
     Raises:
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
-    rows = _first_rows(graph, starts, None, paths=False).selectExpr(
-        "* EXCEPT (guess)", f"{graph.cost_limit(max_cost)} AS reach", "int(NULL) AS goal_cell"
-    )
-    entries = _settle(graph, rows, max_steps, has_goals=False).rows.where("entry")
-    visitors = entries.selectExpr("* EXCEPT (pending, via, path)", "true AS pending", "false AS goal")
-    inner = graph.visit(visitors, label_cell, _label_schema(graph), _LABELLED_SEARCHES_PER_LANE)
-    return inner.unionByName(entries.select(*inner.columns))
+    rows = _with_fixed_reach(graph, _first_rows(graph, starts), max_cost)
+    settled = _settle(graph, rows, max_steps)
+    entries = settled.rows.where("entry").selectExpr("* EXCEPT (pending, via, path)", "true AS pending")
+    return graph.visit(entries, label_cell, _label_schema(graph), _LABELLED_SEARCHES_PER_LANE, settled.searches)
 
 
 @dataclass(frozen=True)
@@ -108,125 +111,155 @@ class _State:
     """The stored rows of all searches, and what was counted while they were written.
 
     Attributes:
-        visits: About how many pairs of a search and a cell have rows.
-        crossings: About how many of those have a pending entry. Zero is exact.
+        size: The number of rows.
+        pending: The pending rows.
         missed: The goals not found that may lie beyond their search's reach.
-        boundless: About how many searches have missed a goal that is wanted at any cost.
         unspelled: The goals found that have no ``path``.
+        searches, running: About how many searches there are, and how many are unfinished.
+        crossings, floods: About how many pairs of a search and a cell have a pending row, and how many
+            of those have no bound on their reach.
     """
 
     rows: DataFrame
     size: int
-    visits: int
-    crossings: int
+    pending: int
     missed: int
-    boundless: int
     unspelled: int
+    searches: int
+    running: int
+    crossings: int
+    floods: int
 
     @classmethod
     def store(cls, graph: CellGraph, rows: DataFrame) -> _State:
-        def about(columns: str, condition: str) -> str:
-            return f"approx_count_distinct(if({condition}, xxhash64({columns}), NULL), 0.2)"
+        def about(key: str, condition: str = "true") -> str:
+            return f"approx_count_distinct(if({condition}, xxhash64({key}), NULL), 0.15)"
 
+        search, visit = "source, scenario", "source, scenario, cell"
         stored, counts = materialize_observed(
             rows,
             size="count(*)",
-            visits=about("source, scenario, cell", "true"),
-            crossings=about("source, scenario, cell", "pending"),
+            pending="count_if(pending)",
             missed=f"count_if({_IS_MISSED})",
-            boundless=about("source, scenario", f"{_IS_MISSED} AND max_cost = {graph.cost_limit()}"),
             unspelled=f"count_if({_IS_FOUND} AND path IS NULL)",
+            searches=about(search),
+            running=about(search, _IS_UNFINISHED),
+            crossings=about(visit, "pending"),
+            floods=about(visit, f"pending AND reach = {graph.cost_limit()}"),
         )
         return cls(stored, **counts)
 
 
-def _settle(graph: CellGraph, rows: DataFrame, max_steps: int, has_goals: bool) -> _State:
-    """Take steps until no entry is pending and no goal can lie beyond its search's reach."""
-    state, retired, unspelled, step = _State.store(graph, rows), [], 0, 0
-    slots = task_slots(rows.sparkSession)
-    while state.crossings or state.missed:
+def _settle(
+    graph: CellGraph, rows: DataFrame, max_steps: int, steer: Callable[[_State, int], DataFrame] | None = None
+) -> _State:
+    """Take steps until no row is pending and no goal can lie beyond its search's reach."""
+    state, retired, step = _State.store(graph, rows), [], 0
+    while state.pending or state.missed:
         if step == max_steps:
             raise NotConvergedError(f"The search is unfinished after {max_steps} steps")
-        live, spent = state.rows, [state.rows]
-        if has_goals and _is_review_due(state, step, slots):
-            if state.boundless > 2 and state.boundless * graph.arc_count > _AFFORDABLE_SWEEP * slots:
-                live = _State.store(graph, _without_hopeless_goals(graph, live)).rows
-            live = _review(live)
-        if step >= _GUESSING_STEPS and step.bit_count() == 1 and state.size >= _RETIRE_FROM_ROWS:
-            running = live.where("pending").select(*SEARCH).distinct()
-            retired.append(state.rows.join(running, SEARCH, "left_anti"))
-            live, spent, unspelled = live.join(running, SEARCH, "left_semi"), [], unspelled + state.unspelled
-        state = _State.store(graph, _keep_best(live, _cross_cells(graph, live, state.visits)))
+        live, spent = steer(state, step) if steer else state.rows, [state.rows]
+        if state.size >= _RETIRE_FROM_ROWS and 2 * state.running < state.searches:
+            running = materialize(state.rows.where(_IS_UNFINISHED).select(*SEARCH).distinct())
+            retired.append(replace(state, rows=lookup(state.rows, running, SEARCH, "left_anti")))
+            live, spent = lookup(live, running, SEARCH, "left_semi"), []
+        state = _State.store(graph, _keep_best(live, _cross_cells(graph, live, state.searches)))
         discard(*spent)
         step += 1
-    rows = reduce(DataFrame.unionByName, retired, state.rows)
-    return replace(state, rows=rows, unspelled=unspelled + state.unspelled)
+    parts = [*retired, state]
+    return replace(
+        state,
+        rows=reduce(DataFrame.unionByName, (part.rows for part in parts)),
+        unspelled=sum(part.unspelled for part in parts),
+        searches=parts[0].searches,
+    )
+
+
+class _Steering:
+    """Decides before each step how far the searches look. All choices give the same answers."""
 
+    def __init__(self, graph: CellGraph):
+        spark = graph.cells.sparkSession
+        self.graph, self.slots = graph, task_slots(spark)
+        self.flood_budget = self.slots * float(spark.conf.get("spark.macadam.floodArcs", str(_FLOOD_ARCS)))
 
-def _is_review_due(state: _State, step: int, slots: int) -> bool:
-    if not state.crossings:
-        return True
-    is_busy = state.crossings > _MANY_CROSSINGS_PER_SLOT * slots
-    return step >= _GUESSING_STEPS and (is_busy or (step - _GUESSING_STEPS) % _REVIEW_INTERVAL == 0)
+    def __call__(self, state: _State, step: int) -> DataFrame:
+        if state.pending and step < _GUESSING_STEPS:
+            return state.rows
+        # Ruling goals out costs one search of the whole graph, so it cannot pay for a single search.
+        if state.floods and state.running > 1:
+            self.flood_budget -= state.floods * self.graph.arc_count / max(self.graph.cell_count, 1)
+        if self.flood_budget < 0:
+            self.flood_budget = math.inf
+            return _review(materialize(_without_hopeless_goals(self.graph, state.rows)))
+        is_busy = state.crossings > _MANY_CROSSINGS_PER_SLOT * self.slots
+        if is_busy or not state.pending or (step - _GUESSING_STEPS) % _REVIEW_INTERVAL == 0:
+            return _review(state.rows)
+        return state.rows
 
 
-def _first_rows(graph: CellGraph, starts: DataFrame, goals: DataFrame | None, paths: bool) -> DataFrame:
+def _first_rows(graph: CellGraph, starts: DataFrame, goals: DataFrame | None = None, paths: bool = False) -> DataFrame:
     """One row per start and goal, still without a reach."""
     cost = graph.cost_type
     vertex = ("bigint(source) AS source", "bigint(scenario) AS scenario", "bigint(node) AS node", "cell")
     label = f"struct({cost}(cost) AS cost, bigint(hops) AS hops) AS label"
-    rows = starts.selectExpr(*vertex, label, f"{cost}(NULL) AS max_cost", f"{cost}(NULL) AS guess")
+    rows = starts.selectExpr(*vertex, label, f"{cost}(NULL) AS max_cost")
     if goals is not None:
-        wanted = goals.selectExpr(*vertex, "NULL AS label", f"{cost}(max_cost) AS max_cost", f"{cost}(guess) AS guess")
-        rows = rows.unionByName(wanted)
+        rows = rows.unionByName(goals.selectExpr(*vertex, "NULL AS label", f"{cost}(max_cost) AS max_cost"))
     nothing_yet = "array()" if paths else "NULL"
     return (
         rows.groupBy(*SEARCH, "node", "cell")
-        .agg(F.expr("min(label) AS label"), F.expr("max(max_cost) AS max_cost"), F.expr("max(guess) AS guess"))
+        .agg(F.expr("min(label) AS label"), F.expr("max(max_cost) AS max_cost"))
         .selectExpr(
             "* EXCEPT (label)",
             "label.*",
             "bigint(NULL) AS pred",
             "label IS NOT NULL AS entry",
-            "label IS NOT NULL AS pending",
+            "true AS pending",
             f"cast({nothing_yet} AS array<bigint>) AS via",
             f"cast({nothing_yet} AS {_path_type(graph)}) AS path",
         )
     )
 
 
-def _with_reach(rows: DataFrame, goal_cost: str, *more: str) -> DataFrame:
-    """Give each search the greatest ``goal_cost`` of its goals as its reach, and ``more`` aggregates of them."""
+def _with_fixed_reach(graph: CellGraph, rows: DataFrame, max_cost: float | None = None) -> DataFrame:
+    return rows.selectExpr("*", f"{graph.cost_limit(max_cost)} AS reach", "int(NULL) AS goal_cell")
+
+
+def _outlook(goals: DataFrame, goal_cost: str, *more: str) -> DataFrame:
+    """Per search: the greatest ``goal_cost`` as its ``reach``, its ``goal_cell``, and ``more`` aggregates."""
     aggregates = (f"max({goal_cost}) AS reach", "if(min(cell) = max(cell), min(cell), NULL) AS goal_cell", *more)
-    outlook = rows.where(_IS_GOAL).groupBy(*SEARCH).agg(*map(F.expr, aggregates))
-    return rows.drop("reach", "goal_cell").join(outlook, SEARCH)
+    return goals.groupBy(*SEARCH).agg(*map(F.expr, aggregates))
 
 
 def _review(rows: DataFrame) -> DataFrame:
     """Let each search look just as far as its dearest goal. One that had guessed too low crosses its cells again."""
-    reviewed = _with_reach(rows, "least(cost, max_cost)", f"bool_or({_IS_MISSED}) AS missed")
+    outlook = _outlook(rows.where(_IS_GOAL), "least(cost, max_cost)", f"bool_or({_IS_MISSED}) AS missed")
+    reviewed = lookup(rows.drop("reach", "goal_cell"), outlook, SEARCH)
     return reviewed.selectExpr("* EXCEPT (pending, missed)", "pending OR (entry AND missed) AS pending")
 
 
-def _cross_cells(graph: CellGraph, rows: DataFrame, visits: int | None = None) -> DataFrame:
+def _cross_cells(graph: CellGraph, rows: DataFrame, searches: int | None = None) -> DataFrame:
     """The offers that the pending entries make to the borders and goals of their cells."""
-    visitors = rows.where(f"entry OR {_IS_GOAL}").selectExpr(
-        "* EXCEPT (via, max_cost)", "concat(via, array(node)) AS via", f"{_IS_GOAL} AS goal"
-    )
-    schema = f"""{_label_schema(graph)}, cell int, entry boolean, goal boolean, reach {graph.cost_type},
-                 goal_cell int, via array<bigint>, path {_path_type(graph)}, leg {_path_type(graph)}"""
-    return graph.visit(visitors, cross_cell, schema, _SEARCHES_PER_LANE, visits)
+    visitors = rows.where(f"entry OR {_IS_GOAL}").selectExpr("* EXCEPT (via)", "concat(via, array(node)) AS via")
+    cost, path = graph.cost_type, _path_type(graph)
+    schema = f"""{_label_schema(graph)}, cell int, entry boolean, pending boolean, max_cost {cost}, reach {cost},
+                 goal_cell int, via array<bigint>, path {path}, leg {path}"""
+    return graph.visit(visitors, cross_cell, schema, _SEARCHES_PER_LANE, searches)
 
 
 def _keep_best(rows: DataFrame, offers: DataFrame) -> DataFrame:
     """Merge offers into the state. Among equal labels the offer wins, as it knows the newer route."""
     vertex = (*SEARCH, "node", "cell")
-    held = "if(cost IS NULL, NULL, struct(cost, hops, pred, true AS held, entry, via, path)) AS label"
-    offered = "struct(cost, hops, pred, false AS held, entry, via, concat(path, leg) AS path) AS label"
-    merged = ("min(label) AS best", "max(max_cost) AS max_cost", "min(reach) AS reach", "max(goal_cell) AS goal_cell")
+
+    def candidates(side: DataFrame, held: bool, path: str) -> DataFrame:
+        label = f"if(cost IS NULL, NULL, struct(cost, hops, pred, {held} AS held, entry, via, {path} AS path))"
+        return side.selectExpr(*vertex, "reach", "goal_cell", "max_cost", f"{label} AS label")
+
+    merged = ("min(label) AS best", "min(max_cost) AS max_cost", "min(reach) AS reach", "max(goal_cell) AS goal_cell")
     return (
-        rows.selectExpr(*vertex, "reach", "goal_cell", "max_cost", held)
-        .unionByName(offers.selectExpr(*vertex, "reach", "goal_cell", "NULL AS max_cost", offered))
+        candidates(rows, held=True, path="path")
+        .unionByName(candidates(offers, held=False, path="concat(path, leg)"))
         .groupBy(*vertex)
         .agg(*map(F.expr, merged))
         .selectExpr(
@@ -250,11 +283,11 @@ def _trace_paths(graph: CellGraph, settled: DataFrame, goals: DataFrame) -> Data
         goals.selectExpr(*SEARCH, "struct(node, cost, hops) AS goal", "via", f"{leg_ends} AS leg_end")
         .selectExpr(*SEARCH, "goal", "posexplode(arrays_zip(via, leg_end)) AS (leg_no, ends)")
         .selectExpr(*SEARCH, "goal", "leg_no", "ends.via AS node", "ends.leg_end")
-        .join(entries, [*SEARCH, "node"])
+        .transform(lookup, entries, [*SEARCH, "node"])
     )
     both_ends = "stack(2, node, cost, hops, pred, leg_end, NULL, NULL, NULL) AS (node, cost, hops, pred)"
-    rows = legs.selectExpr(*SEARCH, "cell", both_ends).distinct()
-    rows = rows.selectExpr(
+    ends = legs.selectExpr(*SEARCH, "cell", both_ends).distinct()
+    rows = ends.selectExpr(
         "*",
         "cost IS NOT NULL AS entry",
         "cost IS NOT NULL AS pending",
@@ -264,9 +297,10 @@ def _trace_paths(graph: CellGraph, settled: DataFrame, goals: DataFrame) -> Data
         "cast(NULL AS array<bigint>) AS via",
         f"cast(array() AS {_path_type(graph)}) AS path",
     )
-    traced = _cross_cells(graph, rows).where("goal").selectExpr(*SEARCH, "leg[0].node", "node AS leg_end", "leg")
+    offers = _cross_cells(graph, rows).where("leg IS NOT NULL")
+    traced = offers.selectExpr(*SEARCH, "node AS leg_end", "leg[0].node AS node", "leg")
     return (
-        legs.join(traced.toDF(*SEARCH, "node", "leg_end", "leg"), [*SEARCH, "node", "leg_end"])
+        lookup(legs, traced, [*SEARCH, "node", "leg_end"])
         .groupBy(*SEARCH, "goal")
         .agg(F.expr("flatten(sort_array(collect_list(struct(leg_no, leg))).leg) AS path"))
         .select(*SEARCH, "goal.*", "path")
@@ -274,29 +308,24 @@ def _trace_paths(graph: CellGraph, settled: DataFrame, goals: DataFrame) -> Data
 
 
 def _without_hopeless_goals(graph: CellGraph, rows: DataFrame) -> DataFrame:
-    """Drop missed goals that are certainly unreachable, each of which would cost a sweep of its network.
+    """Drop goals that are certainly unreachable, each of which would cost a sweep of its source's network.
 
     One shared sweep gives every vertex the least random rank among the sources that reach it. Whatever
     reaches a source reaches its reachable goals too, so a goal ranked after its source is not one.
     """
-    free = graph.weightless()
     in_network = rows.withColumn("network", F.expr("scenario" if graph.has_closures else "0L"))
-    missed = in_network.where(f"{_IS_MISSED} AND max_cost = {graph.cost_limit()}")
-    sources = in_network.where("entry AND pred IS NULL").join(missed, SEARCH, "left_semi")
-    shared = ("0 AS source", "network AS scenario", "node", "cell")
-    anywhere = (f"{free.cost_limit()} AS max_cost", f"{free.cost_limit()} AS guess")
-    ranks = find_goals(
-        free,
-        sources.selectExpr(*shared, "xxhash64(node) AS cost", "0 AS hops"),
-        missed.unionByName(sources).selectExpr(*shared, *anywhere),
-    ).selectExpr("scenario AS network", "node", "cost AS rank")
-    source_ranks = sources.join(ranks, ["network", "node"]).groupBy(*SEARCH).agg(F.max("rank").alias("source_rank"))
-    hopeless = (
-        missed.join(source_ranks, SEARCH)
-        .join(ranks, ["network", "node"], "left")
-        .where("rank IS NULL OR rank > source_rank")
-    )
-    return rows.join(hopeless, [*SEARCH, "node"], "left_anti")
+    wanted = in_network.where(f"cost IS NULL AND max_cost = {graph.cost_limit()}")
+    sources = having_key_in(in_network.where("entry AND pred IS NULL"), wanted, *SEARCH)
+
+    free, shared = graph.weightless(), ("0 AS source", "network AS scenario", "node", "cell")
+    starts = sources.selectExpr(*shared, "xxhash64(node) AS cost", "0 AS hops")
+    goals = wanted.unionByName(sources).selectExpr(*shared, f"{free.cost_limit()} AS max_cost")
+    ranked = _settle(free, _with_fixed_reach(free, _first_rows(free, starts, goals)), MAX_STEPS)
+    ranks = ranked.rows.where(_IS_GOAL).selectExpr("scenario AS network", "node", "cost AS rank")
+
+    source_ranks = lookup(sources, ranks, ["network", "node"]).groupBy(*SEARCH).agg(F.max("rank").alias("source_rank"))
+    compared = lookup(lookup(wanted, source_ranks, SEARCH), ranks, ["network", "node"], "left")
+    return rows.join(compared.where("rank IS NULL OR rank > source_rank"), [*SEARCH, "node"], "left_anti")
 
 
 def _label_schema(graph: CellGraph) -> str:

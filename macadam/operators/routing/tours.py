@@ -1,7 +1,8 @@
-"""Round trips through the depots of each fleet."""
+"""Closed tours through the depots of each fleet."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from macadam.kernels.tours import plan_tour, walk_nearest
 from macadam.operators.routing.cells import CellGraph
 from macadam.operators.routing.depots import depot_distance_matrix
-from macadam.scratch import materialize, materialize_counted, materialize_observed
+from macadam.operators.skew import having_key_in, lookup
+from macadam.scratch import discard, materialize, materialize_counted, materialize_observed
 from macadam.session import shuffle_tasks
 
 _ORDER = "fleet_id bigint, depot_id bigint, stop_no bigint"
@@ -24,39 +26,29 @@ def fleet_tours(graph: CellGraph, depots: DataFrame, max_planned_stops: int = 50
     stop. No task holds more than ``max_planned_stops`` squared distances: a larger fleet gets exactly
     the nearest-stop tour, found a stretch at a time.
     """
-    placed = depots.where("fleet_id IS NOT NULL").join(graph.vertices, "node_id", "left_semi")
-    bases = placed.groupBy("fleet_id").agg(F.min("depot_id").alias("start"))
     matrix = materialize(depot_distance_matrix(graph, depots).where("cost IS NOT NULL").drop("status"))
-    stops = (
-        matrix.join(bases, "fleet_id")
-        .where("start IN (from_depot, to_depot)")
-        .selectExpr("fleet_id", "explode(array(from_depot, to_depot)) AS depot_id")
-        .groupBy("fleet_id", "depot_id")
-        .count()
-        .where("count >= 2")
-        .drop("count")
-        .union(bases)
-        .distinct()
-    )
-    stops = materialize(stops)
+    stops = materialize(_stops(depots, graph.vertices, matrix))
     fleets, seen = materialize_observed(
         stops.groupBy("fleet_id").agg(F.min("depot_id").alias("start"), F.count("*").alias("stops")),
         largest="coalesce(max(stops), 0)",
     )
-    legs = matrix.join(stops.selectExpr("depot_id AS from_depot"), "from_depot", "left_semi").join(
-        stops.selectExpr("depot_id AS to_depot"), "to_depot", "left_semi"
-    )
+    legs = matrix
+    for end in ("from_depot", "to_depot"):
+        legs = legs.join(stops.selectExpr(f"depot_id AS {end}"), end, "left_semi")
+
     starts = fleets.selectExpr("*", "0L AS start_no")
-    plannable = legs.join(starts.where(f"stops <= {max_planned_stops}"), "fleet_id")
-    parts = [
-        fleets.selectExpr("fleet_id", "start AS depot_id", "0L AS stop_no"),
-        plannable.repartition(shuffle_tasks(depots.sparkSession), "fleet_id").groupBy("fleet_id").applyInArrow(plan_tour, _ORDER),
-    ]
+    planned = (
+        lookup(legs, starts.where(f"stops <= {max_planned_stops}"), "fleet_id")
+        .repartition(shuffle_tasks(depots.sparkSession), "fleet_id")
+        .groupBy("fleet_id")
+        .applyInArrow(plan_tour, _ORDER)
+    )
+    parts = [fleets.selectExpr("fleet_id", "start AS depot_id", "0L AS stop_no"), planned]
     if seen["largest"] > max_planned_stops:
         parts += _nearest_stop_stretches(legs, starts.where(f"stops > {max_planned_stops}"), max_planned_stops)
     order = materialize(reduce(DataFrame.unionByName, parts))
     return (
-        order.join(fleets, "fleet_id")
+        lookup(order, fleets, "fleet_id")
         .selectExpr("fleet_id", "depot_id AS from_depot", "stop_no", "(stop_no + 1) % stops AS next_no")
         .join(order.toDF("fleet_id", "to_depot", "next_no"), ["fleet_id", "next_no"])
         .join(matrix.drop("fleet_id"), ["from_depot", "to_depot"], "left")
@@ -64,21 +56,37 @@ def fleet_tours(graph: CellGraph, depots: DataFrame, max_planned_stops: int = 50
     )
 
 
-def _nearest_stop_stretches(legs: DataFrame, starts: DataFrame, width: int):
+def _stops(depots: DataFrame, vertices: DataFrame, matrix: DataFrame) -> DataFrame:
+    """``(fleet_id, depot_id)`` for each fleet's base, and for the depots with a route both to and from it."""
+    placed = lookup(depots.where("fleet_id IS NOT NULL"), vertices, "node_id", "left_semi")
+    bases = placed.groupBy("fleet_id").agg(F.min("depot_id").alias("depot_id"))
+    connected = (
+        lookup(matrix, bases, "fleet_id")
+        .where("depot_id IN (from_depot, to_depot)")
+        .groupBy("fleet_id", F.expr("if(depot_id = from_depot, to_depot, from_depot) AS depot_id"))
+        .count()
+        .where("count = 2")
+    )
+    return bases.unionByName(connected.drop("count"))
+
+
+def _nearest_stop_stretches(legs: DataFrame, starts: DataFrame, width: int) -> Iterator[DataFrame]:
     """Yield stretches of the nearest-stop tours until all stops are visited.
 
     A task sees the ``width`` nearest unvisited stops of each of the ``width`` stops around the current
     one. It walks for as long as those lists prove the next stop, and the next stretch goes on from there.
     """
-    starts = starts.select("fleet_id", "start", "start_no")
-    legs, remaining = materialize_counted(legs.join(starts, "fleet_id").where("to_depot != start").select(*legs.columns))
+    onward = lookup(legs, starts, "fleet_id").where("to_depot != start").select(*legs.columns)
+    legs, remaining = materialize_counted(onward)
     nearness = F.row_number().over(Window.partitionBy("from_depot").orderBy("cost", "to_depot"))
+    last_stop = F.expr("max_by(depot_id, stop_no) AS start"), F.expr("max(stop_no) AS start_no")
     while remaining:
-        nearest = legs.withColumn("rank", nearness).where(f"rank <= {width}").join(starts, "fleet_id")
+        nearest = lookup(legs.withColumn("rank", nearness).where(f"rank <= {width}"), starts, "fleet_id")
         around = nearest.where("from_depot = start").selectExpr("explode(array(from_depot, to_depot)) AS from_depot")
-        stretch = materialize(
-            nearest.join(around, "from_depot", "left_semi").groupBy("fleet_id").applyInArrow(walk_nearest, _ORDER)
-        )
+        walked = having_key_in(nearest, around, "from_depot").groupBy("fleet_id").applyInArrow(walk_nearest, _ORDER)
+        stretch = materialize(walked)
         yield stretch
-        starts = stretch.groupBy("fleet_id").agg(F.expr("max_by(depot_id, stop_no) AS start"), F.expr("max(stop_no) AS start_no"))
-        legs, remaining = materialize_counted(legs.join(stretch.selectExpr("depot_id AS to_depot"), "to_depot", "left_anti"))
+        starts, spent = stretch.groupBy("fleet_id").agg(*last_stop), legs
+        visited = stretch.selectExpr("depot_id AS to_depot")
+        legs, remaining = materialize_counted(spent.join(visited, "to_depot", "left_anti"))
+        discard(spent)

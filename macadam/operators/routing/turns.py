@@ -14,6 +14,7 @@ from macadam.operators.network.graph import RoadGraph
 from macadam.operators.ordering import with_position
 from macadam.operators.routing.cells import CellGraph, assign_cells
 from macadam.operators.routing.routes import route_requests, route_vertices
+from macadam.operators.skew import lookup
 from macadam.scratch import materialize
 
 
@@ -24,10 +25,9 @@ def turn_restricted_routes(graph: RoadGraph, restrictions: DataFrame, requests:
     states = _states(graph, rules)
     cells = CellGraph.build(states, _permitted_moves(edges, rules, states))
 
-    asked = materialize(
-        requests.join(states.where("kind = 'free'").selectExpr("vertex AS source", "node_id AS start"), "source", "left")
-        .join(states.where("ends_routes").selectExpr("vertex AS target", "node_id AS finish"), "target", "left")
-    )
+    starts = states.where("kind = 'free'").selectExpr("vertex AS source", "node_id AS start")
+    finishes = states.where("ends_routes").selectExpr("vertex AS target", "node_id AS finish")
+    asked = materialize(lookup(lookup(requests, starts, "source", "left"), finishes, "target", "left"))
     pairs = asked.selectExpr("start AS source", "finish AS target").distinct()
     routes = materialize(route_requests(cells, pairs))
     paths = (
@@ -39,35 +39,28 @@ def turn_restricted_routes(graph: RoadGraph, restrictions: DataFrame, requests:
     answers = (
         routes.drop("path")
         .join(paths, ["source", "target"], "left")
-        .selectExpr("source AS from_state", "target AS to_state", "status", "cost", "path")
+        .selectExpr("source AS start", "target AS finish", "status", "cost", "path")
     )
-    answered = asked.join(answers, F.expr("start <=> from_state AND finish <=> to_state"))
-    return answered.select(*requests.columns, "status", "cost", "path")
+    return lookup(asked, answers, ["start", "finish"]).drop("start", "finish")
 
 
 def _binding_rules(restrictions: DataFrame, edges: DataFrame) -> DataFrame:
     """``(src, arrival_way, way_id, is_only)`` for the well-formed restrictions whose exit exists."""
-    return (
-        restrictions.where("from_way_id IS NOT NULL AND (startswith(turn_rule, 'no_') OR startswith(turn_rule, 'only_'))")
-        .selectExpr(
-            "via_node_id AS src",
-            "from_way_id AS arrival_way",
-            "to_way_id AS way_id",
-            "startswith(turn_rule, 'only_') AS is_only",
-        )
-        .distinct()
-        .join(edges, ["src", "way_id"], "left_semi")
-    )
+    is_only = "CASE WHEN startswith(turn_rule, 'only_') THEN true WHEN startswith(turn_rule, 'no_') THEN false END"
+    members = ("via_node_id AS src", "from_way_id AS arrival_way", "to_way_id AS way_id")
+    rules = restrictions.selectExpr(*members, f"{is_only} AS is_only").dropna().distinct()
+    return rules.join(edges, ["src", "way_id"], "left_semi")
 
 
 def _states(graph: RoadGraph, rules: DataFrame) -> DataFrame:
     """The states as vertices of their own, numbered in ``node_id`` in the order of their ``vertex``."""
-    arrivals = rules.selectExpr("src AS node_id", "arrival_way").distinct()
-    junctions = arrivals.selectExpr("node_id", "true AS restricted").distinct()
-    vertices = materialize(graph.vertices.join(junctions, "node_id", "left"))
-    plain = vertices.selectExpr("*", "explode(if(restricted, array('free', 'end'), array('free'))) AS kind")
-    states = plain.unionByName(vertices.join(arrivals, "node_id").withColumn("kind", F.lit("arrival")), True).selectExpr(
-        "node_id AS vertex", "kind", "arrival_way", "kind = 'end' OR restricted IS NULL AS ends_routes", "lat", "lon", "place"
+    arrivals = rules.selectExpr("src AS vertex", "arrival_way", "'arrival' AS kind").distinct()
+    junctions = arrivals.selectExpr("vertex", "true AS restricted").distinct()
+    vertices = materialize(graph.vertices.withColumnRenamed("node_id", "vertex").join(junctions, "vertex", "left"))
+    states = (
+        vertices.selectExpr("*", "explode(if(restricted, array('free', 'end'), array('free'))) AS kind")
+        .unionByName(vertices.join(arrivals, "vertex"), allowMissingColumns=True)
+        .selectExpr("* EXCEPT (restricted)", "kind = 'end' OR restricted IS NULL AS ends_routes")
     )
     return assign_cells(with_position(states, ["vertex", "kind", "arrival_way"], "node_id"), graph.size)
 
@@ -78,9 +71,10 @@ def _permitted_moves(edges: DataFrame, rules: DataFrame, states: DataFrame) -> D
     obligations = rules.where("is_only").groupBy("src", "arrival_way").agg(
         F.min("way_id").alias("first_only"), F.max("way_id").alias("last_only")
     )
+    restricted_heads = arrivals.selectExpr("vertex AS dst", "arrival_way AS way_id", "node_id AS head")
     moves = (
         edges.join(free.selectExpr("vertex AS dst", "node_id AS free_head"), "dst")
-        .join(arrivals.selectExpr("vertex AS dst", "arrival_way AS way_id", "node_id AS head"), ["dst", "way_id"], "left")
+        .join(restricted_heads, ["dst", "way_id"], "left")
         .join(states.where("kind != 'end'").selectExpr("vertex AS src", "arrival_way", "node_id AS tail"), "src")
         .join(rules.where("NOT is_only"), ["src", "arrival_way", "way_id"], "left_anti")
         .join(obligations, ["src", "arrival_way"], "left")

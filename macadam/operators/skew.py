@@ -1,13 +1,34 @@
-"""A many-to-many join that shares out the work of crowded keys."""
+"""Joins that stay balanced when one key has a large share of all rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macadam.session import shuffle_tasks
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key. Null matches null.
+
+    Adaptive execution splits a hot partition only if both sides come straight from the join's own
+    shuffle and nothing downstream relies on it. A plain join to a table that was just grouped by the
+    same key reuses that partitioning, and so leaves the hot key to one task. A null-safe join shuffles
+    on a derived key, and is always split. Spark still broadcasts the table when it finds it small.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    table_keys = {key: f"_table_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} <=> {table_key}" for key, table_key in table_keys.items()))
+    return rows.join(table.withColumnsRenamed(table_keys), matches, how).drop(*table_keys.values())
+
+
+def having_key_in(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """The part of a table whose key occurs in ``rows``. Repeats of a key collapse before they are shuffled."""
+    return lookup(table, rows.select(*keys).distinct(), keys, "left_semi")
+
+
 def spread_join(probes: DataFrame, partners: DataFrame, key: str, spread_by: str, share: int = 2_000) -> DataFrame:
     """An inner join in which no task pairs more than about ``share`` probes of one key with its partners.
 
@@ -16,11 +37,12 @@ def spread_join(probes: DataFrame, partners: DataFrame, key: str, spread_by: str
     key's partners are copied. ``probes`` is read more than once and should be cheap to read.
     """
     crowded = probes.groupBy(key).agg(F.expr(f"int(ceil(count(*) / {share})) AS _salts")).where("_salts > 1")
-    salted = probes.join(crowded, key, "left").selectExpr(
+    salted = lookup(probes, crowded, key, "left").selectExpr(
         "* EXCEPT (_salts)", f"int(pmod(xxhash64({spread_by}), coalesce(_salts, 1))) AS _salt"
     )
-    copied = partners.join(crowded, key, "left").selectExpr(
+    copied = lookup(partners, crowded, key, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
-    tasks = shuffle_tasks(probes.sparkSession)
-    return salted.repartition(tasks, key, "_salt").join(copied, [key, "_salt"]).drop("_salt")
+    spread = salted.repartition(shuffle_tasks(probes.sparkSession), key, "_salt")
+    # Size estimates ignore exploded rows, so the copies must not be taken for small and broadcast.
+    return spread.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")

@@ -1,22 +1,32 @@
-"""Finding the vertices near a position.
+"""Finding the vertices nearest to a position.
 
-Positions are indexed as unit vectors in a grid of cubes, where no place on the globe is special.
-Vertices on the same spot are collapsed first, so a pile of copies costs no more than one.
+Positions are indexed in space, in a grid of cubes, where no place on the globe is special.
+Vertices on the same spot are collapsed first, and a cube that is still crowded is searched like an
+octree. So a point is only ever paired with a bounded number of vertices per cube.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.functions.geo import EARTH_RADIUS_M, great_circle_mm, is_located, unit_vector
 from macadam.operators.network.edges import edge_lengths, with_end_nodes
 from macadam.operators.network.graph import RoadGraph
-from macadam.operators.skew import spread_join
+from macadam.operators.skew import lookup
 from macadam.operators.topology.components import label_components, relabel, with_component_sizes
-from macadam.scratch import materialize
+from macadam.scratch import materialize, materialize_counted
 
+# A cube with more spots than this is split into this many parts along each axis.
+CROWDED_SPOTS = 256
+_SPLIT = 4
+# Much smaller cubes would hardly hold fewer vertices, and a point would have to look into more of them.
+_LEAST_SIDE_MM = 8_000
 _AXES = ("x", "y", "z")
+_CHORD = "sqrt((x - near_x) * (x - near_x) + (y - near_y) * (y - near_y) + (z - near_z) * (z - near_z))"
 
 
 def snap_points_to_vertices(points: DataFrame, vertices: DataFrame, radius_mm: int = 100_000) -> DataFrame:
@@ -24,54 +34,45 @@ def snap_points_to_vertices(points: DataFrame, vertices: DataFrame, radius_mm: i
 
     Ties go to the smallest id. ``points`` has one row of ``(point_id, lat, lon)`` per point.
     """
-    points = materialize(points.select("point_id", "lat", "lon"))
-    nearest = (
-        _pairs_within(points, _first_on_each_spot(vertices, 1), "point_id", radius_mm)
-        .groupBy("point_id")
-        .agg(F.expr("min(struct(gap_mm, near_id)) AS nearest"))
-    )
-    return points.join(nearest, "point_id", "left").selectExpr(
-        "point_id", "nearest.near_id AS node_id", "nearest.gap_mm AS offset_mm"
-    )
+    points = points.select("point_id", "lat", "lon")
+    nearest = _nearest(_near_pairs(points, _first_on_each_spot(vertices), "point_id", radius_mm), "point_id")
+    return points.join(nearest, "point_id", "left").selectExpr("point_id", "near_id AS node_id", "gap_mm AS offset_mm")
 
 
 def near_miss_road_ends(graph: RoadGraph, radius_mm: int = 5_000) -> DataFrame:
     """``(node_id, near_id, gap_mm)`` for each vertex with one link that stops just short of another vertex."""
-    ends = materialize(
-        graph.links.selectExpr(
-            "stack(2, node_a, node_b, lat_a, lon_a, node_b, node_a, lat_b, lon_b) AS (node_id, linked_id, lat, lon)"
-        )
-        .groupBy("node_id")
-        .agg(F.count("*").alias("links"), *(F.max(name).alias(name) for name in ("linked_id", "lat", "lon")))
-        .where("links = 1")
+    contacts = graph.routable_edges.where("is_forward").selectExpr(
+        "stack(2, src, dst, src_lat, src_lon, dst, src, dst_lat, dst_lon) AS (node_id, linked_id, lat, lon)"
     )
-    # An end rules out two vertices, itself and its neighbour, so a spot's first three always suffice.
-    return (
-        _pairs_within(ends, _first_on_each_spot(graph.vertices, 3), "node_id", radius_mm)
-        .where("near_id NOT IN (node_id, linked_id)")
-        .groupBy("node_id")
-        .agg(F.expr("min(struct(gap_mm, near_id)) AS nearest"))
-        .select("node_id", "nearest.near_id", "nearest.gap_mm")
+    ends = (
+        contacts.groupBy("node_id", "lat", "lon")
+        .agg(F.min("linked_id").alias("linked_id"), F.max("linked_id").alias("last_linked_id"))
+        .where("linked_id = last_linked_id")
     )
+    # An end rules out two vertices, itself and its neighbour, so the nearest three always suffice.
+    pairs = _near_pairs(ends, _first_on_each_spot(graph.vertices, 3), "node_id", radius_mm, nearest=3)
+    return _nearest(pairs.where("near_id NOT IN (node_id, linked_id)"), "node_id")
 
 
 def coincident_vertices(vertices: DataFrame, radius_mm: int = 1_000) -> DataFrame:
     """``(node_id, kept_id, group_size)`` for the vertices that chains of gaps up to a radius join into groups."""
-    located = materialize(vertices.where(is_located()).select("node_id", "lat", "lon"))
-    spots = materialize(located.groupBy("lat", "lon").agg(F.min("node_id").alias("node_id"), F.count("*").alias("pile")))
-    piles = spots.where("pile > 1").selectExpr("lat", "lon", "node_id AS node_a")
-    on_one_spot = located.join(piles, ["lat", "lon"]).selectExpr("node_a", "node_id AS node_b")
-    # All spots in a cube of half the radius coincide, so one link into such a cube stands for all.
-    small_cube = [F.expr(f"floor(near_{axis} / {_unit_length(max(radius_mm, 0.5) / 2)}D)") for axis in _AXES]
-    close = (
-        _pairs_within(spots, spots, "node_id", radius_mm)
-        .where("near_id < node_id")
-        .groupBy("node_id", *small_cube)
-        .agg(F.min("near_id").alias("node_a"))
-        .selectExpr("node_a", "node_id AS node_b")
+    # All vertices in a cube of half the radius coincide, so one link into such a clump stands for all.
+    clump_mm = max(radius_mm, 0.5) / 2
+    located = materialize(_in_space(vertices.select("node_id", "lat", "lon")))
+    located = located.selectExpr("*", f"{_cube(clump_mm)} AS clump")
+    clumps = located.groupBy("clump").agg(F.min("node_id").alias("first_id"), F.count("*").alias("size"))
+    within_clumps = lookup(located, clumps.where("size > 1"), "clump").select("node_id", "first_id")
+
+    spots = _first_on_each_spot(located)
+    between_clumps = (
+        _near_pairs(spots, spots, "node_id", radius_mm, per_cube_mm=clump_mm)
+        .where("near_id != node_id")
+        .groupBy("node_id", F.expr(_cube(clump_mm, "near_")))
+        .agg(F.min("near_id").alias("first_id"))
+        .select("node_id", "first_id")
     )
-    groups = with_component_sizes(label_components(on_one_spot.unionByName(close)))
-    return groups.toDF("node_id", "kept_id", "group_size")
+    links = within_clumps.unionByName(between_clumps).toDF("node_a", "node_b")
+    return with_component_sizes(label_components(links)).toDF("node_id", "kept_id", "group_size")
 
 
 def merge_vertices(graph: RoadGraph, groups: DataFrame) -> DataFrame:
@@ -81,37 +82,85 @@ def merge_vertices(graph: RoadGraph, groups: DataFrame) -> DataFrame:
     return edge_lengths(with_end_nodes(arcs, graph.vertices)).select("src", "dst", "dist_mm")
 
 
-def _first_on_each_spot(vertices: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("node_id"))
-    return vertices.where(is_located()).select("node_id", "lat", "lon", rank.alias("rank")).where(f"rank <= {count}")
-
+def _nearest(pairs: DataFrame, point_key: str) -> DataFrame:
+    best = pairs.groupBy(point_key).agg(F.expr("min(struct(gap_mm, near_id)) AS best"))
+    return best.select(point_key, "best.near_id", "best.gap_mm")
 
-def _unit_length(millimetres: float) -> float:
-    return millimetres / (EARTH_RADIUS_M * 1000)
 
+def _first_on_each_spot(vertices: DataFrame, count: int = 1) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("node_id"))
+    ranked = vertices.where(is_located()).select("node_id", "lat", "lon", rank.alias("rank"))
+    return ranked.where(f"rank <= {count}").drop("rank")
 
-def _pairs_within(points: DataFrame, vertices: DataFrame, point_key: str, radius_mm: int) -> DataFrame:
-    """Each located point with every vertex (``near_id``, ``gap_mm``) up to a radius from it."""
-    reach = _unit_length(radius_mm + 1)
-    side = max(2 * reach, _unit_length(8_000))
 
-    def in_space(rows: DataFrame) -> DataFrame:
-        return rows.where(is_located()).withColumns(dict(zip(_AXES, unit_vector(), strict=True)))
+def _near_pairs(
+    points: DataFrame, spots: DataFrame, point_key: str, radius_mm: int, nearest: int = 1, per_cube_mm: float = math.inf
+) -> DataFrame:
+    """Located points with spots (``near_id``, ``gap_mm``) up to a radius from them.
 
-    probes = in_space(points)
-    for axis in _AXES:
-        span = f"sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))"
-        probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode({span})"))
-    probes = probes.selectExpr("* EXCEPT (cube_x, cube_y, cube_z)", "xxhash64(cube_x, cube_y, cube_z) AS cube")
-    partners = in_space(vertices).selectExpr(
-        f"xxhash64({', '.join(f'floor({axis} / {side}D)' for axis in _AXES)}) AS cube",
-        "node_id AS near_id",
-        *(f"{name} AS near_{name}" for name in ("lat", "lon", *_AXES)),
-    )
-    squared_chord = " + ".join(f"({axis} - near_{axis}) * ({axis} - near_{axis})" for axis in _AXES)
+    The pairs are sure to include each point's ``nearest`` few spots and their ties: overall, or in every
+    cube with a side of ``per_cube_mm``.
+    """
+    reach = radius_mm + 1
+    side = max(2 * reach, _LEAST_SIDE_MM) if math.isinf(per_cube_mm) else per_cube_mm * _SPLIT**2
+    probes = _in_cubes_within_reach(_in_space(points), side, reach).withColumn("contest", F.lit(0))
+    spots = _in_space(spots).selectExpr("node_id AS near_id", *(f"{c} AS near_{c}" for c in ("lat", "lon", *_AXES)))
+    pairs = []
+    while True:
+        spots = materialize(spots.withColumn("cube", F.expr(_cube(side, "near_"))))
+        crowded, count = materialize_counted(spots.groupBy("cube").count().where(f"count > {CROWDED_SPOTS}"))
+        # Within a millimetre all spots may tie, so that smaller cubes would rule none out.
+        if not count or side < 1:
+            pairs.append(lookup(probes, spots, "cube"))
+            break
+        probes = materialize(probes)
+        pairs.append(lookup(probes, lookup(spots, crowded, "cube", "left_anti"), "cube"))
+        spots, side = lookup(spots, crowded, "cube", "left_semi"), side / _SPLIT
+        probes = _descend(probes, spots, point_key, side, reach, nearest, apart=side >= per_cube_mm)
     return (
-        spread_join(probes, partners, "cube", point_key)
-        .where(f"{squared_chord} <= {reach * reach}D")
+        reduce(DataFrame.unionByName, (part.drop("contest") for part in pairs))
+        .where(f"{_CHORD} <= {reach}")
         .withColumn("gap_mm", great_circle_mm("lat", "lon", "near_lat", "near_lon"))
         .where(f"gap_mm <= {radius_mm}")
     )
+
+
+def _descend(
+    probes: DataFrame, spots: DataFrame, point_key: str, side: float, reach: float, nearest: int, apart: bool
+) -> DataFrame:
+    """Move the probes into those parts of their cubes, of the given side, that may hold a winning spot.
+
+    One spot stands for each part. A part is out if all of it lies beyond the spots that stand for
+    ``nearest`` other parts in the same ``contest``. If parts are kept ``apart``, each is its own contest.
+    """
+    parts = (
+        spots.groupBy("cube", F.expr(f"{_cube(side, 'near_')} AS part"))
+        .agg(F.expr("min(struct(near_x, near_y, near_z)) AS spot"))
+        .select("cube", "part", "spot.*")
+    )
+    offers = lookup(probes, parts, "cube").withColumn("chord", F.expr(_CHORD))
+    if apart:
+        offers = offers.withColumn("contest", F.col("part"))
+    rivals = Window.partitionBy(point_key, "contest").orderBy("chord")
+    # Lengths are compared in whole millimetres, so a spot slightly further off may still tie.
+    bound = F.least(F.nth_value("chord", nearest).over(rivals) + 2, F.lit(reach))
+    hopeful = offers.withColumn("bound", bound).where(f"chord - {side * math.sqrt(3)}D <= bound")
+    return hopeful.withColumn("cube", F.col("part")).select(*probes.columns)
+
+
+def _in_space(rows: DataFrame) -> DataFrame:
+    """The located rows, with ``x``, ``y`` and ``z`` in millimetres from the centre of the globe."""
+    position = {axis: part * (EARTH_RADIUS_M * 1000) for axis, part in zip(_AXES, unit_vector(), strict=True)}
+    return rows.where(is_located()).withColumns(position)
+
+
+def _cube(side: float, prefix: str = "") -> str:
+    return f"struct({', '.join(f'floor({prefix}{axis} / {side}D) AS {axis}' for axis in _AXES)})"
+
+
+def _in_cubes_within_reach(points: DataFrame, side: float, reach: float) -> DataFrame:
+    probes = points
+    for axis in _AXES:
+        span = f"sequence(floor(({axis} - {reach}) / {side}D), floor(({axis} + {reach}) / {side}D))"
+        probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode({span})"))
+    return probes.selectExpr(*points.columns, "struct(cube_x AS x, cube_y AS y, cube_z AS z) AS cube")

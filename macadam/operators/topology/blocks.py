@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from macadam.kernels.arrays import in_blocks
 from macadam.operators.ordering import with_position
+from macadam.operators.skew import lookup
 from macadam.session import shuffle_tasks, task_slots
 
 # Default for the setting `spark.macadam.blockRows`: tables up to this size are not worth splitting.
@@ -57,7 +58,7 @@ def with_end_degrees(edges: DataFrame, first: str, second: str) -> DataFrame:
     """Add ``<end>_degree``, the number of rows at each end. A block holding that many holds them all."""
     degrees = edges.select(F.explode(F.array(first, second)).alias("end")).groupBy("end").count()
     for end in (first, second):
-        edges = edges.join(degrees.selectExpr(f"end AS {end}", f"count AS {end}_degree"), end)
+        edges = lookup(edges, degrees.selectExpr(f"end AS {end}", f"count AS {end}_degree"), end)
     return edges
 
 

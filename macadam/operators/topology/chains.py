@@ -75,7 +75,8 @@ def _inner_vertices(arcs: DataFrame) -> DataFrame:
         .select("node_id")
     )
     between = arcs.join(passing.toDF("src"), "src", "left_semi").join(passing.toDF("dst"), "dst", "left_semi")
-    links = materialize(between.selectExpr("least(src, dst) AS node_a", "greatest(src, dst) AS node_b", "place").distinct())
+    unordered = between.selectExpr("least(src, dst) AS node_a", "greatest(src, dst) AS node_b", "place")
+    links = materialize(unordered.distinct())
     link_counts = links.groupBy(F.col("node_a").alias("node_id")).count()
     rings = (
         label_components(links)

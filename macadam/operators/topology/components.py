@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macadam.kernels.connectivity import join_block
 from macadam.operators.network.graph import RoadGraph
+from macadam.operators.skew import lookup
 from macadam.operators.topology.blocks import fits_one_block, map_blocks
 from macadam.scratch import materialize, materialize_counted
 
@@ -16,7 +17,7 @@ _ROOTS = "node_id bigint, root bigint"
 def connected_components(graph: RoadGraph) -> DataFrame:
     """``(node_id, component_id, component_size)`` for every vertex, ignoring direction."""
     alone = graph.vertices.selectExpr("node_id", "node_id AS component_id")
-    return with_component_sizes(relabel(alone, label_components(graph.links), "component_id"))
+    return with_component_sizes(materialize(relabel(alone, label_components(graph.links), "component_id")))
 
 
 def label_components(links: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def label_components(links: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace the ids in some columns by their ``component_id``. Ids without a label stay as they are."""
     for column in columns:
-        renamed = rows.join(labels.selectExpr(f"node_id AS {column}", "component_id AS _label"), column, "left")
+        renamed = lookup(rows, labels.selectExpr(f"node_id AS {column}", "component_id AS _label"), column, "left")
         rows = renamed.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
     return rows
 
@@ -58,4 +59,4 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 def with_component_sizes(labels: DataFrame) -> DataFrame:
     """Add ``component_size``. It is counted and joined back, as one component may be most of the map."""
     sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "component_id").select(*labels.columns, "component_size")
+    return lookup(labels, sizes, "component_id")

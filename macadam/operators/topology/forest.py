@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from macadam.kernels.connectivity import grow_forest
 from macadam.operators.network.graph import RoadGraph
+from macadam.operators.skew import lookup
 from macadam.operators.topology.blocks import fits_one_block, map_blocks, with_end_degrees
 from macadam.operators.topology.components import label_components, relabel
 from macadam.operators.topology.pointers import follow_pointers
@@ -34,13 +35,7 @@ def spanning_forest(links: DataFrame) -> DataFrame:
         forest.append(grown.where("chosen"))
         links = grown.where("NOT chosen").drop("chosen")
         if not fits_one_block(links, count):
-            lightest = materialize(
-                links.selectExpr("explode(array(tree_a, tree_b)) AS tree", "struct(dist_mm, * EXCEPT (dist_mm)) AS link")
-                .groupBy("tree")
-                .agg(F.min("link").alias("link"))
-                .select("link.*")
-                .distinct()
-            )
+            lightest = materialize(_lightest_per_tree(links))
             forest.append(lightest)
             trees = label_components(lightest.selectExpr("tree_a AS node_a", "tree_b AS node_b", "place"))
             links, count = materialize_counted(relabel(links, trees, "tree_a", "tree_b").where("tree_a != tree_b"))
@@ -86,6 +81,11 @@ def cul_de_sac_trees(graph: RoadGraph) -> DataFrame:
     return graph.vertices.select("node_id").join(exits, "node_id", "left").where("NOT hops <=> 0")
 
 
+def _lightest_per_tree(links: DataFrame) -> DataFrame:
+    by_tree = links.selectExpr("explode(array(tree_a, tree_b)) AS tree", "struct(dist_mm, * EXCEPT (dist_mm)) AS link")
+    return by_tree.groupBy("tree").agg(F.min("link").alias("link")).select("link.*").distinct()
+
+
 def _tree_links(links: DataFrame) -> DataFrame:
     """Each link of a rooted spanning forest, with totals over the vertices below and above it.
 
@@ -108,16 +108,16 @@ def _tree_links(links: DataFrame) -> DataFrame:
         F.expr("max(cycle_ends) - min(cycle_ends) AS cycle_ends_below"),
         F.expr(" OR ".join(f"bit_xor({mark}) != 0" for mark in _MARKS)).alias("on_cycle"),
     )
-    return (
-        forest.join(below, "link_no")
-        .join(trees, "root")
-        .selectExpr(
-            "if(descends, node_a, node_b) AS parent",
-            "if(descends, node_b, node_a) AS child",
-            *("dist_mm", "place", "on_cycle", "vertices_below", "cycle_ends_below"),
-            "vertices - vertices_below AS vertices_above",
-            "cycle_ends - cycle_ends_below AS cycle_ends_above",
-        )
+    return lookup(forest.join(below, "link_no"), trees, "root").selectExpr(
+        "if(descends, node_a, node_b) AS parent",
+        "if(descends, node_b, node_a) AS child",
+        "dist_mm",
+        "place",
+        "on_cycle",
+        "vertices_below",
+        "vertices - vertices_below AS vertices_above",
+        "cycle_ends_below",
+        "cycle_ends - cycle_ends_below AS cycle_ends_above",
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macadam.functions.geo import is_located, tile_index
@@ -29,7 +29,7 @@ def partition_graph(graph: RoadGraph, max_vertices: int = 500) -> tuple[DataFram
     """
     region_size = max_vertices * max(_REGION_VERTICES // max_vertices, 1)
     numbered = with_position(graph.vertices.select("node_id", "place"), ["place", "node_id"], "position")
-    vertices = materialize(numbered.selectExpr("node_id", "position", f"position div {region_size} AS region"))
+    vertices = numbered.selectExpr("node_id", "position", f"position div {region_size} AS region")
     links = (
         graph.links.join(vertices.toDF("node_a", "position_a", "region_a"), "node_a")
         .join(vertices.toDF("node_b", "position_b", "region_b"), "node_b")
@@ -57,14 +57,9 @@ def write_tiles(graph: RoadGraph, path: str) -> tuple[DataFrame, DataFrame]:
     An arc lies in the tile of its ``src`` and also names that of its ``dst``. Vertices that are not
     located share the null tile. A crowded tile is split over several files and tasks.
     """
-
-    def tile_of(prefix: str, lat: str, lon: str) -> dict:
-        located = is_located(lat, lon)
-        return {f"{prefix}{name}": F.when(located, tile_index(axis, TILES_PER_DEGREE)) for name, axis in zip(_TILE, (lat, lon))}
-
-    vertices = graph.vertices.select("node_id", "lat", "lon").withColumns(tile_of("", "lat", "lon"))
+    vertices = graph.vertices.select("node_id", "lat", "lon").withColumns(_tile_of("lat", "lon"))
     arcs = (
-        graph.routable_edges.withColumns(tile_of("", "src_lat", "src_lon") | tile_of("dst_", "dst_lat", "dst_lon"))
+        graph.routable_edges.withColumns(_tile_of("src_lat", "src_lon") | _tile_of("dst_lat", "dst_lon", "dst_"))
         .select("src", "dst", "dist_mm", "dst_tile_row", "dst_tile_col", *_TILE)
         .distinct()
     )
@@ -74,9 +69,9 @@ def write_tiles(graph: RoadGraph, path: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def read_tile(spark: SparkSession, path: str, tile_row: int | None, tile_col: int | None) -> tuple[DataFrame, DataFrame]:
+def read_tile(spark: SparkSession, path: str, row: int | None, column: int | None) -> tuple[DataFrame, DataFrame]:
     """The vertices and arcs of one tile stored by :func:`write_tiles`. No other tile's files are opened."""
-    in_tile = F.col("tile_row").eqNullSafe(tile_row) & F.col("tile_col").eqNullSafe(tile_col)
+    in_tile = F.col("tile_row").eqNullSafe(row) & F.col("tile_col").eqNullSafe(column)
     return spark.read.parquet(f"{path}/vertices").where(in_tile), spark.read.parquet(f"{path}/arcs").where(in_tile)
 
 
@@ -94,3 +89,11 @@ def summarize_tiles(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT beyond) AS neighbour_tiles"),
         )
     )
+
+
+def _tile_of(lat: str, lon: str, prefix: str = "") -> dict[str, Column]:
+    located = is_located(lat, lon)
+    return {
+        f"{prefix}tile_row": F.when(located, tile_index(lat, TILES_PER_DEGREE)),
+        f"{prefix}tile_col": F.when(located, tile_index(lon, TILES_PER_DEGREE)),
+    }

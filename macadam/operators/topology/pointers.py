@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from macadam.errors import NotConvergedError
 from macadam.kernels.connectivity import jump_pointers
+from macadam.operators.skew import having_key_in, lookup
 from macadam.operators.topology.blocks import fits_one_block, map_blocks
 from macadam.scratch import materialize, materialize_counted
 
@@ -35,7 +36,7 @@ def follow_pointers(rows: DataFrame, sums: Sequence[str] = (), xors: Sequence[st
     kernel = partial(jump_pointers, sums=tuple(sums), xors=tuple(xors))
 
     def extend(behind: DataFrame, ahead: DataFrame) -> DataFrame:
-        return behind.join(ahead.selectExpr("id AS next", "struct(*) AS ahead"), "next", "left").selectExpr(
+        return lookup(behind, ahead.selectExpr("id AS next", "struct(*) AS ahead"), "next", "left").selectExpr(
             "id",
             "place",
             "ahead.next AS next",
@@ -53,6 +54,6 @@ def follow_pointers(rows: DataFrame, sums: Sequence[str] = (), xors: Sequence[st
                 jumped = materialize(extend(earlier, jumped))
             return jumped.select("id", "root", *totals)
         passes.append(jumped)
-        awaited = jumped.join(jumped.selectExpr("next AS id").distinct(), "id", "left_semi")
+        awaited = having_key_in(jumped, jumped.selectExpr("next AS id"), "id")
         open_rows = extend(awaited, awaited)
     raise NotConvergedError("The pointers form a cycle")

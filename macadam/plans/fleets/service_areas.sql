@@ -1,4 +1,6 @@
-WITH RECURSIVE weighted AS (FROM by_length), asked AS (SELECT 0 AS scenario, node_id AS source, node_id AS target FROM sites),
+WITH RECURSIVE
+weighted AS (FROM by_length),
+asked AS (SELECT 0 AS scenario, node_id AS source, node_id AS target FROM sites),
 $search
 SELECT depot_id, limit_m, count(DISTINCT b.node_id) AS vertices, count(dst) AS arcs,
        coalesce(sum(dist_mm), 0)::BIGINT AS length_mm

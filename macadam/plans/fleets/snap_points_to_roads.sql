@@ -8,7 +8,8 @@ planes AS (
          (l.lon - p.lon) * wide AS x, (l.lat - p.lat) * tall AS y, run * wide AS dx, rise * tall AS dy
   FROM (FROM points WHERE located) p JOIN lines l ON p.lat BETWEEN south AND north),
 nearest AS (
-  SELECT point_id, node_a, node_b, if(dx = 0 AND dy = 0, 0, least(1, greatest(0, -(x * dx + y * dy) / (dx * dx + dy * dy)))) AS t,
+  SELECT point_id, node_a, node_b,
+         if(dx = 0 AND dy = 0, 0, least(1, greatest(0, -(x * dx + y * dy) / (dx * dx + dy * dy)))) AS t,
          floor(sqrt(pow(x + t * dx, 2) + pow(y + t * dy, 2)) * 1000 + 0.5)::BIGINT AS offset_mm
   FROM planes WHERE offset_mm <= 50000
   QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY offset_mm, node_a, node_b) = 1)

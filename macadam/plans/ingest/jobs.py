@@ -30,7 +30,8 @@ def run_routing_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def import_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the XML extracts into node and way tables, and report what became of each file's elements."""
-    return importing.import_extracts(spark, _unpacked(spark, data_dir, "extract_files"), output_folder(spark, output_dir))
+    extracts = _unpacked(spark, data_dir, "extract_files")
+    return importing.import_extracts(spark, extracts, output_folder(spark, output_dir))
 
 
 def read_osm_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,11 +24,14 @@ def build_road_graph(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.edges.select(*_LOCATED_EDGE, "dist_mm")
 
 
-def write_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False) -> DataFrame:
+def write_adjacency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export the graph as text, one line per vertex, and return the lines as read back."""
     folder = output_folder(spark, output_dir)
     text.write_adjacency(edges.adjacency_list(DataFolder(spark, data_dir).graph().edges), folder, single_file)
-    return read_lines(spark, folder).selectExpr("bigint(substring_index(line_text, ' ', 1)) AS src", "line_no", "line_text")
+    lines = read_lines(spark, folder)
+    return lines.selectExpr("bigint(substring_index(line_text, ' ', 1)) AS src", "line_no", "line_text")
 
 
 def write_graph_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +91,8 @@ def dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that traffic can enter but not leave, and say whether a node declares them."""
     data = DataFolder(spark, data_dir)
     declared = data.nodes().selectExpr("node_id", "true AS declared")
-    return edges.dead_ends(edges.directed_edges(data.roads())).join(declared, "node_id", "left").fillna({"declared": False})
+    trapped = edges.dead_ends(edges.directed_edges(data.roads()))
+    return trapped.join(declared, "node_id", "left").fillna({"declared": False})
 
 
 def pad_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,8 @@ def pad_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the edges that leave a declared node the coordinates of both ends."""
-    return edges.edge_coordinates(pad_dead_ends(spark, data_dir), DataFolder(spark, data_dir).nodes()).select(*_LOCATED_EDGE)
+    nodes = DataFolder(spark, data_dir).nodes()
+    return edges.edge_coordinates(pad_dead_ends(spark, data_dir), nodes).select(*_LOCATED_EDGE)
 
 
 def edge_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH tiled AS (
-  SELECT node_id, {'r': if(located, floor(4 * lat), NULL)::INTEGER, 'c': if(located, floor(4 * lon), NULL)::INTEGER} AS tile
+  SELECT node_id,
+         {'r': if(located, floor(4 * lat), NULL)::INTEGER, 'c': if(located, floor(4 * lon), NULL)::INTEGER} AS tile
   FROM vertices)
 SELECT p.tile.r AS tile_row, p.tile.c AS tile_col, count(DISTINCT p.node_id) AS vertices, count(dst) AS arcs,
        count(dst) FILTER (p.tile IS DISTINCT FROM q.tile) AS border_arcs,

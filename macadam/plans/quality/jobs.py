@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macadam.operators.network import quality
-from macadam.operators.spatial import lines, points
+from macadam.operators.spatial import crossings, points
 from macadam.plans.outputs import output_folder
 from macadam.sinks.tables import write_table
 from macadam.sources.tables import DataFolder
@@ -36,7 +36,7 @@ def near_miss_road_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossings_without_junction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the roads that cross at ground level without a shared node."""
     data = DataFolder(spark, data_dir)
-    return lines.crossings_without_junction(data.roads(), data.nodes())
+    return crossings.crossings_without_junction(data.roads(), data.nodes())
 
 
 def merge_coincident_vertices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH RECURSIVE
 closures AS (
   SELECT way_id, refs[1] AS from_node, refs[-1] AS to_node FROM roads
-  WHERE from_node <> to_node AND from_node IN (SELECT node_id FROM vertices) AND to_node IN (SELECT node_id FROM vertices)),
+  WHERE from_node <> to_node
+    AND from_node IN (SELECT node_id FROM vertices) AND to_node IN (SELECT node_id FROM vertices)),
 reach(way_id, node_id, detour_mm) USING KEY (way_id, node_id) AS (
   SELECT way_id, from_node, 0::BIGINT FROM closures
   UNION ALL

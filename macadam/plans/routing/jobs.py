@@ -27,7 +27,9 @@ def route_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(flat_routes(answers).select(*ROUTE_COLUMNS), output_folder(spark, output_dir))
 
 
-def write_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False) -> DataFrame:
+def write_routes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Write the routes as text in request order, working in stored lots, and return the lines as read back.
 
     The first lot is answered on its own. The rest is then found from the stored answers alone, just as it
@@ -51,7 +53,8 @@ def check_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each landmark's route tree over the whole network."""
     data = DataFolder(spark, data_dir)
-    trees = routes.shortest_distances(CellGraph.by_length(data.graph()), data.landmarks().selectExpr("node_id AS source"))
+    sources = data.landmarks().selectExpr("node_id AS source")
+    trees = routes.shortest_distances(CellGraph.by_length(data.graph()), sources)
     return trees.selectExpr("source", "node_id", "cost AS dist_mm", "hops", "pred")
 
 
@@ -61,15 +64,18 @@ def shortest_path(
     """List the vertices of one best route, by default from the first landmark to the last."""
     data = DataFolder(spark, data_dir)
     if source is None or target is None:
-        first, last = data.landmarks().select(F.min_by("node_id", "landmark_id"), F.max_by("node_id", "landmark_id")).first()
-        source, target = first if source is None else source, last if target is None else target
+        ends = F.min_by("node_id", "landmark_id"), F.max_by("node_id", "landmark_id")
+        first, last = data.landmarks().select(*ends).first()
+        source = first if source is None else source
+        target = last if target is None else target
     return routes.shortest_path(data.graph(), source, target, weight)
 
 
 def hop_limited_distances(spark: SparkSession, data_dir: str, max_hops: int = 8) -> DataFrame:
     """Find the cheapest way from each depot to every vertex within a few arcs of it."""
     starts, arcs = _depot_labels(spark, data_dir)
-    return labels.hop_limited_distances(starts, arcs, max_hops).selectExpr("source", "node_id", "cost AS dist_mm", "hops")
+    reached = labels.hop_limited_distances(starts, arcs, max_hops)
+    return reached.selectExpr("source", "node_id", "cost AS dist_mm", "hops")
 
 
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,8 @@ def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_hour_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every request's least travel time in the traffic usual at its hour of the day."""
     data = DataFolder(spark, data_dir)
-    requests = data.requests().select("request_id", "source", "target", utc_hour("requested_at").alias("departure_hour"))
+    departure_hour = utc_hour("requested_at").alias("departure_hour")
+    requests = data.requests().select("request_id", "source", "target", departure_hour)
     answers = routes.route_requests(
         profiles.by_hourly_travel_time(data.graph(), data.speed_readings()),
         requests.withColumn("scenario", profiles.hour_scenario("departure_hour")),
@@ -151,14 +158,15 @@ def closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landmark_distance_bounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the distances to and from the landmarks, and bracket every request's length with them."""
-    data = DataFolder(spark, data_dir)
-    distances = write_table(landmarks.landmark_distances(data.graph(), data.landmarks()), output_folder(spark, output_dir))
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
+    distances = write_table(landmarks.landmark_distances(data.graph(), data.landmarks()), folder)
     return landmarks.distance_bounds(distances, _requests(data)).select("request_id", "lower_mm", "upper_mm")
 
 
 def build_shortcut_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a hierarchy of shortcuts with which any route takes few arcs."""
-    return write_table(shortcuts.build_shortcut_index(DataFolder(spark, data_dir).graph()), output_folder(spark, output_dir))
+    index = shortcuts.build_shortcut_index(DataFolder(spark, data_dir).graph())
+    return write_table(index, output_folder(spark, output_dir))
 
 
 def shortcut_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-WITH known AS (FROM requests WHERE source IN (SELECT node_id FROM vertices) AND target IN (SELECT node_id FROM vertices))
+WITH known AS (
+  FROM requests WHERE source IN (SELECT node_id FROM vertices) AND target IN (SELECT node_id FROM vertices))
 SELECT request_id,
        greatest(0, max(t.cost - s.cost) FILTER (s.scenario = 0 AND t.scenario = 0),
                    max(s.cost - t.cost) FILTER (s.scenario = 1 AND t.scenario = 1)) AS lower_mm,

@@ -22,7 +22,8 @@ depot_walks AS (
     FROM walks w JOIN arcs a ON src = node_id WHERE hops < 8 GROUP BY source, dst, hops)
   FROM walks),
 located_segments AS (
-  FROM edges WHERE is_forward AND abs(src_lat) <= 90 AND abs(dst_lat) <= 90 AND abs(src_lon) <= 180 AND abs(dst_lon) <= 180),
+  FROM edges
+  WHERE is_forward AND abs(src_lat) <= 90 AND abs(dst_lat) <= 90 AND abs(src_lon) <= 180 AND abs(dst_lon) <= 180),
 directions AS (
   SELECT *, [t.v FOR t IN tags IF t.k = 'oneway'][1] AS oneway_value,
          CASE WHEN lower(trim(oneway_value, ' ')) IN ('yes', 'true', '1') THEN 'forward'
@@ -32,12 +33,14 @@ directions AS (
               ELSE 'both' END AS usual_direction
   FROM roads),
 speeds AS (
-  SELECT way_id, floor(list(speed_kmh ORDER BY speed_kmh)[(count(*) + 1) // 2])::BIGINT AS kmh FROM readings GROUP BY way_id),
+  SELECT way_id, floor(list(speed_kmh ORDER BY speed_kmh)[(count(*) + 1) // 2])::BIGINT AS kmh
+  FROM readings GROUP BY way_id),
 snapped AS (
   SELECT point_id, node_id, offset_mm
   FROM points LEFT JOIN (
     SELECT point_id, node_id,
            $length AS offset_mm
-    FROM (FROM points WHERE located) p JOIN (FROM vertices WHERE located) q ON q.lat BETWEEN p.lat - 0.001 AND p.lat + 0.001
+    FROM (FROM points WHERE located) p
+    JOIN (FROM vertices WHERE located) q ON q.lat BETWEEN p.lat - 0.001 AND p.lat + 0.001
     QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY offset_mm, node_id) = 1 AND offset_mm <= 100000
   ) USING (point_id))

@@ -1,7 +1,8 @@
 -- Best routes over `weighted(scenario, src, dst, weight)` for the rows of `asked(scenario, source, target)`.
 -- All offers of one iteration have equally many arcs, so strict improvement keeps the fewest.
 best(scenario, source, node_id, cost, path) USING KEY (scenario, source, node_id) AS (
-  SELECT DISTINCT scenario, source, source, 0::BIGINT, [source] FROM asked WHERE source IN (SELECT node_id FROM vertices)
+  SELECT DISTINCT scenario, source, source, 0::BIGINT, [source]
+  FROM asked WHERE source IN (SELECT node_id FROM vertices)
   UNION ALL
   SELECT o.scenario, o.source, o.node_id, o.offer.cost, o.offer.path
   FROM (SELECT b.scenario, b.source, w.dst AS node_id,

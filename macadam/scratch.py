@@ -3,13 +3,16 @@
 Iterative jobs cut their lineage by writing Parquet below ``spark.checkpoint.dir``. Such a table
 survives the loss of any executor and, unlike an RDD checkpoint, gives the optimizer true sizes and
 column pruning. Everything lives in one folder that this module creates for the application and
-that goes away when the application ends.
+that goes away when the application ends. Nothing outside that folder is ever removed.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -19,8 +22,16 @@ from pyspark.sql import functions as F
 
 from macadam.filesystem import hadoop_path
 
+_PARQUET_OPTIONS = {
+    # Ids and coordinates hardly repeat, so dictionaries would only cost time.
+    "parquet.enable.dictionary": "false",
+    # Some rows hold megabytes. Measuring from the first row keeps their row groups small enough to read.
+    "parquet.page.size.row.check.min": "1",
+}
+
 _application_folders: WeakKeyDictionary[SparkContext, dict[str | None, str]] = WeakKeyDictionary()
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_tables", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -31,9 +42,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, store it and return the stored table."""
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.options(**_PARQUET_OPTIONS).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _table_paths[stored] = path
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(stored)
     return stored
 
 
@@ -58,6 +71,18 @@ def discard(*frames: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free all tables materialized inside the block when it ends, so that a job that runs for months leaks none."""
+    tables: list[DataFrame] = []
+    token = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        discard(*tables)
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,40 +1,101 @@
-"""OpenStreetMap XML, through Spark's own XML source.
+"""OpenStreetMap XML, through Spark's own XML parser.
 
 The schemas are declared, so no pass is spent on inference and a list with one entry is still a list.
-Attributes are read as untrimmed text, so that a bad one cannot fail the scan. Each file is one task.
+Attributes are read as untrimmed text, so that a bad one cannot fail the scan.
+
+Spark's XML source gives each file to one task, which would leave a country or the planet to a single
+core. Files above the setting ``spark.macadam.xmlSplitBytes`` are therefore read in parallel splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macadam.functions.parsing import parse_id
+from macadam.scratch import materialize_counted
 from macadam.sources.files import file_name
 
 _TAGS = "tag array<struct<_k: string, _v: string>>"
 NODE_SCHEMA = f"_id string, _version string, _lat string, _lon string, {_TAGS}"
 WAY_SCHEMA = f"_id string, _version string, nd array<struct<_ref: string>>, {_TAGS}"
 
+SPLIT_BYTES = 256 << 20
+_PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false"}
+# Patterns for the text between one "<" and the next: the start of a map element, a comment or
+# instruction that ends before the next "<", and a declaration of some encoding other than UTF-8.
+_ELEMENT_START = r"\A(node|way|relation|changeset)[\s/>]"
+_CLOSED_REMARK = r"(?s)\A(!--.*-->|\?.*\?>)"
+_OTHER_ENCODING = r"""(?is)\A\?xml\s[^>]*encoding\s*=\s*["'](?!utf-8)"""
+
 
 def read_osm_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """A raw node row ``(file_name, node_id, revision, lat, lon, tags)`` per ``<node>`` in a file or folder."""
-    scan = _scan(spark, path, "node", NODE_SCHEMA)
+    """A raw node row ``(file_name, node_id, lat, lon, revision, tags)`` per ``<node>`` in a file or folder."""
     texts = (F.col("_id").alias("node_id"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon"))
-    return scan.select(file_name(scan), *texts, *_revision_and_tags())
+    return _elements(spark, path, "node", NODE_SCHEMA).select("file_name", *texts, *_revision_and_tags())
 
 
 def read_osm_ways(spark: SparkSession, path: str) -> DataFrame:
-    """A raw way row ``(file_name, way_id, id_text, revision, refs, tags)`` per ``<way>``, lists in document order."""
-    scan = _scan(spark, path, "way", WAY_SCHEMA)
-    ids = (parse_id("_id").alias("way_id"), F.col("_id").alias("id_text"))
-    return scan.select(file_name(scan), *ids, F.col("nd._ref").alias("refs"), *_revision_and_tags())
-
-
-def _scan(spark: SparkSession, path: str, element: str, schema: str) -> DataFrame:
-    return spark.read.format("xml").options(rowTag=element, ignoreSurroundingSpaces=False).schema(schema).load(path)
+    """A raw way row ``(file_name, way_id, id_text, refs, revision, tags)`` per ``<way>``, lists in document order."""
+    ids = (parse_id("_id").alias("way_id"), F.col("_id").alias("id_text"), F.col("nd._ref").alias("refs"))
+    return _elements(spark, path, "way", WAY_SCHEMA).select("file_name", *ids, *_revision_and_tags())
 
 
 def _revision_and_tags() -> tuple[Column, Column]:
     tags = F.col("tag").cast("array<struct<k: string, v: string>>").alias("tags")
     return F.col("_version").try_cast("int").alias("revision"), tags
+
+
+def _elements(spark: SparkSession, path: str, kind: str, schema: str) -> DataFrame:
+    """The elements of one kind, with their ``file_name``."""
+    scan = spark.read.format("xml").options(rowTag=kind, **_PARSER_OPTIONS).schema(schema).load(path)
+    is_large = F.col("_metadata.file_size") > int(spark.conf.get("spark.macadam.xmlSplitBytes", str(SPLIT_BYTES)))
+    # A filter on file metadata is applied to the file listing, so nothing is read to answer this.
+    if scan.where(is_large).rdd.getNumPartitions():
+        fragments, obstacles = _fragments(spark.read.text(path, lineSep="<").where(is_large))
+        if not obstacles:
+            small = scan.where(~is_large).select("*", file_name(scan))
+            return small.unionByName(_reassemble(fragments, kind, schema), allowMissingColumns=True)
+    return scan.select("*", file_name(scan))
+
+
+def _fragments(scan: DataFrame) -> tuple[DataFrame, int]:
+    """Store the texts between one ``<`` and the next, and count the obstacles to taking each for a tag.
+
+    In well-formed XML only a comment, an instruction, a document type or a CDATA section can hide a ``<``.
+    """
+    text = F.col("value")
+    may_hide_tags = (text.startswith("!") | text.startswith("?")) & ~text.rlike(_CLOSED_REMARK)
+    is_other_encoding = text.startswith("?") & text.rlike(_OTHER_ENCODING) | text.contains("\0")
+    fragments = scan.select(
+        file_name(scan),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_no"),
+        text.alias("text"),
+        (may_hide_tags | is_other_encoding).alias("is_obstacle"),
+    )
+    return materialize_counted(fragments, "is_obstacle")
+
+
+def _reassemble(fragments: DataFrame, kind: str, schema: str) -> DataFrame:
+    """Give each fragment to the element that started last before it, maybe in an earlier split, and parse those."""
+    fragments = fragments.withColumn("kind", F.regexp_extract("text", _ELEMENT_START, 1)).selectExpr(
+        "*", "if(kind = '', NULL, struct(split, row_no, kind)) AS start"
+    )
+    earlier_splits = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        fragments.groupBy("file_path", "split")
+        .agg(F.max("start").alias("start"))
+        .select("file_path", "split", F.max("start").over(earlier_splits).alias("unfinished"))
+    )
+    in_split = Window.partitionBy("file_path", "split").orderBy("row_no")
+    return (
+        fragments.join(splits, ["file_path", "split"])
+        .withColumn("owner", F.coalesce(F.max("start").over(in_split), "unfinished"))
+        .where(F.col("owner.kind") == kind)
+        .groupBy("file_name", "file_path", "owner")
+        .agg(F.expr("'<' || array_join(sort_array(collect_list(struct(split, row_no, text))).text, '<') AS xml"))
+        .select("file_name", F.from_xml("xml", schema, _PARSER_OPTIONS).alias("element"))
+        .select("file_name", "element.*")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macadam.operators.insights.speeds import usable_readings
+from macadam.operators.skew import having_key_in
 from macadam.scratch import materialize
 from macadam.sinks.tables import KeyedTable
 from macadam.streaming.feeds import for_each_batch
@@ -15,32 +16,45 @@ _READING = ("observed_at", "reading_id", "speed_kmh")
 
 
 def track_live_speeds(
-    readings: DataFrame, roads: DataFrame, live: KeyedTable, checkpoint: str, interval: str | None = None, depth: int = 5
+    readings: DataFrame,
+    roads: DataFrame,
+    live: KeyedTable,
+    checkpoint: str,
+    interval: str | None = None,
+    depth: int = 5,
 ) -> StreamingQuery:
     """Keep a table keyed by ``way_id`` with the mean of each road's ``depth`` latest readings.
 
     Rows have ``last_observed_at``, ``last_kmh``, ``readings_used`` and ``live_kmh``, and keep those
     readings in ``latest``. That is all the state there is, and no reading is ever too late for it.
     """
-    newest_first = Window.partitionBy("way_id").orderBy(F.desc("observed_at"), F.desc("reading_id"))
 
     def merge(batch: DataFrame) -> None:
-        known = materialize(batch.select("way_id", *_READING).join(roads, "way_id", "left_semi"))
+        known = materialize(_latest(batch, depth).join(roads, "way_id", "left_semi"))
         if live.exists():
-            known = known.unionByName(live.read().join(known, "way_id", "left_semi").selectExpr("way_id", "inline(latest)"))
-        # Spark applies this rank limit before the shuffle too, so a busy road sends few rows.
-        ranked = known.distinct().withColumn("rank", F.row_number().over(newest_first)).where(f"rank <= {depth}")
-        live.upsert(
-            ranked.groupBy("way_id")
-            .agg(F.sort_array(F.collect_list(F.struct(*_READING)), asc=False).alias("latest"))
-            .selectExpr(
-                "way_id",
-                "latest[0].observed_at AS last_observed_at",
-                "latest[0].speed_kmh AS last_kmh",
-                "size(latest) AS readings_used",
-                "aggregate(latest.speed_kmh, 0D, (total, kmh) -> total + kmh) / size(latest) AS live_kmh",
-                "latest",
-            )
-        )
+            stored = having_key_in(live.read(), known, "way_id").selectExpr("way_id", "inline(latest)")
+            known = _latest(known.unionByName(stored), depth)
+        live.upsert(_live_speeds(known))
 
     return for_each_batch(usable_readings(readings).where("observed_at IS NOT NULL"), merge, checkpoint, interval)
+
+
+def _latest(readings: DataFrame, depth: int) -> DataFrame:
+    """Spark applies the rank limit before the shuffle too, so a busy road sends only a few rows per task."""
+    age = F.row_number().over(Window.partitionBy("way_id").orderBy(F.desc("observed_at"), F.desc("reading_id")))
+    return readings.select("way_id", *_READING).distinct().withColumn("age", age).where(f"age <= {depth}").drop("age")
+
+
+def _live_speeds(latest: DataFrame) -> DataFrame:
+    return (
+        latest.groupBy("way_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_READING)), asc=False).alias("latest"))
+        .selectExpr(
+            "way_id",
+            "latest[0].observed_at AS last_observed_at",
+            "latest[0].speed_kmh AS last_kmh",
+            "size(latest) AS readings_used",
+            "aggregate(latest.speed_kmh, 0D, (total, kmh) -> total + kmh) / size(latest) AS live_kmh",
+            "latest",
+        )
+    )

@@ -136,7 +136,7 @@ def chains(vertices, arcs):
     """The paths between the vertices that are more than shape points."""
     out, around = neighbours(arcs, both_ways=False), neighbours(arcs)
     inner = {v for v in vertices if len(around[v]) == 2 and len(out[v]) == sum(v in out[u] for u in around[v])}
-    inner -= {v for v, group in components(inner, around).items() if len(group) <= len(inner) and group <= inner and v == min(group)}
+    inner -= {v for v, group in components(inner, around).items() if group <= inner and v == min(group)}
     paths = [[src, dst] for src, dst, _ in arcs if src not in inner]
     for path in paths:
         while path[-1] in inner:

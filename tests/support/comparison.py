@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from macadam.plans.statements import statement
 from macadam.sources.tables import SCHEMAS
@@ -31,6 +32,11 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """A frame's rows."""
+    return tuples(frame.toArrow())
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Compare rows as bags, floats to twelve digits and instants in UTC."""
     got, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (actual, expected))

@@ -62,7 +62,7 @@ class World:
 
     @cached_property
     def requests(self):
-        return {request: (source, target) for request, source, target in self.rows("SELECT request_id, source, target FROM requests")}
+        return {row[0]: row[1:] for row in self.rows("SELECT request_id, source, target FROM requests")}
 
     @cached_property
     def routes(self):
@@ -148,7 +148,9 @@ def run_routing_job(rows, world):
     pairs = []
     for _, text in sorted(world.rows("SELECT file_name, file_text FROM request_files")):
         lines = re.split(r"\r\n|\r|\n", text)
-        pairs += [tuple(map(slow.read_id, (line + " ").split(" ")[:2])) for line in (lines if lines[-1] else lines[:-1])]
+        for line in lines if lines[-1] else lines[:-1]:
+            source, target, *_ = (line + " ").split(" ")
+            pairs.append((slow.read_id(source), slow.read_id(target)))
     arcs = [(a, b, slow.length_mm(nodes[a], nodes[b])) for a, b in edges if a != b and {a, b} <= vertices]
     answers = slow.best_routes(vertices, arcs, pairs)
     routes = [slow.route_text(answers[pair][2] or pair[1:]) if pair[1] in vertices else "" for pair in pairs]
@@ -228,7 +230,7 @@ def turn_restricted_routes(rows, world):
             rules[slow.read_id(via), arrival].append((exit_way, rule.startswith("only_")))
 
     class Moves:
-        """States are ``(vertex, way)`` after an arrival, ``(vertex, inf)`` at the start and ``(vertex,)`` at the end."""
+        """States are ``(vertex, way)`` after an arrival, ``(vertex, inf)`` at first and ``(vertex,)`` at last."""
 
         def get(self, state, _=None):
             if len(state) == 1:
@@ -237,13 +239,17 @@ def turn_restricted_routes(rows, world):
             return [(state[:1], 0), *(((dst, way), length) for way, dst, length in allowed)]
 
     wanted = grouped(pair for pair in world.requests.values() if world.routes[pair][0] == "ok")
-    trees = {source: slow.route_tree(Moves(), (source, math.inf), [(end,) for end in ends]) for source, ends in wanted.items()}
+    trees = {
+        source: slow.route_tree(Moves(), (source, math.inf), [(end,) for end in ends])
+        for source, ends in wanted.items()
+    }
     assert sorted(row[0] for row in rows) == sorted(world.requests)
     for request, status, length, route in rows:
         source, target = world.requests[request]
         if label := trees.get(source, {}).get((target,)):
             path, states = parse_route(route), {(source, math.inf)}
-            assert (status, length, world.path_length(path), path[0], path[-1]) == ("ok", label[0], length, source, target)
+            assert (status, path[0], path[-1]) == ("ok", source, target)
+            assert length == world.path_length(path) == label[0]
             for vertex in path[1:]:
                 states = {state for last in states for state, _ in Moves().get(last)[1:] if state[0] == vertex}
             assert states
@@ -276,7 +282,8 @@ def build_shortcut_index(rows, world):
     for (source, target), (status, length, _) in world.routes.items():
         if not status.startswith("unknown"):
             ascent, descent = slow.route_tree(up, source), slow.route_tree(down, target)
-            assert min((ascent[top][0] + descent[top][0] for top in ascent.keys() & descent.keys()), default=None) == length
+            meetings = [ascent[top][0] + descent[top][0] for top in ascent.keys() & descent.keys()]
+            assert min(meetings, default=None) == length
 
 
 @check
@@ -353,12 +360,14 @@ def approx_speed_percentiles(rows, world):
     assert sorted(row[:2] for row in rows) == [(way, len(values)) for way, values in speeds.items()]
     for way, count, *estimates in rows:
         for share, estimate in zip((0.15, 0.5, 0.85), estimates, strict=True):
-            assert estimate in speeds[way][max(math.floor((share - 0.01) * count), 1) - 1 : math.ceil((share + 0.01) * count)]
+            first, last = max(math.floor((share - 0.01) * count), 1), math.ceil((share + 0.01) * count)
+            assert estimate in speeds[way][first - 1 : last]
 
 
 @check
 def approx_daily_demand(rows, world):
-    days = grouped(row for row in world.rows("SELECT requested_at::DATE, source, target FROM requests") if None not in row)
+    requests = world.rows("SELECT requested_at::DATE, source, target FROM requests")
+    days = grouped(row for row in requests if None not in row)
     assert sorted(row[:2] for row in rows) == sorted((day, len(pairs)) for day, pairs in days.items())
     for day, _, *estimates in rows:
         week = {pair for back in range(7) for pair in days.get(day - timedelta(back), [])}
@@ -410,7 +419,9 @@ def learn_road_class(rows, world):
 
 @check
 def cluster_request_origins(rows, world):
-    origins = world.rows("SELECT source, count(*), lat, lon FROM requests JOIN nodes ON node_id = source WHERE located GROUP BY ALL")
+    origins = world.rows(
+        "SELECT source, count(*), lat, lon FROM requests JOIN nodes ON node_id = source WHERE located GROUP BY ALL"
+    )
     assert sorted(row[:2] for row in rows) == sorted(origin[:2] for origin in origins)
     places = {source: (lat, lon) for source, _, lat, lon in origins}
     clusters = grouped((row[2:], *row[:2]) for row in rows)
@@ -419,7 +430,9 @@ def cluster_request_origins(rows, world):
         x = y = z = 0.0
         for source, weight in members:
             lat, lon = map(math.radians, places[source])
-            x, y, z = x + weight * math.cos(lat) * math.cos(lon), y + weight * math.cos(lat) * math.sin(lon), z + weight * math.sin(lat)
+            x += weight * math.cos(lat) * math.cos(lon)
+            y += weight * math.cos(lat) * math.sin(lon)
+            z += weight * math.sin(lat)
             nearest = min(slow.length_mm(places[source], other[1:]) for other in clusters)
             assert slow.length_mm(places[source], centre) <= 1.01 * nearest + 10_000
         mean = math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))

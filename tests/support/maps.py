@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from itertools import count, pairwise
 from pathlib import Path
@@ -10,6 +11,7 @@ from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,13 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of tuples, handed over through Arrow so that reading it starts no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def node(node_id, lat, lon, revision=1, editor_id=None) -> dict:
     """A ``map_nodes`` row. Coordinates given as numbers are written with seven decimals."""
     lat, lon = (f"{degrees:.7f}" if isinstance(degrees, int | float) else degrees for degrees in (lat, lon))
@@ -54,10 +63,13 @@ def awkward_tables() -> dict[str, list[dict]]:
     nodes, ways = _awkward_map(dice)
     ids = sorted({int(row["node_id"]) for row in nodes if row["node_id"].lstrip("-").isdigit()} - {2**70})
     lines = _request_lines(dice, ids)
+    changes = _changes(dice)
+    requests = [{"request_line": line, "account_id": _often(dice, 1, None, 2, 3)} for line in lines]
+    more_sites = [*range(200, 236, 2), 200, 200, 65, 64, "x", None, 10**6]
     return {
         "map_nodes": nodes,
         "map_ways": ways,
-        "map_changes": _changes(dice),
+        "map_changes": changes,
         "extract_files": _extracts(nodes, ways),
         "request_files": [
             {"file_name": "b.txt", "file_text": "\r\n".join(line or "" for line in lines)},
@@ -66,12 +78,10 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"file_name": "é.gz", "file_text": "\n"},
             {"file_name": "007", "file_text": "200 335\r"},
         ],
-        "request_log": _feed(
-            dice, "request_id", "requested_at", [{"request_line": line, "account_id": _often(dice, 1, None, 2, 3)} for line in lines]
-        ),
+        "request_log": _feed(dice, "request_id", "requested_at", requests),
         "depots": [
-            {"depot_id": depot_id, "node_id": place and str(place), "fleet_id": _often(dice, 1, None, 2, 3, 4, 5)}
-            for depot_id, place in enumerate([*dice.sample(ids, 12), *range(200, 236, 2), 200, 200, "x", None, 10**6], -3)
+            {"depot_id": depot_id, "node_id": site and str(site), "fleet_id": _often(dice, 1, None, 2, 3, 4, 5)}
+            for depot_id, site in enumerate([*dice.sample(ids, 12), *more_sites], -3)
         ],
         "landmarks": [{"landmark_id": n, "node_id": text} for n, text in enumerate(["0100", "x", "100", "2", "335"])],
         "turn_restrictions": _restrictions(dice, ways),
@@ -97,16 +107,17 @@ def _awkward_map(dice: random.Random) -> tuple[list[dict], list[dict]]:
     nodes, ways, way_ids = [], [], count(1000)
     rules = ["oneway=yes", "oneway=-1", "oneway= Yes", "junction=roundabout", "access=private", "bridge=no", "oneway"]
     for town in TOWNS:
-        nodes += [node(town + n, *_position(town, *divmod(n, SIDE)), 2, _often(dice, 1, None, 2)) for n in range(SIDE**2)]
+        for n in range(SIDE**2):
+            nodes.append(node(town + n, *_position(town, *divmod(n, SIDE)), 2, _often(dice, 1, None, 2)))
         for n in range(SIDE):
             for street in (range(town + n * SIDE, town + (n + 1) * SIDE), range(town + n, town + SIDE**2, SIDE)):
-                kind = _often(dice, "highway=residential", "highway=primary", "highway=service", "highway=path", "highway")
+                kind = "highway" + _often(dice, "=residential", "=primary", "=service", "=path", "")
                 name = _often(dice, "name=High Street", "name=high street", "name=Straße", "name=", "lit=yes")
                 ways.append(way(next(way_ids), list(street), kind, name, dice.choice(rules)))
 
     nodes += [node(n, 10 + n / 500, 20 + n % 3 / 700) for n in range(1, 60)]
-    nodes += [node(60, None, "20"), node(61, "NaN", ""), node(62, "95.5", "200"), node(63, "12,5", "+3"), node(64, 0, 0)]
-    nodes += [node(65, 0, 0), node(66, 0.000008, 0), node(67, 0.000016, 0), node(68, 0.0005, 0.0005)]
+    nodes += [node(60, None, "20"), node(61, "NaN", ""), node(62, "95.5", "200"), node(63, "12,5", "+3")]
+    nodes += [node(64, 0, 0), node(65, 0, 0), node(66, 0.000008, 0), node(67, 0.000016, 0), node(68, 0.0005, 0.0005)]
     nodes += [node(69, 48.1005, 11.4995), node(70, 48.1035, 11.5065), node(71, 48.10002, 11.501), node(72, 90, 0)]
     nodes += [node("x9", 1, 1), node(" 5", 1, 1), node(2**70, 1, 1), node(200, 1, 1), node(201, None, None)]
     road = "highway=track"
@@ -175,14 +186,16 @@ def _extracts(nodes: list[dict], ways: list[dict]) -> list[dict]:
 
     elements = [element("node", lon=n["lon"], id=n["node_id"], lat=n["lat"], version=n["revision"]) for n in nodes]
     for row in ways:
-        children = [element("nd", ref=ref) for ref in row["refs"] or []] + [element("tag", **t) for t in row["tags"] or []]
+        children = [element("nd", ref=ref) for ref in row["refs"] or []]
+        children += [element("tag", **t) for t in row["tags"] or []]
         elements.append(element("way", "\r\n".join(children), id=row["way_id"], version=row["revision"]))
     bodies = {
         "west+east.osm": "\n".join(elements[::2] + elements[:50]),
         ".hidden.osm": "".join(elements[1::2]) + '<way id="w1" version="1"/>',
         "10": '<!-- <node id="997" version="1" lat="1" lon="1"/> --><relation id="1"><member ref="3"/></relation>',
     }
-    return [{"file_name": name, "file_text": f'<?xml version="1.0"?>\n<osm>{body}</osm>'} for name, body in bodies.items()]
+    document = '<?xml version="1.0"?>\n<osm>{}</osm>'
+    return [{"file_name": name, "file_text": document.format(body)} for name, body in bodies.items()]
 
 
 def _request_lines(dice: random.Random, ids: list[int]) -> list[str | None]:
@@ -221,13 +234,20 @@ def _restrictions(dice: random.Random, ways: list[dict]) -> list[dict]:
 
 def _traces(dice: random.Random) -> list[dict]:
     corners = [(1, 0), (1, 4), (4, 4), (4, 1)]
-    course = [(a + (c - a) * n / 8, b + (d - b) * n / 8) for (a, b), (c, d) in pairwise(corners) for n in range(8)]
-    traces = [[_position(town, row + dice.gauss(0, 0.03), column + dice.gauss(0, 0.03)) for row, column in course] for town in TOWNS]
-    traces += [[(None, 1.0), (float("nan"), 0.0), (91.0, 0.0)], [(0.0, 0.0)], [(90.0, -170.0)], [(30.0, 30.0), (-17.0, -180.0)]]
+    shares = [(n + 0.5) / 12 for n in range(12)]
+    course = [(a + (c - a) * share, b + (d - b) * share) for (a, b), (c, d) in pairwise(corners) for share in shares]
+    traces = [
+        [_position(town, row + dice.gauss(0, 0.03), column + dice.gauss(0, 0.03)) for row, column in course]
+        for town in TOWNS
+    ]
+    traces += [[(None, 1.0), (float("nan"), 0.0), (91.0, 0.0)], [(0.0, 0.0)], [(90.0, -170.0)]]
+    traces += [[(30.0, 30.0), (-17.0, -180.0)]]
     points = []
     for trace_id, trace in enumerate(traces):
         for lat, lon in trace:
-            recorded = START + timedelta(seconds=len(points) // 2) if len(points) % 17 else None
+            # Near the pole the streets are centimetres apart, so points there can be snapped but show no course.
+            is_timed = len(points) % 17 and trace_id != len(TOWNS) - 1
+            recorded = START + timedelta(seconds=len(points) // 2) if is_timed else None
             times = {"recorded_at": recorded, "received_at": START}
             points.append({"point_id": len(points), "trace_id": trace_id, "lat": lat, "lon": lon, **times})
     return points + points[::7]

@@ -1,0 +1,77 @@
+"""Joins by position where most of the map lies on a few square metres, and traces with a known course."""
+
+from __future__ import annotations
+
+import random
+from datetime import timedelta
+from itertools import pairwise
+
+import pytest
+
+from macadam.operators.spatial import traces
+from macadam.plans.catalogue import all_jobs
+from macadam.plans.fleets.jobs import match_traces
+from tests.support.comparison import assert_matches_sql, rows_of
+from tests.support.maps import START, node, way, write_folder
+
+METRE = 1 / 111_195
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory) -> str:
+    """Heaps of tiny roads, two of them about a metre apart, with long roads through them and points all around."""
+    dice, nodes, ways = random.Random(4), [], []
+    # The east offset, width and road length of each heap in metres, and its number of roads.
+    heaps = [(0, 0.4, 0.03, 500), (1.43, 0.4, 0.03, 300), (4.5, 2, 0.1, 300), (-30, 60, 30, 40)]
+    for east, width, length, roads in heaps:
+        for _ in range(roads):
+            x, y = east + dice.uniform(0, width), dice.uniform(-width, width) / 2
+            for dx, dy in ((0, 0), (dice.uniform(-length, length), dice.uniform(-length, length))):
+                nodes.append(node(len(nodes), 1 + (y + dy) * METRE, 3 + (x + dx) * METRE))
+            ways.append(way(len(ways), [len(nodes) - 2, len(nodes) - 1], "highway=service"))
+    points = [
+        {"point_id": n, "lat": 1 + dice.gauss(0, spread) * METRE, "lon": 3 + dice.gauss(0, spread) * METRE}
+        for n, spread in enumerate([0.3, 3, 70] * 50)
+    ]
+    return write_folder(tmp_path_factory.mktemp("crowded"), map_nodes=nodes, map_ways=ways, gps_points=points)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "snap_points_to_vertices",
+        "snap_points_to_roads",
+        "near_miss_road_ends",
+        "merge_coincident_vertices",
+        "crossings_without_junction",
+    ],
+)
+def test_crowded_places_lose_no_result(spark, crowded, name):
+    assert_matches_sql(name, all_jobs()[name](spark, crowded).toArrow(), crowded)
+
+
+def test_a_noisy_trace_is_matched_to_its_course_across_stretches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(traces, "STRETCH_POINTS", 16)
+    dice = random.Random(1)
+    places = {10 * row + column: (100 * row, 100 * column) for row in range(5) for column in range(5)}
+    streets = [range(10 * n, 10 * n + 5) for n in range(5)] + [range(n, 50, 10) for n in range(5)]
+    course = [0, 1, 2, 12, 22, 21, 11, 12, 13, 14, 24, 34, 44, 43]
+    fixes = [
+        [start + (end - start) * share + dice.gauss(0, 5) for start, end in zip(places[a], places[b], strict=True)]
+        for a, b in pairwise(course)
+        for share in (0.2, 0.5, 0.8)
+        if (a, b) != (24, 34)
+    ]
+    fixes[4][0] += 400
+    points = [
+        {"point_id": -n, "trace_id": 1, "lat": y * METRE, "lon": x * METRE, "recorded_at": START + timedelta(seconds=n)}
+        for n, (y, x) in enumerate(fixes)
+    ]
+    data = write_folder(
+        tmp_path,
+        map_nodes=[node(node_id, y * METRE, x * METRE) for node_id, (y, x) in places.items()],
+        map_ways=[way(way_id, list(street), "highway=residential") for way_id, street in enumerate(streets)],
+        gps_points=points,
+    )
+    matched = match_traces(spark, data).orderBy("seq_no").select("src", "dst", "after_gap")
+    assert rows_of(matched) == [(*arc, False) for arc in pairwise(course)]

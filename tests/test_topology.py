@@ -1,0 +1,44 @@
+"""The topology jobs on shapes that defeat their first pass: long, thin and scattered over the globe."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+from macadam.operators.topology.partitioning import read_tile, write_tiles
+from macadam.plans.topology import jobs
+from macadam.sources.tables import DataFolder
+from tests.support.comparison import rows_of
+from tests.support.expectations import CHECKS, World
+from tests.support.maps import node, way, write_folder
+
+
+@pytest.fixture(scope="module")
+def scattered(spark, tmp_path_factory) -> str:
+    """Two one-way rings with a one-way road between them and a trail beyond, their ids and places at random."""
+    dice = random.Random(3)
+    ids = dice.sample(range(-500, 500), 150)
+    nodes = [node(node_id, dice.uniform(-60, 60), dice.uniform(-180, 180)) for node_id in ids]
+    one_way = [[*ids[:60], ids[0]], ids[59:71], [*ids[70:130], ids[70]]]
+    ways = [way(way_id, refs, "highway=track", "oneway=yes") for way_id, refs in enumerate(one_way)]
+    ways.append(way(9, ids[129:], "highway=path"))
+    return write_folder(tmp_path_factory.mktemp("scattered"), map_nodes=nodes, map_ways=ways)
+
+
+@pytest.mark.parametrize("name", ["connected_components", "strong_components", "contract_chains", "spanning_backbone"])
+def test_results_do_not_depend_on_neighbours_lying_close(fine_spark, scattered, name):
+    CHECKS[name](rows_of(getattr(jobs, name)(fine_spark, scattered)), World(scattered))
+
+
+def test_one_tile_is_read_without_the_others(spark, tmp_path):
+    nodes = [node(1, -0.1, 0.1), node(2, 0.1, 0.1), node(3, None, None)]
+    data = write_folder(tmp_path, map_nodes=nodes, map_ways=[way(1, [1, 2, 3], "highway=track")])
+    write_tiles(DataFolder(spark, data).graph(), str(tmp_path / "tiles"))
+    # The other tiles' files are spoilt on purpose: reading any of them would fail.
+    for file in tmp_path.glob("tiles/*/tile_row=0/*/*.parquet"):
+        file.write_bytes(b"spoilt")
+    for tile, vertex in (((-1, 0), 1), ((None, None), 3)):
+        vertices, arcs = read_tile(spark, str(tmp_path / "tiles"), *tile)
+        assert rows_of(vertices.select("node_id")) == [(vertex,)]
+        assert rows_of(arcs.select("src", "dst", "dst_tile_row", "dst_tile_col")) == [(vertex, 2, 0, 0)]
