@@ -26,8 +26,8 @@ class RoadGraph:
     """A road network weighted by great-circle length.
 
     Attributes:
-        vertices: ``(node_id, lat, lon, place)`` for every node at an end of an edge. Sorting by
-            ``place`` brings neighbouring vertices together.
+        vertices: ``(node_id, lat, lon, place, is_hub)`` for every node at an end of an edge. Sorting
+            by ``place`` brings neighbouring vertices together. A hub has hundreds of neighbours or more.
         edges: ``(way_id, segment_no, is_forward, src, dst, dst_declared, dist_m, dist_mm)`` and both
             ends' coordinates, for every edge that leaves a vertex. Repeats, self-loops and edges
             to undeclared ids stay, and each dead end has one edge with a null ``dst``.
@@ -99,6 +99,14 @@ class RoadGraph:
         return ordered.dropDuplicates(["node_a", "node_b"]).withColumn("place", _link_place())
 
 
+def is_hub(neighbour: str) -> Column:
+    """An aggregate for whether a vertex's rows name more than a few hundred different neighbours.
+
+    Each neighbour sets one of 64 bits, so repeats do not count and no set of neighbours is kept.
+    """
+    return F.expr(f"bit_or(shiftleft(1L, pmod(hash({neighbour}), 64))) = -1 AS is_hub")
+
+
 def _link_place() -> Column:
     return F.coalesce(z_order("lat_a", "lon_a"), z_order("lat_b", "lon_b"), F.lit(0))
 
@@ -114,6 +122,7 @@ def _vertices(segments: DataFrame) -> DataFrame:
     vertices = ends.groupBy("node_id").agg(
         *(F.expr(f"max({name}) AS {name}") for name in ("lat", "lon", "has_exit")),
         *(F.min_by(name, located_neighbour).alias(name) for name in ("near_lat", "near_lon")),
+        is_hub("near_id"),
     )
     place = F.coalesce(z_order(), z_order("near_lat", "near_lon"), F.lit(0))
-    return vertices.select("node_id", "lat", "lon", place.alias("place"), "has_exit")
+    return vertices.select("node_id", "lat", "lon", place.alias("place"), "is_hub", "has_exit")

@@ -19,6 +19,8 @@ from macadam.scratch import materialize, materialize_observed
 from macadam.session import shuffle_tasks, task_slots
 
 ALONG, AGAINST = 0, 1
+# Hubs belong to no cell, as one of them may have more arcs than any task should hold.
+NO_CELL = -1
 
 # Larger cells mean fewer steps per search and smaller ones more parallelism.
 MIN_CELL_VERTICES = 16_384
@@ -40,7 +42,7 @@ def assign_cells(vertices: DataFrame, count: int) -> DataFrame:
     share = min(max(count / task_slots(spark), MIN_CELL_VERTICES), MAX_CELL_VERTICES)
     cell_size = float(spark.conf.get("spark.macadam.cellVertices", str(share)))
     ranges = min(max(math.ceil(count / cell_size), 1), _MAX_RANGES)
-    cell = f"int(_range + {ranges} * (_offset div {2 * MAX_CELL_VERTICES})) AS cell"
+    cell = f"if(is_hub, {NO_CELL}, int(_range + {ranges} * (_offset div {2 * MAX_CELL_VERTICES}))) AS cell"
     return materialize(in_sorted_ranges(vertices, ["place", "node_id"], ranges).selectExpr(*vertices.columns, cell))
 
 
@@ -51,6 +53,7 @@ class CellGraph:
     Attributes:
         vertices: ``(node_id, lat, lon, cell)``.
         cells: One row per cell with the arcs that start or end in it, as arrays.
+        hub_arcs: The arcs that leave a hub, one per row, or None if there is no hub.
         cell_count: The number of rows in ``cells``.
         arc_count: The number of arcs in them.
         cost_type: ``bigint`` for integer weights, which are summed exactly, else ``double``.
@@ -60,6 +63,7 @@ class CellGraph:
 
     vertices: DataFrame
     cells: DataFrame
+    hub_arcs: DataFrame | None
     cell_count: int
     arc_count: int
     cost_type: str
@@ -74,8 +78,7 @@ class CellGraph:
     @classmethod
     def by_weight(cls, graph: RoadGraph, weight: str) -> CellGraph:
         """The road graph weighted by any numeric column of its edges."""
-        arcs = graph.routable_edges.select("src", "dst", weight).distinct()
-        return cls.build(assign_cells(graph.vertices, graph.size), arcs, weight)
+        return cls.with_arcs(graph, graph.routable_edges.select("src", "dst", weight).distinct(), weight)
 
     @classmethod
     def both_ways(cls, graph: RoadGraph) -> CellGraph:
@@ -90,12 +93,15 @@ class CellGraph:
                 F.expr(f"if(min(open_in) = max(open_in), {ALONG + AGAINST} - min(open_in), NULL) AS closed_in"),
             )
         )
-        return cls.build(assign_cells(graph.vertices, graph.size), arcs)
+        return cls.with_arcs(graph, arcs)
 
     @classmethod
-    def build(
-        cls, vertices: DataFrame, arcs: DataFrame, weight: str = "dist_mm", cost_per_mm: float = 1.0
-    ) -> CellGraph:
+    def with_arcs(cls, graph: RoadGraph, arcs: DataFrame, weight: str = "dist_mm", cost_per_mm: float = 1) -> CellGraph:
+        """The road graph's vertices with other arcs or weights; see :meth:`build`."""
+        return cls.build(assign_cells(graph.vertices, graph.size), arcs, weight, cost_per_mm)
+
+    @classmethod
+    def build(cls, vertices: DataFrame, arcs: DataFrame, weight: str = "dist_mm", cost_per_mm: float = 1) -> CellGraph:
         """Pack ``arcs`` (``src``, ``dst`` and the weight) between the ``vertices`` of :func:`assign_cells`.
 
         Every search runs in a numbered *scenario*, 0 unless it says otherwise. If the weight column is
@@ -112,16 +118,23 @@ class CellGraph:
             arcs.selectExpr("bigint(src) AS src", "bigint(dst) AS dst", weights, f"bigint({closed_in}) AS closed_in")
             .join(vertices.selectExpr("node_id AS src", "cell AS src_cell"), "src")
             .join(vertices.selectExpr("node_id AS dst", "cell AS dst_cell"), "dst")
-            .selectExpr("*", "explode(if(src_cell = dst_cell, array(src_cell), array(src_cell, dst_cell))) AS cell")
         )
-        by_cell = homed.repartitionById(shuffle_tasks(arcs.sparkSession), "cell").groupBy("cell")
-        packed = by_cell.applyInArrow(pack_cell, "cell int, arcs bigint, least_weight double, arrays binary")
+        end_cells = "if(src_cell = dst_cell, array(src_cell), array(src_cell, dst_cell))"
+        packed = (
+            homed.selectExpr("*", f"explode({end_cells}) AS cell")
+            .where(f"cell != {NO_CELL}")
+            .repartitionById(shuffle_tasks(arcs.sparkSession), "cell")
+            .groupBy("cell")
+            .applyInArrow(pack_cell, "cell int, arcs bigint, least_weight double, arrays binary")
+        )
         cells, seen = materialize_observed(
             packed, cells="count(*)", arcs="coalesce(sum(arcs), 0)", rejected="count_if(least_weight < 0)"
         )
         if seen["rejected"]:
             raise ValueError(f"Column {weight} holds negative, null or NaN weights")
-        return cls(vertices, cells, seen["cells"], seen["arcs"], cost_type, cost_per_mm, has_closures)
+        has_hubs = vertices.where(f"cell = {NO_CELL}").count() > 0
+        hub_arcs = materialize(homed.where(f"src_cell = {NO_CELL}")) if has_hubs else None
+        return cls(vertices, cells, hub_arcs, seen["cells"], seen["arcs"], cost_type, cost_per_mm, has_closures)
 
     def cost_limit(self, max_cost: float | None = None) -> str:
         """SQL for a cost limit; by default one that no route exceeds."""

@@ -9,7 +9,7 @@ from macadam.functions.tags import BACKWARD, FORWARD, is_drivable, usual_directi
 from macadam.functions.times import utc_hour
 from macadam.operators.insights.speeds import median_speeds, usable_readings
 from macadam.operators.network.graph import RoadGraph
-from macadam.operators.routing.cells import CellGraph, assign_cells
+from macadam.operators.routing.cells import CellGraph
 
 DEFAULT_KMH = 20
 # The scenario of an hourly graph for trips whose hour is unknown.
@@ -63,7 +63,7 @@ def for_cars(graph: RoadGraph, roads: DataFrame) -> CellGraph:
         .select("src", "dst", "dist_mm")
         .distinct()
     )
-    return CellGraph.build(assign_cells(graph.vertices, graph.size), arcs)
+    return CellGraph.with_arcs(graph, arcs)
 
 
 def _travel_ms(speeds: str) -> str:
@@ -72,4 +72,4 @@ def _travel_ms(speeds: str) -> str:
 
 
 def _timed(graph: RoadGraph, arcs: DataFrame) -> CellGraph:
-    return CellGraph.build(assign_cells(graph.vertices, graph.size), arcs, "travel_ms", cost_per_mm=3.6 / DEFAULT_KMH)
+    return CellGraph.with_arcs(graph, arcs, "travel_ms", cost_per_mm=3.6 / DEFAULT_KMH)

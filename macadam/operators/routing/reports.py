@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macadam.functions.tags import tag_value
 from macadam.operators.network.graph import RoadGraph
-from macadam.operators.routing.cells import AGAINST, ALONG, CellGraph, assign_cells
+from macadam.operators.routing.cells import AGAINST, ALONG, CellGraph
 from macadam.operators.routing.routes import (
     OK,
     UNREACHABLE,
@@ -103,7 +103,7 @@ def closure_detours(graph: RoadGraph, roads: DataFrame, max_mm: int = 2_000_000)
     closures = roads.selectExpr(
         "way_id AS scenario", "get(refs, 0) AS source", "get(refs, size(refs) - 1) AS target", f"{max_mm}L AS max_cost"
     )
-    cells = CellGraph.build(assign_cells(graph.vertices, graph.size), arcs)
+    cells = CellGraph.with_arcs(graph, arcs)
     return (
         route_requests(cells, closures.where("source != target"), paths=False)
         .where(F.col("status").isin(OK, UNREACHABLE))

@@ -245,7 +245,28 @@ def _cross_cells(graph: CellGraph, rows: DataFrame, searches: int | None = None)
     cost, path = graph.cost_type, _path_type(graph)
     schema = f"""{_label_schema(graph)}, cell int, entry boolean, pending boolean, max_cost {cost}, reach {cost},
                  goal_cell int, via array<bigint>, path {path}, leg {path}"""
-    return graph.visit(visitors, cross_cell, schema, _SEARCHES_PER_LANE, searches)
+    offers = graph.visit(visitors, cross_cell, schema, _SEARCHES_PER_LANE, searches)
+    return offers if graph.hub_arcs is None else offers.unionByName(_leave_hubs(graph.hub_arcs, visitors))
+
+
+def _leave_hubs(hub_arcs: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The offers along the arcs of newly labelled hubs, by a join that any number of tasks can share."""
+    offer = {
+        "node": "dst",
+        "cell": "dst_cell",
+        "cost": "cost + weights[if(size(weights) > 1, int(scenario), 0)]",
+        "hops": "hops + 1",
+        "pred": "src",
+        "max_cost": "NULL",
+        "leg": "array(struct(node, cost))",
+    }
+    return (
+        visitors.where("pending AND entry")
+        .join(hub_arcs, F.expr("node = src AND NOT closed_in <=> scenario"))
+        .withColumns({name: F.expr(value) for name, value in offer.items()})
+        .where("cost <= reach")
+        .select(*visitors.columns, "leg")
+    )
 
 
 def _keep_best(rows: DataFrame, offers: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """OpenStreetMap XML, through Spark's own XML parser.
 
 The schemas are declared, so no pass is spent on inference and a list with one entry is still a list.
-Attributes are read as untrimmed text, so that a bad one cannot fail the scan.
+Attributes are read as untrimmed text, so that a bad one cannot fail the scan. Broken markup does fail
+it, since routes over half a map would look right and be wrong.
 
 Spark's XML source gives each file to one task, which would leave a country or the planet to a single
 core. Files above the setting ``spark.macadam.xmlSplitBytes`` are therefore read in parallel splits.
@@ -21,12 +22,11 @@ NODE_SCHEMA = f"_id string, _version string, _lat string, _lon string, {_TAGS}"
 WAY_SCHEMA = f"_id string, _version string, nd array<struct<_ref: string>>, {_TAGS}"
 
 SPLIT_BYTES = 256 << 20
-_PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false"}
-# Patterns for the text between one "<" and the next: the start of a map element, a comment or
-# instruction that ends before the next "<", and a declaration of some encoding other than UTF-8.
+_PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
+# Patterns for the text between one "<" and the next: the start of a map element, and a whole comment
+# or processing instruction.
 _ELEMENT_START = r"\A(node|way|relation|changeset)[\s/>]"
 _CLOSED_REMARK = r"(?s)\A(!--.*-->|\?.*\?>)"
-_OTHER_ENCODING = r"""(?is)\A\?xml\s[^>]*encoding\s*=\s*["'](?!utf-8)"""
 
 
 def read_osm_nodes(spark: SparkSession, path: str) -> DataFrame:
@@ -66,14 +66,13 @@ def _fragments(scan: DataFrame) -> tuple[DataFrame, int]:
     """
     text = F.col("value")
     may_hide_tags = (text.startswith("!") | text.startswith("?")) & ~text.rlike(_CLOSED_REMARK)
-    is_other_encoding = text.startswith("?") & text.rlike(_OTHER_ENCODING) | text.contains("\0")
     fragments = scan.select(
         file_name(scan),
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_no"),
         text.alias("text"),
-        (may_hide_tags | is_other_encoding).alias("is_obstacle"),
+        may_hide_tags.alias("is_obstacle"),
     )
     return materialize_counted(fragments, "is_obstacle")
 

@@ -193,6 +193,11 @@ def _extracts(nodes: list[dict], ways: list[dict]) -> list[dict]:
         "west+east.osm": "\n".join(elements[::2] + elements[:50]),
         ".hidden.osm": "".join(elements[1::2]) + '<way id="w1" version="1"/>',
         "10": '<!-- <node id="997" version="1" lat="1" lon="1"/> --><relation id="1"><member ref="3"/></relation>',
+        "spelling.osm": """<node id='5001' version="1" lat='&#49;' user="a>b" >\n  <!-- </node> -->\n</node >
+            <node id="5002" version="1" lat="" lon="1"> <tag/> <tag k="a" v="b"></tag> <tag k="c">\n</tag></node>
+            <way id="5001" version="1"> </way><nodes id="1"/><waypoint id="1"/>
+            <way id="5002" version="1"><tag k="" v="&amp;&quot;\n&#10;|"/><nd ref="1"> </nd><nd/><nd>text</nd>
+              <tag> </tag><nd ref=""/><![CDATA[</way>]]><tag v="null" k="😀"/><nd ref=" 2" lat="1"/></way>""",
     }
     document = '<?xml version="1.0"?>\n<osm>{}</osm>'
     return [{"file_name": name, "file_text": document.format(body)} for name, body in bodies.items()]

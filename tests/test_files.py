@@ -18,7 +18,7 @@ LONG_WAY = [str(ref) for ref in range(300)]
 ELEMENTS = (
     '<bounds minlat="0"/><!-- a remark -->'
     + "".join(f'<node lon=" {n}" id="{n}" version="2"\r\n/>' for n in range(100))
-    + "<node\tid='x' lat='a>b'><tag k='name' v='Caf&#233; &lt;1&gt;'/><?editor seen?></node>"
+    + "<node\tid='x' lat='a>b'><tag k='name' v='Caf&#233; &lt;1&gt;'/><?editor seen?>text<other a='1'/></node>"
     + '<way id="7">'
     + "".join(f'<nd ref="{ref}"/>' for ref in LONG_WAY)
     + '<tag k="ö" v=" yes "/></way> <way id="8"/>'
@@ -35,22 +35,22 @@ def splitting_spark(spark):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.macadam.xmlSplitBytes", "1000")
+    session.conf.set("spark.macadam.xmlSplitBytes", "100")
     return session
 
 
 @pytest.mark.parametrize(
-    ("name", "encoding", "preamble", "is_split"),
+    ("name", "preamble", "is_split"),
     [
-        ("big.osm", "UTF-8", "", True),
-        ("big.osm.bz2", "UTF-8", "", True),
-        ("big.osm", "UTF-8", '<!-- <node id="1"/> <way id="1"/> -->', False),
-        ("big.osm", "UTF-8", '<note><![CDATA[<node id="1"/>]]></note>', False),
+        ("big.osm", "", True),
+        ("big.osm.bz2", "", True),
+        ("big.osm", '<!-- <node id="1"/> <way id="1"/> -->', False),
+        ("big.osm", '<note><![CDATA[<node id="1"/>]]></note>', False),
     ],
 )
-def test_a_large_xml_file_is_split_unless_tags_may_hide(splitting_spark, tmp_path, name, encoding, preamble, is_split):
-    content = f'<?xml version="1.0" encoding="{encoding}"?><osm>{preamble}{ELEMENTS}</osm>'.encode(encoding)
-    (tmp_path / name).write_bytes(bz2.compress(content) + bz2.compress(b"\n") * 20 if ".bz2" in name else content)
+def test_a_large_xml_file_is_split_unless_tags_may_hide(splitting_spark, tmp_path, name, preamble, is_split):
+    content = f'<?xml version="1.0" encoding="UTF-8"?><osm>{preamble}{ELEMENTS}</osm>'.encode()
+    (tmp_path / name).write_bytes(bz2.compress(content) if name.endswith(".bz2") else content)
     (tmp_path / "small one.osm").write_text('<osm><node id="-1"/></osm>')
     nodes, ways = read_osm_nodes(splitting_spark, str(tmp_path)), read_osm_ways(splitting_spark, str(tmp_path))
     assert_same_rows(
@@ -61,6 +61,13 @@ def test_a_large_xml_file_is_split_unless_tags_may_hide(splitting_spark, tmp_pat
     assert any(file.endswith(".parquet") for file in nodes.inputFiles()) == is_split
 
 
+def test_a_truncated_xml_file_fails_the_read(spark, tmp_path):
+    # Made up for the test: a download that broke off in the middle of an element.
+    (tmp_path / "map.osm").write_text('<osm><node id="1"/><node id="2"><tag k="na')
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        read_osm_nodes(spark, str(tmp_path)).collect()
+
+
 def test_lines_keep_their_order_across_splits_and_files(splitting_spark, tmp_path):
     lines = [f"{n} " * (n % 7) for n in range(1, 901)]
     (tmp_path / "B.txt").write_bytes("\r\n".join(lines[:500]).encode())

@@ -41,7 +41,7 @@ def test_labels_equal_those_of_a_heap_search(arcs):
     for flag in ("entry", "pending"):
         rows = rows.append_column(flag, pa.repeat(True, len(sources)))
     trees = {source: slow.route_tree(slow.successors(arcs), source) for source in sources}
-    expected = [(start, 0, end, *label) for start in sources for end, label in trees[start].items() if end != start]
+    expected = [(start, 0, end, *label) for start in sources for end, label in trees[start].items()]
     assert_same_rows(tuples(label_cell(rows, packed)), expected)
 
 

@@ -86,11 +86,18 @@ def test_rows_are_numbered_and_totalled_in_many_tasks(cluster):
 
 def test_cells_stay_bounded_when_all_vertices_lie_on_one_spot(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_CELL_VERTICES", 100)
-    vertices = cells.assign_cells(spark.range(5_000).selectExpr("id AS node_id", "0 AS place"), count=300)
-    sizes = [size for _, size in rows_of(vertices.groupBy("cell").count())]
+    vertices = spark.range(5_000).selectExpr("id AS node_id", "0 AS place", "false AS is_hub")
+    sizes = [size for _, size in rows_of(cells.assign_cells(vertices, count=300).groupBy("cell").count())]
     assert sum(sizes) == 5_000 and max(sizes) <= 200
 
 
+def test_a_hub_is_left_out_of_the_cells_but_a_much_copied_road_is_not(spark, tmp_path):
+    nodes = [node(n, n / 1000, 0) for n in range(1_500)]
+    ways = [way(n, [0, n] if n > 0 else [1, 2], "highway=path") for n in range(-1_500, 1_500)]
+    graph = CellGraph.by_length(DataFolder(spark, write_folder(tmp_path, map_nodes=nodes, map_ways=ways)).graph())
+    assert rows_of(graph.hub_arcs.groupBy("src").count()) == [(0, 1_499)]
+
+
 def test_a_fleet_too_large_for_one_task_is_toured_in_stretches(spark, tmp_path):
     dice = random.Random(2)
     folder = write_folder(

@@ -9,6 +9,7 @@ import pytest
 
 from macadam import CellGraph, NotConvergedError, route_requests, shortest_distances
 from macadam.operators.routing import search
+from macadam.operators.routing.cells import NO_CELL
 from tests.support import brute_force as slow
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.maps import frame
@@ -65,11 +66,16 @@ def test_all_pairs_of_random_graphs(spark, cells, weight_type):
     assert_routes_are_best(spark, arcs, lambda node: node // 5 % cells, pairs, weight_type)
 
 
+def test_routes_through_hubs(spark):
+    arcs, pairs = random_islands(seed=4, islands=40, size=8)
+    assert_routes_are_best(spark, arcs, lambda node: NO_CELL if node % 8 < 2 else 0, pairs)
+
+
 def test_routes_too_long_to_carry_are_traced(spark):
     ladder = [(n, n + 2, 1) for n in range(400)] + [(n, n + 3, 1) for n in range(0, 400, 7)]
     arcs = ladder + [(dst, src, weight) for src, dst, weight in ladder]
     pairs = list(product((0, 1, 390), range(402)))
-    assert_routes_are_best(spark, arcs, lambda node: node // 90, pairs)
+    assert_routes_are_best(spark, arcs, lambda node: NO_CELL if node == 301 else node // 140, pairs)
 
 
 def test_unreachable_goals_are_ruled_out_before_they_flood(spark, monkeypatch):
@@ -90,7 +96,7 @@ def test_unreachable_goals_are_ruled_out_before_they_flood(spark, monkeypatch):
 def test_route_trees_within_a_cost(spark):
     arcs, _ = random_islands(seed=9, islands=4, size=60)
     sources = sorted(ends_of(arcs))[::3]
-    graph = cell_graph(spark, arcs, lambda node: node // 20 % 12)
+    graph = cell_graph(spark, arcs, lambda node: node // 30 % 12 if node % 60 else NO_CELL)
     trees = shortest_distances(graph, frame(spark, "source bigint", zip([*sources, *sources, 10**6])), max_cost=4)
     onward = slow.successors(arcs)
     expected = [(start, end, *label) for start in sources for end, label in slow.route_tree(onward, start).items()]
