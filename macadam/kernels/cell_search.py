@@ -18,6 +18,9 @@ from macadam.kernels.arrays import as_lists, concat_tables, expand_ranges, is_se
 LABEL_SLOTS = 1 << 21
 # A route of up to this many arcs is handed on to the next cell in full.
 CARRIED_HOPS = 64
+# Each pass relaxes this share of the queued labels, but no fewer than make a NumPy call worthwhile.
+_FRONTIER_SHARE = 0.6
+_LEAST_FRONTIER = 400
 _NEVER_CLOSED = np.iinfo(np.int64).min
 _NO_ARC = -1
 _LABEL_COLUMNS = ["source", "scenario", "node", "cost", "hops", "pred"]
@@ -182,6 +185,7 @@ class _Trees:
         self.cost = np.full(batch_size * cell.size, cell.unreached, cell.weights.dtype)
         self.hops = np.zeros(len(self.cost), np.int64)
         self.arc = np.zeros(len(self.cost), np.int32)
+        self.is_queued = np.zeros(len(self.cost), bool)
         self.reached = np.empty(0, np.int64)
 
     def grow(self, rows: pa.Table, search_no: np.ndarray) -> None:
@@ -198,15 +202,19 @@ class _Trees:
         local_goals = self.row_slots[is_set(rows, "max_cost") & (values(rows, "goal_cell", -1) == cell.number)]
         local, first_goal = np.unique(local_goals // cell.size, return_index=True)
 
-        frontier = self._plant(rows.take(self.entries), self.row_slots[self.entries])
-        reached = [frontier]
-        while len(frontier):
+        queue = self._plant(rows.take(self.entries), self.row_slots[self.entries])
+        first_cost = np.minimum.reduceat(self.cost[self.row_slots], first_rows).astype(float)
+        reached = [queue]
+        while len(queue):
             if len(local):
                 dearest = np.maximum.reduceat(self.cost[local_goals], first_goal)
                 self.reach[local] = np.minimum(self.reach[local], dearest)
+            frontier, queue = self._take_cheapest(queue, first_cost)
             improved, is_new = self._accept(*self._offers(frontier))
             reached.append(improved[is_new])
-            frontier = improved[cell.is_own[improved % cell.size]]
+            joining = improved[cell.is_own[improved % cell.size] & ~self.is_queued[improved]]
+            self.is_queued[joining] = True
+            queue = np.concatenate([queue, joining])
         self.reached = np.concatenate(reached)
 
     def is_within_reach(self, slots: np.ndarray) -> np.ndarray:
@@ -258,8 +266,20 @@ class _Trees:
         preds = np.searchsorted(self.cell.ids, values(entries, "pred", 0)[has_pred])
         self.cost[slots], self.hops[slots], self.arc[slots] = values(entries, "cost"), values(entries, "hops"), _NO_ARC
         self.arc[slots[has_pred]] = self.cell.first_arc[preds]
+        self.is_queued[slots] = True
         return slots
 
+    def _take_cheapest(self, queue: np.ndarray, first_cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split off the slots that are nearest to where their search entered the cell.
+
+        The others are likely to improve again, and relaxing them now would mostly be wasted.
+        """
+        count = max(_LEAST_FRONTIER, int(len(queue) * _FRONTIER_SHARE))
+        if count < len(queue):
+            queue = queue[np.argpartition(self.cost[queue] - first_cost[queue // self.cell.size], count)]
+        self.is_queued[queue[:count]] = False
+        return queue[:count], queue[count:]
+
     def _offers(self, frontier: np.ndarray) -> tuple[np.ndarray, ...]:
         """``(slot, cost, hops, arc)`` along the frontier's open arcs, where no dearer than the slot's label."""
         cell = self.cell

@@ -14,8 +14,6 @@ from macadam.scratch import discard, materialize, materialize_observed
 
 # Sketches have 2 ** 10 registers, for a standard error of about three percent.
 _SKETCH_BITS = 10
-_LEAST_SOURCES_PER_COMPONENT = 4
-_LEAST_TARGETS_PER_SOURCE = 16
 
 
 def approx_reach_counts(graph: RoadGraph, max_hops: int = 10) -> DataFrame:
@@ -39,7 +37,7 @@ def approx_reach_counts(graph: RoadGraph, max_hops: int = 10) -> DataFrame:
     return sketches.selectExpr("node_id", "hll_sketch_estimate(hll_union(sketch, sketch)) AS reach_estimate")
 
 
-def approx_betweenness(graph: RoadGraph, sources: int = 192, targets: int = 64) -> DataFrame:
+def approx_betweenness(graph: RoadGraph, sources: int = 128, targets: int = 64) -> DataFrame:
     """``(node_id, share_estimate)``: the share of all best routes that pass through each vertex.
 
     A stratified sample of pairs is routed and weighted up. Components share out the ``sources`` by their
@@ -60,26 +58,25 @@ def approx_betweenness(graph: RoadGraph, sources: int = 192, targets: int = 64)
 def _sample_pairs(members: DataFrame, sources: int, targets: int) -> DataFrame:
     """``(source, target, pairs)``, each row standing for so many ``pairs`` of its component.
 
-    Weights are decimals, whose sums do not depend on the order of the rows.
+    A component's fair share of the sources is rounded up or down at random, so that small components
+    are represented by some of their kind. Weights are decimals, whose sums do not depend on the order of the rows.
     """
     members = with_position(members, ["component_id", "place", "node_id"], "position")
     components, seen = materialize_observed(
         members.groupBy("component_id").agg(F.min("position").alias("first"), F.count("*").alias("size")),
         pairs="double(coalesce(sum(cast(size AS decimal(19)) * size), 1))",
     )
-    fair_share = f"ceil({sources} * double(size) * size / {seen['pairs']}D)"
+    luck = "pmod(xxhash64(component_id), 1000000) / 1000000"
     return (
-        components.selectExpr(
-            "*",
-            f"least(size, greatest({_LEAST_SOURCES_PER_COMPONENT}, {fair_share})) AS sources",
-            f"least(size, {targets}, {_LEAST_TARGETS_PER_SOURCE} * {fair_share}) AS targets",
-        )
+        components.selectExpr("*", f"least(size, {sources} * double(size) * size / {seen['pairs']}D) AS fair_share")
+        .selectExpr("*", f"floor(fair_share + {luck}) AS sources", f"least(size, {targets}) AS targets")
+        .where("sources > 0")
         .selectExpr("*", "explode(sequence(0, sources - 1)) AS i")
         .selectExpr("*", "explode(sequence(0, targets - 1)) AS j")
         .selectExpr(
             "first + ((2 * i + 1) * size) div (2 * sources) AS source_position",
             "first + ((j * size) div targets + pmod(xxhash64(component_id, i), size)) % size AS target_position",
-            "cast((size / sources) * (size / targets) AS decimal(28, 3)) AS pairs",
+            "cast((size / fair_share) * (size / targets) AS decimal(28, 3)) AS pairs",
         )
         .join(members.selectExpr("position AS source_position", "node_id AS source"), "source_position")
         .join(members.selectExpr("position AS target_position", "node_id AS target"), "target_position")

@@ -170,7 +170,7 @@ class CellGraph:
                 .agg(F.expr(f"if(bool_or(pending), {searches} div {searches_per_lane} + 1, 0) AS lanes"))
                 .where("lanes > 0")
             )
-            visitors, cells = lookup(rows, busy, "cell"), self.cells.join(busy, "cell")
+            visitors, cells = lookup(rows, busy, "cell"), lookup(self.cells, busy, "cell")
 
         slots = task_slots(rows.sparkSession)
         tasks = slots * min(max(self.cell_count // (4 * slots), 1), _MAX_TASKS_PER_SLOT)

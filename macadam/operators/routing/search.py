@@ -16,8 +16,9 @@ A search is named by ``(source, scenario)``. Its state has a row per vertex, wit
 ``pending``
     Whether this entry or goal is new, so that its cell must be visited.
 ``via``, ``path``
-    If routes are wanted, the entries and the ``(node, cost)`` stops before this vertex. The stops of
-    a long route are not carried along; they are traced from ``via`` when the search is over.
+    If routes are wanted, the entries and the ``(node, cost)`` stops before this vertex. Only starts,
+    goals and pending entries keep their stops. Those of a long route are not carried along at all, but
+    traced from ``via`` when the search is over.
 ``max_cost``
     Set on goals only: the cost up to which the goal is wanted.
 ``reach``, ``goal_cell``
@@ -55,8 +56,8 @@ _MANY_CROSSINGS_PER_SLOT = 16
 # Default for the setting `spark.macadam.floodArcs`: how many arcs per task slot searches without a
 # bound may sweep before it pays to rule out their unreachable goals.
 _FLOOD_ARCS = 25_000_000
-# State rows from which it pays to set finished searches aside rather than to carry them along.
-_RETIRE_FROM_ROWS = 5_000
+# Finished searches are set aside rather than carried along once they are the majority, and this many.
+_RETIRE_FROM_SEARCHES = 256
 
 _IS_GOAL = "max_cost IS NOT NULL"
 _IS_FOUND = "cost <= max_cost"
@@ -111,7 +112,6 @@ class _State:
     """The stored rows of all searches, and what was counted while they were written.
 
     Attributes:
-        size: The number of rows.
         pending: The pending rows.
         missed: The goals not found that may lie beyond their search's reach.
         unspelled: The goals found that have no ``path``.
@@ -121,7 +121,6 @@ class _State:
     """
 
     rows: DataFrame
-    size: int
     pending: int
     missed: int
     unspelled: int
@@ -138,7 +137,6 @@ class _State:
         search, visit = "source, scenario", "source, scenario, cell"
         stored, counts = materialize_observed(
             rows,
-            size="count(*)",
             pending="count_if(pending)",
             missed=f"count_if({_IS_MISSED})",
             unspelled=f"count_if({_IS_FOUND} AND path IS NULL)",
@@ -159,7 +157,7 @@ def _settle(
         if step == max_steps:
             raise NotConvergedError(f"The search is unfinished after {max_steps} steps")
         live, spent = steer(state, step) if steer else state.rows, [state.rows]
-        if state.size >= _RETIRE_FROM_ROWS and 2 * state.running < state.searches:
+        if state.searches - state.running >= max(state.running, _RETIRE_FROM_SEARCHES):
             running = materialize(state.rows.where(_IS_UNFINISHED).select(*SEARCH).distinct())
             retired.append(replace(state, rows=lookup(state.rows, running, SEARCH, "left_anti")))
             live, spent = lookup(live, running, SEARCH, "left_semi"), []
@@ -241,7 +239,9 @@ def _review(rows: DataFrame) -> DataFrame:
 
 def _cross_cells(graph: CellGraph, rows: DataFrame, searches: int | None = None) -> DataFrame:
     """The offers that the pending entries make to the borders and goals of their cells."""
-    visitors = rows.where(f"entry OR {_IS_GOAL}").selectExpr("* EXCEPT (via)", "concat(via, array(node)) AS via")
+    visitors = rows.where(f"entry OR {_IS_GOAL}").selectExpr(
+        "* EXCEPT (via, path)", "if(pending, concat(via, array(node)), NULL) AS via", "if(pending, path, NULL) AS path"
+    )
     cost, path = graph.cost_type, _path_type(graph)
     schema = f"""{_label_schema(graph)}, cell int, entry boolean, pending boolean, max_cost {cost}, reach {cost},
                  goal_cell int, via array<bigint>, path {path}, leg {path}"""
@@ -278,6 +278,7 @@ def _keep_best(rows: DataFrame, offers: DataFrame) -> DataFrame:
         return side.selectExpr(*vertex, "reach", "goal_cell", "max_cost", f"{label} AS label")
 
     merged = ("min(label) AS best", "min(max_cost) AS max_cost", "min(reach) AS reach", "max(goal_cell) AS goal_cell")
+    is_pending = "(best.entry AND NOT best.held) <=> true"
     return (
         candidates(rows, held=True, path="path")
         .unionByName(candidates(offers, held=False, path="concat(path, leg)"))
@@ -285,9 +286,10 @@ def _keep_best(rows: DataFrame, offers: DataFrame) -> DataFrame:
         .agg(*map(F.expr, merged))
         .selectExpr(
             "* EXCEPT (best)",
-            *(f"best.{name}" for name in ("cost", "hops", "pred", "via", "path")),
+            *(f"best.{name}" for name in ("cost", "hops", "pred", "via")),
+            f"if({is_pending} OR {_IS_GOAL} OR best.pred IS NULL, best.path, NULL) AS path",
             "best.entry <=> true AS entry",
-            "(best.entry AND NOT best.held) <=> true AS pending",
+            f"{is_pending} AS pending",
         )
     )
 
@@ -324,7 +326,7 @@ def _trace_paths(graph: CellGraph, settled: DataFrame, goals: DataFrame) -> Data
         lookup(legs, traced, [*SEARCH, "node", "leg_end"])
         .groupBy(*SEARCH, "goal")
         .agg(F.expr("flatten(sort_array(collect_list(struct(leg_no, leg))).leg) AS path"))
-        .select(*SEARCH, "goal.*", "path")
+        .selectExpr(*SEARCH, "goal.*", "if(size(path) = goal.hops, path, raise_error('A route lacks a leg')) AS path")
     )
 
 
