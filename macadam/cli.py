@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from macadam.job import run_routing_job
@@ -33,6 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     commands.add_parser("list", help="describe the jobs").set_defaults(command=_list)
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("macadam").setLevel(logging.INFO)
     options.command(options)
 
 

@@ -30,11 +30,6 @@ def as_lists(items: np.ndarray | pa.Array, sizes: Sequence[int], is_null: np.nda
     return pa.ListArray.from_arrays(offsets, items, mask=None if is_null is None else pa.array(is_null))
 
 
-def concat_tables(tables: Sequence[pa.Table]) -> pa.Table:
-    """One table in one batch. Spark takes a table without columns as no rows of any schema."""
-    return pa.concat_tables(tables, promote_options="default").combine_chunks() if tables else pa.table({})
-
-
 def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """List the members of integer ranges. Returns each member's range number, and the member."""
     owner = np.repeat(np.arange(len(sizes)), sizes)

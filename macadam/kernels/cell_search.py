@@ -1,7 +1,7 @@
 """Shortest paths inside one cell of the graph, for a bounded group of searches at once.
 
-The steps take a cell's packed arcs and the state rows of the searches that visit it, as described in
-:mod:`macadam.operators.routing.search`.
+The steps take one *lane*: a row with a cell's ``packed`` arcs, and the state rows of some searches that
+visit the cell, as described in :mod:`macadam.operators.routing.search`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from macadam.kernels.arrays import as_lists, concat_tables, expand_ranges, is_set, number_ends, values, with_columns
+from macadam.kernels.arrays import as_lists, expand_ranges, is_set, number_ends, values, with_columns
 
 # Searches are taken in batches whose label arrays have at most this many slots.
 LABEL_SLOTS = 1 << 21
@@ -21,6 +21,7 @@ CARRIED_HOPS = 64
 # Each pass relaxes this share of the queued labels, but no fewer than make a NumPy call worthwhile.
 _FRONTIER_SHARE = 0.6
 _LEAST_FRONTIER = 400
+_BATCH_ROWS = 65_536
 _NEVER_CLOSED = np.iinfo(np.int64).min
 _NO_ARC = -1
 _LABEL_COLUMNS = ["source", "scenario", "node", "cost", "hops", "pred"]
@@ -48,32 +49,44 @@ def pack_cell(arcs: pa.Table) -> pa.Table:
     return pa.table({**summary, "arrays": [arrays.getvalue()]})
 
 
-def cross_cell(rows: pa.Table, packed: pa.Table) -> pa.Table:
+def cross_cell(lane: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The labels that pending entries give to goals and to both ends of the arcs between cells.
 
     A label comes with the ``via`` and ``path`` of its entry, and with the ``leg`` from there if its
     route is to be spelled out. A new goal that cannot be reached comes back with a ``max_cost`` of -1.
     """
-    if not _has_work(rows, packed):
-        return concat_tables([])
-    cell, rows = _Cell(packed), _by_search(rows)
+    rows, cell = _read_lane(lane)
+    if cell is None:
+        return
     is_sealed_off = _sealed_off_goals(rows, cell)
     sealed_off = rows.filter(is_sealed_off)
     not_wanted = np.full(sealed_off.num_rows, -1, cell.weights.dtype)
-    found = [with_columns(sealed_off, max_cost=not_wanted, leg=sealed_off.column("path"))]
-    found += [_border_and_goal_labels(trees) for trees in _grow_in_batches(rows.filter(~is_sealed_off), cell)]
-    return concat_tables(found)
+    yield from with_columns(sealed_off, max_cost=not_wanted, leg=sealed_off.column("path")).to_batches()
+    for trees in _grow_in_batches(rows.filter(~is_sealed_off), cell):
+        yield from _border_and_goal_labels(trees).to_batches()
 
 
-def label_cell(rows: pa.Table, packed: pa.Table) -> pa.Table:
+def label_cell(lane: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The labels of all the cell's vertices within reach. One start of a search may lose to another."""
-    if not _has_work(rows, packed):
-        return concat_tables([rows.select(_LABEL_COLUMNS)] if rows.num_rows else [])
-    cell = _Cell(packed)
-    found = [rows.filter(~np.isin(values(rows, "node"), cell.ids)).select(_LABEL_COLUMNS)]
-    for trees in _grow_in_batches(_by_search(rows), cell):
-        found.append(pa.table(trees.labels(trees.reached[cell.is_own[trees.reached % cell.size]])))
-    return concat_tables(found)
+    rows, cell = _read_lane(lane)
+    if cell is None:
+        yield from rows.select(_LABEL_COLUMNS).to_batches()
+        return
+    yield from rows.filter(~np.isin(values(rows, "node"), cell.ids)).select(_LABEL_COLUMNS).to_batches()
+    for trees in _grow_in_batches(rows, cell):
+        own_slots = trees.reached[cell.is_own[trees.reached % cell.size]]
+        yield from pa.table(trees.labels(own_slots)).to_batches(_BATCH_ROWS)
+
+
+def _read_lane(lane: Iterator[pa.RecordBatch]) -> tuple[pa.Table, _Cell | None]:
+    """A lane's state rows sorted by search and vertex, and its cell unless that has no arcs or no work."""
+    table = pa.Table.from_batches(list(lane))
+    is_packed = is_set(table, "packed")
+    rows = table.drop_columns(["task", "lane", "packed"]).filter(~is_packed)
+    if not is_packed.any() or not values(rows, "pending").any():
+        return rows, None
+    by_search = rows.sort_by([(name, "ascending") for name in ("source", "scenario", "node")])
+    return by_search, _Cell(table.column("packed")[is_packed.argmax()].as_py())
 
 
 def _sealed_off_goals(rows: pa.Table, cell: _Cell) -> np.ndarray:
@@ -130,14 +143,6 @@ def _grow_in_batches(rows: pa.Table, cell: _Cell) -> Iterator[_Trees]:
         yield trees
 
 
-def _has_work(rows: pa.Table, packed: pa.Table) -> bool:
-    return rows.num_rows > 0 and packed.num_rows > 0 and values(rows, "pending").any()
-
-
-def _by_search(rows: pa.Table) -> pa.Table:
-    return rows.sort_by([(name, "ascending") for name in ("source", "scenario", "node")])
-
-
 def _number_searches(sorted_rows: pa.Table) -> np.ndarray:
     source, scenario = values(sorted_rows, "source"), values(sorted_rows, "scenario")
     is_next = np.zeros(len(source), bool)
@@ -148,8 +153,7 @@ def _number_searches(sorted_rows: pa.Table) -> np.ndarray:
 class _Cell:
     """A packed cell. Vertices of other cells appear as the far ends of its border arcs."""
 
-    def __init__(self, packed: pa.Table):
-        (row,) = packed.to_pylist()
+    def __init__(self, row: dict):
         with np.load(io.BytesIO(row["arrays"])) as arrays:
             self.ids, self.homes, self.degrees = arrays["ids"], arrays["homes"], arrays["degrees"]
             self.heads, self.closed_in = arrays["heads"], arrays["closed_in"]

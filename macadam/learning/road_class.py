@@ -17,7 +17,8 @@ from macadam.scratch import materialize, materialize_observed
 # Mappers write `highway=road` when they do not know the class.
 IS_LABELLED = "highway IS NOT NULL AND highway != 'road'"
 # The model's size is fixed: rarer labels than these are typing mistakes and are never predicted.
-_MAX_CLASSES = 64
+_MAX_CLASSES = 256
+_SMOOTHING = 0.05
 _FEATURE_SLOTS = 4_096
 # The values of these keys identify a road rather than describe it.
 _FREE_TEXT_KEYS = ("name", "ref", "note")
@@ -28,26 +29,21 @@ def predict_road_classes(graph: RoadGraph, roads: DataFrame, folds: int = 3) ->
 
     The prediction is null only if no road at all is labelled.
     """
-    described = materialize(_describe(graph, roads).withColumn("fold", F.pmod(F.xxhash64("way_id"), folds)))
-    commonest = described.where(IS_LABELLED).groupBy("highway").count().orderBy(F.desc("count"), "highway")
-    classes = F.lit([row["highway"] for row in commonest.take(_MAX_CLASSES)]).cast("array<string>")
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
-    label = (F.array_position(classes, F.col("highway")) - 1).alias("label")
-    examples, seen = materialize_observed(
-        hashing.transform(described).select("way_id", "highway", "fold", "features", label),
-        **{f"outside_{fold}": f"count_if(fold != {fold} AND label >= 0)" for fold in range(folds)},
-    )
+    fold = f"pmod(xxhash64(way_id), {folds}) AS fold"
+    examples = materialize(hashing.transform(_describe(graph, roads)).selectExpr("way_id", "highway", "features", fold))
+    labelled = examples.where(IS_LABELLED)
     parts = []
-    for fold in range(folds):
-        held_out = examples.where(f"fold = {fold}")
-        if seen[f"outside_{fold}"]:
-            model = NaiveBayes(smoothing=0.05).fit(examples.where(f"fold != {fold} AND label >= 0"))
-            held_out = model.transform(held_out)
+    for number in range(folds):
+        training, held_out = labelled.where(f"fold != {number}"), examples.where(f"fold = {number}")
+        if classes := _commonest_classes(training):
+            label = F.array_position(F.lit(classes), F.col("highway")) - 1
+            model = NaiveBayes(smoothing=_SMOOTHING).fit(training.withColumn("label", label))
+            held_out, predicted = model.transform(held_out), F.get(F.lit(classes), F.expr("int(prediction)"))
         else:
-            held_out = held_out.withColumn("prediction", F.lit(0))
-        parts.append(held_out.select("way_id", "highway", "prediction"))
-    predicted = F.get(classes, F.col("prediction").cast("int")).alias("predicted_highway")
-    return reduce(DataFrame.unionByName, parts).select("way_id", "highway", predicted)
+            predicted = F.lit(min(_commonest_classes(labelled), default=None)).cast("string")
+        parts.append(held_out.select("way_id", "highway", predicted.alias("predicted_highway")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
@@ -64,6 +60,11 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _commonest_classes(labelled: DataFrame) -> list[str]:
+    by_count = labelled.groupBy("highway").count().orderBy(F.desc("count"), "highway")
+    return [row["highway"] for row in by_count.take(_MAX_CLASSES)]
+
+
 def _describe(graph: RoadGraph, roads: DataFrame) -> DataFrame:
     """``(way_id, highway, traits)``, the traits being words that say nothing of any ``highway`` tag."""
     visits = roads.selectExpr("way_id", "explode(array_distinct(array_compact(refs))) AS node_id")

@@ -12,8 +12,8 @@ from macadam.operators.routing.routes import route_requests
 from macadam.operators.topology.components import label_components
 from macadam.scratch import discard, materialize, materialize_observed
 
-# Sketches have 2 ** 10 registers, for a standard error of about three percent.
-_SKETCH_BITS = 10
+# Sketches have 2 ** 9 registers, for a standard error under five percent.
+_SKETCH_BITS = 9
 
 
 def approx_reach_counts(graph: RoadGraph, max_hops: int = 10) -> DataFrame:

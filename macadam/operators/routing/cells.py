@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType
 
@@ -18,6 +18,8 @@ from macadam.operators.skew import lookup
 from macadam.scratch import materialize, materialize_observed
 from macadam.session import shuffle_tasks, task_slots
 
+Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 ALONG, AGAINST = 0, 1
 # Hubs belong to no cell, as one of them may have more arcs than any task should hold.
 NO_CELL = -1
@@ -27,6 +29,11 @@ MIN_CELL_VERTICES = 16_384
 MAX_CELL_VERTICES = 65_536
 # With up to this many cells it is cheaper to send them all than to find out which are busy.
 _FEW_CELLS = 8
+# Fewer searches would not repay a lane's copy of the cell, and more would make its task too long.
+_MIN_LANE_SEARCHES = 32
+_MAX_LANE_SEARCHES = 2_048
+# A prime, so that the lanes of one cell go to different tasks.
+_LANE_STRIDE = 10_007
 _MAX_RANGES = 20_000
 _MAX_TASKS_PER_SLOT = 16
 
@@ -76,9 +83,9 @@ class CellGraph:
         return cls.by_weight(graph, "dist_mm")
 
     @classmethod
-    def by_weight(cls, graph: RoadGraph, weight: str) -> CellGraph:
+    def by_weight(cls, graph: RoadGraph, weight: str, cost_per_mm: float = 1) -> CellGraph:
         """The road graph weighted by any numeric column of its edges."""
-        return cls.with_arcs(graph, graph.routable_edges.select("src", "dst", weight).distinct(), weight)
+        return cls.with_arcs(graph, graph.routable_edges.select("src", "dst", weight).distinct(), weight, cost_per_mm)
 
     @classmethod
     def both_ways(cls, graph: RoadGraph) -> CellGraph:
@@ -146,45 +153,38 @@ class CellGraph:
         """The same arcs free of cost, for questions of reachability alone."""
         return replace(self, cells=self.cells.withColumn("weightless", F.lit(True)), cost_type="bigint")
 
-    def visit(
-        self,
-        rows: DataFrame,
-        kernel: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-        searches_per_lane: int,
-        searches: int | None = None,
-    ) -> DataFrame:
+    def visit(self, rows: DataFrame, searches: int, kernel: Kernel, schema: str) -> DataFrame:
         """Run a kernel on the rows of each ``cell`` that has a ``pending`` row, together with that cell.
 
-        The searches in a busy cell are salted into lanes that each get their own copy of the cell, so a
-        group is bounded by the cell size and ``searches_per_lane``. ``searches``, if known, is about how
-        many searches the rows belong to.
+        The rows belong to about so many ``searches``. Those in a busy cell are salted into lanes that each
+        get their own copy of the cell, so no group holds more than a cell and a bounded number of searches.
         """
-        if searches is not None and self.cell_count <= _FEW_CELLS:
-            lanes = F.lit(searches // (searches_per_lane * max(self.cell_count, 1)) + 1)
-            visitors, cells = rows.withColumn("lanes", lanes), self.cells.withColumn("lanes", lanes)
+        slots = task_slots(rows.sparkSession)
+        lane_size = min(max(searches // slots, _MIN_LANE_SEARCHES), _MAX_LANE_SEARCHES)
+        cells = self.cells.selectExpr("cell", "struct(*) AS packed")
+        if self.cell_count <= _FEW_CELLS:
+            lanes = F.lit(searches // (lane_size * max(self.cell_count, 1)) + 1)
+            rows, cells = rows.withColumn("lanes", lanes), cells.withColumn("lanes", lanes)
         else:
-            searches = "approx_count_distinct(xxhash64(source, scenario), 0.2)"
+            visitors = "approx_count_distinct(xxhash64(source, scenario), 0.2)"
             busy = (
                 rows.groupBy("cell")
-                .agg(F.expr(f"if(bool_or(pending), {searches} div {searches_per_lane} + 1, 0) AS lanes"))
+                .agg(F.expr(f"if(bool_or(pending), {visitors} div {lane_size} + 1, 0) AS lanes"))
                 .where("lanes > 0")
             )
-            visitors, cells = lookup(rows, busy, "cell"), lookup(self.cells, busy, "cell")
+            rows, cells = lookup(rows, busy, "cell"), lookup(cells, busy, "cell")
 
-        slots = task_slots(rows.sparkSession)
+        copies = cells.selectExpr("cell", "packed", "explode(sequence(0, lanes - 1)) AS lane")
         tasks = slots * min(max(self.cell_count // (4 * slots), 1), _MAX_TASKS_PER_SLOT)
-
-        def by_lane(side: DataFrame, lane: str) -> GroupedData:
-            laned = side.selectExpr("* EXCEPT (lanes)", f"{lane} AS lane")
-            spread = laned.selectExpr("*", "int(cell + lane) AS task").repartitionById(tasks, "task")
-            return spread.groupBy("task", "cell", "lane")
-
-        def run(lane_rows: pa.Table, cell: pa.Table) -> pa.Table:
-            return kernel(lane_rows.drop_columns(["task", "lane"]), cell)
-
-        copies = by_lane(cells, "explode(sequence(0, lanes - 1))")
-        return by_lane(visitors, "pmod(hash(source, scenario), lanes)").cogroup(copies).applyInArrow(run, schema)
+        return (
+            rows.selectExpr("* EXCEPT (lanes)", "pmod(hash(source, scenario), lanes) AS lane")
+            .unionByName(copies, allowMissingColumns=True)
+            # Few rows hide much work here, so the lanes are dealt out to the tasks and never coalesced.
+            .selectExpr("*", f"int(pmod(cell + lane * {_LANE_STRIDE}L, {tasks})) AS task")
+            .repartitionById(tasks, "task")
+            .groupBy("task", "cell", "lane")
+            .applyInArrow(kernel, schema)
+        )
 
 
 def _checked_weights(arcs: DataFrame, weight: str) -> tuple[str, str]:

@@ -27,6 +27,7 @@ A search is named by ``(source, scenario)``. Its state has a row per vertex, wit
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -42,11 +43,11 @@ from macadam.operators.skew import having_key_in, lookup
 from macadam.scratch import discard, materialize, materialize_observed
 from macadam.session import task_slots
 
+_log = logging.getLogger(__name__)
+
 SEARCH = ["source", "scenario"]
 MAX_STEPS = 10_000
 
-_SEARCHES_PER_LANE = 512
-_LABELLED_SEARCHES_PER_LANE = 32
 # For this many steps a search looks no further than its guesses. That keeps a short trip over a
 # cell border from flooding the cells on both sides before its goal's cost is known.
 _GUESSING_STEPS = 2
@@ -91,7 +92,7 @@ def find_goals(
         return found.select(*SEARCH, "node", "cost", "hops")
     routes = found.where("path IS NOT NULL").select(*SEARCH, "node", "cost", "hops", "path")
     if settled.unspelled:
-        routes = routes.unionByName(_trace_paths(graph, settled.rows, found.where("path IS NULL")))
+        routes = routes.unionByName(_trace_paths(graph, settled, found.where("path IS NULL")))
     return routes.withColumn("path", F.expr("concat(path, array(struct(node, cost)))"))
 
 
@@ -104,7 +105,7 @@ def sweep(graph: CellGraph, starts: DataFrame, max_cost: float | None = None, ma
     rows = _with_fixed_reach(graph, _first_rows(graph, starts), max_cost)
     settled = _settle(graph, rows, max_steps)
     entries = settled.rows.where("entry").selectExpr("* EXCEPT (pending, via, path)", "true AS pending")
-    return graph.visit(entries, label_cell, _label_schema(graph), _LABELLED_SEARCHES_PER_LANE, settled.searches)
+    return graph.visit(entries, settled.searches, label_cell, _label_schema(graph))
 
 
 @dataclass(frozen=True)
@@ -156,13 +157,15 @@ def _settle(
     while state.pending or state.missed:
         if step == max_steps:
             raise NotConvergedError(f"The search is unfinished after {max_steps} steps")
-        live, spent = steer(state, step) if steer else state.rows, [state.rows]
+        _log.info("Step %d: about %d searches have %d cells to cross", step, state.running, state.crossings)
+        live, previous = steer(state, step) if steer else state.rows, state
         if state.searches - state.running >= max(state.running, _RETIRE_FROM_SEARCHES):
             running = materialize(state.rows.where(_IS_UNFINISHED).select(*SEARCH).distinct())
             retired.append(replace(state, rows=lookup(state.rows, running, SEARCH, "left_anti")))
-            live, spent = lookup(live, running, SEARCH, "left_semi"), []
-        state = _State.store(graph, _keep_best(live, _cross_cells(graph, live, state.searches)))
-        discard(*spent)
+            state = _advance(graph, lookup(live, running, SEARCH, "left_semi"), state.running)
+        else:
+            state = _advance(graph, live, state.searches)
+            discard(previous.rows)
         step += 1
     parts = [*retired, state]
     return replace(
@@ -173,6 +176,10 @@ def _settle(
     )
 
 
+def _advance(graph: CellGraph, rows: DataFrame, searches: int) -> _State:
+    return _State.store(graph, _keep_best(rows, _cross_cells(graph, rows, searches)))
+
+
 class _Steering:
     """Decides before each step how far the searches look. All choices give the same answers."""
 
@@ -237,7 +244,7 @@ def _review(rows: DataFrame) -> DataFrame:
     return reviewed.selectExpr("* EXCEPT (pending, missed)", "pending OR (entry AND missed) AS pending")
 
 
-def _cross_cells(graph: CellGraph, rows: DataFrame, searches: int | None = None) -> DataFrame:
+def _cross_cells(graph: CellGraph, rows: DataFrame, searches: int) -> DataFrame:
     """The offers that the pending entries make to the borders and goals of their cells."""
     visitors = rows.where(f"entry OR {_IS_GOAL}").selectExpr(
         "* EXCEPT (via, path)", "if(pending, concat(via, array(node)), NULL) AS via", "if(pending, path, NULL) AS path"
@@ -245,7 +252,7 @@ def _cross_cells(graph: CellGraph, rows: DataFrame, searches: int | None = None)
     cost, path = graph.cost_type, _path_type(graph)
     schema = f"""{_label_schema(graph)}, cell int, entry boolean, pending boolean, max_cost {cost}, reach {cost},
                  goal_cell int, via array<bigint>, path {path}, leg {path}"""
-    offers = graph.visit(visitors, cross_cell, schema, _SEARCHES_PER_LANE, searches)
+    offers = graph.visit(visitors, searches, cross_cell, schema)
     return offers if graph.hub_arcs is None else offers.unionByName(_leave_hubs(graph.hub_arcs, visitors))
 
 
@@ -294,13 +301,13 @@ def _keep_best(rows: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _trace_paths(graph: CellGraph, settled: DataFrame, goals: DataFrame) -> DataFrame:
+def _trace_paths(graph: CellGraph, settled: _State, goals: DataFrame) -> DataFrame:
     """Give some goals of a settled state the ``path`` that was too long to carry.
 
     A route is a series of legs, each from one entry to the next. All legs are traced in one visit to
     their cells, once however many routes share them.
     """
-    entries = settled.where("entry").select(*SEARCH, "node", "cell", "cost", "hops", "pred")
+    entries = settled.rows.where("entry").select(*SEARCH, "node", "cell", "cost", "hops", "pred")
     leg_ends = "slice(concat(via, array(node)), 2, size(via))"
     legs = (
         goals.selectExpr(*SEARCH, "struct(node, cost, hops) AS goal", "via", f"{leg_ends} AS leg_end")
@@ -320,7 +327,7 @@ def _trace_paths(graph: CellGraph, settled: DataFrame, goals: DataFrame) -> Data
         "cast(NULL AS array<bigint>) AS via",
         f"cast(array() AS {_path_type(graph)}) AS path",
     )
-    offers = _cross_cells(graph, rows).where("leg IS NOT NULL")
+    offers = _cross_cells(graph, rows, settled.searches).where("leg IS NOT NULL")
     traced = offers.selectExpr(*SEARCH, "node AS leg_end", "leg[0].node AS node", "leg")
     return (
         lookup(legs, traced, [*SEARCH, "node", "leg_end"])

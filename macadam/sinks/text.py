@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from macadam.functions.parsing import ID_SEPARATOR, format_ids
 from macadam.operators.routing.routes import route_line
+from macadam.session import shuffle_tasks
+
+# Spark numbers part files with five digits, so any more of them would not sort by name.
+_MAX_PARTS = 100_000
 
 
 def write_lines(rows: DataFrame, order: str, line: Column, path: str, single_file: bool = False) -> None:
@@ -16,7 +20,11 @@ def write_lines(rows: DataFrame, order: str, line: Column, path: str, single_fil
     outputs that are meant to be read on one machine.
     """
     lines = rows.select(order, line.alias("value"))
-    ordered = lines.repartition(1).sortWithinPartitions(order) if single_file else lines.orderBy(order)
+    max_parts = 1 if single_file else _MAX_PARTS
+    if shuffle_tasks(rows.sparkSession) > max_parts:
+        ordered = lines.repartitionByRange(max_parts, order).sortWithinPartitions(order)
+    else:
+        ordered = lines.orderBy(order)
     ordered.select("value").write.mode("overwrite").text(path)
 
 

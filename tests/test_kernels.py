@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from macadam.kernels.arrays import in_blocks
+from macadam.kernels.arrays import in_blocks, with_columns
 from macadam.kernels.cell_search import label_cell, pack_cell
 from macadam.kernels.connectivity import find_cycles, grow_forest, join_block
 from macadam.kernels.contraction import contract_block
@@ -34,15 +34,18 @@ def degree(vertex: int, edges: list[tuple]) -> int:
 @given(ARCS)
 def test_labels_equal_those_of_a_heap_search(arcs):
     packed = table("src dst cell src_cell dst_cell closed_in", [(src, dst, 0, 0, 0, None) for src, dst, _ in arcs])
-    packed = pack_cell(packed.append_column("weights", pa.array([arc[2:] for arc in arcs])))
+    (packed,) = pack_cell(packed.append_column("weights", pa.array([arc[2:] for arc in arcs]))).to_pylist()
     sources = sorted({arc[0] for arc in arcs})
-    starts = [(source, 0, source, 0, 0, None, None, None, 99) for source in sources]
-    rows = table("source scenario node cost hops pred max_cost goal_cell reach", starts)
-    for flag in ("entry", "pending"):
-        rows = rows.append_column(flag, pa.repeat(True, len(sources)))
+    starts = [(0, 0, source, 0, source, 0, 0, None, None, None, 99) for source in [*sources, None]]
+    lane = with_columns(
+        table("task lane source scenario node cost hops pred max_cost goal_cell reach", starts),
+        entry=[True] * len(starts),
+        pending=[True] * len(starts),
+        packed=[None] * len(sources) + [packed],
+    )
     trees = {source: slow.route_tree(slow.successors(arcs), source) for source in sources}
     expected = [(start, 0, end, *label) for start in sources for end, label in trees[start].items()]
-    assert_same_rows(tuples(label_cell(rows, packed)), expected)
+    assert_same_rows(tuples(pa.Table.from_batches(label_cell(lane.to_batches()))), expected)
 
 
 @repeatable
