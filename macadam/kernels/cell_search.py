@@ -1,7 +1,7 @@
 """Shortest paths inside one cell of the graph, for a bounded group of searches at once.
 
 The steps take one *lane*: a row with a cell's ``packed`` arcs, and the state rows of some searches that
-visit the cell, as described in :mod:`macadam.operators.routing.search`.
+visit the cell, as described in :mod:`macadam.operators.routing.steps`.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType
 
@@ -15,7 +15,7 @@ from macadam.kernels.cell_search import pack_cell
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.ordering import in_sorted_ranges
 from macadam.operators.skew import lookup
-from macadam.scratch import materialize, materialize_observed
+from macadam.scratch import materialize, materialize_counted, materialize_observed
 from macadam.session import shuffle_tasks, task_slots
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -27,6 +27,8 @@ NO_CELL = -1
 # Larger cells mean fewer steps per search and smaller ones more parallelism.
 MIN_CELL_VERTICES = 16_384
 MAX_CELL_VERTICES = 65_536
+# Neighbouring cells share a folder, so that a step reads only the regions in which it has work.
+CELLS_PER_REGION = 64
 # With up to this many cells it is cheaper to send them all than to find out which are busy.
 _FEW_CELLS = 8
 # Fewer searches would not repay a lane's copy of the cell, and more would make its task too long.
@@ -36,6 +38,8 @@ _MAX_LANE_SEARCHES = 2_048
 _LANE_STRIDE = 10_007
 _MAX_RANGES = 20_000
 _MAX_TASKS_PER_SLOT = 16
+# Fractional weights are rounded to this binary fraction. Their sums are then exact, and so are ties.
+_WEIGHT_STEP = 2**-20
 
 
 def assign_cells(vertices: DataFrame, count: int) -> DataFrame:
@@ -63,7 +67,7 @@ class CellGraph:
         hub_arcs: The arcs that leave a hub, one per row, or None if there is no hub.
         cell_count: The number of rows in ``cells``.
         arc_count: The number of arcs in them.
-        cost_type: ``bigint`` for integer weights, which are summed exactly, else ``double``.
+        cost_type: ``bigint`` for integer weights, else ``double`` with weights rounded to a millionth.
         cost_per_mm: The usual weight of a millimetre of road, to guess how far a search must look.
         has_closures: Whether scenarios differ in which arcs they may use.
     """
@@ -116,7 +120,7 @@ class CellGraph:
         that is the one scenario in which the arc cannot be used.
 
         Raises:
-            ValueError: If a weight is negative, null, NaN or not a number at all.
+            ValueError: If a weight is negative, null, NaN, infinite or not a number at all.
         """
         weights, cost_type = _checked_weights(arcs, weight)
         has_closures = "closed_in" in arcs.columns
@@ -133,14 +137,17 @@ class CellGraph:
             .repartitionById(shuffle_tasks(arcs.sparkSession), "cell")
             .groupBy("cell")
             .applyInArrow(pack_cell, "cell int, arcs bigint, least_weight double, arrays binary")
+            .withColumn("region", _region())
         )
         cells, seen = materialize_observed(
-            packed, cells="count(*)", arcs="coalesce(sum(arcs), 0)", rejected="count_if(least_weight < 0)"
+            packed, "region", cells="count(*)", arcs="coalesce(sum(arcs), 0)", rejected="count_if(least_weight < 0)"
         )
-        if seen["rejected"]:
-            raise ValueError(f"Column {weight} holds negative, null or NaN weights")
-        has_hubs = vertices.where(f"cell = {NO_CELL}").count() > 0
-        hub_arcs = materialize(homed.where(f"src_cell = {NO_CELL}")) if has_hubs else None
+        hub_arcs, rejected_at_hubs = None, 0
+        if vertices.where(f"cell = {NO_CELL}").count():
+            leaving_hubs = homed.where(f"src_cell = {NO_CELL}")
+            hub_arcs, rejected_at_hubs = materialize_counted(leaving_hubs, "array_min(weights) < 0")
+        if seen["rejected"] or rejected_at_hubs:
+            raise ValueError(f"Column {weight} holds negative, null, NaN or infinite weights")
         return cls(vertices, cells, hub_arcs, seen["cells"], seen["arcs"], cost_type, cost_per_mm, has_closures)
 
     def cost_limit(self, max_cost: float | None = None) -> str:
@@ -161,7 +168,7 @@ class CellGraph:
         """
         slots = task_slots(rows.sparkSession)
         lane_size = min(max(searches // slots, _MIN_LANE_SEARCHES), _MAX_LANE_SEARCHES)
-        cells = self.cells.selectExpr("cell", "struct(*) AS packed")
+        cells = self._cells_around(rows.where("pending")).selectExpr("cell", "struct(*) AS packed")
         if self.cell_count <= _FEW_CELLS:
             lanes = F.lit(searches // (lane_size * max(self.cell_count, 1)) + 1)
             rows, cells = rows.withColumn("lanes", lanes), cells.withColumn("lanes", lanes)
@@ -186,6 +193,17 @@ class CellGraph:
             .applyInArrow(kernel, schema)
         )
 
+    def _cells_around(self, rows: DataFrame) -> DataFrame:
+        """The cells of the regions that the rows lie in. Only the regions' numbers are collected."""
+        if self.cell_count <= CELLS_PER_REGION:
+            return self.cells
+        regions = [region for (region,) in rows.select(_region()).distinct().collect()]
+        return self.cells.where(F.col("region").isin(regions))
+
+
+def _region() -> Column:
+    return F.expr(f"int(cell div {CELLS_PER_REGION})")
+
 
 def _checked_weights(arcs: DataFrame, weight: str) -> tuple[str, str]:
     """SQL for an arc's array of weights with -1 for each unusable one, and the type of their sums."""
@@ -196,7 +214,9 @@ def _checked_weights(arcs: DataFrame, weight: str) -> tuple[str, str]:
     cost_type = "bigint" if isinstance(number, IntegralType) else "double"
 
     def checked(value: str) -> str:
-        return f"if({value} >= 0 AND NOT isnan(double({value})), cast({value} AS {cost_type}), -1)"
+        exact = f"bigint({value})" if cost_type == "bigint" else f"rint({value} / {_WEIGHT_STEP}D) * {_WEIGHT_STEP}D"
+        # Spark orders NaN after infinity.
+        return f"if({value} >= 0 AND {value} < double('inf'), {exact}, -1)"
 
     if isinstance(declared, ArrayType):
         return f"transform(`{weight}`, value -> {checked('value')}) AS weights", cost_type

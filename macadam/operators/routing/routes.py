@@ -9,7 +9,8 @@ from macadam.functions.geo import great_circle_mm, is_located
 from macadam.functions.parsing import format_route
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import CellGraph
-from macadam.operators.routing.search import MAX_STEPS, SEARCH, find_goals, sweep
+from macadam.operators.routing.search import find_goals, sweep
+from macadam.operators.routing.steps import MAX_STEPS, SEARCH
 from macadam.operators.skew import lookup
 from macadam.scratch import materialize
 
@@ -120,8 +121,8 @@ def shortest_path(graph: RoadGraph, source: int | None, target: int | None, weig
         ``(step_no, node_id, lat, lon)`` per vertex, and the total so far under the weight's name.
     """
     cells = CellGraph.by_weight(graph, weight)
-    ends = (F.lit(source).cast("bigint").alias("source"), F.lit(target).cast("bigint").alias("target"))
-    route = route_requests(cells, graph.vertices.sparkSession.range(1, numPartitions=1).select(*ends))
+    request = "VALUES (bigint(:source), bigint(:target)) AS request(source, target)"
+    route = route_requests(cells, graph.vertices.sparkSession.sql(request, {"source": source, "target": target}))
     steps = route_vertices(route).join(cells.vertices, "node_id")
     return steps.select("step_no", "node_id", "lat", "lon", F.col("cost").alias(weight))
 

@@ -4,66 +4,29 @@ Road networks are thousands of arcs deep, so a search that shuffles once per arc
 map. Here one step carries every search across every cell that it has newly entered, and an aggregation
 then keeps the best label offered to each vertex on a cell border. A search takes as many steps as its
 routes cross borders, and its state is only those border labels and its goals.
-
-A search is named by ``(source, scenario)``. Its state has a row per vertex, with these columns:
-
-``node``, ``cell``
-    The vertex and the cell that owns it.
-``cost``, ``hops``, ``pred``
-    The best label so far, null for a goal not yet reached. The least such triple wins.
-``entry``
-    Whether the best route enters the cell here. All other labels in a cell follow from its entries.
-``pending``
-    Whether this entry or goal is new, so that its cell must be visited.
-``via``, ``path``
-    If routes are wanted, the entries and the ``(node, cost)`` stops before this vertex. Only starts,
-    goals and pending entries keep their stops. Those of a long route are not carried along at all, but
-    traced from ``via`` when the search is over.
-``max_cost``
-    Set on goals only: the cost up to which the goal is wanted.
-``reach``, ``goal_cell``
-    The cost beyond which the search does not look, and the cell of its goals if they share one.
 """
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macadam.errors import NotConvergedError
-from macadam.kernels.cell_search import cross_cell, label_cell
+from macadam.kernels.cell_search import label_cell
 from macadam.operators.routing.cells import CellGraph
-from macadam.operators.skew import having_key_in, lookup
-from macadam.scratch import discard, materialize, materialize_observed
-from macadam.session import task_slots
-
-_log = logging.getLogger(__name__)
-
-SEARCH = ["source", "scenario"]
-MAX_STEPS = 10_000
-
-# For this many steps a search looks no further than its guesses. That keeps a short trip over a
-# cell border from flooding the cells on both sides before its goal's cost is known.
-_GUESSING_STEPS = 2
-# After that its reach is reviewed at this interval, and in every step that has many cells to cross.
-_REVIEW_INTERVAL = 4
-_MANY_CROSSINGS_PER_SLOT = 16
-# Default for the setting `spark.macadam.floodArcs`: how many arcs per task slot searches without a
-# bound may sweep before it pays to rule out their unreachable goals.
-_FLOOD_ARCS = 25_000_000
-# Finished searches are set aside rather than carried along once they are the majority, and this many.
-_RETIRE_FROM_SEARCHES = 256
-
-_IS_GOAL = "max_cost IS NOT NULL"
-_IS_FOUND = "cost <= max_cost"
-_IS_MISSED = "cost IS NULL AND reach < max_cost"
-_IS_UNFINISHED = f"pending OR {_IS_MISSED}"
+from macadam.operators.routing.steering import Steering, outlook
+from macadam.operators.routing.steps import (
+    IS_FOUND,
+    MAX_STEPS,
+    SEARCH,
+    SearchState,
+    cross_cells,
+    first_rows,
+    label_schema,
+    path_type,
+    settle,
+    with_fixed_reach,
+)
+from macadam.operators.skew import lookup
 
 
 def find_goals(
@@ -85,9 +48,9 @@ def find_goals(
     """
     max_cost = f"{graph.cost_type}(max_cost)"
     first_reach = f"least({graph.cost_type}(guess), {max_cost})" if graph.cell_count > 1 else max_cost
-    rows = lookup(_first_rows(graph, starts, goals, paths), _outlook(goals, first_reach), SEARCH)
-    settled = _settle(graph, rows, max_steps, _Steering(graph))
-    found = settled.rows.where(_IS_FOUND)
+    rows = lookup(first_rows(graph, starts, goals, paths), outlook(goals, first_reach), SEARCH)
+    settled = settle(graph, rows, max_steps, Steering(graph))
+    found = settled.rows.where(IS_FOUND)
     if not paths:
         return found.select(*SEARCH, "node", "cost", "hops")
     routes = found.where("path IS NOT NULL").select(*SEARCH, "node", "cost", "hops", "path")
@@ -102,206 +65,13 @@ def sweep(graph: CellGraph, starts: DataFrame, max_cost: float | None = None, ma
     Raises:
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
-    rows = _with_fixed_reach(graph, _first_rows(graph, starts), max_cost)
-    settled = _settle(graph, rows, max_steps)
+    rows = with_fixed_reach(graph, first_rows(graph, starts), max_cost)
+    settled = settle(graph, rows, max_steps)
     entries = settled.rows.where("entry").selectExpr("* EXCEPT (pending, via, path)", "true AS pending")
-    return graph.visit(entries, settled.searches, label_cell, _label_schema(graph))
-
-
-@dataclass(frozen=True)
-class _State:
-    """The stored rows of all searches, and what was counted while they were written.
-
-    Attributes:
-        pending: The pending rows.
-        missed: The goals not found that may lie beyond their search's reach.
-        unspelled: The goals found that have no ``path``.
-        searches, running: About how many searches there are, and how many are unfinished.
-        crossings, floods: About how many pairs of a search and a cell have a pending row, and how many
-            of those have no bound on their reach.
-    """
-
-    rows: DataFrame
-    pending: int
-    missed: int
-    unspelled: int
-    searches: int
-    running: int
-    crossings: int
-    floods: int
-
-    @classmethod
-    def store(cls, graph: CellGraph, rows: DataFrame) -> _State:
-        def about(key: str, condition: str = "true") -> str:
-            return f"approx_count_distinct(if({condition}, xxhash64({key}), NULL), 0.15)"
-
-        search, visit = "source, scenario", "source, scenario, cell"
-        stored, counts = materialize_observed(
-            rows,
-            pending="count_if(pending)",
-            missed=f"count_if({_IS_MISSED})",
-            unspelled=f"count_if({_IS_FOUND} AND path IS NULL)",
-            searches=about(search),
-            running=about(search, _IS_UNFINISHED),
-            crossings=about(visit, "pending"),
-            floods=about(visit, f"pending AND reach = {graph.cost_limit()}"),
-        )
-        return cls(stored, **counts)
-
-
-def _settle(
-    graph: CellGraph, rows: DataFrame, max_steps: int, steer: Callable[[_State, int], DataFrame] | None = None
-) -> _State:
-    """Take steps until no row is pending and no goal can lie beyond its search's reach."""
-    state, retired, step = _State.store(graph, rows), [], 0
-    while state.pending or state.missed:
-        if step == max_steps:
-            raise NotConvergedError(f"The search is unfinished after {max_steps} steps")
-        _log.info("Step %d: about %d searches have %d cells to cross", step, state.running, state.crossings)
-        live, previous = steer(state, step) if steer else state.rows, state
-        if state.searches - state.running >= max(state.running, _RETIRE_FROM_SEARCHES):
-            running = materialize(state.rows.where(_IS_UNFINISHED).select(*SEARCH).distinct())
-            retired.append(replace(state, rows=lookup(state.rows, running, SEARCH, "left_anti")))
-            state = _advance(graph, lookup(live, running, SEARCH, "left_semi"), state.running)
-        else:
-            state = _advance(graph, live, state.searches)
-            discard(previous.rows)
-        step += 1
-    parts = [*retired, state]
-    return replace(
-        state,
-        rows=reduce(DataFrame.unionByName, (part.rows for part in parts)),
-        unspelled=sum(part.unspelled for part in parts),
-        searches=parts[0].searches,
-    )
-
-
-def _advance(graph: CellGraph, rows: DataFrame, searches: int) -> _State:
-    return _State.store(graph, _keep_best(rows, _cross_cells(graph, rows, searches)))
-
-
-class _Steering:
-    """Decides before each step how far the searches look. All choices give the same answers."""
-
-    def __init__(self, graph: CellGraph):
-        spark = graph.cells.sparkSession
-        self.graph, self.slots = graph, task_slots(spark)
-        self.flood_budget = self.slots * float(spark.conf.get("spark.macadam.floodArcs", str(_FLOOD_ARCS)))
-
-    def __call__(self, state: _State, step: int) -> DataFrame:
-        if state.pending and step < _GUESSING_STEPS:
-            return state.rows
-        # Ruling goals out costs one search of the whole graph, so it cannot pay for a single search.
-        if state.floods and state.running > 1:
-            self.flood_budget -= state.floods * self.graph.arc_count / max(self.graph.cell_count, 1)
-        if self.flood_budget < 0:
-            self.flood_budget = math.inf
-            return _review(materialize(_without_hopeless_goals(self.graph, state.rows)))
-        is_busy = state.crossings > _MANY_CROSSINGS_PER_SLOT * self.slots
-        if is_busy or not state.pending or (step - _GUESSING_STEPS) % _REVIEW_INTERVAL == 0:
-            return _review(state.rows)
-        return state.rows
-
-
-def _first_rows(graph: CellGraph, starts: DataFrame, goals: DataFrame | None = None, paths: bool = False) -> DataFrame:
-    """One row per start and goal, still without a reach."""
-    cost = graph.cost_type
-    vertex = ("bigint(source) AS source", "bigint(scenario) AS scenario", "bigint(node) AS node", "cell")
-    label = f"struct({cost}(cost) AS cost, bigint(hops) AS hops) AS label"
-    rows = starts.selectExpr(*vertex, label, f"{cost}(NULL) AS max_cost")
-    if goals is not None:
-        rows = rows.unionByName(goals.selectExpr(*vertex, "NULL AS label", f"{cost}(max_cost) AS max_cost"))
-    nothing_yet = "array()" if paths else "NULL"
-    return (
-        rows.groupBy(*SEARCH, "node", "cell")
-        .agg(F.expr("min(label) AS label"), F.expr("max(max_cost) AS max_cost"))
-        .selectExpr(
-            "* EXCEPT (label)",
-            "label.*",
-            "bigint(NULL) AS pred",
-            "label IS NOT NULL AS entry",
-            "true AS pending",
-            f"cast({nothing_yet} AS array<bigint>) AS via",
-            f"cast({nothing_yet} AS {_path_type(graph)}) AS path",
-        )
-    )
-
+    return graph.visit(entries, settled.searches, label_cell, label_schema(graph))
 
-def _with_fixed_reach(graph: CellGraph, rows: DataFrame, max_cost: float | None = None) -> DataFrame:
-    return rows.selectExpr("*", f"{graph.cost_limit(max_cost)} AS reach", "int(NULL) AS goal_cell")
 
-
-def _outlook(goals: DataFrame, goal_cost: str, *more: str) -> DataFrame:
-    """Per search: the greatest ``goal_cost`` as its ``reach``, its ``goal_cell``, and ``more`` aggregates."""
-    aggregates = (f"max({goal_cost}) AS reach", "if(min(cell) = max(cell), min(cell), NULL) AS goal_cell", *more)
-    return goals.groupBy(*SEARCH).agg(*map(F.expr, aggregates))
-
-
-def _review(rows: DataFrame) -> DataFrame:
-    """Let each search look just as far as its dearest goal. One that had guessed too low crosses its cells again."""
-    outlook = _outlook(rows.where(_IS_GOAL), "least(cost, max_cost)", f"bool_or({_IS_MISSED}) AS missed")
-    reviewed = lookup(rows.drop("reach", "goal_cell"), outlook, SEARCH)
-    return reviewed.selectExpr("* EXCEPT (pending, missed)", "pending OR (entry AND missed) AS pending")
-
-
-def _cross_cells(graph: CellGraph, rows: DataFrame, searches: int) -> DataFrame:
-    """The offers that the pending entries make to the borders and goals of their cells."""
-    visitors = rows.where(f"entry OR {_IS_GOAL}").selectExpr(
-        "* EXCEPT (via, path)", "if(pending, concat(via, array(node)), NULL) AS via", "if(pending, path, NULL) AS path"
-    )
-    cost, path = graph.cost_type, _path_type(graph)
-    schema = f"""{_label_schema(graph)}, cell int, entry boolean, pending boolean, max_cost {cost}, reach {cost},
-                 goal_cell int, via array<bigint>, path {path}, leg {path}"""
-    offers = graph.visit(visitors, searches, cross_cell, schema)
-    return offers if graph.hub_arcs is None else offers.unionByName(_leave_hubs(graph.hub_arcs, visitors))
-
-
-def _leave_hubs(hub_arcs: DataFrame, visitors: DataFrame) -> DataFrame:
-    """The offers along the arcs of newly labelled hubs, by a join that any number of tasks can share."""
-    offer = {
-        "node": "dst",
-        "cell": "dst_cell",
-        "cost": "cost + weights[if(size(weights) > 1, int(scenario), 0)]",
-        "hops": "hops + 1",
-        "pred": "src",
-        "max_cost": "NULL",
-        "leg": "array(struct(node, cost))",
-    }
-    return (
-        visitors.where("pending AND entry")
-        .join(hub_arcs, F.expr("node = src AND NOT closed_in <=> scenario"))
-        .withColumns({name: F.expr(value) for name, value in offer.items()})
-        .where("cost <= reach")
-        .select(*visitors.columns, "leg")
-    )
-
-
-def _keep_best(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    """Merge offers into the state. Among equal labels the offer wins, as it knows the newer route."""
-    vertex = (*SEARCH, "node", "cell")
-
-    def candidates(side: DataFrame, held: bool, path: str) -> DataFrame:
-        label = f"if(cost IS NULL, NULL, struct(cost, hops, pred, {held} AS held, entry, via, {path} AS path))"
-        return side.selectExpr(*vertex, "reach", "goal_cell", "max_cost", f"{label} AS label")
-
-    merged = ("min(label) AS best", "min(max_cost) AS max_cost", "min(reach) AS reach", "max(goal_cell) AS goal_cell")
-    is_pending = "(best.entry AND NOT best.held) <=> true"
-    return (
-        candidates(rows, held=True, path="path")
-        .unionByName(candidates(offers, held=False, path="concat(path, leg)"))
-        .groupBy(*vertex)
-        .agg(*map(F.expr, merged))
-        .selectExpr(
-            "* EXCEPT (best)",
-            *(f"best.{name}" for name in ("cost", "hops", "pred", "via")),
-            f"if({is_pending} OR {_IS_GOAL} OR best.pred IS NULL, best.path, NULL) AS path",
-            "best.entry <=> true AS entry",
-            f"{is_pending} AS pending",
-        )
-    )
-
-
-def _trace_paths(graph: CellGraph, settled: _State, goals: DataFrame) -> DataFrame:
+def _trace_paths(graph: CellGraph, settled: SearchState, goals: DataFrame) -> DataFrame:
     """Give some goals of a settled state the ``path`` that was too long to carry.
 
     A route is a series of legs, each from one entry to the next. All legs are traced in one visit to
@@ -325,9 +95,9 @@ def _trace_paths(graph: CellGraph, settled: _State, goals: DataFrame) -> DataFra
         f"{graph.cost_limit()} AS reach",
         "cell AS goal_cell",
         "cast(NULL AS array<bigint>) AS via",
-        f"cast(array() AS {_path_type(graph)}) AS path",
+        f"cast(array() AS {path_type(graph)}) AS path",
     )
-    offers = _cross_cells(graph, rows, settled.searches).where("leg IS NOT NULL")
+    offers = cross_cells(graph, rows, settled.searches).where("leg IS NOT NULL")
     traced = offers.selectExpr(*SEARCH, "node AS leg_end", "leg[0].node AS node", "leg")
     return (
         lookup(legs, traced, [*SEARCH, "node", "leg_end"])
@@ -335,32 +105,3 @@ def _trace_paths(graph: CellGraph, settled: _State, goals: DataFrame) -> DataFra
         .agg(F.expr("flatten(sort_array(collect_list(struct(leg_no, leg))).leg) AS path"))
         .selectExpr(*SEARCH, "goal.*", "if(size(path) = goal.hops, path, raise_error('A route lacks a leg')) AS path")
     )
-
-
-def _without_hopeless_goals(graph: CellGraph, rows: DataFrame) -> DataFrame:
-    """Drop goals that are certainly unreachable, each of which would cost a sweep of its source's network.
-
-    One shared sweep gives every vertex the least random rank among the sources that reach it. Whatever
-    reaches a source reaches its reachable goals too, so a goal ranked after its source is not one.
-    """
-    in_network = rows.withColumn("network", F.expr("scenario" if graph.has_closures else "0L"))
-    wanted = in_network.where(f"cost IS NULL AND max_cost = {graph.cost_limit()}")
-    sources = having_key_in(in_network.where("entry AND pred IS NULL"), wanted, *SEARCH)
-
-    free, shared = graph.weightless(), ("0 AS source", "network AS scenario", "node", "cell")
-    starts = sources.selectExpr(*shared, "xxhash64(node) AS cost", "0 AS hops")
-    goals = wanted.unionByName(sources).selectExpr(*shared, f"{free.cost_limit()} AS max_cost")
-    ranked = _settle(free, _with_fixed_reach(free, _first_rows(free, starts, goals)), MAX_STEPS)
-    ranks = ranked.rows.where(_IS_GOAL).selectExpr("scenario AS network", "node", "cost AS rank")
-
-    source_ranks = lookup(sources, ranks, ["network", "node"]).groupBy(*SEARCH).agg(F.max("rank").alias("source_rank"))
-    compared = lookup(lookup(wanted, source_ranks, SEARCH), ranks, ["network", "node"], "left")
-    return rows.join(compared.where("rank IS NULL OR rank > source_rank"), [*SEARCH, "node"], "left_anti")
-
-
-def _label_schema(graph: CellGraph) -> str:
-    return f"source bigint, scenario bigint, node bigint, cost {graph.cost_type}, hops bigint, pred bigint"
-
-
-def _path_type(graph: CellGraph) -> str:
-    return f"array<struct<node: bigint, cost: {graph.cost_type}>>"

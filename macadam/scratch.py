@@ -39,10 +39,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, store it and return the stored table."""
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.options(**_PARQUET_OPTIONS).parquet(path)
+    frame.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _table_paths[stored] = path
     if (temporary := _temporary.get()) is not None:
@@ -50,11 +50,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_observed(
+    frame: DataFrame, partition_by: str | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also evaluating SQL aggregates over the rows as they are written."""
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return materialize(frame.observe(observation, *metrics)), observation.get
+    return materialize(frame.observe(observation, *metrics), partition_by), observation.get
 
 
 def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise, product
 import pytest
 
 from macadam import CellGraph, NotConvergedError, route_requests, shortest_distances
-from macadam.operators.routing import search
+from macadam.operators.routing import cells, search, steering
 from macadam.operators.routing.cells import NO_CELL
 from tests.support import brute_force as slow
 from tests.support.comparison import assert_same_rows, rows_of
@@ -60,10 +60,18 @@ def test_ties_go_to_fewer_arcs_and_then_to_the_smaller_predecessor(spark):
     assert paths == [[1, 3], [11, 13, 14, 16], [21, 22, 23, 24, 25], [31, 32, 33]]
 
 
-@pytest.mark.parametrize(("cells", "weight_type"), [(1, "int"), (3, "double"), (40, "bigint")])
-def test_all_pairs_of_random_graphs(spark, cells, weight_type):
-    arcs, pairs = random_islands(seed=cells, islands=150, size=12)
-    assert_routes_are_best(spark, arcs, lambda node: node // 5 % cells, pairs, weight_type)
+@pytest.mark.parametrize(("cell_count", "weight_type"), [(1, "int"), (3, "double"), (40, "bigint")])
+def test_all_pairs_of_random_graphs(spark, monkeypatch, cell_count, weight_type):
+    monkeypatch.setattr(cells, "CELLS_PER_REGION", 4)
+    arcs, pairs = random_islands(seed=cell_count, islands=150, size=12)
+    assert_routes_are_best(spark, arcs, lambda node: node // 5 % cell_count, pairs, weight_type)
+
+
+def test_rounding_errors_do_not_decide_a_route(spark):
+    # In floating point 0.1 + 0.7 is just under 0.8, a lead that adding 1000 swallows again.
+    graph = cell_graph(spark, [(1, 2, 0.1), (2, 3, 0.7), (1, 3, 0.8), (3, 4, 1000.0)], lambda node: 0, "double")
+    route = route_requests(graph, frame(spark, "source bigint, target bigint", [(1, 4)])).first()
+    assert (route.path, route.hops, route.cost) == ([1, 3, 4], 2, pytest.approx(1000.8))
 
 
 def test_routes_through_hubs(spark):
@@ -79,7 +87,7 @@ def test_routes_too_long_to_carry_are_traced(spark):
 
 
 def test_unreachable_goals_are_ruled_out_before_they_flood(spark, monkeypatch):
-    session, prunings, prune = spark.newSession(), [], search._without_hopeless_goals
+    session, prunings, prune = spark.newSession(), [], steering._without_hopeless_goals
     session.conf.set("spark.macadam.floodArcs", "0")
 
     def counted(graph, rows):
@@ -87,7 +95,7 @@ def test_unreachable_goals_are_ruled_out_before_they_flood(spark, monkeypatch):
         prunings.append(rows.count() - kept.count())
         return kept
 
-    monkeypatch.setattr(search, "_without_hopeless_goals", counted)
+    monkeypatch.setattr(steering, "_without_hopeless_goals", counted)
     arcs, pairs = random_islands(seed=5, islands=6, size=12)
     assert_routes_are_best(session, arcs, lambda node: node // 4 % 2, pairs + [(a, b + 12) for a, b in pairs])
     assert len(prunings) == 1 and prunings[0] > 0
@@ -125,7 +133,8 @@ def test_an_unfinished_search_fails(spark):
 
 
 @pytest.mark.parametrize(
-    ("weight", "weight_type"), [(-1, "bigint"), (None, "bigint"), (float("nan"), "double"), ("1", "string")]
+    ("weight", "weight_type"),
+    [(-1, "bigint"), (None, "bigint"), (float("nan"), "double"), (float("inf"), "double"), ("1", "string")],
 )
 def test_unusable_weights_are_rejected(spark, weight, weight_type):
     with pytest.raises(ValueError, match="weight"):
