@@ -16,7 +16,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     Adaptive execution splits a hot partition only if both sides come straight from the join's own
     shuffle and nothing downstream relies on it. A plain join to a table that was just grouped by the
     same key reuses that partitioning, and so leaves the hot key to one task. A null-safe join shuffles
-    on a derived key, and is always split. Spark still broadcasts the table when it finds it small.
+    on a derived key, so it can be split. Spark still broadcasts the table when it finds it small.
     """
     keys = [keys] if isinstance(keys, str) else keys
     table_keys = {key: f"_table_{key}" for key in keys}

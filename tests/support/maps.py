@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from macadam.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
+METRE = 1 / 111_195
 SIDE = 6
 # Each town's first node id and south-west corner: around (0, 0), where many routes tie, in the middle
 # latitudes, across the 180th meridian, and near the pole.
@@ -90,6 +91,35 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
+def scattered_tables() -> dict[str, list[dict]]:
+    """Two one-way rings with a one-way road between them and a trail beyond, their ids and places at random."""
+    dice = random.Random(3)
+    ids = dice.sample(range(-500, 500), 150)
+    nodes = [node(node_id, dice.uniform(-60, 60), dice.uniform(-180, 180)) for node_id in ids]
+    one_way = [[*ids[:60], ids[0]], ids[59:71], [*ids[70:130], ids[70]]]
+    ways = [way(way_id, refs, "highway=track", "oneway=yes") for way_id, refs in enumerate(one_way)]
+    ways.append(way(9, ids[129:], "highway=path"))
+    return {"map_nodes": nodes, "map_ways": ways}
+
+
+def crowded_tables() -> dict[str, list[dict]]:
+    """Heaps of tiny roads, two of them about a metre apart, with long roads through them and points all around."""
+    dice, nodes, ways = random.Random(4), [], []
+    # The east offset, width and road length of each heap in metres, and its number of roads.
+    heaps = [(0, 0.4, 0.03, 500), (1.43, 0.4, 0.03, 300), (4.5, 2, 0.1, 300), (-30, 60, 30, 40)]
+    for east, width, length, roads in heaps:
+        for _ in range(roads):
+            x, y = east + dice.uniform(0, width), dice.uniform(-width, width) / 2
+            for dx, dy in ((0, 0), (dice.uniform(-length, length), dice.uniform(-length, length))):
+                nodes.append(node(len(nodes), 1 + (y + dy) * METRE, 3 + (x + dx) * METRE))
+            ways.append(way(len(ways), [len(nodes) - 2, len(nodes) - 1], "highway=service"))
+    points = [
+        {"point_id": n, "lat": 1 + dice.gauss(0, spread) * METRE, "lon": 3 + dice.gauss(0, spread) * METRE}
+        for n, spread in enumerate([0.3, 3, 70] * 50)
+    ]
+    return {"map_nodes": nodes, "map_ways": ways, "gps_points": points}
+
+
 def _edit(revision: int) -> dict:
     return {"revision": revision, "edited_at": START + timedelta(days=revision % 3, seconds=revision)}
 
