@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macadam.functions.tags import is_one_way, is_road
-from macadam.operators.ordering import newest
-from macadam.operators.skew import having_key_in, lookup
+from macadam.operators.ordering import newest, with_next_value
+from macadam.operators.skew import having_key_in
 from macadam.sinks.tables import KeyedTable
 
 _KEY = ["way_id", "revision"]
-_REVISIONS_PER_PAGE = 65_536
 
 
 class WayHistory:
@@ -29,7 +28,8 @@ class WayHistory:
         if self.table.exists():
             affected = having_key_in(self.table.read(), revisions, "way_id").drop("valid_to")
             revisions = revisions.unionByName(affected)
-        self.table.upsert(_with_valid_to(newest(revisions, _KEY, F.expr("struct(change_id IS NULL, change_id)"))))
+        winners = newest(revisions, _KEY, F.expr("struct(change_id IS NULL, change_id)"))
+        self.table.upsert(with_next_value(winners, "way_id", "revision", "valid_from", "valid_to"))
 
     def roads(self) -> DataFrame:
         """All revisions of the ways that are a road in at least one."""
@@ -49,16 +49,3 @@ def _revisions(raw_ways: DataFrame) -> DataFrame:
         (~deleted & is_road()).alias("is_road"),
         (~deleted & is_road() & is_one_way()).alias("one_way"),
     )
-
-
-def _with_valid_to(revisions: DataFrame) -> DataFrame:
-    """End each period where the next revision begins. A much-edited way is split into pages of revisions."""
-    paged = revisions.withColumn("page", F.floor(F.col("revision") / _REVISIONS_PER_PAGE))
-    page_ends = (
-        paged.groupBy("way_id", "page")
-        .agg(F.min_by("valid_from", "revision").alias("begins"))
-        .select("way_id", "page", F.lead("begins").over(Window.partitionBy("way_id").orderBy("page")).alias("ends"))
-    )
-    following = F.lead("valid_from").over(Window.partitionBy("way_id", "page").orderBy("revision"))
-    closed = lookup(paged, page_ends, ["way_id", "page"]).withColumn("valid_to", F.coalesce(following, "ends"))
-    return closed.drop("page", "ends")

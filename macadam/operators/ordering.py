@@ -13,6 +13,7 @@ from macadam.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_NUMBER_BITS = 33
+_PAGE_BITS = 16
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: ColumnOrName) -> DataFrame:
@@ -25,6 +26,25 @@ def newest(rows: DataFrame, keys: Sequence[str], version: ColumnOrName) -> DataF
     return rows.groupBy(*keys).agg(*others).select(*rows.columns)
 
 
+def with_next_value(rows: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Add the non-null ``value`` of the key's next row by a unique integer ``order``, or null for its last row.
+
+    A hot key is split into pages of the order, and only the pages' first values meet in one task.
+    """
+    paged = rows.withColumn("_page", F.shiftright(order, _PAGE_BITS))
+    next_pages = (
+        paged.groupBy(key, "_page")
+        .agg(F.min_by(value, order).alias("_first"))
+        .select(key, "_page", F.lead("_first").over(Window.partitionBy(key).orderBy("_page")).alias("_next"))
+        .where("_next IS NOT NULL")
+    )
+    return (
+        paged.withColumn(name, F.lead(value).over(Window.partitionBy(key, "_page").orderBy(order)))
+        .join(next_pages, [key, "_page"], "left")
+        .select(*rows.columns, F.coalesce(name, "_next").alias(name))
+    )
+
+
 def in_sorted_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Cut a unique order into about equal ranges, adding each row's ``_range`` and its ``_offset`` in it.
 

@@ -77,7 +77,7 @@ def _permitted_moves(edges: DataFrame, rules: DataFrame, states: DataFrame) -> D
         .join(restricted_heads, ["dst", "way_id"], "left")
         .join(states.where("kind != 'end'").selectExpr("vertex AS src", "arrival_way", "node_id AS tail"), "src")
         .join(rules.where("NOT is_only"), ["src", "arrival_way", "way_id"], "left_anti")
-        .join(obligations, ["src", "arrival_way"], "left")
+        .transform(lookup, obligations, ["src", "arrival_way"], "left")
         .where("first_only IS NULL OR (way_id = first_only AND way_id = last_only)")
         .selectExpr("tail AS src", "coalesce(head, free_head) AS dst", "dist_mm")
     )

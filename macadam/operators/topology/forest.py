@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macadam.kernels.connectivity import grow_forest
 from macadam.operators.network.graph import RoadGraph
+from macadam.operators.ordering import with_next_value
 from macadam.operators.skew import lookup
 from macadam.operators.topology.blocks import fits_one_block, map_blocks, with_end_degrees
 from macadam.operators.topology.components import label_components, relabel
@@ -128,18 +129,22 @@ def _walk_around(forest: DataFrame, other_links: DataFrame) -> DataFrame:
     128-bit mark at both ends, so the marks below a tree link cancel out just if no cycle leaves there.
     """
     marks = (f"xxhash64({seed}, node_a, node_b) AS {mark}" for seed, mark in enumerate(_MARKS))
-    cycle_ends = (
+    steps = forest.selectExpr("place", "stack(2, node_a, 2 * link_no, node_b, 2 * link_no + 1) AS (node_id, leaving)")
+    roots = label_components(forest).where("node_id = component_id").selectExpr("node_id", "true AS is_root")
+    vertices = (
         other_links.selectExpr("explode(array(node_a, node_b)) AS node_id", *marks)
+        .unionByName(steps, allowMissingColumns=True)
         .groupBy("node_id")
-        .agg(F.count("*").alias("cycle_ends"), *(F.bit_xor(mark).alias(mark) for mark in _MARKS))
+        .agg(
+            F.min("leaving").alias("first"),
+            F.count_if(F.isnull("leaving")).alias("cycle_ends"),
+            *(F.bit_xor(mark).alias(mark) for mark in _MARKS),
+        )
+        .join(roots, "node_id", "left")
     )
-    roots = label_components(forest).where("node_id = component_id").selectExpr("node_id", "true AS is_root")
-    around = Window.partitionBy("node_id").orderBy("leaving")
     return (
-        forest.selectExpr("place", "stack(2, node_a, 2 * link_no, node_b, 2 * link_no + 1) AS (node_id, leaving)")
-        .withColumns({"following": F.lead("leaving").over(around), "first": F.first("leaving").over(around)})
-        .join(cycle_ends, "node_id", "left")
-        .join(roots, "node_id", "left")
+        with_next_value(steps, "node_id", "leaving", "leaving", "following")
+        .transform(lookup, vertices, "node_id")
         .selectExpr(
             "leaving ^ 1 AS id",
             "coalesce(following, if(is_root, NULL, first)) AS next",

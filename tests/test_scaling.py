@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from macadam import CellGraph, DataFolder, scratch
 from macadam.operators.network.edges import directed_edges, with_end_nodes
 from macadam.operators.network.elements import node_coordinates, road_ways, typed_ways
-from macadam.operators.ordering import with_position, with_preceding_total
+from macadam.operators.ordering import with_next_value, with_position, with_preceding_total
 from macadam.operators.routing import cells
 from macadam.operators.routing.tours import fleet_tours
 from macadam.operators.skew import spread_join
@@ -84,6 +84,12 @@ def test_rows_are_numbered_and_totalled_in_many_tasks(cluster):
     assert len(numbered.inputFiles()) > 4
 
 
+def test_the_next_row_of_a_hot_key_is_found_across_pages(cluster):
+    rows = cluster.range(-3_000, 3_000).selectExpr("0 AS key", "1000 * id AS number", "id AS value")
+    linked = with_next_value(rows, "key", "number", "value", "following")
+    assert rows_of(linked.where("NOT following <=> value + 1")) == [(0, 2_999_000, 2_999, None)]
+
+
 def test_cells_stay_bounded_when_all_vertices_lie_on_one_spot(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_CELL_VERTICES", 100)
     vertices = spark.range(5_000).selectExpr("id AS node_id", "0 AS place", "false AS is_hub")
