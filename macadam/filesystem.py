@@ -17,6 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether a path is the folder itself or lies below it, however the two are spelled."""
+
+    def in_full(name: str) -> str:
+        file_system, location = hadoop_path(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     file_system, location = hadoop_path(spark, folder)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import SparkSession
 
+from macadam.filesystem import contains
 from macadam.operators.network.edges import adjacency_list
 from macadam.operators.network.elements import node_coordinates, road_ways, way_node_refs
 from macadam.operators.network.graph import RoadGraph
@@ -32,7 +35,14 @@ def run_routing_job(
     """Write a map's adjacency list, and the shortest route for each line of the request files.
 
     Both outputs are folders of text, and replace whatever an earlier run left there.
+
+    Raises:
+        ValueError: If replacing an output would take an input or the other output with it.
     """
+    for output, other_output in permutations([adjacency_path, routes_path]):
+        for needed in (map_path, requests_path, other_output):
+            if contains(spark, output, needed):
+                raise ValueError(f"Writing to {output} would replace {needed}")
     graph = graph_from_xml(spark, map_path)
     write_adjacency(adjacency_list(graph.edges), adjacency_path, single_file)
     routes = route_requests(CellGraph.by_length(graph), read_route_requests(spark, requests_path))

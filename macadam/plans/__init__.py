@@ -1,6 +1,6 @@
 """Ready-made jobs over a data folder (see :class:`macadam.sources.tables.DataFolder`).
 
 Every job is a function of ``(spark, data_dir)`` that returns a flat DataFrame. Jobs that store something
-also take an ``output_dir``; without one they write to scratch space that lasts as long as the application.
-Where plain SQL can state a job's result, a ``.sql`` file of the same name beside it does.
+also take an ``output_dir`` of their own; without one they write to scratch space that lasts as long as the
+application. Where plain SQL can state a job's result, a ``.sql`` file of the same name beside it does.
 """

@@ -76,6 +76,12 @@ def test_job_replaces_a_half_written_output(spark, paths):
     assert_outputs_are_right(*paths[2:])
 
 
+@pytest.mark.parametrize("routes", [".", "out/../map.osm", "out", "out/adjacency/"])
+def test_job_refuses_to_replace_what_it_needs(spark, paths, tmp_path, routes):
+    with pytest.raises(ValueError, match="would replace"):
+        run_routing_job(spark, *paths[:3], f"file:{tmp_path}/{routes}")
+
+
 @pytest.mark.usefixtures("spark")
 def test_route_command_writes_single_files(paths):
     main(["route", *paths, "--single-file"])
