@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -39,10 +39,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute a frame once, store it and return the stored table."""
+def materialize(
+    frame: DataFrame, partition_by: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute a frame once, store it and return the stored table. ``options`` go to the Parquet writer."""
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
+    frame.write.options(**{**_PARQUET_OPTIONS, **(options or {})}).parquet(path, partitionBy=partition_by)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _table_paths[stored] = path
     if (temporary := _temporary.get()) is not None:
@@ -74,12 +76,23 @@ def discard(*frames: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Free all tables materialized inside the block when it ends, so that a job that runs for months leaks none."""
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all tables materialized inside the block when it ends, so that a job that runs for months leaks none.
+
+    The block gets a function that spares a table, leaving it to the enclosing block if there is one.
+    """
     tables: list[DataFrame] = []
+    enclosing = _temporary.get()
+
+    def spare(table: DataFrame) -> DataFrame:
+        tables.remove(table)
+        if enclosing is not None:
+            enclosing.append(table)
+        return table
+
     token = _temporary.set(tables)
     try:
-        yield
+        yield spare
     finally:
         _temporary.reset(token)
         discard(*tables)
