@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from macadam.functions.geo import is_located, z_order
 from macadam.operators.network.edges import edge_lengths, forward_segments, in_travel_directions, with_end_nodes
-from macadam.scratch import materialize_counted
+from macadam.scratch import materialize, materialize_counted
 from macadam.sinks.tables import write_table
 
 # An edge's coordinates with the smaller id's end first.
@@ -47,7 +47,7 @@ class RoadGraph:
         """
         measured = edge_lengths(with_end_nodes(forward_segments(roads, "one_way"), nodes))
         segments, size = materialize_counted(measured)
-        vertices = _vertices(segments)
+        vertices = materialize(_vertices(segments))
         edges = in_travel_directions(segments).where("src_declared").drop("src_declared")
         padding = vertices.where("NOT has_exit").selectExpr(
             "node_id AS src",

@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType
 
 from macadam.kernels.cell_search import pack_cell
+from macadam.operators.network.edges import turned_around
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.ordering import in_sorted_ranges
 from macadam.operators.skew import lookup
@@ -38,8 +39,8 @@ _MAX_LANE_SEARCHES = 2_048
 _LANE_STRIDE = 10_007
 _MAX_RANGES = 20_000
 _MAX_TASKS_PER_SLOT = 16
-# Fractional weights are rounded to this binary fraction. Their sums are then exact, and so are ties.
-_WEIGHT_STEP = 2**-20
+# Fractional weights are rounded to so many bits below their total. All their sums are then exact, and so are ties.
+_WEIGHT_BITS = 51
 
 
 def assign_cells(vertices: DataFrame, count: int) -> DataFrame:
@@ -63,16 +64,18 @@ class CellGraph:
 
     Attributes:
         vertices: ``(node_id, lat, lon, cell)``.
+        arcs: ``(src, dst, weights, closed_in, src_cell, dst_cell)``, computed anew when read.
         cells: One row per cell with the arcs that start or end in it, as arrays.
         hub_arcs: The arcs that leave a hub, one per row, or None if there is no hub.
         cell_count: The number of rows in ``cells``.
         arc_count: The number of arcs in them.
-        cost_type: ``bigint`` for integer weights, else ``double`` with weights rounded to a millionth.
+        cost_type: ``bigint`` for integer weights, else ``double``.
         cost_per_mm: The usual weight of a millimetre of road, to guess how far a search must look.
         has_closures: Whether scenarios differ in which arcs they may use.
     """
 
     vertices: DataFrame
+    arcs: DataFrame
     cells: DataFrame
     hub_arcs: DataFrame | None
     cell_count: int
@@ -120,7 +123,8 @@ class CellGraph:
         that is the one scenario in which the arc cannot be used.
 
         Raises:
-            ValueError: If a weight is negative, null, NaN, infinite or not a number at all.
+            ValueError: If a weight is negative, null, NaN, infinite or not a number at all, or if a positive
+                one is too small to count beside the sum of all.
         """
         weights, cost_type = _checked_weights(arcs, weight)
         has_closures = "closed_in" in arcs.columns
@@ -130,25 +134,21 @@ class CellGraph:
             .join(vertices.selectExpr("node_id AS src", "cell AS src_cell"), "src")
             .join(vertices.selectExpr("node_id AS dst", "cell AS dst_cell"), "dst")
         )
-        end_cells = "if(src_cell = dst_cell, array(src_cell), array(src_cell, dst_cell))"
-        packed = (
-            homed.selectExpr("*", f"explode({end_cells}) AS cell")
-            .where(f"cell != {NO_CELL}")
-            .repartitionById(shuffle_tasks(arcs.sparkSession), "cell")
-            .groupBy("cell")
-            .applyInArrow(pack_cell, "cell int, arcs bigint, least_weight double, arrays binary")
-            .withColumn("region", _region())
-        )
-        cells, seen = materialize_observed(
-            packed, "region", cells="count(*)", arcs="coalesce(sum(arcs), 0)", rejected="count_if(least_weight < 0)"
-        )
-        hub_arcs, rejected_at_hubs = None, 0
-        if vertices.where(f"cell = {NO_CELL}").count():
-            leaving_hubs = homed.where(f"src_cell = {NO_CELL}")
-            hub_arcs, rejected_at_hubs = materialize_counted(leaving_hubs, "array_min(weights) < 0")
-        if seen["rejected"] or rejected_at_hubs:
-            raise ValueError(f"Column {weight} holds negative, null, NaN or infinite weights")
-        return cls(vertices, cells, hub_arcs, seen["cells"], seen["arcs"], cost_type, cost_per_mm, has_closures)
+        packed = _pack(vertices, homed)
+        return cls(vertices, homed, **packed, cost_type=cost_type, cost_per_mm=cost_per_mm, has_closures=has_closures)
+
+    def repacked(self, arcs: DataFrame) -> CellGraph:
+        """The same vertices in the same cells, with other :attr:`arcs`."""
+        return replace(self, arcs=arcs, **_pack(self.vertices, arcs))
+
+    def reversed(self) -> CellGraph:
+        """The graph with every arc turned around."""
+        return self.repacked(turned_around(self.arcs))
+
+    @property
+    def has_regions(self) -> bool:
+        """Whether there are enough cells for a step to leave some regions alone."""
+        return self.cell_count > CELLS_PER_REGION
 
     def cost_limit(self, max_cost: float | None = None) -> str:
         """SQL for a cost limit; by default one that no route exceeds."""
@@ -158,7 +158,14 @@ class CellGraph:
 
     def weightless(self) -> CellGraph:
         """The same arcs free of cost, for questions of reachability alone."""
-        return replace(self, cells=self.cells.withColumn("weightless", F.lit(True)), cost_type="bigint")
+        free = F.expr("array(0L)")
+        return replace(
+            self,
+            arcs=self.arcs.withColumn("weights", free),
+            cells=self.cells.withColumn("weightless", F.lit(True)),
+            hub_arcs=None if self.hub_arcs is None else self.hub_arcs.withColumn("weights", free),
+            cost_type="bigint",
+        )
 
     def visit(self, rows: DataFrame, searches: int, kernel: Kernel, schema: str) -> DataFrame:
         """Run a kernel on the rows of each ``cell`` that has a ``pending`` row, together with that cell.
@@ -195,14 +202,37 @@ class CellGraph:
 
     def _cells_around(self, rows: DataFrame) -> DataFrame:
         """The cells of the regions that the rows lie in. Only the regions' numbers are collected."""
-        if self.cell_count <= CELLS_PER_REGION:
+        if not self.has_regions:
             return self.cells
-        regions = [region for (region,) in rows.select(_region()).distinct().collect()]
+        regions = [number for (number,) in rows.selectExpr(region()).distinct().collect()]
         return self.cells.where(F.col("region").isin(regions))
 
 
-def _region() -> Column:
-    return F.expr(f"int(cell div {CELLS_PER_REGION})")
+def region() -> str:
+    """SQL for the region of a row's ``cell``."""
+    return f"int(cell div {CELLS_PER_REGION})"
+
+
+def _pack(vertices: DataFrame, arcs: DataFrame) -> dict:
+    """Store arcs by cell, and those that leave a hub apart. Returns the fields of a graph that describe them."""
+    end_cells = "if(src_cell = dst_cell, array(src_cell), array(src_cell, dst_cell))"
+    packed = (
+        arcs.selectExpr("*", f"explode({end_cells}) AS cell")
+        .where(f"cell != {NO_CELL}")
+        .repartitionById(shuffle_tasks(arcs.sparkSession), "cell")
+        .groupBy("cell")
+        .applyInArrow(pack_cell, "cell int, arcs bigint, least_weight double, arrays binary")
+        .selectExpr("*", f"{region()} AS region")
+    )
+    cells, seen = materialize_observed(
+        packed, "region", cells="count(*)", arcs="coalesce(sum(arcs), 0)", rejected="count_if(least_weight < 0)"
+    )
+    hub_arcs, rejected_at_hubs = None, 0
+    if vertices.where(f"cell = {NO_CELL}").count():
+        hub_arcs, rejected_at_hubs = materialize_counted(arcs.where(f"src_cell = {NO_CELL}"), "array_min(weights) < 0")
+    if seen["rejected"] or rejected_at_hubs:
+        raise ValueError("The arcs have negative, null, NaN or infinite weights")
+    return {"cells": cells, "hub_arcs": hub_arcs, "cell_count": seen["cells"], "arc_count": seen["arcs"]}
 
 
 def _checked_weights(arcs: DataFrame, weight: str) -> tuple[str, str]:
@@ -212,12 +242,27 @@ def _checked_weights(arcs: DataFrame, weight: str) -> tuple[str, str]:
     if not isinstance(number, NumericType):
         raise ValueError(f"Column {weight} holds {declared.simpleString()}, not numbers")
     cost_type = "bigint" if isinstance(number, IntegralType) else "double"
+    is_list = isinstance(declared, ArrayType)
+    step = 1 if cost_type == "bigint" else _weight_step(arcs, f"explode(`{weight}`)" if is_list else f"`{weight}`")
 
     def checked(value: str) -> str:
-        exact = f"bigint({value})" if cost_type == "bigint" else f"rint({value} / {_WEIGHT_STEP}D) * {_WEIGHT_STEP}D"
+        exact = f"bigint({value})" if cost_type == "bigint" else f"rint({value} / {step}D) * {step}D"
         # Spark orders NaN after infinity.
         return f"if({value} >= 0 AND {value} < double('inf'), {exact}, -1)"
 
-    if isinstance(declared, ArrayType):
+    if is_list:
         return f"transform(`{weight}`, value -> {checked('value')}) AS weights", cost_type
     return f"array({checked(f'`{weight}`')}) AS weights", cost_type
+
+
+def _weight_step(arcs: DataFrame, weights: str) -> float:
+    """The finest power of two on whose multiples even a route over all arcs adds up exactly."""
+    usable = arcs.selectExpr(f"{weights} AS weight").where("weight > 0 AND weight < double('inf')")
+    least, total = usable.selectExpr("min(double(weight))", "sum(pow(2, ceil(log2(weight))))").first()
+    if least is None:
+        return 1.0
+    # The margin keeps a total on a power of two from tipping either way with the order of the sum.
+    step = math.ldexp(1, math.frexp(total * (1 + 1e-6))[1] - _WEIGHT_BITS)
+    if not (math.isfinite(total) and 0 < step <= least):
+        raise ValueError(f"A weight of {least} would vanish beside weights that sum to about {total:.0e}")
+    return step

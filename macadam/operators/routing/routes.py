@@ -9,10 +9,11 @@ from macadam.functions.geo import great_circle_mm, is_located
 from macadam.functions.parsing import format_route
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import CellGraph
-from macadam.operators.routing.search import find_goals, sweep
+from macadam.operators.routing.funnels import find_targets
+from macadam.operators.routing.search import sweep
 from macadam.operators.routing.steps import MAX_STEPS, SEARCH
 from macadam.operators.skew import lookup
-from macadam.scratch import materialize
+from macadam.scratch import materialize_counted
 
 OK, UNREACHABLE, UNKNOWN_SOURCE, UNKNOWN_TARGET = "ok", "unreachable", "unknown_source", "unknown_target"
 
@@ -36,6 +37,8 @@ def route_requests(
 ) -> DataFrame:
     """Answer every request. Requests from one source share one search, and all searches run together.
 
+    Where very many sources want just one target, a single search backwards from it guides them all.
+
     Args:
         requests: Rows with ``source`` and ``target``. Optional columns: ``scenario`` (see
             :meth:`CellGraph.build`) and ``max_cost``, beyond which a target counts as unreachable.
@@ -59,19 +62,15 @@ def route_requests(
         _scenario(requests),
         f"coalesce({max_cost}, {graph.cost_limit()}) AS max_cost",
     )
-    asked = materialize(
+    asked, count = materialize_counted(
         check_endpoints(asked, graph.vertices, "cell", "lat", "lon")
         .withColumn("guess", likely_mm * graph.cost_per_mm)
         .drop(*_SOURCE_POSITION, *_TARGET_POSITION)
     )
-    known = asked.where("source_known AND target_known")
-    found = find_goals(
-        graph,
-        known.selectExpr(*SEARCH, "source AS node", "source_cell AS cell", "0 AS cost", "0 AS hops"),
-        known.selectExpr(*SEARCH, "target AS node", "target_cell AS cell", "max_cost", "guess"),
-        paths=paths,
-        max_steps=max_steps,
+    goals = asked.where("source_known AND target_known").selectExpr(
+        *SEARCH, "source_cell", "target AS node", "target_cell AS cell", "max_cost", "guess"
     )
+    found = find_targets(graph, goals, count, paths, max_steps)
     stops = ", path.node AS path, path.cost AS path_costs" if paths else ""
     answers = found.selectExpr(*SEARCH, "node AS target", f"struct(cost, int(hops) AS hops{stops}) AS answer")
     return (

@@ -65,8 +65,12 @@ def outlook(goals: DataFrame, goal_cost: str, *more: str) -> DataFrame:
 def _review(rows: DataFrame) -> DataFrame:
     """Let each search look just as far as its dearest goal. One that had guessed too low crosses its cells again."""
     needs = outlook(rows.where(IS_GOAL), "least(cost, max_cost)", f"bool_or({IS_MISSED}) AS missed")
-    reviewed = lookup(rows.drop("reach", "goal_cell"), needs, SEARCH)
-    return reviewed.selectExpr("* EXCEPT (pending, missed)", "pending OR (entry AND missed) AS pending")
+    # Rows without goals are those of a finished search. They stay, as its routes may be traced through them.
+    return lookup(rows.drop("reach", "goal_cell"), needs, SEARCH, "left").selectExpr(
+        "* EXCEPT (pending, missed, reach)",
+        "coalesce(reach, -1) AS reach",
+        "missed IS NOT NULL AND (pending OR (entry AND missed)) AS pending",
+    )
 
 
 def _without_hopeless_goals(graph: CellGraph, rows: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ A search is named by ``(source, scenario)``. Its state has a row per vertex, wit
     Set on goals only: the cost up to which the goal is wanted.
 ``reach``, ``goal_cell``
     The cost beyond which the search does not look, and the cell of its goals if they share one.
+
+A step rewrites the starts and goals of unfinished searches, and the other rows only in regions that get
+an offer. The rest wait on a :class:`Shelf`.
 """
 
 from __future__ import annotations
@@ -32,7 +35,8 @@ from pyspark.sql import functions as F
 
 from macadam.errors import NotConvergedError
 from macadam.kernels.cell_search import cross_cell
-from macadam.operators.routing.cells import CellGraph
+from macadam.operators.routing.cells import CellGraph, region
+from macadam.operators.routing.shelf import Shelf
 from macadam.operators.skew import lookup
 from macadam.scratch import discard, materialize, materialize_observed
 
@@ -45,6 +49,7 @@ IS_GOAL = "max_cost IS NOT NULL"
 IS_FOUND = "cost <= max_cost"
 IS_MISSED = "cost IS NULL AND reach < max_cost"
 _IS_UNFINISHED = f"pending OR {IS_MISSED}"
+_IS_WAYPOINT = "max_cost IS NULL AND pred IS NOT NULL"
 
 # Finished searches are set aside rather than carried along once they are the majority, and this many.
 _RETIRE_FROM_SEARCHES = 256
@@ -61,6 +66,7 @@ class SearchState:
         searches, running: About how many searches there are, and how many are unfinished.
         crossings, floods: About how many pairs of a search and a cell have a pending row, and how many
             of those have no bound on their reach.
+        regions: The regions with rows other than starts and goals.
     """
 
     rows: DataFrame
@@ -71,6 +77,7 @@ class SearchState:
     running: int
     crossings: int
     floods: int
+    regions: list[int]
 
     @classmethod
     def store(cls, graph: CellGraph, rows: DataFrame) -> SearchState:
@@ -87,6 +94,7 @@ class SearchState:
             running=about(search, _IS_UNFINISHED),
             crossings=about(visit, "pending"),
             floods=about(visit, f"pending AND reach = {graph.cost_limit()}"),
+            regions=f"collect_set(if({_IS_WAYPOINT}, {region()}, NULL))",
         )
         return cls(stored, **counts)
 
@@ -124,24 +132,25 @@ def settle(
     graph: CellGraph, rows: DataFrame, max_steps: int, steer: Callable[[SearchState, int], DataFrame] | None = None
 ) -> SearchState:
     """Take steps until no row is pending and no goal can lie beyond its search's reach."""
-    state, retired, step = SearchState.store(graph, rows), [], 0
+    state, shelf, retired, step = SearchState.store(graph, rows), Shelf(), [], 0
     while state.pending or state.missed:
         if step == max_steps:
             raise NotConvergedError(f"The search is unfinished after {max_steps} steps")
         _log.info("Step %d: about %d searches have %d cells to cross", step, state.running, state.crossings)
-        live, previous = steer(state, step) if steer else state.rows, state
+        live = steer(state, step) if steer else state.rows
         if state.searches - state.running >= max(state.running, _RETIRE_FROM_SEARCHES):
             running = materialize(state.rows.where(_IS_UNFINISHED).select(*SEARCH).distinct())
             retired.append(replace(state, rows=lookup(state.rows, running, SEARCH, "left_anti")))
-            state = _advance(graph, lookup(live, running, SEARCH, "left_semi"), state.running)
+            live = lookup(live, running, SEARCH, "left_semi")
+            state = _advance(graph, replace(state, rows=live, searches=state.running), shelf)
         else:
-            state = _advance(graph, live, state.searches)
-            discard(previous.rows)
+            spent, state = state.rows, _advance(graph, replace(state, rows=live), shelf)
+            discard(spent)
         step += 1
     parts = [*retired, state]
     return replace(
         state,
-        rows=reduce(DataFrame.unionByName, (part.rows for part in parts)),
+        rows=reduce(DataFrame.unionByName, [part.rows for part in parts] + shelf.take()),
         unspelled=sum(part.unspelled for part in parts),
         searches=parts[0].searches,
     )
@@ -169,8 +178,20 @@ def path_type(graph: CellGraph) -> str:
     return f"array<struct<node: bigint, cost: {graph.cost_type}>>"
 
 
-def _advance(graph: CellGraph, rows: DataFrame, searches: int) -> SearchState:
-    return SearchState.store(graph, _keep_best(rows, cross_cells(graph, rows, searches)))
+def _advance(graph: CellGraph, state: SearchState, shelf: Shelf) -> SearchState:
+    rows, offers = state.rows, cross_cells(graph, state.rows, state.searches)
+    # A search that has missed a goal will start again from all its entries, so those must stay at hand.
+    if graph.has_regions and not state.missed:
+        offers, seen = materialize_observed(offers, regions=f"collect_set({region()})")
+        if idle := set(state.regions).difference(seen["regions"]):
+            rests = F.expr(_IS_WAYPOINT) & F.expr(region()).isin(idle)
+            no_path = F.lit(None).cast(path_type(graph))
+            shelf.put(rows.where(rests).withColumns({"pending": F.lit(False), "path": no_path}))
+            rows = rows.where(~rests)
+        rows = reduce(DataFrame.unionByName, shelf.take(seen["regions"]), rows)
+    advanced = SearchState.store(graph, _keep_best(rows, offers))
+    discard(offers)
+    return advanced
 
 
 def _leave_hubs(hub_arcs: DataFrame, visitors: DataFrame) -> DataFrame:

@@ -28,18 +28,24 @@ def route_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def write_routes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    lot_size: int | None = None,
 ) -> DataFrame:
     """Write the routes as text in request order, working in stored lots, and return the lines as read back.
 
     The first lot is answered on its own. The rest is then found from the stored answers alone, just as it
-    is when the job is started again with the same ``output_dir`` after a stop.
+    is when the job is started again with the same ``output_dir`` after a stop. Without a ``lot_size`` there are
+    at least two lots; a size that holds all requests saves the second search.
     """
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
     graph, answers = CellGraph.by_length(data.graph()), KeyedTable(spark, f"{folder}/answers", ["request_id"])
     requests, count = materialize_counted(_requests(data))
-    if answer_missing(graph, requests, answers, lot_size=min(count // 2 + 1, LOT_REQUESTS), max_lots=1):
-        answer_missing(graph, requests, answers)
+    lot_size = lot_size or min(count // 2 + 1, LOT_REQUESTS)
+    if answer_missing(graph, requests, answers, lot_size, max_lots=1):
+        answer_missing(graph, requests, answers, lot_size)
     text.write_routes(answers.read(), f"{folder}/text", single_file)
     return read_lines(spark, f"{folder}/text").select("line_no", "line_text")
 

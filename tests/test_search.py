@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise, product
 import pytest
 
 from macadam import CellGraph, NotConvergedError, route_requests, shortest_distances
-from macadam.operators.routing import cells, search, steering
+from macadam.operators.routing import cells, funnels, search, steering, steps
 from macadam.operators.routing.cells import NO_CELL
 from tests.support import brute_force as slow
 from tests.support.comparison import assert_same_rows, rows_of
@@ -101,6 +101,76 @@ def test_unreachable_goals_are_ruled_out_before_they_flood(spark, monkeypatch):
     assert len(prunings) == 1 and prunings[0] > 0
 
 
+def assert_routes_are_best_in_each_scenario(spark, arcs, cell_of, pairs) -> None:
+    weighted = [(src, dst, [weight, 3 - weight]) for src, dst, weight in arcs]
+    requests = frame(spark, "source long, target long, scenario int", [(*pair, n) for pair in pairs for n in (0, 1)])
+    routes = route_requests(cell_graph(spark, weighted, cell_of, "array<bigint>"), requests)
+    expected = [
+        (*pair, n, *answer)
+        for n in (0, 1)
+        for pair, answer in slow.best_routes(ends_of(arcs), [(*arc[:2], arc[2][n]) for arc in weighted], pairs).items()
+    ]
+    assert_same_rows(rows_of(routes.select("source", "target", "scenario", "status", "cost", "path")), expected)
+
+
+def assert_routes_are_best_by(kind: str, spark, arcs, cell_of, pairs) -> None:
+    if kind == "scenario":
+        assert_routes_are_best_in_each_scenario(spark, arcs, cell_of, pairs)
+    elif kind == "fraction":
+        assert_routes_are_best(spark, [(*arc[:2], arc[2] * 2**-30) for arc in arcs], cell_of, pairs, "double")
+    else:
+        assert_routes_are_best(spark, arcs, cell_of, pairs)
+
+
+def spy_on(monkeypatch, owner, name: str) -> list:
+    """The results of all calls of a function from now on."""
+    function, results = getattr(owner, name), []
+
+    def recorded(*arguments, **options):
+        results.append(function(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, recorded)
+    return results
+
+
+@pytest.mark.parametrize("weights", ["integer", "fraction", "scenario"])
+def test_ruling_goals_out_keeps_those_behind_a_hub(spark, monkeypatch, weights):
+    session, prunings = spark.newSession(), spy_on(monkeypatch, steering, "_without_hopeless_goals")
+    session.conf.set("spark.macadam.floodArcs", "0")
+    arcs = [(n, n + 1, 1 + n % 2) for n in range(40) if n % 8 < 7]
+    pairs = list(product(range(40), repeat=2))
+    assert_routes_are_best_by(weights, session, arcs, lambda node: NO_CELL if node % 2 else 0, pairs)
+    assert len(prunings) == 1
+
+
+@pytest.mark.parametrize("weights", ["integer", "fraction", "scenario"])
+def test_searches_for_one_target_share_a_funnel_and_keep_their_ties(spark, monkeypatch, weights):
+    session, funnelled = spark.newSession(), spy_on(monkeypatch, funnels, "_through_funnels")
+    session.conf.set("spark.macadam.funnelSearches", "10")
+    arcs, _ = random_islands(seed=6, islands=8, size=20)
+    pairs = [(node, node // 20 * 20 + 3) for node in range(-40, 120)] + [(0, 5), (21, 3)]
+    assert_routes_are_best_by(weights, session, arcs, lambda node: NO_CELL if node % 40 == 3 else node // 30 % 2, pairs)
+    assert funnelled[0].count() > 40
+
+
+def test_a_step_writes_only_the_regions_that_get_offers(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELLS_PER_REGION", 1)
+    states = spy_on(monkeypatch, steps, "_advance")
+    lanes = [(n, n + step, 1) for n in range(790) for step in (10, 11)]
+    arcs = lanes + [(dst, src, weight) for src, dst, weight in lanes]
+    assert_routes_are_best(spark, arcs, lambda node: node // 70, [(0, 799), (1, 100)])
+    assert len(states) >= 12 and max(len(state.regions) for state in states) <= 3 and states[-1].rows.count() < 50
+
+
+def test_tiny_weights_count_and_vanishing_ones_are_refused(spark):
+    graph = cell_graph(spark, [(1, 2, 1e-8), (2, 3, 1e-8), (1, 3, 4e-7)], lambda node: 0, "double")
+    route = route_requests(graph, frame(spark, "source bigint, target bigint", [(1, 3)])).first()
+    assert (route.path, route.cost) == ([1, 2, 3], pytest.approx(2e-8, rel=1e-12, abs=0))
+    with pytest.raises(ValueError, match="vanish"):
+        cell_graph(spark, [(1, 2, 1e-20), (2, 3, 1.0)], lambda node: 0, "double")
+
+
 def test_route_trees_within_a_cost(spark):
     arcs, _ = random_islands(seed=9, islands=4, size=60)
     sources = sorted(ends_of(arcs))[::3]
