@@ -16,17 +16,19 @@ from macadam.scratch import materialize
 
 # Mappers write `highway=road` when they do not know the class.
 IS_LABELLED = "highway IS NOT NULL AND highway != 'road'"
-# The model's size is fixed: rarer labels than these are typing mistakes and are never predicted.
-_MAX_CLASSES = 256
+MAX_EXAMPLES = 20_000
 _SMOOTHING = 0.05
 _FEATURE_SLOTS = 4_096
 # The values of these keys identify a road rather than describe it.
 _FREE_TEXT_KEYS = ("name", "ref", "note")
 
 
-def predict_road_classes(graph: RoadGraph, roads: DataFrame, folds: int = 3) -> DataFrame:
+def predict_road_classes(
+    graph: RoadGraph, roads: DataFrame, folds: int = 3, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """``(way_id, highway, predicted_highway)``, each road judged by a naive Bayes model of the other folds.
 
+    Each model learns from at most ``max_examples`` labelled roads, chosen by a hash, and knows all their labels.
     The prediction is null only if no road at all is labelled.
     """
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
@@ -35,13 +37,14 @@ def predict_road_classes(graph: RoadGraph, roads: DataFrame, folds: int = 3) ->
     labelled = examples.where(IS_LABELLED)
     parts = []
     for number in range(folds):
-        training, held_out = labelled.where(f"fold != {number}"), examples.where(f"fold = {number}")
-        if classes := _commonest_classes(training):
+        others, held_out = labelled.where(f"fold != {number}"), examples.where(f"fold = {number}")
+        training = materialize(others.orderBy(F.hash("way_id"), "way_id").limit(max_examples))
+        if classes := training.selectExpr("sort_array(collect_set(highway))").first()[0]:
             label = F.array_position(F.lit(classes), F.col("highway")) - 1
             model = NaiveBayes(smoothing=_SMOOTHING).fit(training.withColumn("label", label))
             held_out, predicted = model.transform(held_out), F.get(F.lit(classes), F.expr("int(prediction)"))
         else:
-            predicted = F.lit(min(_commonest_classes(labelled), default=None)).cast("string")
+            predicted = F.lit(labelled.selectExpr("min(highway)").first()[0]).cast("string")
         parts.append(held_out.select("way_id", "highway", predicted.alias("predicted_highway")))
     return reduce(DataFrame.unionByName, parts)
 
@@ -60,11 +63,6 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _commonest_classes(labelled: DataFrame) -> list[str]:
-    by_count = labelled.groupBy("highway").count().orderBy(F.desc("count"), "highway")
-    return [row["highway"] for row in by_count.take(_MAX_CLASSES)]
-
-
 def _describe(graph: RoadGraph, roads: DataFrame) -> DataFrame:
     """``(way_id, highway, traits)``, the traits being words that say nothing of any ``highway`` tag."""
     visits = roads.selectExpr("way_id", "explode(array_distinct(array_compact(refs))) AS node_id")

@@ -1,6 +1,7 @@
 """Predicting a route's length from the coordinates of its ends.
 
-The model learns the logarithm of the detour: how much longer the route is than the straight line.
+The model learns the logarithm of the detour: how much longer the route is than the straight line. A
+tree groups similar trips, and each leaf predicts its median, which a few huge detours cannot pull away.
 """
 
 from __future__ import annotations
@@ -9,25 +10,24 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macadam.functions.geo import great_circle_mm, is_located
 from macadam.operators.routing.routes import check_endpoints
 from macadam.scratch import materialize_counted
 
-_FEATURES = ["log_straight", "diagonality", "source_lat", "source_lon"]
-# A few routes go far around a missing link. Counting them as this detour keeps them from
-# pulling the prediction away from the typical route.
-_LARGEST_DETOUR = 1.8
+_POSITIONS = ["source_lat", "source_lon", "target_lat", "target_lon"]
+_FEATURES = ["log_straight", "diagonality", *_POSITIONS]
 
 
 def located_trips(requests: DataFrame, vertices: DataFrame) -> DataFrame:
     """The requests between two different located vertices, with ``straight_mm`` and the model's features."""
     trips = check_endpoints(requests.where("source != target"), vertices.where(is_located()), "lat", "lon")
-    straight = great_circle_mm("source_lat", "source_lon", "target_lat", "target_lon")
+    straight = great_circle_mm(*_POSITIONS)
     north = great_circle_mm("source_lat", "source_lon", "target_lat", "source_lon")
     return (
         trips.where("source_known AND target_known")
-        .select(*requests.columns, "source_lat", "source_lon", straight.alias("straight_mm"), north.alias("north_mm"))
+        .select(*requests.columns, *_POSITIONS, straight.alias("straight_mm"), north.alias("north_mm"))
         .selectExpr(
             "* EXCEPT (north_mm)",
             "log1p(straight_mm) AS log_straight",
@@ -40,13 +40,18 @@ def train_distance_model(routed_trips: DataFrame) -> PipelineModel:
     """Fit a regression tree to located trips with a route ``cost``. Without any, predict the straight line."""
     examples, count = materialize_counted(
         routed_trips.where("cost > 0 AND straight_mm > 0").selectExpr(
-            *_FEATURES, f"ln(least(cost / straight_mm, {_LARGEST_DETOUR}D)) AS label"
+            # The tree splits on the route's directness, which is bounded, so that outliers do not decide the splits.
+            *_FEATURES, "straight_mm / cost AS label", "ln(cost / straight_mm) AS detour"
         )
     )
     if not count:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
-    tree = DecisionTreeRegressor(maxDepth=5, minInstancesPerNode=50, seed=0)
-    return Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="features"), tree]).fit(examples)
+    tree = DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=30, seed=0, predictionCol="leaf")
+    grouping = Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="features"), tree]).fit(examples)
+    medians = grouping.transform(examples).groupBy("leaf").agg(F.percentile_approx("detour", 0.5)).collect()
+    cases = " ".join(f"WHEN {leaf!r}D THEN {median!r}D" for leaf, median in medians)
+    by_leaf = SQLTransformer(statement=f"SELECT *, CASE leaf {cases} ELSE 0D END AS prediction FROM __THIS__")
+    return PipelineModel([*grouping.stages, by_leaf])
 
 
 def predict_distances(model: PipelineModel, trips: DataFrame) -> DataFrame:

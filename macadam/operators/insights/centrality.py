@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macadam.operators.network.graph import RoadGraph
-from macadam.operators.ordering import with_position
 from macadam.operators.routing.cells import CellGraph
-from macadam.operators.routing.routes import route_requests
-from macadam.operators.topology.components import label_components
-from macadam.scratch import discard, materialize, materialize_observed
+from macadam.operators.routing.routes import route_requests, shortest_distances
+from macadam.operators.routing.search import sweep
+from macadam.operators.skew import lookup
+from macadam.scratch import discard, materialize
 
 # Sketches have 2 ** 9 registers, for a standard error under five percent.
 _SKETCH_BITS = 9
+# Reaches only steer a sample, so a few ranks will do. They are whole multiples of one part in the unit.
+_RANKS = 8
+_RANK_UNIT = 2**50
+# A sample is large enough when its bounds are this many standard errors.
+_CONFIDENCE = 3.3
+_SAMPLE = ["source", "source_chance", "target_chance", "weight"]
 
 
 def approx_reach_counts(graph: RoadGraph, max_hops: int = 10) -> DataFrame:
@@ -37,48 +45,84 @@ def approx_reach_counts(graph: RoadGraph, max_hops: int = 10) -> DataFrame:
     return sketches.selectExpr("node_id", "hll_sketch_estimate(hll_union(sketch, sketch)) AS reach_estimate")
 
 
-def approx_betweenness(graph: RoadGraph, sources: int = 128, targets: int = 64) -> DataFrame:
+def approx_betweenness(
+    graph: RoadGraph, share_error: float = 0.1, total_error: float = 0.15, sources: int = 400, targets: int = 24
+) -> DataFrame:
     """``(node_id, share_estimate)``: the share of all best routes that pass through each vertex.
 
-    A stratified sample of pairs is routed and weighted up. Components share out the ``sources`` by their
-    numbers of pairs, and sources and ``targets`` are spread evenly over a component's area. The error
-    depends on the sample's size, not the graph's, so the work is linear in the graph.
+    A sample of reachable pairs is routed and weighted up. It begins with about so many ``sources``, drawn in
+    proportion to what they reach, and so many ``targets`` among the vertices that each of them does reach.
+    It grows until its own variance shows every share to be within ``share_error``, and their sum within the
+    fraction ``total_error``. At worst that takes every pair, and the result is exact.
     """
     cells = CellGraph.by_length(graph)
-    members = label_components(graph.links).join(cells.vertices.select("node_id", "place"), "node_id")
-    routed = route_requests(cells, _sample_pairs(members, sources, targets)).where("hops > 0")
-    routes, seen = materialize_observed(
-        routed.selectExpr("pairs", "slice(path, 2, hops - 1) AS passed"), pairs="double(coalesce(sum(pairs), 1))"
-    )
-    passes = routes.selectExpr("pairs", "explode(passed) AS node_id")
-    shares = passes.groupBy("node_id").agg((F.sum("pairs") / seen["pairs"]).alias("share_estimate"))
+    reaches, pairs = materialize(_estimate_reaches(cells)), 1.0
+    routes = cells.vertices.selectExpr("0 AS weight", "array(node_id) AS passed").limit(0)
+    while cells.arc_count or cells.hub_arcs is not None:
+        routed = route_requests(cells, _sample_pairs(cells, reaches, sources, targets))
+        routes = materialize(routed.selectExpr(*_SAMPLE, "slice(path, 2, hops - 1) AS passed"))
+        pairs, share_deviation, total_deviation = _deviations(routes)
+        if _CONFIDENCE * share_deviation <= share_error and _CONFIDENCE * total_deviation <= total_error:
+            break
+        sources, targets = 3 * sources, 2 * targets
+        discard(routes)
+    passes = routes.selectExpr("weight", "explode(passed) AS node_id")
+    shares = passes.groupBy("node_id").agg((F.sum("weight") / pairs).alias("share_estimate"))
     return cells.vertices.select("node_id").join(shares, "node_id", "left").fillna({"share_estimate": 0.0})
 
 
-def _sample_pairs(members: DataFrame, sources: int, targets: int) -> DataFrame:
-    """``(source, target, pairs)``, each row standing for so many ``pairs`` of its component.
+def _estimate_reaches(cells: CellGraph) -> DataFrame:
+    """``(source, reach)``: about how many vertices each one reaches, itself included (Cohen, 1997).
 
-    A component's fair share of the sources is rounded up or down at random, so that small components
-    are represented by some of their kind. Weights are decimals, whose sums do not depend on the order of the rows.
+    Every vertex draws exponential ranks, and free sweeps backwards find the least rank that each source
+    reaches. The more it reaches, the smaller that is.
     """
-    members = with_position(members, ["component_id", "place", "node_id"], "position")
-    components, seen = materialize_observed(
-        members.groupBy("component_id").agg(F.min("position").alias("first"), F.count("*").alias("size")),
-        pairs="double(coalesce(sum(cast(size AS decimal(19)) * size), 1))",
-    )
-    luck = "pmod(xxhash64(component_id), 1000000) / 1000000"
+    starts = cells.vertices.selectExpr("node_id AS node", "cell", f"explode(sequence(1, {_RANKS})) AS source")
+    rank = f"-ln({_luck('node, source')}) * {_RANK_UNIT}"
+    ranked = starts.selectExpr("*", "0 AS scenario", "0 AS hops", f"{rank} AS cost")
+    reach = F.expr(f"greatest({(_RANKS - 1) * _RANK_UNIT} / (sum(cost) + 1), 1) AS reach")
+    return sweep(cells.reversed().weightless(), ranked).groupBy(F.col("node").alias("source")).agg(reach)
+
+
+def _sample_pairs(cells: CellGraph, reaches: DataFrame, sources: int, targets: int) -> DataFrame:
+    """Reachable pairs with the chances that their ends had, and the number of pairs that each stands for.
+
+    That ``weight`` is a decimal, whose sums do not depend on the order of the rows.
+    """
+    (total,) = reaches.selectExpr("double(sum(cast(reach AS decimal(28, 3))))").first()
+    chosen = reaches.selectExpr(
+        "source",
+        f"least({sources} * reach / {total}D, 1) AS source_chance",
+        f"least({targets} / reach, 1) AS target_chance",
+    ).where(f"{_luck('source')} <= source_chance")
+    reached = shortest_distances(cells, chosen).where("hops > 0").selectExpr("source", "node_id AS target")
     return (
-        components.selectExpr("*", f"least(size, {sources} * double(size) * size / {seen['pairs']}D) AS fair_share")
-        .selectExpr("*", f"floor(fair_share + {luck}) AS sources", f"least(size, {targets}) AS targets")
-        .where("sources > 0")
-        .selectExpr("*", "explode(sequence(0, sources - 1)) AS i")
-        .selectExpr("*", "explode(sequence(0, targets - 1)) AS j")
-        .selectExpr(
-            "first + ((2 * i + 1) * size) div (2 * sources) AS source_position",
-            "first + ((j * size) div targets + pmod(xxhash64(component_id, i), size)) % size AS target_position",
-            "cast((size / fair_share) * (size / targets) AS decimal(28, 3)) AS pairs",
-        )
-        .join(members.selectExpr("position AS source_position", "node_id AS source"), "source_position")
-        .join(members.selectExpr("position AS target_position", "node_id AS target"), "target_position")
-        .select("source", "target", "pairs")
+        lookup(reached, materialize(chosen), "source")
+        .where(f"{_luck('source, target, 0')} <= target_chance")
+        .selectExpr("*", "cast(1 / (source_chance * target_chance) AS decimal(28, 3)) AS weight")
     )
+
+
+def _deviations(routes: DataFrame) -> tuple[float, float, float]:
+    """The estimated number of pairs, and the standard errors of any share and, relatively, of their sum."""
+    totals = routes.selectExpr("double(sum(weight))", "double(sum(weight * size(passed)))")
+    pairs, passes = totals.first()
+    if not pairs:
+        return 0.0, math.inf, math.inf
+
+    def variance(amount: str) -> str:
+        between, within = f"pow(sum({amount}), 2)", f"sum((1 - target_chance) * pow({amount}, 2))"
+        return f"(1 - source_chance) * {between} + source_chance * {within}"
+
+    # A share varies most where half of the routes pass the vertex.
+    variances = routes.groupBy("source", "source_chance").agg(
+        F.expr(f"{variance('double(weight) / 2')} AS share"),
+        F.expr(f"{variance(f'double(weight) * (size(passed) - {passes / pairs}D)')} AS total"),
+    )
+    share, total = variances.selectExpr("sqrt(sum(share))", "sqrt(sum(total))").first()
+    return pairs, share / pairs, total / (passes or 1)
+
+
+def _luck(columns: str) -> str:
+    """SQL for a repeatable random number above 0 and up to 1."""
+    return f"((shiftrightunsigned(xxhash64({columns}), 11) + 1) / {2**53}D)"
