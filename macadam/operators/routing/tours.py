@@ -18,13 +18,13 @@ from macadam.session import shuffle_tasks
 _ORDER = "fleet_id bigint, depot_id bigint, stop_no bigint"
 
 
-def fleet_tours(graph: CellGraph, depots: DataFrame, max_planned_stops: int = 500) -> DataFrame:
+def fleet_tours(graph: CellGraph, depots: DataFrame, window_stops: int = 500) -> DataFrame:
     """``(depot_id, fleet_id, stop_no, leg_cost)``: a short tour per fleet, with the cost to the next stop.
 
     A tour starts at the fleet's smallest depot on a vertex and calls at every depot that it can reach
-    and return from. It is optimal up to eight stops, and never longer than always going to the nearest
-    stop. No task holds more than ``max_planned_stops`` squared distances: a larger fleet gets exactly
-    the nearest-stop tour, found a stretch at a time.
+    and return from. Every fleet first goes to the nearest stop each time. That tour is then improved in
+    windows of ``window_stops`` consecutive stops whose ends stay fixed, so no task holds more than that
+    many distances squared. A window of up to eight stops is solved exactly.
     """
     matrix = materialize(depot_distance_matrix(graph, depots).where("cost IS NOT NULL").drop("status"))
     stops = materialize(_stops(depots, graph.vertices, matrix))
@@ -36,17 +36,14 @@ def fleet_tours(graph: CellGraph, depots: DataFrame, max_planned_stops: int = 50
     for end in ("from_depot", "to_depot"):
         legs = legs.join(stops.selectExpr(f"depot_id AS {end}"), end, "left_semi")
 
-    starts = fleets.selectExpr("*", "0L AS start_no")
-    planned = (
-        lookup(legs, starts.where(f"stops <= {max_planned_stops}"), "fleet_id")
-        .repartition(shuffle_tasks(depots.sparkSession), "fleet_id")
-        .groupBy("fleet_id")
-        .applyInArrow(plan_tour, _ORDER)
-    )
-    parts = [fleets.selectExpr("fleet_id", "start AS depot_id", "0L AS stop_no"), planned]
-    if seen["largest"] > max_planned_stops:
-        parts += _nearest_stop_stretches(legs, starts.where(f"stops > {max_planned_stops}"), max_planned_stops)
-    order = materialize(reduce(DataFrame.unionByName, parts))
+    # Where a fleet fills one window at most, the order in which its stops enter it does not matter.
+    placed = lookup(stops, fleets, "fleet_id").where(f"stops <= {window_stops} OR depot_id = start")
+    parts = [placed.selectExpr("fleet_id", "depot_id", "bigint(depot_id != start) AS stop_no")]
+    if seen["largest"] > window_stops:
+        starts = fleets.where(f"stops > {window_stops}").selectExpr("*", "0L AS start_no")
+        parts += _nearest_stop_stretches(legs, starts, window_stops)
+    first_tours = materialize(lookup(reduce(DataFrame.unionByName, parts), fleets, "fleet_id"))
+    order = materialize(_improve(first_tours, legs, window_stops))
     return (
         lookup(order, fleets, "fleet_id")
         .selectExpr("fleet_id", "depot_id AS from_depot", "stop_no", "(stop_no + 1) % stops AS next_no")
@@ -70,6 +67,31 @@ def _stops(depots: DataFrame, vertices: DataFrame, matrix: DataFrame) -> DataFra
     return bases.unionByName(connected.drop("count"))
 
 
+def _improve(tours: DataFrame, legs: DataFrame, width: int) -> DataFrame:
+    """Plan each window as a round trip, in which the leg to the next window stands for the way back."""
+    members = tours.selectExpr("fleet_id", "depot_id", "stop_no", "stops", f"stop_no - stop_no % {width} AS start_no")
+    firsts = members.where("stop_no = start_no")
+    starts = firsts.selectExpr("fleet_id", "start_no", "depot_id AS start")
+    window = ["fleet_id", "start_no"]
+    leaving = lookup(members, starts, window).selectExpr("depot_id AS from_depot", "start", "start_no")
+    entered_from = f"pmod(stop_no - 1, stops) div {width} * {width} AS start_no"
+    entering = (
+        members.selectExpr("fleet_id", "depot_id AS to_depot", "stop_no = start_no AS is_first", entered_from)
+        .transform(lookup, starts, window)
+        .select("to_depot", "is_first", "start")
+    )
+    planned = (
+        legs.join(leaving, "from_depot")
+        .join(entering, ["to_depot", "start"])
+        .withColumn("to_depot", F.expr("if(is_first, start, to_depot)"))
+        .where("from_depot != to_depot")
+        .repartition(shuffle_tasks(legs.sparkSession), "start")
+        .groupBy("start")
+        .applyInArrow(plan_tour, _ORDER)
+    )
+    return firsts.select("fleet_id", "depot_id", "stop_no").unionByName(planned)
+
+
 def _nearest_stop_stretches(legs: DataFrame, starts: DataFrame, width: int) -> Iterator[DataFrame]:
     """Yield stretches of the nearest-stop tours until all stops are visited.
 

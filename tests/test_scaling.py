@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import permutations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,13 +16,14 @@ from macadam import CellGraph, DataFolder, scratch
 from macadam.operators.network.edges import directed_edges, with_end_nodes
 from macadam.operators.network.elements import node_coordinates, road_ways, typed_ways
 from macadam.operators.ordering import with_next_value, with_position, with_preceding_total
-from macadam.operators.routing import cells
+from macadam.operators.routing import cells, shortcuts
 from macadam.operators.routing.tours import fleet_tours
 from macadam.operators.skew import spread_join
 from macadam.operators.topology.components import with_component_sizes
-from tests.support.comparison import rows_of
+from tests.support import brute_force as slow
+from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.expectations import CHECKS, World
-from tests.support.maps import node, way, write_folder
+from tests.support.maps import frame, node, way, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +38,14 @@ def cluster(spark):
     return session
 
 
-def plan_of(frame: DataFrame, capsys) -> str:
-    frame.explain("formatted")
+def plan_of(rows: DataFrame, capsys) -> str:
+    rows.explain("formatted")
     return capsys.readouterr().out
 
 
-def largest_share_of_a_task(frame: DataFrame) -> float:
+def largest_share_of_a_task(rows: DataFrame) -> float:
     # Hashing whole rows keeps the optimizer from pruning their columns.
-    placed = frame.select(F.spark_partition_id().alias("task"), F.xxhash64(*frame.columns).alias("row"))
+    placed = rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*rows.columns).alias("row"))
     counts = [count for _, count in rows_of(placed.groupBy("task").agg(F.count_distinct("row")))]
     return max(counts) / sum(counts)
 
@@ -113,13 +115,53 @@ def test_a_fleet_too_large_for_one_task_is_toured_in_stretches(spark, tmp_path):
         depots=[{"depot_id": n, "node_id": str(n % 14), "fleet_id": int(n < 12)} for n in range(16)],
     )
     data = DataFolder(spark, folder)
-    tours = fleet_tours(CellGraph.by_length(data.graph()), data.depots(), max_planned_stops=5)
+    tours = fleet_tours(CellGraph.by_length(data.graph()), data.depots(), window_stops=5)
     CHECKS["fleet_tours"](rows_of(tours), World(folder))
 
 
+def test_the_tour_of_a_large_fleet_is_improved_too(spark, tmp_path):
+    # Always going to the nearest stop swings from side to side here, although one pass each way is enough.
+    places = [0, 1, -2, 6, -12, 30, 31, 32, 33, 34, 35, 36, 37]
+    folder = write_folder(
+        tmp_path,
+        map_nodes=[node(place, place / 1000, 0) for place in places],
+        map_ways=[way(1, sorted(places), "highway=service")],
+        depots=[{"depot_id": n, "node_id": str(place), "fleet_id": 1} for n, place in enumerate(places)],
+    )
+    data, world = DataFolder(spark, folder), World(folder)
+    tour = rows_of(fleet_tours(CellGraph.by_length(data.graph()), data.depots(), window_stops=6))
+    CHECKS["fleet_tours"](tour, world)
+    assert sum(leg for *_, leg in tour) == sum(world.lengths.values())
+
+
+def test_distances_through_a_dense_core_store_no_label_for_it(spark, tmp_path, monkeypatch):
+    dice, stored = random.Random(3), []
+    core = [[a, b] for a, b in permutations(range(70), 2) if dice.random() < 0.9]
+    trails = [[n, 100 + n, 200 + n, 100 + (n + 1) % 70] for n in range(70)]
+    ways = [way(n, refs, "highway=service", "oneway=yes") for n, refs in enumerate(core)]
+    ways += [way(-1 - n, refs, "highway=path") for n, refs in enumerate([*trails, [300, 301]])]
+    nodes = [node(n, dice.random() / 50, dice.random() / 50) for n in range(302)]
+    folder = write_folder(tmp_path, map_nodes=nodes, map_ways=ways)
+    graph, world = DataFolder(spark, folder).graph(), World(folder)
+    pairs = [(300, 1), *(tuple(dice.choices(list(world.vertices), k=2)) for _ in range(400))]
+    index = shortcuts.build_shortcut_index(graph)
+    assert index.where("direction = 'core'").select("src").distinct().count() > 60
+
+    def counted(rows: DataFrame) -> DataFrame:
+        rows, count = scratch.materialize_counted(rows)
+        stored.append(count)
+        return rows
+
+    monkeypatch.setattr(shortcuts, "materialize", counted)
+    answers = shortcuts.shortcut_distances(graph, index, frame(spark, "source bigint, target bigint", pairs))
+    expected = slow.best_routes(world.vertices, world.arcs, pairs)
+    assert_same_rows(rows_of(answers), [(*pair, *expected[pair][:2]) for pair in pairs])
+    assert max(stored) < len(world.vertices) * 60
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_freed(spark, tmp_path):
-    def files_of(frame: DataFrame) -> list[Path]:
-        return [Path(urlparse(file).path) for file in frame.inputFiles()]
+    def files_of(table: DataFrame) -> list[Path]:
+        return [Path(urlparse(file).path) for file in table.inputFiles()]
 
     spark.range(3).write.parquet(str(tmp_path / "own"))
     own, kept = spark.read.parquet(str(tmp_path / "own")), scratch.materialize(spark.range(3))
