@@ -13,14 +13,14 @@ from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import CellGraph
 from macadam.operators.routing.routes import route_requests
 from macadam.sinks.text import write_adjacency, write_routes
-from macadam.sources.osm_xml import read_osm_nodes, read_osm_ways
+from macadam.sources.osm_xml import read_osm
 from macadam.sources.text import read_route_requests
 
 
 def graph_from_xml(spark: SparkSession, map_path: str) -> RoadGraph:
     """The road graph of an XML file, or of a folder of extracts that may overlap."""
-    nodes = node_coordinates(read_osm_nodes(spark, map_path))
-    return RoadGraph.build(nodes, road_ways(way_node_refs(read_osm_ways(spark, map_path))))
+    nodes, ways = read_osm(spark, map_path)
+    return RoadGraph.build(node_coordinates(nodes), road_ways(way_node_refs(ways)))
 
 
 def run_routing_job(

@@ -10,7 +10,7 @@ from macadam.operators.network.store import MapStore
 from macadam.scratch import materialize
 from macadam.sinks.tables import KeyedTable
 from macadam.sources.files import list_files
-from macadam.sources.osm_xml import read_osm_nodes, read_osm_ways
+from macadam.sources.osm_xml import read_osm
 
 _QUARANTINE_KEY = ["file_name", "element_kind", "element"]
 
@@ -26,8 +26,7 @@ def import_extracts(spark: SparkSession, extracts_path: str, store_path: str) ->
     An element is *kept* if it is now the stored one, *quarantined* if its id is unreadable, and
     otherwise *superseded*. Files may be loaded in several lots, in any order, or twice.
     """
-    nodes = materialize(read_osm_nodes(spark, extracts_path))
-    ways = materialize(read_osm_ways(spark, extracts_path))
+    nodes, ways = map(materialize, read_osm(spark, extracts_path))
     unreadable = _described(nodes.where(parse_id("node_id").isNull()), "node").unionByName(
         _described(ways.where("way_id IS NULL"), "way")
     )

@@ -1,8 +1,8 @@
 """OpenStreetMap XML, through Spark's own XML parser.
 
 The schemas are declared, so no pass is spent on inference and a list with one entry is still a list.
-Attributes are read as untrimmed text, so that a bad one cannot fail the scan. Broken markup does fail
-it, since routes over half a map would look right and be wrong.
+Attributes are read as untrimmed text, so that a bad one cannot fail the scan. A broken node or way
+does fail it. A file that breaks off exactly between two elements is read as far as it goes.
 
 Spark's XML source gives each file to one task, which would leave a country or the planet to a single
 core. Files above the setting ``spark.macadam.xmlSplitBytes`` are therefore read in parallel splits.
@@ -10,11 +10,12 @@ core. Files above the setting ``spark.macadam.xmlSplitBytes`` are therefore read
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macadam.functions.parsing import parse_id
-from macadam.scratch import materialize_counted
+from macadam.kernels.markup import STATES, gather_pieces
+from macadam.scratch import materialize
 from macadam.sources.files import file_name
 
 _TAGS = "tag array<struct<_k: string, _v: string>>"
@@ -23,22 +24,43 @@ WAY_SCHEMA = f"_id string, _version string, nd array<struct<_ref: string>>, {_TA
 
 SPLIT_BYTES = 256 << 20
 _PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
-# Patterns for the text between one "<" and the next: the start of a map element, and a whole comment
-# or processing instruction.
-_ELEMENT_START = r"\A(node|way|relation|changeset)[\s/>]"
-_CLOSED_REMARK = r"(?s)\A(!--.*-->|\?.*\?>)"
+_SPLIT = ["file_no", "split"]
+_PIECES = """file_name string, file_no bigint, split bigint, row_no bigint, text string, starts bigint, whole bigint,
+             leads_to array<int>"""
+
+
+def read_osm(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The frames of :func:`read_osm_nodes` and :func:`read_osm_ways`, with one pass over large files for both."""
+    is_large = F.col("_metadata.file_size") > int(spark.conf.get("spark.macadam.xmlSplitBytes", str(SPLIT_BYTES)))
+    large = spark.read.text(path, lineSep="<").where(is_large)
+    # A filter on file metadata is applied to the file listing, so nothing is read to answer this.
+    texts = _element_texts(large) if large.rdd.getNumPartitions() else None
+
+    def elements(kind: str, schema: str) -> DataFrame:
+        scan = spark.read.format("xml").options(rowTag=kind, **_PARSER_OPTIONS).schema(schema).load(path)
+        small = scan.where(~is_large).select("*", file_name(scan))
+        if texts is None:
+            return small
+        own = texts.where(F.col("xml").startswith(f"<{kind}"))
+        parsed = own.select("file_name", F.from_xml("xml", schema, _PARSER_OPTIONS).alias("element"))
+        return small.unionByName(parsed.select("file_name", "element.*"), allowMissingColumns=True)
+
+    node = F.col("_id").alias("node_id"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon")
+    way = parse_id("_id").alias("way_id"), F.col("_id").alias("id_text"), F.col("nd._ref").alias("refs")
+    return (
+        elements("node", NODE_SCHEMA).select("file_name", *node, *_revision_and_tags()),
+        elements("way", WAY_SCHEMA).select("file_name", *way, *_revision_and_tags()),
+    )
 
 
 def read_osm_nodes(spark: SparkSession, path: str) -> DataFrame:
     """A raw node row ``(file_name, node_id, lat, lon, revision, tags)`` per ``<node>`` in a file or folder."""
-    texts = (F.col("_id").alias("node_id"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon"))
-    return _elements(spark, path, "node", NODE_SCHEMA).select("file_name", *texts, *_revision_and_tags())
+    return read_osm(spark, path)[0]
 
 
 def read_osm_ways(spark: SparkSession, path: str) -> DataFrame:
     """A raw way row ``(file_name, way_id, id_text, refs, revision, tags)`` per ``<way>``, lists in document order."""
-    ids = (parse_id("_id").alias("way_id"), F.col("_id").alias("id_text"), F.col("nd._ref").alias("refs"))
-    return _elements(spark, path, "way", WAY_SCHEMA).select("file_name", *ids, *_revision_and_tags())
+    return read_osm(spark, path)[1]
 
 
 def _revision_and_tags() -> tuple[Column, Column]:
@@ -46,55 +68,49 @@ def _revision_and_tags() -> tuple[Column, Column]:
     return F.col("_version").try_cast("int").alias("revision"), tags
 
 
-def _elements(spark: SparkSession, path: str, kind: str, schema: str) -> DataFrame:
-    """The elements of one kind, with their ``file_name``."""
-    scan = spark.read.format("xml").options(rowTag=kind, **_PARSER_OPTIONS).schema(schema).load(path)
-    is_large = F.col("_metadata.file_size") > int(spark.conf.get("spark.macadam.xmlSplitBytes", str(SPLIT_BYTES)))
-    # A filter on file metadata is applied to the file listing, so nothing is read to answer this.
-    if scan.where(is_large).rdd.getNumPartitions():
-        fragments, obstacles = _fragments(spark.read.text(path, lineSep="<").where(is_large))
-        if not obstacles:
-            small = scan.where(~is_large).select("*", file_name(scan))
-            return small.unionByName(_reassemble(fragments, kind, schema), allowMissingColumns=True)
-    return scan.select("*", file_name(scan))
-
-
-def _fragments(scan: DataFrame) -> tuple[DataFrame, int]:
-    """Store the texts between one ``<`` and the next, and count the obstacles to taking each for a tag.
-
-    In well-formed XML only a comment, an instruction, a document type or a CDATA section can hide a ``<``.
-    """
-    text = F.col("value")
-    may_hide_tags = (text.startswith("!") | text.startswith("?")) & ~text.rlike(_CLOSED_REMARK)
+def _element_texts(scan: DataFrame) -> DataFrame:
+    """``(file_name, xml)`` for each element. Only the few pieces that are not a whole element are shuffled."""
     fragments = scan.select(
         file_name(scan),
-        "_metadata.file_path",
+        F.xxhash64("_metadata.file_path").alias("file_no"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_no"),
-        text.alias("text"),
-        may_hide_tags.alias("is_obstacle"),
+        F.col("value").alias("text"),
     )
-    return materialize_counted(fragments, "is_obstacle")
+    pieces = materialize(fragments.mapInArrow(gather_pieces, _PIECES))
+    pieces = pieces.join(materialize(_hidden_beginnings(pieces)), _SPLIT, "left").withColumns(
+        {name: F.expr(f"getbit({name}, coalesce(state, 0)) = 1") for name in ("starts", "whole")}
+    )
+    mended = materialize(_mend(pieces.where("NOT whole")))
+    return pieces.where("whole").selectExpr("file_name", "'<' || text AS xml").unionByName(mended)
 
 
-def _reassemble(fragments: DataFrame, kind: str, schema: str) -> DataFrame:
-    """Give each fragment to the element that started last before it, maybe in an earlier split, and parse those."""
-    fragments = fragments.withColumn("kind", F.regexp_extract("text", _ELEMENT_START, 1)).selectExpr(
-        "*", "if(kind = '', NULL, struct(split, row_no, kind)) AS start"
-    )
-    earlier_splits = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+def _hidden_beginnings(pieces: DataFrame) -> DataFrame:
+    """The ``state`` of the rare splits that begin inside a comment or the like."""
+    splits = pieces.where("leads_to IS NOT NULL").groupBy(*_SPLIT).agg(F.max_by("leads_to", "row_no").alias("leads_to"))
+    changes = F.collect_list(F.nullif("leads_to", F.lit(STATES))).over(_earlier_splits()).alias("changes")
+    state = "aggregate(changes, 0, (state, leads_to) -> leads_to[state]) AS state"
+    return splits.select(*_SPLIT, changes).selectExpr(*_SPLIT, state).where("state != 0")
+
+
+def _mend(pieces: DataFrame) -> DataFrame:
+    """Join each piece to the element that started last before it, maybe in an earlier split."""
+    pieces = pieces.selectExpr("*", "if(starts, struct(split, row_no), NULL) AS start")
     splits = (
-        fragments.groupBy("file_path", "split")
+        pieces.groupBy(*_SPLIT)
         .agg(F.max("start").alias("start"))
-        .select("file_path", "split", F.max("start").over(earlier_splits).alias("unfinished"))
+        .select(*_SPLIT, F.max("start").over(_earlier_splits()).alias("unfinished"))
     )
-    in_split = Window.partitionBy("file_path", "split").orderBy("row_no")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("row_no")
     return (
-        fragments.join(splits, ["file_path", "split"])
+        pieces.join(splits, _SPLIT)
         .withColumn("owner", F.coalesce(F.max("start").over(in_split), "unfinished"))
-        .where(F.col("owner.kind") == kind)
-        .groupBy("file_name", "file_path", "owner")
+        .where("owner IS NOT NULL")
+        .groupBy("file_name", "file_no", "owner")
         .agg(F.expr("'<' || array_join(sort_array(collect_list(struct(split, row_no, text))).text, '<') AS xml"))
-        .select("file_name", F.from_xml("xml", schema, _PARSER_OPTIONS).alias("element"))
-        .select("file_name", "element.*")
+        .select("file_name", "xml")
     )
+
+
+def _earlier_splits() -> WindowSpec:
+    return Window.partitionBy("file_no").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
