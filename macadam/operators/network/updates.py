@@ -1,6 +1,6 @@
 """What map edits change in the tables derived from the map.
 
-Roads are scanned for the touched ids, but only edges at those ids are shuffled, measured and written.
+Only the roads through the touched ids are read, and only the edges at those ids are measured and written.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from macadam.sinks.tables import KeyedTable
 
 def arc_changes(arcs: DataFrame, update: MapUpdate) -> DataFrame:
     """``(src, dst, arc_change, old_dist_mm, new_dist_mm)`` for the arcs that an update adds, removes or reweights."""
-    touched = materialize(update.touched_ids())
-    edges = materialize(_touching(directed_edges(update.roads()).where("src != dst").select("src", "dst"), touched))
-    ends = having_key_in(update.nodes(), edges.selectExpr("explode(array(src, dst)) AS node_id"), "node_id")
+    touched = update.touched
+    edges = materialize(_touching(directed_edges(update.roads).where("src != dst").select("src", "dst"), touched))
+    ends = having_key_in(update.nodes, edges.selectExpr("explode(array(src, dst)) AS node_id"), "node_id")
     new = edge_lengths(edge_coordinates(edges, ends).where("dst_declared"))
     return (
         _touching(arcs.selectExpr("src", "dst", "dist_mm AS old_dist_mm"), touched)
@@ -49,14 +49,14 @@ def update_arcs(store: MapStore, arc_table: KeyedTable, changes: DataFrame) -> D
 def update_adjacency(store: MapStore, adjacency_table: KeyedTable, changes: DataFrame) -> None:
     """Apply a lot of the change feed to a map store and its ``(src, neighbours)`` table."""
     update = store.prepare(changes)
-    touched = materialize(update.touched_ids())
+    touched = update.touched
     vertices = (
-        directed_edges(update.roads())
+        directed_edges(update.roads)
         .selectExpr("stack(2, src, dst, dst, NULL) AS (node_id, neighbour)")
         .join(touched, "node_id", "left_semi")
         .groupBy("node_id")
         .agg(F.sort_array(F.collect_set("neighbour")).alias("neighbours"))
-        .join(update.nodes().join(touched, "node_id", "left_semi"), "node_id", "left_semi")
+        .join(update.nodes.join(touched, "node_id", "left_semi"), "node_id", "left_semi")
     )
     rows = touched.join(vertices, "node_id", "left")
     adjacency_table.upsert(rows.selectExpr("node_id AS src", "neighbours", "neighbours IS NULL AS gone"), "gone")

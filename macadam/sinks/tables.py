@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from macadam.filesystem import exists, list_names
 from macadam.operators.ordering import newest
+from macadam.operators.skew import having_key_in
+from macadam.scratch import materialize, temporary_tables
 
 _VERSION_NAME = re.compile(r"(\d{10})-(full|patch)")
+_PUSHED_KEYS = 1_000
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +31,8 @@ class KeyedTable:
     An upsert writes only the rows it changes. Each write goes to a new numbered folder and counts
     once Spark has marked that folder complete, so a job that dies leaves the table as it was, and a
     frame from :meth:`read` is not disturbed by later writes. One job at a time may write. Folders
-    before the newest snapshot are never read again and may be expired by a retention rule.
+    before the newest snapshot are never read again and may be expired by a retention rule. Snapshots are
+    partitioned into sorted ranges of the key, so :meth:`matching` skips nearly all of a large table.
 
     Attributes:
         keys: The key columns. Null is a key value like any other.
@@ -58,9 +62,23 @@ class KeyedTable:
         patched_rows = newest(patches, self.keys, "_version").where("NOT _deleted").select(*snapshot.columns)
         return snapshot.join(patched_keys, is_patched, "left_anti").unionByName(patched_rows)
 
+    def matching(self, probes: DataFrame) -> DataFrame:
+        """The current rows whose first key, which must be an integer, is a non-null value of ``probes``.
+
+        A few values are pushed down to the scan one by one, and many as the range that holds them.
+        """
+        key = self.keys[0]
+        wanted = probes.select(key).dropna().distinct()
+        if len(few := wanted.take(_PUSHED_KEYS)) < _PUSHED_KEYS:
+            return self.read().where(f"{key} IN ({', '.join(f'{value}L' for (value,) in few) or 'NULL'})")
+        in_range = F.col(key).between(*probes.select(F.min(key), F.max(key)).first())
+        return having_key_in(self.read().where(in_range), wanted, key)
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows, self._next_version(), "full")
+        with temporary_tables():
+            ranges = materialize(rows).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+            self._write(ranges, self._next_version(), "full")
 
     def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
         """Insert or replace rows by key, creating the table if need be. Repeating a call changes nothing.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import bz2
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from macadam.operators.topology.partitioning import read_tile, write_tiles
 from macadam.sinks.tables import KeyedTable
 from macadam.sinks.text import write_lines
-from macadam.sources.osm_xml import read_osm_nodes, read_osm_ways
+from macadam.sources.osm_xml import read_osm, read_osm_nodes
 from macadam.sources.tables import DataFolder
 from macadam.sources.text import read_lines
 from tests.support.comparison import assert_same_rows, rows_of
@@ -42,25 +43,30 @@ def splitting_spark(spark):
 
 
 @pytest.mark.parametrize(
-    ("name", "preamble", "is_split"),
+    ("name", "hiding"),
     [
-        ("big.osm", "", True),
-        ("big.osm.bz2", "", True),
-        ("big.osm", '<!-- <node id="1"/> <way id="1"/> -->', False),
-        ("big.osm", '<note><![CDATA[<node id="1"/>]]></note>', False),
+        ("big.osm", ""),
+        ("big.osm.bz2", ""),
+        ("big.osm", "<!--> <![CDATA[ <? {} -->"),
+        ("big.osm", "<note><![CDATA[<!-- {} ]]></note>"),
+        ("big.osm", "<?editor {} ?>"),
     ],
 )
-def test_a_large_xml_file_is_split_unless_tags_may_hide(splitting_spark, tmp_path, name, preamble, is_split):
-    content = f'<?xml version="1.0" encoding="UTF-8"?><osm>{preamble}{ELEMENTS}</osm>'.encode()
+def test_a_large_xml_file_is_read_in_splits_whatever_it_hides(splitting_spark, tmp_path, name, hiding):
+    short, long = (hiding.format('<node id="1"/> <way id="1"/>' * times) for times in (1, 99))
+    elements = ELEMENTS.replace('<nd ref="7"', f'{long}<nd ref="7"').replace('<node lon=" 5', f'{short}<node lon=" 5')
+    prolog = '<?xml version="1.0" encoding="UTF-8"?><!DOCTYPE osm [<!ENTITY unused "<node/>">]>'
+    content = f"{prolog}<osm>{long}{elements}</osm>".encode()
     (tmp_path / name).write_bytes(bz2.compress(content) if name.endswith(".bz2") else content)
     (tmp_path / "small one.osm").write_text('<osm><node id="-1"/></osm>')
-    nodes, ways = read_osm_nodes(splitting_spark, str(tmp_path)), read_osm_ways(splitting_spark, str(tmp_path))
+    nodes, ways = read_osm(splitting_spark, str(tmp_path))
     assert_same_rows(
         rows_of(nodes.select("file_name", "node_id", "lat", "lon", "revision", "tags.v")),
         [(name, *row) for row in NODES] + [("small one.osm", "-1", None, None, None, None)],
     )
     assert_same_rows(rows_of(ways.select("way_id", "refs", "tags.k", "tags.v")), WAYS)
-    assert any(file.endswith(".parquet") for file in nodes.inputFiles()) == is_split
+    node_pieces, way_pieces = ({file for file in rows.inputFiles() if ".parquet" in file} for rows in (nodes, ways))
+    assert node_pieces == way_pieces and len(node_pieces) > (0 if name.endswith(".bz2") else 8)
 
 
 def test_a_truncated_xml_file_fails_the_read(spark, tmp_path):
@@ -122,6 +128,20 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     assert_same_rows(rows_of(first), [(1, "a"), (None, "b")])
 
 
+def test_a_lookup_reads_only_the_ranges_that_hold_its_keys(splitting_spark, tmp_path):
+    table = KeyedTable(splitting_spark, str(tmp_path), ["id"])
+    table.replace(splitting_spark.range(4_000).repartition(2))
+    table.upsert(splitting_spark.range(-1, 1))
+    # The data of the other ranges is spoilt on purpose, leaving only their statistics readable.
+    spoilt = [file for file in tmp_path.glob("*-full/*.parquet") if pq.read_table(file)["id"][0].as_py() > 1_500]
+    for file in spoilt:
+        file.write_bytes(file.read_bytes()[:4] + bytes(100) + file.read_bytes()[104:])
+        file.with_name(f".{file.name}.crc").unlink()
+    assert len(spoilt) > 3
+    assert_same_rows(rows_of(table.matching(frame(splitting_spark, "id long", zip([-1, 7, 7, None])))), [(-1,), (7,)])
+    assert table.matching(splitting_spark.range(-9, 1_200)).count() == 1_201
+
+
 def test_keyed_table_is_untouched_by_a_write_that_dies(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(2))

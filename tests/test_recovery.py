@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from macadam import CellGraph, DataFolder, adjacency_list
 from macadam.functions.parsing import format_ids
@@ -19,11 +21,11 @@ from macadam.sinks.tables import KeyedTable
 from macadam.sources.files import unpack_files
 from macadam.streaming.feeds import read_feed, replay_feed
 from macadam.streaming.map_edits import follow_map_edits
-from macadam.streaming.requests import count_demand, set_aside_late
+from macadam.streaming.requests import count_demand, rows_lost, set_aside_late
 from macadam.streaming.speeds import track_live_speeds
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.expectations import CHECKS, World
-from tests.support.maps import awkward_tables, write_folder
+from tests.support.maps import START, awkward_tables, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -108,9 +110,20 @@ def test_demand_is_counted_once_after_a_restart(spark, data, tmp_path):
     assert_matches_sql("stream_request_demand", hourly.read().toArrow(), data.path)
 
     stream = read_feed(spark, "request_log", str(tmp_path / "inbox"), max_files=1)
-    set_aside_late(stream, str(tmp_path / "late"), str(tmp_path / "late_checkpoint")).awaitTermination()
-    set_aside = spark.read.parquet(str(tmp_path / "late")).distinct().count()
-    assert set_aside + hourly.read().groupBy().sum("requests").first()[0] == data.requests().count()
+    late = KeyedTable(spark, str(tmp_path / "late"), ["request_id"])
+    set_aside_late(stream.unionByName(stream), late, str(tmp_path / "late_checkpoint")).awaitTermination()
+    assert late.read().count() + hourly.read().groupBy().sum("requests").first()[0] == data.requests().count()
+
+
+def test_requests_that_come_after_their_state_is_freed_are_reported(spark, data, tmp_path):
+    hourly, lost = KeyedTable(spark, str(tmp_path / "hourly"), ["hour_start", "source"]), []
+    for day in (20, 21, 1):
+        times = dict.fromkeys(["requested_at", "received_at"], F.lit(START + timedelta(day)))
+        data.table("request_log").limit(1).withColumns(times).write.parquet(str(tmp_path / "inbox"), mode="append")
+        query = count_demand(read_feed(spark, "request_log", str(tmp_path / "inbox")), hourly, str(tmp_path / "state"))
+        query.awaitTermination()
+        lost.append(rows_lost(query))
+    assert lost == [0, 0, 1]
 
 
 def test_live_speeds_survive_a_restart(spark, data, tmp_path):
