@@ -2,7 +2,8 @@
 
 An alternative is the best route to some side street, which there rejoins the request's best route.
 All of them come from the source's one route tree, so requests from a source still share a search and
-no search runs backwards from each target. Such a route never visits a vertex twice.
+no search runs backwards from each target. Such a route never visits a vertex twice. Candidates keep only
+the part that differs from the best route, and only the two winners are spelled out in full.
 """
 
 from __future__ import annotations
@@ -33,31 +34,37 @@ def alternative_routes(
         The requests' columns with ``alternative_no`` (1 or 2), ``dist_mm``, ``shortest_mm``,
         ``shared_mm`` (with the best route) and ``path``.
     """
+    cells = CellGraph.by_length(graph)
+    best = materialize(
+        route_requests(cells, requests.select("source", "target").distinct())
+        .where("cost > 0")
+        .selectExpr("source", "target AS goal", "cost AS shortest_mm", "path AS best", "path_costs AS best_costs")
+    )
     overlap_limit = f"{max_overlap}D * shortest_mm"
-    candidates = materialize(_side_routes(graph, requests, max_stretch).where(f"shared_mm <= {overlap_limit}"))
+    candidates = materialize(_detours(graph, cells, best, max_stretch).where(f"shared_mm <= {overlap_limit}"))
     first = materialize(_most_attractive(candidates))
-    # Two alternatives share a start, an end, and any stretch of the best route between their deviations.
-    shared_with_first = f"""approach_costs[{_common_start("approach", "first.approach")} - 1]
+    # Two alternatives share a start, an end, and any stretch of the best route between their detours.
+    shared_with_first = f"""
+        coalesce(get(detour_costs, {_common_start("detour", "first.detour")} - 1), least(fork_mm, first.fork_mm))
         + shortest_mm - greatest(join_mm, first.join_mm)
         + greatest(fork_mm - first.join_mm, first.fork_mm - join_mm, 0)"""
     second = _most_attractive(
-        candidates.join(first.selectExpr(*_TRIP, "struct(path, approach, fork_mm, join_mm) AS first"), _TRIP)
-        .where(f"path != first.path AND {shared_with_first} <= {overlap_limit}")
+        candidates.join(first.selectExpr(*_TRIP, "struct(detour, fork_mm, join_no, join_mm) AS first"), _TRIP)
+        .where(f"(detour != first.detour OR join_no != first.join_no) AND {shared_with_first} <= {overlap_limit}")
         .drop("first")
     )
-    chosen = first.withColumn("alternative_no", F.lit(1)).unionByName(second.withColumn("alternative_no", F.lit(2)))
+    chosen = (
+        first.withColumn("alternative_no", F.lit(1))
+        .unionByName(second.withColumn("alternative_no", F.lit(2)))
+        .join(best.select(*_TRIP, "best"), _TRIP)
+        .withColumn("path", F.expr("concat(slice(best, 1, fork_no), detour, slice(best, join_no + 1, size(best)))"))
+    )
     offers = lookup(requests, chosen.withColumnRenamed("goal", "target"), ["source", "target"])
     return offers.select(*requests.columns, "alternative_no", "dist_mm", "shortest_mm", "shared_mm", "path")
 
 
-def _side_routes(graph: RoadGraph, requests: DataFrame, max_stretch: float) -> DataFrame:
-    """Every short enough route that leaves the best one after ``fork_mm`` and rejoins it at its ``join_mm``."""
-    cells = CellGraph.by_length(graph)
-    best = materialize(
-        route_requests(cells, requests.select("source", "target").distinct())
-        .where("cost > 0")
-        .selectExpr("source", "target AS goal", "cost AS shortest_mm", "path AS best", "path_costs AS best_costs")
-    )
+def _detours(graph: RoadGraph, cells: CellGraph, best: DataFrame, max_stretch: float) -> DataFrame:
+    """Every short enough ``detour`` that leaves a best route at its vertex ``fork_no`` and rejoins at ``join_no``."""
     junction = "struct(dst, i AS join_no, best_costs[i] AS join_mm, get(best, i - 1) AS pred)"
     junctions = best.selectExpr(*_TRIP, "shortest_mm", f"inline(transform(best, (dst, i) -> {junction}))")
     longest_approach = f"floor({max_stretch}D * shortest_mm) - (shortest_mm - join_mm) - side_mm"
@@ -76,13 +83,14 @@ def _side_routes(graph: RoadGraph, requests: DataFrame, max_stretch: float) -> D
         .selectExpr(
             *_TRIP,
             "shortest_mm",
+            "join_no",
             "join_mm",
+            "common - 1 AS fork_no",
             "best_costs[common - 1] AS fork_mm",
             "cost + side_mm + shortest_mm - join_mm AS dist_mm",
             "best_costs[common - 1] + shortest_mm - join_mm AS shared_mm",
-            "path AS approach",
-            "path_costs AS approach_costs",
-            "concat(path, slice(best, join_no + 1, size(best))) AS path",
+            "slice(path, common, size(path)) AS detour",
+            "slice(path_costs, common, size(path)) AS detour_costs",
         )
     )
 
@@ -93,5 +101,5 @@ def _common_start(path: str, other: str) -> str:
 
 
 def _most_attractive(candidates: DataFrame) -> DataFrame:
-    winner = F.expr("min_by(struct(*), struct(dist_mm + shared_mm, path)) AS winner")
+    winner = F.expr("min_by(struct(*), struct(dist_mm + shared_mm, join_no, detour)) AS winner")
     return candidates.groupBy(*_TRIP).agg(winner).select("winner.*")
