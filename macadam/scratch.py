@@ -45,11 +45,23 @@ def materialize(
     """Compute a frame once, store it and return the stored table. ``options`` go to the Parquet writer."""
     path = scratch_path(frame.sparkSession, "table")
     frame.write.options(**{**_PARQUET_OPTIONS, **(options or {})}).parquet(path, partitionBy=partition_by)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    _table_paths[stored] = path
-    if (temporary := _temporary.get()) is not None:
-        temporary.append(stored)
-    return stored
+    return _tracked(frame.sparkSession.read.schema(frame.schema).parquet(path), path)
+
+
+def materialize_bucketed(
+    frame: DataFrame, key: str, buckets: int, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like :func:`materialize`, in buckets of a key, so that no join on that key shuffles the table again.
+
+    Only the catalog can describe buckets, so the table is listed there for a moment under a name of its own.
+    """
+    spark, name = frame.sparkSession, f"macadam_scratch_{uuid.uuid4().hex}"
+    path = scratch_path(spark, "table")
+    writer = frame.repartition(buckets, key).write.options(**{**_PARQUET_OPTIONS, **(options or {})})
+    writer.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _tracked(stored, path)
 
 
 def materialize_observed(
@@ -98,6 +110,13 @@ def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
         discard(*tables)
 
 
+def _tracked(stored: DataFrame, path: str) -> DataFrame:
+    _table_paths[stored] = path
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(stored)
+    return stored
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

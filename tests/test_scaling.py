@@ -173,6 +173,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_freed(spark,
     assert own.count() == kept.count() == 3
 
 
+def test_a_bucketed_table_is_joined_in_place_and_leaves_no_catalog_entry(cluster, capsys):
+    table = scratch.materialize_bucketed(cluster.range(500), "id", 4)
+    joined = table.join(cluster.range(0, 900, 2), "id")
+    assert plan_of(joined, capsys).count("+- Exchange") == 1 and joined.count() == 250
+    assert not cluster.catalog.listTables(pattern="macadam*")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
