@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from macadam.functions.columns import ColumnOrName
 from macadam.operators.skew import lookup
-from macadam.scratch import materialize
-from macadam.session import overridden
+from macadam.scratch import materialize, materialize_bucketed
+from macadam.session import overridden, shuffle_tasks
 
 # Small row groups keep a reader's memory low when each row holds megabytes.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
@@ -46,9 +46,22 @@ def free_name(frame: DataFrame) -> str:
 
 
 def store_numbered(frame: DataFrame) -> tuple[DataFrame, str]:
-    """Store the rows with a number that tells even equal rows apart. Returns them and that column's name."""
-    name = free_name(frame)
-    return store(frame.withColumn(name, F.monotonically_increasing_id())), name
+    """Store the rows with a number that tells even equal rows apart. Returns them and that column's name.
+
+    The numbers are in random order, and the table is bucketed by them: joins on them leave the texts in place.
+    """
+    spark, name = frame.sparkSession, free_name(frame)
+    # This hash is one-to-one on 64-bit numbers.
+    numbered = frame.withColumn(name, F.xxhash64(F.monotonically_increasing_id()))
+    buckets = min(shuffle_tasks(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with overridden(spark, _FREE_SHUFFLES):
+        return materialize_bucketed(numbered, name, buckets, PARQUET_OPTIONS), name
+
+
+def with_row_results(rows: DataFrame, number: str, results: DataFrame) -> DataFrame:
+    """Swap the number of :func:`store_numbered` for the columns of ``results``, whose first is that number."""
+    _, *added = results.columns
+    return rows.drop(*added).join(results.toDF(number, *added), number, "left").drop(number)
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macadam.llm.batches import map_column
-from macadam.llm.frames import store, store_numbered, text_or_empty, with_fields, with_results
+from macadam.llm.frames import store, store_numbered, text_or_empty, with_fields, with_row_results
 from macadam.llm.minhash import MinHash
 from macadam.operators.skew import lookup
 from macadam.operators.topology.components import label_components, relabel
@@ -45,9 +45,7 @@ def group_near_duplicates(
     """
     minhash = minhash or MinHash()
     rows, number = store_numbered(documents)
-    # This hash is one-to-one on 64-bit numbers. It puts the nodes in an order unrelated to the input's.
-    node = F.xxhash64(number)
-    texts = rows.select(node.alias("node"), "doc_id", text_or_empty("text").alias("text"))
+    texts = rows.select(F.col(number).alias("node"), "doc_id", text_or_empty("text").alias("text"))
 
     sketches = store(with_fields(texts, map_column(F.col("text"), lambda: minhash.sketch, _SKETCH)).drop("text"))
     distinct = store(
@@ -69,7 +67,7 @@ def group_near_duplicates(
     results = lookup(grouped, firsts, "component").selectExpr(
         "node", "n_shingles", "first.doc_id AS component_id", "node = first.node AS kept"
     )
-    return with_results(rows, node, results).drop(number)
+    return with_row_results(rows, number, results)
 
 
 def _prefixes(signatures: DataFrame, min_collisions: int) -> DataFrame:

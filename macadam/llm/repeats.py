@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from macadam.kernels.arrays import expand_ranges, values
 from macadam.llm.batches import cut_bytes, flat_bytes, in_slices, is_run_start, run_starts
-from macadam.llm.frames import merge_spans, span_total, store, store_numbered, with_results
+from macadam.llm.frames import merge_spans, span_total, store, store_numbered, with_row_results
 from macadam.llm.suffix_buckets import MAX_BLOCK_BYTES, sort_suffixes
 from macadam.llm.words import MULTIPLIER, slide, windows_inside
 from macadam.operators.skew import lookup
@@ -38,7 +38,7 @@ _LONGEST_WINDOW = 10_000
 _SCAN_WINDOWS = 1 << 16
 # A chunk's report on one bucket: its name, and where its only window lies.
 _BUCKET = np.dtype([("high", "<u8"), ("low", "<u8"), ("row", "<i8"), ("start", "<i4")])
-# Stands for the row when the bucket is already known to be repeated.
+# Stands for the start when the bucket is already known to be repeated.
 _SETTLED = -1
 
 _SPANS = "row bigint, start bigint, stop bigint"
@@ -69,7 +69,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes
         "kept_bytes": _without(data, spans),
         "kept_text": F.when(F.col("text").isNotNull(), _without(data, spans, whole_characters=True).cast("string")),
     }
-    return with_results(rows, F.col(number), removed.toDF("row", "removed_spans")).withColumns(added).drop(number)
+    return with_row_results(rows, number, removed.toDF("row", "removed_spans")).withColumns(added)
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, chunk_bytes: int) -> DataFrame:
@@ -175,8 +175,8 @@ def _sort_chunks(min_bytes: int, chunk_bytes: int, batches: Iterator[pa.RecordBa
         told = np.flatnonzero(chunks[pieces] > 1)
         told = np.sort(told[np.unique(buckets[told], return_index=True)[1]])
         reports, pieces = _name_buckets(data.tobytes(), windows[told], min_bytes), pieces[told]
-        reports["row"] = np.where(repeated[told], _SETTLED, rows[pieces])
-        reports["start"] = starts[pieces] + shifts[told]
+        reports["row"] = rows[pieces]
+        reports["start"] = np.where(repeated[told], _SETTLED, starts[pieces] + shifts[told])
         shards = values(block, "anchor")[pieces] + reports["low"].view(np.int64) % chunks[pieces]
         yield from pa.concat_tables([spans, _by_shard(reports, shards)], promote_options="default").to_batches()
 
@@ -217,8 +217,8 @@ def _merge_buckets(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         names = np.column_stack([reports["high"], reports["low"]]).ravel()
         buckets = cut_bytes(names, np.arange(0, len(names) + 1, 2)).dictionary_encode().indices.to_numpy()
         repeated = np.bincount(buckets)[buckets] > 1
-        yield _as_spans(reports[repeated & (reports["row"] != _SETTLED)], min_bytes)
-        reports["row"][repeated] = _SETTLED
+        yield _as_spans(reports[repeated & (reports["start"] != _SETTLED)], min_bytes)
+        reports["start"][repeated] = _SETTLED
         unfinished = np.flatnonzero(shards == shards[-1])
         unfinished = unfinished[np.unique(buckets[unfinished], return_index=True)[1]]
         held, held_shards = reports[unfinished], shards[unfinished]
