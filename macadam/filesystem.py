@@ -17,6 +17,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, or raise ``FileExistsError`` if there is something at its path."""
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether a path is the folder itself or lies below it, however the two are spelled."""
 

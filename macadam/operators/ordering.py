@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.functions.columns import ColumnOrName
+from macadam.operators.skew import lookup
 from macadam.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
@@ -45,6 +46,18 @@ def with_next_value(rows: DataFrame, key: str, order: str, value: str, name: str
     )
 
 
+def with_neighbours(rows: DataFrame, key: str, number: str, fields: str, **offsets: int) -> DataFrame:
+    """Add structs of the key's rows that are so far ahead by a gapless number, or null where there is none.
+
+    Unlike a window, this shares a hot key out among all tasks.
+    """
+    joined = rows
+    for name, offset in offsets.items():
+        others = rows.selectExpr(key, f"{number} - ({offset}) AS {number}", f"struct({fields}) AS {name}")
+        joined = lookup(joined, others, [key, number], "left")
+    return joined
+
+
 def in_sorted_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Cut a unique order into about equal ranges, adding each row's ``_range`` and its ``_offset`` in it.
 

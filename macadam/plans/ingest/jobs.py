@@ -11,10 +11,13 @@ from macadam.operators.network import importing
 from macadam.operators.network.elements import typed_nodes, typed_ways
 from macadam.plans.outputs import output_folder
 from macadam.scratch import scratch_path
+from macadam.sinks.osm_xml import write_extract
 from macadam.sources import osm_xml, text
 from macadam.sources.files import unpack_files
 from macadam.sources.tables import DataFolder
 
+_TAGS = "concat_ws('|', transform(tags, tag -> concat(coalesce(tag.k, ''), '=', coalesce(tag.v, '')))) AS tags"
+
 
 def run_routing_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole job on the archived map and request files, and return every line that it wrote."""
@@ -43,8 +46,19 @@ def read_osm_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_osm_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way element of the XML extracts, with its nodes and tags in document order."""
     ways = typed_ways(osm_xml.read_osm_ways(spark, _unpacked(spark, data_dir, "extract_files")))
-    tags = F.expr("concat_ws('|', transform(tags, tag -> concat(coalesce(tag.k, ''), '=', coalesce(tag.v, ''))))")
-    return ways.select("file_name", "way_id", "revision", format_ids("refs").alias("refs"), tags.alias("tags"))
+    return ways.select("file_name", "way_id", "revision", format_ids("refs").alias("refs"), F.expr(_TAGS))
+
+
+def write_road_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the roads and their nodes as map XML into a new folder, and list the elements as read back."""
+    data, folder = DataFolder(spark, data_dir), f"{output_folder(spark, output_dir)}/extract"
+    write_extract(data.table("map_nodes"), data.table("map_ways"), folder)
+    nodes, ways = osm_xml.read_osm(spark, folder)
+    nodes = typed_nodes(nodes).selectExpr(
+        "'node' AS element_kind", "node_id AS element_id", "revision", "lat", "lon", "string(NULL) AS refs", _TAGS
+    )
+    ways = typed_ways(ways).withColumn("refs", format_ids("refs"))
+    return nodes.union(ways.selectExpr("'way'", "way_id", "revision", "NULL", "NULL", "refs", _TAGS))
 
 
 def read_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:

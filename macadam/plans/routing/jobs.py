@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macadam.functions.parsing import format_route
 from macadam.functions.times import utc_hour
 from macadam.operators.network.edges import drop_isolated_vertices, forward_segments
 from macadam.operators.routing import alternatives, labels, landmarks, profiles, reports, routes, shortcuts, turns
 from macadam.operators.routing.batches import LOT_REQUESTS, answer_missing
 from macadam.operators.routing.cells import CellGraph
+from macadam.operators.routing.traffic import spread_trips
 from macadam.plans.outputs import flat_routes, output_folder
 from macadam.scratch import materialize, materialize_counted
 from macadam.sinks import text
@@ -156,6 +158,13 @@ def edge_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.edge_loads(CellGraph.by_length(data.graph()), data.requests()).withColumnRenamed("weight", "dist_mm")
 
 
+def assign_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread all requested trips over the congested network, until hardly any could gain by another route."""
+    data = DataFolder(spark, data_dir)
+    assigned = spread_trips(data.graph(), _requests(data)).withColumn("route", format_route("path"))
+    return assigned.select("source", "target", "route", "trips", "dist_mm", "cost_mm")
+
+
 def closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the local diversion for each road if that road alone were closed."""
     data = DataFolder(spark, data_dir)

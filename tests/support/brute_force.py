@@ -31,10 +31,10 @@ def successors(arcs):
     return onward
 
 
-def route_tree(onward, source, targets=None):
-    """``{vertex: (cost, hops, pred)}`` in order of cost, stopping once all targets are settled."""
+def route_tree(onward, source, targets=None, max_cost=math.inf):
+    """``{vertex: (cost, hops, pred)}`` in order of cost, up to a cost or until all targets are settled."""
     tree, queue, waiting = {}, [(0, 0, None, source)], set(targets or [])
-    while queue and (waiting or targets is None):
+    while queue and queue[0][0] <= max_cost and (waiting or targets is None):
         cost, hops, pred, vertex = heapq.heappop(queue)
         if vertex not in tree:
             tree[vertex] = (cost, hops, pred)

@@ -11,6 +11,8 @@ from functools import cached_property
 from itertools import combinations, pairwise, permutations
 from xml.etree import ElementTree
 
+import pytest
+
 from macadam.plans.statements import with_shared_relations
 from tests.support import brute_force as slow
 from tests.support.comparison import assert_same_rows, connect
@@ -437,3 +439,62 @@ def cluster_request_origins(rows, world):
             assert slow.length_mm(places[source], centre) <= 1.01 * nearest + 10_000
         mean = math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
         assert slow.length_mm(mean, centre) <= 10_000
+
+
+@check
+def write_road_extract(rows, world):
+    def described(listed):
+        text = "|".join(f"{tag['k'] or ''}={tag['v'] or ''}" for tag in listed or [] if tag)
+        return re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]", "\ufffd", text)
+
+    ways = {row[0]: row for row in world.rows("SELECT way_id, revision, refs, tags FROM map_ways ORDER BY revision")}
+    nodes = world.rows("SELECT node_id, revision, lat, lon, tags FROM map_nodes ORDER BY revision")
+    nodes, expected, used = {slow.read_id(row[0]): row[1:] for row in nodes}, [], set()
+    for (road,) in world.rows("SELECT way_id FROM roads"):
+        _, revision, refs, listed = ways[road]
+        used.update(ids := [slow.read_id(ref) for ref in refs or []])
+        text = " ".join("?" if ref is None else str(ref) for ref in ids)
+        expected.append(("way", road, revision, None, None, text, described(listed)))
+    for node in used & nodes.keys() - {None}:
+        revision, *degrees, listed = nodes[node]
+        expected.append(("node", node, revision, *map(slow.read_coordinate, degrees), None, described(listed)))
+    assert_same_rows(rows, expected)
+
+
+@check
+def choose_depot_sites(rows, world):
+    backward = slow.successors((dst, src, length) for src, dst, length in world.arcs)
+    wanted = Counter(target for _, target in world.requests.values() if target in world.vertices)
+    trees = ((node, slow.route_tree(backward, node, max_cost=500_000)) for node in wanted)
+    depots = {node for (node,) in world.rows("SELECT node_id FROM sites")}
+    around = {node: tree for node, tree in trees if depots.isdisjoint(tree)}
+    unserved, sites = set(around), set()
+    while gains := Counter(site for node in unserved for site in around[node]):
+        sites.add(best := min(gains, key=lambda site: (-gains[site], site)))
+        unserved = {node for node in unserved if best not in around[node]}
+    nearest = {node: min((tree[site][0], site) for site in sites & tree.keys()) for node, tree in around.items()}
+    assert_same_rows(rows, [(node, wanted[node], site, length) for node, (length, site) in nearest.items()])
+
+
+@check
+def assign_traffic(rows, world):
+    demand = Counter(pair for pair in world.requests.values() if pair[0] != pair[1] and world.routes[pair][2])
+    assigned, loads, content = Counter(), Counter(), 0
+    for source, target, route, trips, _, _ in rows:
+        assigned[source, target] += trips
+        loads.update(dict.fromkeys(pairwise(parse_route(route)), trips))
+    assert len({row[:3] for row in rows}) == len(rows) and dict(assigned) == pytest.approx(dict(demand))
+    costs = {arc: length * (1 + loads[arc] / 50) for arc, length in world.lengths.items()}
+    cheapest = slow.best_routes(world.vertices, [(*arc, cost) for arc, cost in costs.items()], demand)
+    for source, target, route, trips, length, cost in rows:
+        path = parse_route(route)
+        assert (path[0], path[-1], len(set(path)), world.path_length(path)) == (source, target, len(path), length)
+        assert trips > 0 and cost == pytest.approx(sum(map(costs.get, pairwise(path))))
+        content += trips * (cost <= 1.02 * cheapest[source, target][1])
+    assert content >= 0.95 * demand.total()
+
+
+@check
+def speeds_from_traces(rows, world):
+    assert len({row[:2] for row in rows}) == len(rows)
+    assert all((src, dst) in world.lengths and count > 0 and 0 < speed < math.inf for src, dst, count, speed in rows)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import bz2
+from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from macadam.operators.topology.partitioning import read_tile, write_tiles
+from macadam.plans.ingest.jobs import write_road_extract
 from macadam.sinks.tables import KeyedTable
 from macadam.sinks.text import write_lines
 from macadam.sources.osm_xml import read_osm, read_osm_nodes
@@ -69,6 +71,16 @@ def test_a_large_xml_file_is_read_in_splits_whatever_it_hides(splitting_spark, t
     assert node_pieces == way_pieces and len(node_pieces) > (0 if name.endswith(".bz2") else 8)
 
 
+def test_a_written_extract_is_well_formed_and_keeps_odd_text(spark, tmp_path):
+    roads = [way(1, [1, "x", None, 9], "highway= <a>&\"'\t\r\n😀", "empty=", "null", "bell=\x07")]
+    write_road_extract(spark, write_folder(tmp_path, map_ways=roads), str(tmp_path))
+    roots = [ElementTree.parse(file).getroot() for file in tmp_path.glob("extract/*.xml")]
+    (road,) = [element for root in roots for element in root]
+    assert {root.tag for root in roots} == {"osm"}
+    assert [nd.get("ref") for nd in road.iter("nd")] == ["1", None, None, "9"]
+    assert [tag.get("v") for tag in road.iter("tag")] == [" <a>&\"'\t\r\n😀", "", None, "\ufffd"]
+
+
 def test_a_truncated_xml_file_fails_the_read(spark, tmp_path):
     # Made up for the test: a download that broke off in the middle of an element.
     (tmp_path / "map.osm").write_text('<osm><node id="1"/><node id="2"><tag k="na')
