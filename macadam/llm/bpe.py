@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 
 from macadam.functions.columns import ColumnOrName
 from macadam.kernels.arrays import as_lists
-from macadam.llm.batches import as_python, cut_bytes, flat_bytes, map_column
-from macadam.llm.frames import text_or_empty
+from macadam.llm.batches import as_python, as_struct, cut_bytes, flat_bytes, map_column
+from macadam.llm.frames import text_or_empty, with_fields
 
 # How byte-level tokenizers split a text into the words inside which they merge.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -95,6 +97,25 @@ class BytePairTokenizer:
         ids = F.coalesce("token_ids", F.array())
         return encoded.withColumn("decoded_text", map_column(ids, lambda: _Decoder(self).decode, "string"))
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """:meth:`encode` and then :meth:`decode` in one step, which needs one Python worker instead of two.
+
+        Adds or replaces ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and ``decoded_text``.
+        """
+
+        def start_task() -> Callable[[pa.Array], pa.StructArray]:
+            encoder, decoder = _Encoder(self), _Decoder(self)
+
+            def both_ways(texts: pa.Array) -> pa.StructArray:
+                ids = encoder.encode(texts)
+                packed = cut_bytes(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+                return as_struct(packed_ids=packed, decoded_text=decoder.decode(ids))
+
+            return both_ways
+
+        schema = "packed_ids binary, decoded_text string"
+        return with_fields(documents, map_column(text_or_empty("text"), start_task, schema))
+
     def count_tokens(self, text: ColumnOrName) -> Column:
         """The number of ids that :meth:`encode` gives a text."""
         return map_column(text_or_empty(text), lambda: _Encoder(self).count, "bigint")
@@ -117,10 +138,13 @@ class _Encoder(dict):
     """One task's encoder, and its memory of the packed ids of the stretches of text that it has met."""
 
     def __init__(self, tokenizer: BytePairTokenizer):
-        left, right, merged = tokenizer.merges.T
-        # Queue entries are single numbers, with the rank above the position.
-        self.ranks = dict(zip((left << 32 | right).tolist(), (np.arange(len(merged)) << 32).tolist(), strict=True))
-        self.merged, self.byte_ids, self.special_ids = merged.tolist(), tokenizer.byte_ids, tokenizer.special_ids
+        lefts, rights, self.merged = tokenizer.merges.T.tolist()
+        # The rank of a pair is ranks[left][right]. Symbols that start no pair, -1 among them, share one empty table.
+        tables, no_pairs = defaultdict(dict), {}
+        for rank, (left, right) in enumerate(zip(lefts, rights, strict=True)):
+            tables[left][right] = rank
+        self.ranks = [tables.get(symbol, no_pairs) for symbol in range(len(tokenizer.tokens) + 1)]
+        self.byte_ids, self.special_ids = tokenizer.byte_ids, tokenizer.special_ids
         specials = "|".join(map(regex.escape, sorted(self.special_ids, key=len, reverse=True)))
         self.split_specials = regex.compile(f"({specials or '(?!)'})").split
         self.find_words = regex.compile(_WORD_PATTERN).findall
@@ -142,44 +166,49 @@ class _Encoder(dict):
         return pc.list_value_length(self.encode(texts)).cast(pa.int64())
 
     def __missing__(self, stretch: bytes) -> bytes:
-        ids = array("i")
-        for part in self.split_specials(stretch.decode()):
-            if part in self.special_ids:
-                ids.append(self.special_ids[part])
-                continue
-            for word in map(str.encode, self.find_words(part)):
-                if len(word) == len(stretch):
-                    ids.extend(self._merge(word))
-                else:
-                    ids.frombytes(self[word])
-        packed = ids.tobytes()
+        text = stretch.decode()
+        if text in self.special_ids:
+            packed = array("i", [self.special_ids[text]]).tobytes()
+        elif len(words := self._split(text)) == 1:
+            packed = array("i", self._merge(stretch)).tobytes()
+        else:
+            packed = b"".join([self[word.encode()] for word in words])
         if self.room > 0:
             self[stretch] = packed
             self.room -= _CACHE_ENTRY_BYTES + len(stretch) + len(packed)
         return packed
 
+    def _split(self, text: str) -> list[str]:
+        for special in self.special_ids:
+            if special in text:
+                return self.split_specials(text)
+        return [text] if text.removeprefix(" ").isalpha() else self.find_words(text)
+
     def _merge(self, word: bytes) -> list[int]:
         """Merge the pair of lowest rank, the leftmost among equals, until no pair has a rank."""
-        rank_of, merged, byte_ids, size = self.ranks.get, self.merged, self.byte_ids, len(word)
+        ranks, merged, byte_ids, size = self.ranks, self.merged, self.byte_ids, len(word)
         # The extra symbol closes the list at both ends, and is also what a merge leaves behind.
         symbols = [byte_ids[value] for value in word] + [-1]
         before, after = list(range(-1, size)), list(range(1, size + 2))
-        queue = [rank + at for at in range(size) if (rank := rank_of(symbols[at] << 32 | symbols[at + 1])) is not None]
+        # A queue entry is one number, rank * size + position, which compares faster than a pair.
+        queue = [
+            rank * size + at for at in range(size - 1) if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
         heapify(queue)
         while queue:
             entry = heappop(queue)
-            left = entry & 0xFFFFFFFF
+            rank, left = entry // size, entry % size
             right = after[left]
-            if rank_of(symbols[left] << 32 | symbols[right]) != entry - left:
+            if ranks[symbols[left]].get(symbols[right]) != rank:
                 continue
-            symbol = symbols[left] = merged[entry >> 32]
+            symbol = symbols[left] = merged[rank]
             symbols[right] = -1
             previous, following = before[left], after[right]
             after[left], before[following] = following, left
-            if (rank := rank_of(symbols[previous] << 32 | symbol)) is not None:
-                heappush(queue, rank + previous)
-            if (rank := rank_of(symbol << 32 | symbols[following])) is not None:
-                heappush(queue, rank + left)
+            if (rank := ranks[symbols[previous]].get(symbol)) is not None:
+                heappush(queue, rank * size + previous)
+            if (rank := ranks[symbol].get(symbols[following])) is not None:
+                heappush(queue, rank * size + left)
         return [symbol for symbol in symbols if symbol >= 0]
 
 

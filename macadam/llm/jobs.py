@@ -5,15 +5,11 @@ Each reports on every document. Where an operator's output is bulky, the report
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macadam.llm.batches import map_column
 from macadam.llm.bpe import BytePairTokenizer
 from macadam.llm.decontamination import find_contamination
 from macadam.llm.frames import store
@@ -103,13 +99,12 @@ def report_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document, and decode the ids again."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    encoded = tokenizer.encode(_texts(spark, data_dir)).drop("text")
-    return tokenizer.decode(encoded).select(
+    coded = load_tokenizer(tokenizer_dir).round_trip(_texts(spark, data_dir))
+    return coded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        map_column(F.col("token_ids"), lambda: _digest_ids, "string").alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
     )
 
 
@@ -127,10 +122,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` leaves this remainder. A null id is in no fold."""
     return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")
-
-
-def _digest_ids(lists: pa.ListArray) -> pa.Array:
-    """The SHA-256 of each list as little-endian 32-bit integers."""
-    ids, offsets = lists.flatten().to_numpy().astype("<u4"), lists.offsets.to_numpy()
-    bounds = pairwise((offsets - offsets[0]).tolist())
-    return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in bounds], pa.string())
