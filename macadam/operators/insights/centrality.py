@@ -56,9 +56,10 @@ def approx_betweenness(
     fraction ``total_error``. At worst that takes every pair, and the result is exact.
     """
     cells = CellGraph.by_length(graph)
-    reaches, pairs = materialize(_estimate_reaches(cells)), 1.0
-    routes = cells.vertices.selectExpr("0 AS weight", "array(node_id) AS passed").limit(0)
-    while cells.arc_count or cells.hub_arcs is not None:
+    if graph.routable_edges.isEmpty():
+        return cells.vertices.selectExpr("node_id", "0D AS share_estimate")
+    reaches = materialize(_estimate_reaches(cells))
+    while True:
         routed = route_requests(cells, _sample_pairs(cells, reaches, sources, targets))
         routes = materialize(routed.selectExpr(*_SAMPLE, "slice(path, 2, hops - 1) AS passed"))
         pairs, share_deviation, total_deviation = _deviations(routes)
@@ -90,14 +91,15 @@ def _sample_pairs(cells: CellGraph, reaches: DataFrame, sources: int, targets: i
     That ``weight`` is a decimal, whose sums do not depend on the order of the rows.
     """
     (total,) = reaches.selectExpr("double(sum(cast(reach AS decimal(28, 3))))").first()
-    chosen = reaches.selectExpr(
+    chances = reaches.selectExpr(
         "source",
         f"least({sources} * reach / {total}D, 1) AS source_chance",
         f"least({targets} / reach, 1) AS target_chance",
-    ).where(f"{_luck('source')} <= source_chance")
+    )
+    chosen = materialize(chances.where(f"{_luck('source')} <= source_chance"))
     reached = shortest_distances(cells, chosen).where("hops > 0").selectExpr("source", "node_id AS target")
     return (
-        lookup(reached, materialize(chosen), "source")
+        lookup(reached, chosen, "source")
         .where(f"{_luck('source, target, 0')} <= target_chance")
         .selectExpr("*", "cast(1 / (source_chance * target_chance) AS decimal(28, 3)) AS weight")
     )
