@@ -51,8 +51,10 @@ def store_numbered(frame: DataFrame) -> tuple[DataFrame, str]:
     The numbers are in random order, and the table is bucketed by them: joins on them leave the texts in place.
     """
     spark, name = frame.sparkSession, free_name(frame)
+    # A task that is run again must number its rows alike, in whatever order they reach it.
+    in_fixed_order = frame.withColumn(name, F.xxhash64(F.struct("*").cast("string"))).sortWithinPartitions(name)
     # This hash is one-to-one on 64-bit numbers.
-    numbered = frame.withColumn(name, F.xxhash64(F.monotonically_increasing_id()))
+    numbered = in_fixed_order.withColumn(name, F.xxhash64(F.monotonically_increasing_id()))
     buckets = min(shuffle_tasks(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     with overridden(spark, _FREE_SHUFFLES):
         return materialize_bucketed(numbered, name, buckets, PARQUET_OPTIONS), name
