@@ -10,6 +10,8 @@ core. Files above the setting ``spark.macadam.xmlSplitBytes`` are therefore read
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from macadam.scratch import materialize
 from macadam.sources.files import file_name
 
 _TAGS = "tag array<struct<_k: string, _v: string>>"
-NODE_SCHEMA = f"_id string, _version string, _lat string, _lon string, {_TAGS}"
-WAY_SCHEMA = f"_id string, _version string, nd array<struct<_ref: string>>, {_TAGS}"
+_SCHEMAS = {
+    "node": f"_id string, _version string, _lat string, _lon string, {_TAGS}",
+    "way": f"_id string, _version string, nd array<struct<_ref: string>>, {_TAGS}",
+}
 
 SPLIT_BYTES = 256 << 20
 _PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
@@ -29,43 +33,41 @@ _PIECES = """file_name string, file_no bigint, split bigint, row_no bigint, text
              leads_to array<int>"""
 
 
-def read_osm(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_osm(spark: SparkSession, path: str, kinds: Sequence[str] = ("node", "way")) -> list[DataFrame]:
     """The frames of :func:`read_osm_nodes` and :func:`read_osm_ways`, with one pass over large files for both."""
+    reader = spark.read.format("xml").options(**_PARSER_OPTIONS)
+    scans = [reader.load(path, schema=_SCHEMAS[kind], rowTag=kind) for kind in kinds]
     is_large = F.col("_metadata.file_size") > int(spark.conf.get("spark.macadam.xmlSplitBytes", str(SPLIT_BYTES)))
-    large = spark.read.text(path, lineSep="<").where(is_large)
+    found = [scan.where(~is_large).select("*", file_name(scan)) for scan in scans]
     # A filter on file metadata is applied to the file listing, so nothing is read to answer this.
-    texts = _element_texts(large) if large.rdd.getNumPartitions() else None
-
-    def elements(kind: str, schema: str) -> DataFrame:
-        scan = spark.read.format("xml").options(rowTag=kind, **_PARSER_OPTIONS).schema(schema).load(path)
-        small = scan.where(~is_large).select("*", file_name(scan))
-        if texts is None:
-            return small
-        own = texts.where(F.col("xml").startswith(f"<{kind}"))
-        parsed = own.select("file_name", F.from_xml("xml", schema, _PARSER_OPTIONS).alias("element"))
-        return small.unionByName(parsed.select("file_name", "element.*"), allowMissingColumns=True)
-
-    node = F.col("_id").alias("node_id"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon")
-    way = parse_id("_id").alias("way_id"), F.col("_id").alias("id_text"), F.col("nd._ref").alias("refs")
-    return (
-        elements("node", NODE_SCHEMA).select("file_name", *node, *_revision_and_tags()),
-        elements("way", WAY_SCHEMA).select("file_name", *way, *_revision_and_tags()),
-    )
+    if scans[0].where(is_large).rdd.getNumPartitions():
+        texts = _element_texts(spark.read.text(path, lineSep="<").where(is_large))
+        found = [small.unionByName(_parse(texts, kind), True) for small, kind in zip(found, kinds, strict=True)]
+    return [elements.select("file_name", *_columns(kind)) for elements, kind in zip(found, kinds, strict=True)]
 
 
 def read_osm_nodes(spark: SparkSession, path: str) -> DataFrame:
     """A raw node row ``(file_name, node_id, lat, lon, revision, tags)`` per ``<node>`` in a file or folder."""
-    return read_osm(spark, path)[0]
+    return read_osm(spark, path, ["node"])[0]
 
 
 def read_osm_ways(spark: SparkSession, path: str) -> DataFrame:
     """A raw way row ``(file_name, way_id, id_text, refs, revision, tags)`` per ``<way>``, lists in document order."""
-    return read_osm(spark, path)[1]
+    return read_osm(spark, path, ["way"])[0]
 
 
-def _revision_and_tags() -> tuple[Column, Column]:
+def _columns(kind: str) -> list[Column]:
+    if kind == "node":
+        own = F.col("_id").alias("node_id"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon")
+    else:
+        own = parse_id("_id").alias("way_id"), F.col("_id").alias("id_text"), F.col("nd._ref").alias("refs")
     tags = F.col("tag").cast("array<struct<k: string, v: string>>").alias("tags")
-    return F.col("_version").try_cast("int").alias("revision"), tags
+    return [*own, F.col("_version").try_cast("int").alias("revision"), tags]
+
+
+def _parse(texts: DataFrame, kind: str) -> DataFrame:
+    element = F.from_xml("xml", _SCHEMAS[kind], _PARSER_OPTIONS).alias("element")
+    return texts.where(F.col("xml").startswith(f"<{kind}")).select("*", element).select("file_name", "element.*")
 
 
 def _element_texts(scan: DataFrame) -> DataFrame:
