@@ -22,7 +22,8 @@ def test_prior_and_classes_of_a_mixture(spark, prior):
 
     def drawn(good: np.ndarray):
         points = rng.normal(size=(len(good), 3)) + np.outer(good, [4, 3, 0])
-        return spark.createDataFrame(zip(points.tolist(), good.tolist(), strict=True), "features array<float>, good int")
+        rows = zip(points.tolist(), good.tolist(), strict=True)
+        return spark.createDataFrame(rows, "features array<float>, good int")
 
     positives, unlabelled, fresh = (drawn(rng.binomial(1, share, 3_000)) for share in (1, prior, prior))
     model = QualityModel.fit(positives, unlabelled)
