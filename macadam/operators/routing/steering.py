@@ -1,4 +1,4 @@
-"""How far each search looks. These choices decide how long the searches take, never what they find."""
+"""How far and where each search looks. These choices decide how long the searches take, never what they find."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macadam.operators.routing.aiming import Aim
 from macadam.operators.routing.cells import CellGraph
 from macadam.operators.routing.steps import (
     IS_GOAL,
@@ -31,6 +32,8 @@ _MANY_CROSSINGS_PER_SLOT = 16
 # Default for the setting `spark.macadam.floodArcs`: how many arcs per task slot searches without a
 # bound may sweep before it pays to rule out their unreachable goals.
 _FLOOD_ARCS = 25_000_000
+# Default for the setting `spark.macadam.aimArcs`: the same, before it pays to aim them at their goals.
+_AIM_ARCS = 5_000_000
 
 
 class Steering:
@@ -40,20 +43,26 @@ class Steering:
         spark = graph.cells.sparkSession
         self.graph, self.slots = graph, task_slots(spark)
         self.flood_budget = self.slots * float(spark.conf.get("spark.macadam.floodArcs", str(_FLOOD_ARCS)))
+        self.aimless_budget = self.slots * float(spark.conf.get("spark.macadam.aimArcs", str(_AIM_ARCS)))
+        self.aim: Aim | None = None
 
     def __call__(self, state: SearchState, step: int) -> DataFrame:
         if state.pending and step < _GUESSING_STEPS:
             return state.rows
-        # Ruling goals out costs one search of the whole graph, so it cannot pay for a single search.
-        if state.floods and state.running > 1:
-            self.flood_budget -= state.floods * self.graph.arc_count / max(self.graph.cell_count, 1)
+        rows, cell_arcs = state.rows, self.graph.arc_count / max(self.graph.cell_count, 1)
+        # Ruling goals out and taking aim each read the whole graph, so neither can pay for a single search.
+        if state.running > 1:
+            self.flood_budget -= state.floods * cell_arcs
+            self.aimless_budget -= (state.crossings if state.missed else state.floods) * cell_arcs
         if self.flood_budget < 0:
-            self.flood_budget = math.inf
-            return _review(materialize(_without_hopeless_goals(self.graph, state.rows)))
+            self.flood_budget, rows = math.inf, materialize(_without_hopeless_goals(self.graph, rows))
         is_busy = state.crossings > _MANY_CROSSINGS_PER_SLOT * self.slots
-        if is_busy or not state.pending or (step - _GUESSING_STEPS) % _REVIEW_INTERVAL == 0:
-            return _review(state.rows)
-        return state.rows
+        if is_busy and self.aimless_budget < 0:
+            self.aimless_budget, self.aim = math.inf, Aim.at(self.graph, rows.where("max_cost >= 0"))
+        if is_busy and self.aim:
+            return materialize(self.aim.hold_back(_review(rows)))
+        is_due = not state.pending or (step - _GUESSING_STEPS) % _REVIEW_INTERVAL == 0
+        return _review(rows) if is_busy or is_due or rows is not state.rows else rows
 
 
 def outlook(goals: DataFrame, goal_cost: str, *more: str) -> DataFrame:

@@ -19,6 +19,8 @@ A search is named by ``(source, scenario)``. Its state has a row per vertex, wit
 ``reach``, ``goal_cell``
     The cost beyond which the search does not look, and the cell of its goals if they share one.
 
+Steering may hold a pending entry back for one step, by marking it as ``waiting`` instead.
+
 A step rewrites the starts and goals of unfinished searches, and the other rows only in regions that get
 an offer. The rest wait on a :class:`Shelf`.
 """
@@ -51,6 +53,9 @@ IS_MISSED = "cost IS NULL AND reach < max_cost"
 _IS_UNFINISHED = f"pending OR {IS_MISSED}"
 _IS_WAYPOINT = "max_cost IS NULL AND pred IS NOT NULL"
 
+# Among equal labels a new offer wins, as it knows the newer route. Only a settled one needs no visit.
+_OFFERED, _WAITING, _SETTLED = range(3)
+
 # Finished searches are set aside rather than carried along once they are the majority, and this many.
 _RETIRE_FROM_SEARCHES = 256
 
@@ -137,15 +142,18 @@ def settle(
         if step == max_steps:
             raise NotConvergedError(f"The search is unfinished after {max_steps} steps")
         _log.info("Step %d: about %d searches have %d cells to cross", step, state.running, state.crossings)
-        live = steer(state, step) if steer else state.rows
+        stored = state.rows
+        live = steer(state, step) if steer else stored
         if state.searches - state.running >= max(state.running, _RETIRE_FROM_SEARCHES):
-            running = materialize(state.rows.where(_IS_UNFINISHED).select(*SEARCH).distinct())
-            retired.append(replace(state, rows=lookup(state.rows, running, SEARCH, "left_anti")))
-            live = lookup(live, running, SEARCH, "left_semi")
-            state = _advance(graph, replace(state, rows=live, searches=state.running), shelf)
+            running = materialize(stored.where(_IS_UNFINISHED).select(*SEARCH).distinct())
+            retired.append(replace(state, rows=lookup(stored, running, SEARCH, "left_anti")))
+            unfinished = lookup(live, running, SEARCH, "left_semi")
+            state = _advance(graph, replace(state, rows=unfinished, searches=state.running), shelf)
         else:
-            spent, state = state.rows, _advance(graph, replace(state, rows=live), shelf)
-            discard(spent)
+            state = _advance(graph, replace(state, rows=live), shelf)
+            discard(stored)
+        if live is not stored:
+            discard(live)
         step += 1
     parts = [*retired, state]
     return replace(
@@ -179,7 +187,13 @@ def path_type(graph: CellGraph) -> str:
 
 
 def _advance(graph: CellGraph, state: SearchState, shelf: Shelf) -> SearchState:
-    rows, offers = state.rows, cross_cells(graph, state.rows, state.searches)
+    rows = state.rows.drop("waiting")
+    offers = cross_cells(graph, rows, state.searches).selectExpr(
+        "* EXCEPT (path, leg)", "concat(path, leg) AS path", f"{_OFFERED} AS standing"
+    )
+    if "waiting" in state.rows.columns:
+        waiting = state.rows.where("waiting").selectExpr("* EXCEPT (waiting)", f"{_WAITING} AS standing")
+        offers = offers.unionByName(waiting)
     # A search that has missed a goal will start again from all its entries, so those must stay at hand.
     if graph.has_regions and not state.missed:
         offers, seen = materialize_observed(offers, regions=f"collect_set({region()})")
@@ -215,18 +229,18 @@ def _leave_hubs(hub_arcs: DataFrame, visitors: DataFrame) -> DataFrame:
 
 
 def _keep_best(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    """Merge offers into the state. Among equal labels the offer wins, as it knows the newer route."""
+    """Merge offers into the state. Their ``standing`` decides among equal labels."""
     vertex = (*SEARCH, "node", "cell")
 
-    def candidates(side: DataFrame, held: bool, path: str) -> DataFrame:
-        label = f"if(cost IS NULL, NULL, struct(cost, hops, pred, {held} AS held, entry, via, {path} AS path))"
+    def candidates(side: DataFrame, standing: int | str) -> DataFrame:
+        label = f"if(cost IS NULL, NULL, struct(cost, hops, pred, {standing} AS standing, entry, via, path))"
         return side.selectExpr(*vertex, "reach", "goal_cell", "max_cost", f"{label} AS label")
 
     merged = ("min(label) AS best", "min(max_cost) AS max_cost", "min(reach) AS reach", "max(goal_cell) AS goal_cell")
-    is_pending = "(best.entry AND NOT best.held) <=> true"
+    is_pending = f"(best.entry AND best.standing != {_SETTLED}) <=> true"
     return (
-        candidates(rows, held=True, path="path")
-        .unionByName(candidates(offers, held=False, path="concat(path, leg)"))
+        candidates(rows, _SETTLED)
+        .unionByName(candidates(offers, "standing"))
         .groupBy(*vertex)
         .agg(*map(F.expr, merged))
         .selectExpr(

@@ -8,15 +8,23 @@ from itertools import accumulate, pairwise, product
 import pytest
 
 from macadam import CellGraph, NotConvergedError, route_requests, shortest_distances
-from macadam.operators.routing import cells, funnels, search, steering, steps
+from macadam.operators.routing import aiming, cells, funnels, search, steering, steps
 from macadam.operators.routing.cells import NO_CELL
 from tests.support import brute_force as slow
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.maps import frame
 
+GRID = 10_000
+
+
+def position_of(node: int) -> tuple[float | None, float | None]:
+    """Ids from ``GRID`` on lie in rows of a hundred, across the 180th meridian. The others have no position."""
+    row, column = divmod(node - GRID, 100)
+    return (row / 1e3, (359.99 + column / 1e3) % 360 - 180) if node >= GRID else (None, None)
+
 
 def cell_graph(spark, arcs, cell_of, weight_type="bigint") -> CellGraph:
-    vertices = [(end, None, None, cell_of(end)) for end in ends_of(arcs)]
+    vertices = [(end, *position_of(end), cell_of(end)) for end in ends_of(arcs)]
     return CellGraph.build(
         frame(spark, "node_id bigint, lat double, lon double, cell int", vertices),
         frame(spark, f"src bigint, dst bigint, weight {weight_type}", arcs),
@@ -154,6 +162,47 @@ def test_searches_for_one_target_share_a_funnel_and_keep_their_ties(spark, monke
     assert funnelled[0].count() > 40
 
 
+@pytest.mark.parametrize("weights", ["integer", "scenario"])
+def test_aimed_searches_keep_their_ties_and_find_the_way_round_a_wall(spark, monkeypatch, weights):
+    session, held_back, hold_back = spark.newSession(), [], aiming.Aim.hold_back
+    session.conf.set("spark.macadam.aimArcs", "0")
+
+    def counted(aim, rows):
+        judged = hold_back(aim, rows)
+        if not any(held_back):
+            held_back.append(judged.where("waiting").count())
+        return judged
+
+    monkeypatch.setattr(aiming.Aim, "hold_back", counted)
+    monkeypatch.setattr(steering, "_MANY_CROSSINGS_PER_SLOT", 0)
+    monkeypatch.setattr(cells, "CELLS_PER_REGION", 2 if weights == "integer" else 64)
+    dice, nodes = random.Random(7), [GRID + 100 * row + column for row in range(12) for column in range(16)]
+    streets = [(a, b) for a, b in product(nodes, nodes) if b - a == 100 or b - a == 1 and (a % 100 != 6 or a < 10_100)]
+    arcs = [(*ends, dice.choice([1, 1, 1, 2])) for street in streets for ends in (street, street[::-1])]
+    pairs = [(source, dice.choice(nodes)) for source in nodes + nodes[::5]]
+
+    def cell_of(node: int) -> int:
+        return NO_CELL if node == GRID + 505 else (node - GRID) // 600 * 4 + node % 100 // 4
+
+    assert_routes_are_best_by(weights, session, arcs, cell_of, pairs)
+    assert any(held_back)
+
+
+def test_an_entry_goes_on_waits_or_is_dropped_by_its_prospect(spark):
+    street = [(GRID + n, GRID + n + 1, 10) for n in range(30)]
+    graph = cell_graph(spark, street, lambda node: node % 2)
+    aim = aiming.Aim.at(graph, frame(spark, "source long, scenario long, node long", [(0, 0, GRID + 30)]))
+    entries = [(0, 0, GRID + n, cost, 300, True, True) for n, cost in [(0, 0), (20, 100), (10, 100), (9, 100)]]
+    columns = "source long, scenario long, node long, cost long, reach long, entry boolean, pending boolean"
+    judged = aim.hold_back(frame(spark, columns, entries)).selectExpr(f"node - {GRID}", "pending", "waiting")
+    assert_same_rows(rows_of(judged), [(0, True, False), (20, True, False), (10, False, True), (9, False, False)])
+
+
+def test_a_free_arc_between_distant_vertices_leaves_nothing_to_aim_by(spark):
+    graph = cell_graph(spark, [(GRID, GRID + 1, 10), (GRID + 1, GRID + 50, 0)], lambda node: node % 2)
+    assert aiming.Aim.at(graph, frame(spark, "source long, scenario long, node long", [(0, 0, GRID + 50)])) is None
+
+
 def test_a_step_writes_only_the_regions_that_get_offers(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELLS_PER_REGION", 1)
     states = spy_on(monkeypatch, steps, "_advance")
