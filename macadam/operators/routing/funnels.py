@@ -22,12 +22,12 @@ FUNNEL_SEARCHES = 1_000
 _FUNNELS = 16
 
 
-def find_targets(graph: CellGraph, goals: DataFrame, count: int, paths: bool, max_steps: int) -> DataFrame:
-    """:func:`find_goals` for at most ``count`` goals whose searches start at their ``source`` in ``source_cell``."""
+def find_targets(graph: CellGraph, goals: DataFrame, searches: int, paths: bool, max_steps: int) -> DataFrame:
+    """:func:`find_goals` for about so many ``searches``, which start at their ``source`` in ``source_cell``."""
     least = int(goals.sparkSession.conf.get("spark.macadam.funnelSearches", str(FUNNEL_SEARCHES)))
     lone = goals.groupBy(*SEARCH).agg(F.expr("if(min(node) = max(node), min(node), NULL) AS node")).dropna()
     shared = lone.groupBy("scenario", "node").count().where(f"count >= {least}")
-    targets = shared.orderBy(F.desc("count"), "scenario", "node").take(_FUNNELS) if count >= least else []
+    targets = shared.orderBy(F.desc("count"), "scenario", "node").take(_FUNNELS) if searches >= least else []
     if not targets:
         return find_goals(graph, _starts(goals), goals, paths=paths, max_steps=max_steps)
 

@@ -13,7 +13,7 @@ from macadam.operators.routing.funnels import find_targets
 from macadam.operators.routing.search import sweep
 from macadam.operators.routing.steps import MAX_STEPS, SEARCH
 from macadam.operators.skew import lookup
-from macadam.scratch import materialize_counted
+from macadam.scratch import materialize_observed
 
 OK, UNREACHABLE, UNKNOWN_SOURCE, UNKNOWN_TARGET = "ok", "unreachable", "unknown_source", "unknown_target"
 
@@ -62,15 +62,17 @@ def route_requests(
         _scenario(requests),
         f"coalesce({max_cost}, {graph.cost_limit()}) AS max_cost",
     )
-    asked, count = materialize_counted(
+    both_known = "source_known AND target_known"
+    asked, seen = materialize_observed(
         check_endpoints(asked, graph.vertices, "cell", "lat", "lon")
         .withColumn("guess", likely_mm * graph.cost_per_mm)
-        .drop(*_SOURCE_POSITION, *_TARGET_POSITION)
+        .drop(*_SOURCE_POSITION, *_TARGET_POSITION),
+        searches=f"approx_count_distinct(if({both_known}, xxhash64(source, scenario), NULL))",
     )
-    goals = asked.where("source_known AND target_known").selectExpr(
+    goals = asked.where(both_known).selectExpr(
         *SEARCH, "source_cell", "target AS node", "target_cell AS cell", "max_cost", "guess"
     )
-    found = find_targets(graph, goals, count, paths, max_steps)
+    found = find_targets(graph, goals, seen["searches"], paths, max_steps)
     stops = ", path.node AS path, path.cost AS path_costs" if paths else ""
     answers = found.selectExpr(*SEARCH, "node AS target", f"struct(cost, int(hops) AS hops{stops}) AS answer")
     return (
