@@ -32,8 +32,9 @@ _MANY_CROSSINGS_PER_SLOT = 16
 # Default for the setting `spark.macadam.floodArcs`: how many arcs per task slot searches without a
 # bound may sweep before it pays to rule out their unreachable goals.
 _FLOOD_ARCS = 25_000_000
-# Default for the setting `spark.macadam.aimArcs`: the same, before it pays to aim them at their goals.
-_AIM_ARCS = 5_000_000
+# Default for the setting `spark.macadam.aimArcs`: the same, before they are aimed at their goals. It is
+# high because aiming adds a write to every step, which only long searches can repay.
+_AIM_ARCS = 100_000_000
 
 
 class Steering:
