@@ -7,6 +7,10 @@ of that length can be missed, while only about two k-grams in seven take part in
 The documents' fingerprints are joined with the benchmark's. Each hit is extended from its k-gram to
 the whole windows that chose it, those are compared with the benchmark word for word, and the ones that
 match grow into maximal spans.
+
+Thousands of items may begin with the same instruction, and any number of documents may quote it. So a match
+never names items, only the *family* of its window: the set of items that have it. Items are listed once
+for each different mix of families, however often and wherever its windows occur.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ WINDOW_WORDS = 10
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The bitmap of the benchmark's fingerprints has at most this many 64-bit slots, which is 16 MB.
 _MAX_BITMAP_SLOTS = 1 << 21
+# A 128-bit name for a set of distinct items, which tasks can sum up in parts.
+_FAMILY = "struct(bit_xor(xxhash64(1, item_id)) AS high, bit_xor(xxhash64(2, item_id)) AS low) AS family"
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -55,12 +61,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     texts = documents.select(digest.alias("key"), text_or_empty("text").alias("text"))
     fingerprints = _winnow_documents(texts, lengths, _bitmap(item_windows))
     hits = having_key_in(fingerprints, item_windows, "fingerprint", "length")
-    matches = lookup(_extend(hits), item_windows.select("window", "item_id").distinct(), "window")
-    matches = store(matches.selectExpr("key", "item_id", "start", "start + length AS stop").distinct())
-    discard(item_windows)
+    owners = item_windows.select("window", "item_id").distinct()
+    families = store(owners.groupBy("window").agg(F.expr(_FAMILY)))
+    matches = lookup(_extend(hits), families, "window")
+    matches = store(matches.selectExpr("key", "family", "start", "start + length AS stop").distinct())
 
-    listed = matches.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    listed = _list_items(matches, families, owners)
     found = store(merge_spans(matches, "key").withColumnRenamed("spans", "hit_spans").join(listed, "key"))
+    discard(item_windows, families, matches)
     spans = F.coalesce("hit_spans", F.array())
     return with_results(documents.withColumn("n_words", _count_words()), digest, found).withColumns(
         {
@@ -72,6 +80,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     )
 
 
+def _list_items(matches: DataFrame, families: DataFrame, owners: DataFrame) -> DataFrame:
+    """``(key, item_ids)``: the items of all the families that each text has matched."""
+    examples = families.groupBy("family").agg(F.min("window").alias("window"))
+    members = lookup(owners, examples, "window").drop("window")
+    texts = (
+        matches.groupBy("key")
+        .agg(F.sort_array(F.collect_set("family")).alias("families"))
+        .withColumn("mix", F.expr("unhex(sha2(string(families), 256))"))
+    )
+    mixes = texts.select("mix", "families").distinct().select("mix", F.explode("families").alias("family"))
+    listed = lookup(mixes, members, "family").groupBy("mix").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+    return lookup(texts.select("key", "mix"), listed, "mix").drop("mix")
+
+
 def _count_words() -> Column:
     return F.regexp_count(text_or_empty("text"), F.lit(_WORD)).cast("bigint")
 

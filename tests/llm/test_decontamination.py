@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from macadam.llm import decontamination
 from macadam.llm.decontamination import find_contamination
+from macadam.llm.frames import store
 from macadam.llm.jobs import report_contamination
 from macadam.llm.statements import CONTAMINATION
 from tests.llm.corpora import ODD_TEXTS, assert_equals_statement, assert_rows_kept, documents, prose
@@ -58,6 +60,23 @@ def test_ties_between_equal_grams_miss_nothing(spark, size):
     assert any(row.contaminated for row in check(spark, list(enumerate(texts[8:])), list(enumerate(texts[:8])), size))
 
 
+def test_an_instruction_that_many_items_share_is_not_paired_with_each(spark, monkeypatch):
+    stored_rows = []
+
+    def counting_store(frame):
+        stored = store(frame)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(decontamination, "store", counting_store)
+    instruction = prose(1, 20)
+    items = [(number, f"{instruction} {prose(number, 5)}") for number in range(100, 400)] + [(7, prose(7, 12))]
+    texts = [f"{instruction} quoted by {number} " * 3 for number in range(60)]
+    result = check(spark, list(enumerate([*texts, items[0][1], prose(7, 12), f"{instruction} {prose(7, 12)}"])), items)
+    assert {len(row.item_ids) for row in result} == {1, 300, 301}
+    assert max(stored_rows) <= sum(len(words_of(text)) for _, text in items)
+
+
 def test_empty_tables(spark):
     assert check(spark, [], [(1, "some item")]) == []
     assert not check(spark, [(1, "some text")], [])[0].contaminated
