@@ -81,13 +81,25 @@ class BytePairTokenizer:
             special_ids=special_ids,
         )
 
-    def encode(self, documents: DataFrame) -> DataFrame:
+    def encode(self, documents: DataFrame, verify: bool = False) -> DataFrame:
         """Add or replace ``token_ids``, the ids of each row's whole ``text``. Nothing is added, cut or padded.
 
         A null or empty text has no ids. Rows are encoded one by one, so repeated rows and empty tables stay so.
+        With ``verify`` the ids are also decoded again, and the job fails unless they give back every text.
         """
-        ids = map_column(text_or_empty("text"), lambda: _Encoder(self).encode, "array<int>")
-        return documents.withColumn("token_ids", ids)
+
+        def start_task() -> Callable[[pa.Array], pa.ListArray]:
+            encoder, decoder = _Encoder(self), _Decoder(self)
+
+            def encode_slice(texts: pa.Array) -> pa.ListArray:
+                ids = encoder.encode(texts)
+                if verify and not decoder.decode(ids).cast(texts.type).equals(texts):
+                    raise ValueError("The tokenizer does not decode its own ids to the text that they came from")
+                return ids
+
+            return encode_slice
+
+        return documents.withColumn("token_ids", map_column(text_or_empty("text"), start_task, "array<int>"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add or replace ``decoded_text``, the vocabulary strings of each row's ``token_ids`` end to end.

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import struct
+from dataclasses import replace
 
 import pytest
 
@@ -40,6 +41,15 @@ def test_decoding_broken_ids(spark, tokenizer, library_tokenizer):
         assert text == library_tokenizer.decode(usable, skip_special_tokens=False)
 
 
+def test_verifying_accepts_odd_texts_and_catches_a_damaged_vocabulary(spark, tokenizer):
+    texts = documents(spark, list(enumerate([*ODD_TEXTS, *PIECES, prose(1, 400_000)])))
+    assert tokenizer.encode(texts, verify=True).collect() == tokenizer.encode(texts).collect()
+    # Made up for the test: a vocabulary whose strings have all slipped by one id.
+    damaged = replace(tokenizer, tokens=[b"", *tokenizer.tokens])
+    with pytest.raises(Exception, match="does not decode its own ids"):
+        damaged.encode(texts, verify=True).collect()
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairTokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
