@@ -57,8 +57,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
-    return load_tokenizer().encode(docs).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Add or replace ``token_ids`` and ``n_tokens``. A null or empty text has no tokens.
+
+    All ids are decoded again, and the stage fails rather than hand on any that do not give back their text.
+    """
+    return load_tokenizer().encode(docs, verify=True).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
