@@ -26,6 +26,26 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_
     return (batch[rows] for batch in batches for rows in slices(batch.column(column), size))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows regrouped into blocks of about ``size`` bytes of one text column, however they were batched.
+
+    Every text counts one byte more than it has, so that empty ones fill a block too. No text is cut.
+    """
+    waiting, room = [], size
+    for batch in batches:
+        ends = np.cumulative_sum(np.diff(flat_bytes(batch.column(column))[1]) + 1, include_initial=True)
+        start = 0
+        while (stop := int(np.searchsorted(ends, ends[start] + room))) <= len(batch):
+            yield pa.concat_batches([*waiting, batch[start:stop]])
+            waiting, room, start = [], size, stop
+        if start < len(batch):
+            # A copy, as a slice would keep its whole batch in memory.
+            waiting.append(batch.take(np.arange(start, len(batch))))
+            room -= ends[-1] - ends[start]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_column(column: Column, start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Column:
     """Map slices of a column by the function that ``start_task`` makes once in each task."""
 

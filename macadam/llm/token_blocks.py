@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from macadam.kernels.arrays import as_lists
-from macadam.llm.batches import in_slices, run_starts
+from macadam.llm.batches import in_blocks, run_starts
 from macadam.llm.frames import store, text_or_empty
 from macadam.llm.shards import group_keys, pack, pack_sorted, unpack, unpack_sorted
 from macadam.llm.words import MULTIPLIER, NON_SPACE, hash_vocabulary, split_words
@@ -66,11 +66,13 @@ class TokenBlock:
 
 def tokenize(documents: DataFrame, keep: Sequence[str], block_bytes: int) -> DataFrame:
     """Store one row per block of about so many bytes of ``text``, with the columns to ``keep`` as its ``rows``."""
+    if block_bytes < 1:
+        raise ValueError("A block holds at least one byte")
     texts = documents.select(F.struct(*keep).alias("row"), text_or_empty("text").alias("text"))
     schema = StructType.fromDDL("n_tokens bigint, n_words bigint, vocabulary binary, tokens binary")
 
     def make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", block_bytes):
+        for batch in in_blocks(batches, "text", block_bytes):
             words, offsets = split_words(batch.column("text"), NON_SPACE)
             hashes, positions = hash_vocabulary(words)
             vocabulary, ranks = group_keys(np.append(hashes, np.array([START, END], np.uint64)))

@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
+
+from macadam.llm.batches import in_blocks
 from macadam.llm.frames import store_numbered
 
 
+@pytest.mark.parametrize("batch_rows", [1, 4, 7, 1_000])
+def test_blocks_are_filled_alike_from_batches_of_any_size(batch_rows):
+    blocks = [["é1"] * 5, ["a", "b" * 500], ["c" * 19], [""] * 19 + [None], ["end"]]
+    table = pa.table({"text": [text for block in blocks for text in block]})
+    batches = table.to_batches(batch_rows)
+    assert [block["text"].to_pylist() for block in in_blocks([batches[0][:0], *batches], "text", 20)] == blocks
+    assert list(in_blocks([], "text", 20)) == []
+
+
 def test_rows_are_numbered_alike_in_whatever_order_they_arrive(spark):
     def numbered(*bounds: int) -> list:
         rows = spark.range(*bounds, numPartitions=1).selectExpr("id % 7 AS value", "map(1, id % 2) AS details")
