@@ -6,11 +6,12 @@ same name, and working columns take names that the input does not use.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macadam.functions.columns import ColumnOrName
@@ -34,6 +35,16 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame, options=PARQUET_OPTIONS)
 
 
+def write_summary(spark: SparkSession, summary: dict, path: str) -> None:
+    """Write a model's few numbers and words as JSON to a new folder, on any file system that Spark can reach."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(summary)).alias("value")).write.text(path)
+
+
+def read_summary(spark: SparkSession, path: str) -> dict:
+    """Read what :func:`write_summary` wrote."""
+    return json.loads(spark.read.text(path).first().value)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -11,7 +11,6 @@ block's n-grams, and evaluates the recursion of :mod:`macadam.llm.discounting` f
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -27,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from macadam.kernels.arrays import with_columns
 from macadam.llm.discounting import Discounts, count_spectrum, log_backoff
-from macadam.llm.frames import PARQUET_OPTIONS, store, union_all
+from macadam.llm.frames import PARQUET_OPTIONS, read_summary, store, union_all, write_summary
 from macadam.llm.shards import (
     PACKETS,
     as_records,
@@ -147,13 +146,13 @@ class KatzModel:
         """Write the model to a new folder."""
         for order, table in enumerate(self.tables, 1):
             table.write.options(**PARQUET_OPTIONS).parquet(f"{path}/grams/order={order}")
-        summary = json.dumps({"shards": self.shards, "discounts": asdict(self.discounts)})
-        self.tables[0].sparkSession.range(1, numPartitions=1).select(F.lit(summary)).write.text(f"{path}/summary")
+        summary = {"shards": self.shards, "discounts": asdict(self.discounts)}
+        write_summary(self.tables[0].sparkSession, summary, f"{path}/summary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
         """Read what :meth:`save` wrote."""
-        summary = json.loads(spark.read.text(f"{path}/summary").first().value)
+        summary = read_summary(spark, f"{path}/summary")
         folders = [f"{path}/grams/order={order}" for order in range(1, len(summary["shards"]) + 1)]
         tables = [spark.read.schema(_TABLE).parquet(folder) for folder in folders]
         return cls(tables, summary["shards"], Discounts(**summary["discounts"]))

@@ -22,10 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macadam.llm.frames import store
+from macadam.llm.frames import read_summary, store, write_summary
 from macadam.scratch import discard
 
 # One pass tries each of these step lengths with each of these weights on the risk's second term.
@@ -70,6 +70,7 @@ class QualityModel:
         rows = store(trusted.unionByName(unlabelled.selectExpr("features", "false AS trusted")).dropna())
         kinds, width = rows.selectExpr("count(DISTINCT trusted)", "max(size(features)) + 1").first()
         if kinds < 2:
+            discard(rows)
             return cls((), prior or 0.5)
         (start,) = _evaluate(rows, np.zeros((1, width)))
         # At zero weights every slope is 1/4, so the curvature is a quarter of the features' second moments.
@@ -92,6 +93,16 @@ class QualityModel:
         score = F.when(F.col("features").isNotNull(), chance).otherwise(0.0)
         return described.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON to a new folder."""
+        write_summary(spark, vars(self), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Read what :meth:`save` wrote."""
+        summary = read_summary(spark, path)
+        return cls(tuple(summary["weights"]), summary["prior"])
+
 
 class _Means(NamedTuple):
     """A set's mean score, and the mean outer product of its features weighted by the score's slope."""

@@ -15,12 +15,12 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macadam.llm.batches import as_python, map_column
 from macadam.llm.folding import Folder
-from macadam.llm.frames import text_or_empty, with_fields
+from macadam.llm.frames import read_summary, text_or_empty, with_fields, write_summary
 
 STEM_MARK = "*"
 
@@ -60,6 +60,15 @@ class Lexicon:
         score = F.col("density") / (F.col("density") + self.threshold)
         return measured.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lexicon as JSON to a new folder, so that it can be reviewed and applied to later crawls."""
+        write_summary(spark, vars(self) | {"weights": dict(self.weights)}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Lexicon:
+        """Read what :meth:`save` wrote."""
+        return cls(**read_summary(spark, path))
+
 
 class Match(NamedTuple):
     """A term in a folded text. Its span includes the space before it and, unless it is a stem, the one after."""

@@ -56,3 +56,9 @@ def test_held_out_accuracy(spark, labelled_dir):
     scored = score_quality(spark, labelled_dir).join(read_table(spark, labelled_dir, "labels"), "doc_id")
     recall = dict(scored.where("held_out").groupBy("quality").avg("predicted").collect())
     assert recall[1] > 0.98 and recall[0] < 0.05
+
+
+def test_a_saved_model_loads_unchanged(spark, tmp_path):
+    for name, model in {"fitted": QualityModel((1 / 3, -2e-17, 5.0), 0.6), "blank": QualityModel((), 0.5)}.items():
+        model.save(spark, str(tmp_path / name))
+        assert QualityModel.load(spark, str(tmp_path / name)) == model

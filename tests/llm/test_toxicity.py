@@ -63,6 +63,12 @@ def test_nothing_to_learn_from(spark):
     assert LEXICON.score(documents(spark, [])).collect() == []
 
 
+def test_a_saved_lexicon_loads_unchanged(spark, tmp_path):
+    lexicon = Lexicon(WEIGHTS | {'"crétin"\n': 1 / 3}, ["trash can"], threshold=0.02, smoothing_words=7)
+    lexicon.save(spark, str(tmp_path / "lexicon"))
+    assert Lexicon.load(spark, str(tmp_path / "lexicon")) == lexicon
+
+
 def test_held_out_accuracy(spark, labelled_dir):
     scored = score_toxicity(spark, labelled_dir).join(read_table(spark, labelled_dir, "labels"), "doc_id")
     counted = scored.where("held_out").selectExpr("sum(toxic * predicted)", "sum(toxic)", "sum(predicted)")
