@@ -15,6 +15,7 @@ from macadam.kernels.cell_search import label_cell
 from macadam.operators.routing.cells import CellGraph
 from macadam.operators.routing.steering import Steering, outlook
 from macadam.operators.routing.steps import (
+    IS_ABRIDGED,
     IS_FOUND,
     MAX_STEPS,
     SEARCH,
@@ -26,7 +27,8 @@ from macadam.operators.routing.steps import (
     settle,
     with_fixed_reach,
 )
-from macadam.operators.skew import lookup
+from macadam.operators.skew import having_key_in, lookup
+from macadam.scratch import discard, materialize_counted
 
 
 def find_goals(
@@ -78,6 +80,7 @@ def _trace_paths(graph: CellGraph, settled: SearchState, goals: DataFrame) -> Da
     their cells, once however many routes share them.
     """
     entries = settled.rows.where("entry").select(*SEARCH, "node", "cell", "cost", "hops", "pred")
+    goals = _with_whole_via(settled, goals)
     leg_ends = "slice(concat(via, array(node)), 2, size(via))"
     legs = (
         goals.selectExpr(*SEARCH, "struct(node, cost, hops) AS goal", "via", f"{leg_ends} AS leg_end")
@@ -105,3 +108,19 @@ def _trace_paths(graph: CellGraph, settled: SearchState, goals: DataFrame) -> Da
         .agg(F.expr("flatten(sort_array(collect_list(struct(leg_no, leg))).leg) AS path"))
         .selectExpr(*SEARCH, "goal.*", "if(size(path) = goal.hops, path, raise_error('A route lacks a leg')) AS path")
     )
+
+
+def _with_whole_via(settled: SearchState, goals: DataFrame) -> DataFrame:
+    """Follow the ``via`` of each goal back through those of earlier entries, until it begins at a start."""
+    key, abridged = [*SEARCH, "resumes_at"], settled.abridged
+    entries = settled.rows.where("entry").selectExpr(*SEARCH, "node AS resumes_at", "via AS earlier")
+    longer = "concat(coalesce(earlier, raise_error('A route lacks an entry')), slice(via, 2, size(via)))"
+    while abridged:
+        asking = goals.withColumn("resumes_at", F.expr(f"if({IS_ABRIDGED}, via[1], NULL)"))
+        extended = lookup(asking, having_key_in(entries, asking, *key), key, "left").selectExpr(
+            *SEARCH, "node", "cost", "hops", f"if(resumes_at IS NULL, via, {longer}) AS via"
+        )
+        extended, abridged = materialize_counted(extended, IS_ABRIDGED)
+        discard(goals)
+        goals = extended
+    return goals

@@ -13,7 +13,8 @@ A search is named by ``(source, scenario)``. Its state has a row per vertex, wit
 ``via``, ``path``
     If routes are wanted, the entries and the ``(node, cost)`` stops before this vertex. Only starts,
     goals and pending entries keep their stops. Those of a long route are not carried along at all, but
-    traced from ``via`` when the search is over.
+    traced from ``via`` when the search is over. ``via`` holds only the latest entries: where it begins with a
+    null, the earlier ones are in the ``via`` of the entry after that null. So no row grows with its route.
 ``max_cost``
     Set on goals only: the cost up to which the goal is wanted.
 ``reach``, ``goal_cell``
@@ -46,10 +47,13 @@ _log = logging.getLogger(__name__)
 
 SEARCH = ["source", "scenario"]
 MAX_STEPS = 10_000
+# A ``via`` starts afresh once it is this long. Tracing takes one join for each time that a route's did.
+VIA_ENTRIES = 16
 
 IS_GOAL = "max_cost IS NOT NULL"
 IS_FOUND = "cost <= max_cost"
 IS_MISSED = "cost IS NULL AND reach < max_cost"
+IS_ABRIDGED = "size(via) > 0 AND get(via, 0) IS NULL"
 _IS_UNFINISHED = f"pending OR {IS_MISSED}"
 _IS_WAYPOINT = "max_cost IS NULL AND pred IS NOT NULL"
 
@@ -67,7 +71,7 @@ class SearchState:
     Attributes:
         pending: The pending rows.
         missed: The goals not found that may lie beyond their search's reach.
-        unspelled: The goals found that have no ``path``.
+        unspelled, abridged: The goals found that have no ``path``, and those of them whose ``via`` is not whole.
         searches, running: About how many searches there are, and how many are unfinished.
         crossings, floods: About how many pairs of a search and a cell have a pending row, and how many
             of those have no bound on their reach.
@@ -78,6 +82,7 @@ class SearchState:
     pending: int
     missed: int
     unspelled: int
+    abridged: int
     searches: int
     running: int
     crossings: int
@@ -95,6 +100,7 @@ class SearchState:
             pending="count_if(pending)",
             missed=f"count_if({IS_MISSED})",
             unspelled=f"count_if({IS_FOUND} AND path IS NULL)",
+            abridged=f"count_if({IS_FOUND} AND path IS NULL AND {IS_ABRIDGED})",
             searches=about(search),
             running=about(search, _IS_UNFINISHED),
             crossings=about(visit, "pending"),
@@ -160,14 +166,16 @@ def settle(
         state,
         rows=reduce(DataFrame.unionByName, [part.rows for part in parts] + shelf.take()),
         unspelled=sum(part.unspelled for part in parts),
+        abridged=sum(part.abridged for part in parts),
         searches=parts[0].searches,
     )
 
 
 def cross_cells(graph: CellGraph, rows: DataFrame, searches: int) -> DataFrame:
     """The offers that the pending entries make to the borders and goals of their cells."""
+    onward = f"concat(if(size(via) >= {VIA_ENTRIES}, array(bigint(NULL)), via), array(node))"
     visitors = rows.where(f"entry OR {IS_GOAL}").selectExpr(
-        "* EXCEPT (via, path)", "if(pending, concat(via, array(node)), NULL) AS via", "if(pending, path, NULL) AS path"
+        "* EXCEPT (via, path)", f"if(pending, {onward}, NULL) AS via", "if(pending, path, NULL) AS path"
     )
     cost, path = graph.cost_type, path_type(graph)
     schema = f"""{label_schema(graph)}, cell int, entry boolean, pending boolean, max_cost {cost}, reach {cost},

@@ -12,6 +12,7 @@ from macadam.operators.routing import aiming, cells, funnels, search, steering,
 from macadam.operators.routing.cells import NO_CELL
 from tests.support import brute_force as slow
 from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.losses import losing_shuffles
 from tests.support.maps import frame
 
 GRID = 10_000
@@ -212,6 +213,30 @@ def test_a_step_writes_only_the_regions_that_get_offers(spark, monkeypatch):
     assert len(states) >= 12 and max(len(state.regions) for state in states) <= 3 and states[-1].rows.count() < 50
 
 
+def test_a_label_does_not_grow_with_the_borders_that_its_route_crosses(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELLS_PER_REGION", 2)
+    monkeypatch.setattr(steps, "VIA_ENTRIES", 3)
+    longest, advance = [], steps._advance
+
+    def measured(*arguments):
+        state = advance(*arguments)
+        longest.append(state.rows.selectExpr("max(size(via))").first()[0])
+        return state
+
+    monkeypatch.setattr(steps, "_advance", measured)
+    ladder = [(n, n + 2, 1) for n in range(300)] + [(n, n + 3, 1) for n in range(0, 300, 7)]
+    arcs = ladder + [(dst, src, weight) for src, dst, weight in ladder]
+    pairs = list(product((0, 1, 290), range(302)))
+    assert_routes_are_best(spark, arcs, lambda node: NO_CELL if node == 147 else node // 40, pairs)
+    assert len(longest) >= 8 and max(longest) == 3
+
+
+def test_routes_do_not_depend_on_lost_shuffles(spark):
+    arcs, pairs = random_islands(seed=11, islands=20, size=12)
+    with losing_shuffles(spark):
+        assert_routes_are_best(spark, arcs, lambda node: node // 5 % 3, pairs)
+
+
 def test_tiny_weights_count_and_vanishing_ones_are_refused(spark):
     graph = cell_graph(spark, [(1, 2, 1e-8), (2, 3, 1e-8), (1, 3, 4e-7)], lambda node: 0, "double")
     route = route_requests(graph, frame(spark, "source bigint, target bigint", [(1, 3)])).first()
