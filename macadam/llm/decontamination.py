@@ -21,19 +21,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macadam.kernels.arrays import as_lists, expand_ranges
-from macadam.llm.batches import in_slices, is_run_start
+from macadam.llm.batches import in_slices, is_run_start, map_column
 from macadam.llm.frames import merge_spans, span_total, store, text_or_empty, with_results
-from macadam.llm.words import ALPHANUMERIC, hash_grams, hash_words, slide, split_words, windows_inside
+from macadam.llm.words import ALPHANUMERIC, count_words, hash_grams, hash_words, slide, split_words, windows_inside
 from macadam.operators.skew import having_key_in, lookup
 from macadam.scratch import discard
 
 WINDOW_WORDS = 10
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The bitmap of the benchmark's fingerprints has at most this many 64-bit slots, which is 16 MB.
 _MAX_BITMAP_SLOTS = 1 << 21
 # A 128-bit name for a set of distinct items, which tasks can sum up in parts.
@@ -70,7 +69,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     found = store(merge_spans(matches, "key").withColumnRenamed("spans", "hit_spans").join(listed, "key"))
     discard(item_windows, families, matches)
     spans = F.coalesce("hit_spans", F.array())
-    return with_results(documents.withColumn("n_words", _count_words()), digest, found).withColumns(
+    n_words = map_column(text_or_empty("text"), lambda: _count_words, "bigint")
+    return with_results(documents.withColumn("n_words", n_words), digest, found).withColumns(
         {
             "hit_spans": spans,
             "item_ids": F.coalesce("item_ids", F.array()),
@@ -94,8 +94,8 @@ def _list_items(matches: DataFrame, families: DataFrame, owners: DataFrame) -> D
     return lookup(texts.select("key", "mix"), listed, "mix").drop("mix")
 
 
-def _count_words() -> Column:
-    return F.regexp_count(text_or_empty("text"), F.lit(_WORD)).cast("bigint")
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array(count_words(texts, ALPHANUMERIC))
 
 
 def _winnow_items(items: DataFrame, window_words: int) -> DataFrame:
@@ -103,11 +103,11 @@ def _winnow_items(items: DataFrame, window_words: int) -> DataFrame:
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
-            lengths = batch.column("length").to_numpy()
+            lengths = np.minimum(count_words(batch.column("text"), ALPHANUMERIC), window_words)
             for length in np.unique(lengths[lengths > 0]).tolist():
                 yield from _fingerprints(batch.filter(lengths == length), [length])
 
-    return items.withColumn("length", F.least(_count_words(), F.lit(window_words))).mapInArrow(winnow, _schema(items))
+    return items.mapInArrow(winnow, _schema(items))
 
 
 def _winnow_documents(texts: DataFrame, lengths: Sequence[int], bitmap: Broadcast) -> DataFrame:

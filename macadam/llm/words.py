@@ -27,15 +27,27 @@ ALPHANUMERIC = _byte_table(rb"[0-9a-z\x80-\xFF]")
 def split_words(texts: pa.Array, word_bytes: bytes) -> tuple[pa.BinaryArray, np.ndarray]:
     """All words of some texts with A to Z in lower case, and the offsets between which each text's words lie."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))
-    inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
-    after_break = np.append(True, ~inside)
-    after_break[offsets] = True
-    begins = inside & after_break[:-1]
+    inside, begins = _mark_words(data, offsets, word_bytes)
     letters = data[inside]
     words = cut_bytes(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
     return words, np.searchsorted(np.flatnonzero(begins), offsets)
 
 
+def count_words(texts: pa.Array, word_bytes: bytes) -> np.ndarray:
+    """How many words :func:`split_words` finds in each text."""
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    _, begins = _mark_words(data, offsets, word_bytes)
+    return np.diff(np.searchsorted(np.flatnonzero(begins), offsets))
+
+
+def _mark_words(data: np.ndarray, offsets: np.ndarray, word_bytes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of some texts are inside a word, and which begin one."""
+    inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
+    after_break = np.append(True, ~inside)
+    after_break[offsets] = True
+    return inside, inside & after_break[:-1]
+
+
 def hash_vocabulary(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each distinct word, and every word's position among them."""
     encoded = words.dictionary_encode()
