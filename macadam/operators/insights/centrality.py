@@ -7,12 +7,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macadam.operators.network.graph import RoadGraph
-from macadam.operators.routing.cells import CellGraph
+from macadam.operators.network.graph import RoadGraph, is_hub
+from macadam.operators.routing.cells import CellGraph, assign_cells
+from macadam.operators.routing.narrowing import narrowed_to
 from macadam.operators.routing.routes import route_requests, shortest_distances
 from macadam.operators.routing.search import sweep
-from macadam.operators.skew import lookup
-from macadam.scratch import discard, materialize
+from macadam.operators.skew import lookup, spread_join
+from macadam.operators.topology.strong import strong_components
+from macadam.scratch import discard, materialize, materialize_counted
 
 # Sketches have 2 ** 9 registers, for a standard error under five percent.
 _SKETCH_BITS = 9
@@ -58,9 +60,11 @@ def approx_betweenness(
     cells = CellGraph.by_length(graph)
     if graph.routable_edges.isEmpty():
         return cells.vertices.selectExpr("node_id", "0D AS share_estimate")
-    reaches = materialize(_estimate_reaches(cells))
+    members, condensed = _condense(graph)
+    reaches = materialize(_estimate_reaches(members, condensed))
     while True:
-        routed = route_requests(cells, _sample_pairs(cells, reaches, sources, targets))
+        sample = materialize(_sample_pairs(condensed, reaches, sources, targets))
+        routed = route_requests(narrowed_to(cells, sample), sample)
         routes = materialize(routed.selectExpr(*_SAMPLE, "slice(path, 2, hops - 1) AS passed"))
         pairs, share_deviation, total_deviation = _deviations(routes)
         if _CONFIDENCE * share_deviation <= share_error and _CONFIDENCE * total_deviation <= total_error:
@@ -72,20 +76,45 @@ def approx_betweenness(
     return cells.vertices.select("node_id").join(shares, "node_id", "left").fillna({"share_estimate": 0.0})
 
 
-def _estimate_reaches(cells: CellGraph) -> DataFrame:
-    """``(source, reach)``: about how many vertices each one reaches, itself included (Cohen, 1997).
+def _condense(graph: RoadGraph) -> tuple[DataFrame, CellGraph]:
+    """Each vertex's strong component as ``(node_id, component_id)``, and the graph of the arcs between components.
 
-    Every vertex draws exponential ranks, and free sweeps backwards find the least rank that each source
+    All vertices of a component reach the same ones, so this far smaller graph tells who reaches whom.
+    """
+    members = materialize(strong_components(graph).select("node_id", "component_id"))
+    between = materialize(
+        graph.placed_arcs.join(members.toDF("src", "tail"), "src")
+        .join(members.toDF("dst", "head"), "dst")
+        .where("tail != head")
+        .groupBy(F.col("tail").alias("src"), F.col("head").alias("dst"))
+        .agg(F.min("place").alias("place"))
+    )
+    ends = between.selectExpr("place", "stack(2, src, dst, dst, src) AS (node_id, neighbour)")
+    joined, count = materialize_counted(ends.groupBy("node_id").agg(F.min("place").alias("place"), is_hub("neighbour")))
+    return members, CellGraph.build(assign_cells(joined, count), between.selectExpr("src", "dst", "0L AS free"), "free")
+
+
+def _estimate_reaches(members: DataFrame, condensed: CellGraph) -> DataFrame:
+    """``(source, component_id, reach)``: about how many vertices each one reaches, itself included (Cohen, 1997).
+
+    Every vertex draws exponential ranks, and free sweeps backwards find the least rank that each component
     reaches. The more it reaches, the smaller that is.
     """
-    starts = cells.vertices.selectExpr("node_id AS node", "cell", f"explode(sequence(1, {_RANKS})) AS source")
-    rank = f"-ln({_luck('node, source')}) * {_RANK_UNIT}"
-    ranked = starts.selectExpr("*", "0 AS scenario", "0 AS hops", f"{rank} AS cost")
-    reach = F.expr(f"greatest({(_RANKS - 1) * _RANK_UNIT} / (sum(cost) + 1), 1) AS reach")
-    return sweep(cells.reversed().weightless(), ranked).groupBy(F.col("node").alias("source")).agg(reach)
+    draws = ", ".join(f"min(bigint(-ln({_luck(f'node_id, {draw + 1}')}) * {_RANK_UNIT}))" for draw in range(_RANKS))
+    ranks = materialize(members.groupBy(F.col("component_id").alias("node")).agg(F.expr(f"array({draws}) AS ranks")))
+    own = ranks.selectExpr("node", "posexplode(ranks) AS (source, cost)")
+    starts = own.join(condensed.vertices.selectExpr("node_id AS node", "cell", "0 AS scenario", "0 AS hops"), "node")
+    reaches = (
+        own.unionByName(sweep(condensed.reversed(), starts).select(*own.columns))
+        .groupBy("node", "source")
+        .agg(F.min("cost").alias("cost"))
+        .groupBy(F.col("node").alias("component_id"))
+        .agg(F.expr(f"greatest({(_RANKS - 1) * _RANK_UNIT} / (sum(cost) + 1), 1) AS reach"))
+    )
+    return lookup(members.withColumnRenamed("node_id", "source"), reaches, "component_id")
 
 
-def _sample_pairs(cells: CellGraph, reaches: DataFrame, sources: int, targets: int) -> DataFrame:
+def _sample_pairs(condensed: CellGraph, reaches: DataFrame, sources: int, targets: int) -> DataFrame:
     """Reachable pairs with the chances that their ends had, and the number of pairs that each stands for.
 
     That ``weight`` is a decimal, whose sums do not depend on the order of the rows.
@@ -93,14 +122,19 @@ def _sample_pairs(cells: CellGraph, reaches: DataFrame, sources: int, targets: i
     (total,) = reaches.selectExpr("double(sum(cast(reach AS decimal(28, 3))))").first()
     chances = reaches.selectExpr(
         "source",
+        "component_id",
         f"least({sources} * reach / {total}D, 1) AS source_chance",
         f"least({targets} / reach, 1) AS target_chance",
     )
     chosen = materialize(chances.where(f"{_luck('source')} <= source_chance"))
-    reached = shortest_distances(cells, chosen).where("hops > 0").selectExpr("source", "node_id AS target")
+    homes = chosen.selectExpr("component_id AS source").distinct()
+    beyond = shortest_distances(condensed, homes).where("hops > 0").select("source", "node_id")
+    reached = beyond.unionByName(homes.selectExpr("source", "source AS node_id")).toDF("component_id", "reached")
+    members = reaches.selectExpr("source AS target", "component_id AS reached")
     return (
-        lookup(reached, chosen, "source")
-        .where(f"{_luck('source, target, 0')} <= target_chance")
+        spread_join(members, lookup(reached, chosen, "component_id"), "reached", "target")
+        .where(f"source != target AND {_luck('source, target, 0')} <= target_chance")
+        .drop("component_id", "reached")
         .selectExpr("*", "cast(1 / (source_chance * target_chance) AS decimal(28, 3)) AS weight")
     )
 
