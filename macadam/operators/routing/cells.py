@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType
 
 from macadam.kernels.cell_search import pack_cell
-from macadam.operators.network.edges import turned_around
+from macadam.operators.network.edges import each_way, paired_arcs, turned_around
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.ordering import in_sorted_ranges
-from macadam.operators.skew import lookup
 from macadam.scratch import materialize, materialize_counted, materialize_observed
 from macadam.session import shuffle_tasks, task_slots
 
@@ -175,18 +174,17 @@ class CellGraph:
         """
         slots = task_slots(rows.sparkSession)
         lane_size = min(max(searches // slots, _MIN_LANE_SEARCHES), _MAX_LANE_SEARCHES)
-        cells = self._cells_around(rows.where("pending")).selectExpr("cell", "struct(*) AS packed")
         if self.cell_count <= _FEW_CELLS:
-            lanes = F.lit(searches // (lane_size * max(self.cell_count, 1)) + 1)
-            rows, cells = rows.withColumn("lanes", lanes), cells.withColumn("lanes", lanes)
+            cells, lanes = self.cells, F.lit(searches // (lane_size * max(self.cell_count, 1)) + 1)
         else:
-            visitors = "approx_count_distinct(xxhash64(source, scenario), 0.2)"
-            busy = (
-                rows.groupBy("cell")
-                .agg(F.expr(f"if(bool_or(pending), {visitors} div {lane_size} + 1, 0) AS lanes"))
-                .where("lanes > 0")
-            )
-            rows, cells = lookup(rows, busy, "cell"), lookup(cells, busy, "cell")
+            busy, lanes = _busy_cells(rows, lane_size), F.lit(1)
+            for count in set(busy.values()) - {1}:
+                lanes = F.when(_among("cell", (cell for cell in busy if busy[cell] == count)), count).otherwise(lanes)
+            regions = {int(cell / CELLS_PER_REGION) for cell in busy}
+            cells = self.cells.where(_among("region", regions) & _among("cell", busy))
+            rows = rows.where(_among("cell", busy))
+        rows = rows.withColumn("lanes", lanes)
+        cells = cells.selectExpr("cell", "struct(*) AS packed").withColumn("lanes", lanes)
 
         copies = cells.selectExpr("cell", "packed", "explode(sequence(0, lanes - 1)) AS lane")
         tasks = slots * min(max(self.cell_count // (4 * slots), 1), _MAX_TASKS_PER_SLOT)
@@ -200,12 +198,19 @@ class CellGraph:
             .applyInArrow(kernel, schema)
         )
 
-    def _cells_around(self, rows: DataFrame) -> DataFrame:
-        """The cells of the regions that the rows lie in. Only the regions' numbers are collected."""
-        if not self.has_regions:
-            return self.cells
-        regions = [number for (number,) in rows.selectExpr(region()).distinct().collect()]
-        return self.cells.where(F.col("region").isin(regions))
+
+def _busy_cells(rows: DataFrame, lane_size: int) -> dict[int, int]:
+    """The number of lanes for each cell with a pending row. Only these two numbers per cell are collected.
+
+    They filter the scans. A join would shuffle the idle cells too, in every step.
+    """
+    lanes = f"int(approx_count_distinct(xxhash64(source, scenario), 0.2) div {lane_size} + 1)"
+    return dict(rows.groupBy("cell").agg(F.expr(f"if(bool_or(pending), {lanes}, NULL) AS lanes")).dropna().collect())
+
+
+def _among(column: str, numbers: Iterable[int]) -> Column:
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{column} IN ({listed})" if listed else f"{column} IS NULL")
 
 
 def region() -> str:

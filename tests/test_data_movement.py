@@ -76,3 +76,13 @@ def test_a_narrowed_graph_keeps_the_best_routes_and_their_ties(fine_spark):
     routes = route_requests(narrowed, requests).select("source", "target", "status", "cost", "path")
     assert_same_rows(rows_of(routes), [(*pair, *expected[pair]) for pair in pairs])
     assert narrowed.arc_count < whole.arc_count
+
+
+def test_a_step_joins_no_idle_cells(spark, capsys):
+    vertices = spark.range(100).selectExpr("id AS node_id", "int(id div 5) AS cell")
+    chain = CellGraph.build(vertices, spark.range(99).selectExpr("id AS src", "id + 1 AS dst", "1 AS dist_mm"))
+    start = frame(spark, "source int, scenario int, node int, cell int, cost int, hops int", [(0, 0, 52, 10, 0, 0)])
+    offers = steps.cross_cells(chain, steps.with_fixed_reach(chain, steps.first_rows(chain, start)), 1)
+    offers.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert rows_of(offers.select("node", "cost")) == [(55, 3)]
