@@ -6,13 +6,13 @@ visit the cell, as described in :mod:`macadam.operators.routing.steps`.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from macadam.kernels.arrays import as_lists, expand_ranges, is_set, number_ends, values, with_columns
+from macadam.kernels.packing import pack_arcs, unpack_arcs
 
 # Searches are taken in batches whose label arrays have at most this many slots.
 LABEL_SLOTS = 1 << 21
@@ -37,18 +37,10 @@ def pack_cell(arcs: pa.Table) -> pa.Table:
     order = np.lexsort((heads, tails))
     weights = arcs.column("weights").combine_chunks().flatten().to_numpy().reshape(len(order), -1)
     closed_in = values(arcs, "closed_in", _NEVER_CLOSED)[order]
-    arrays = io.BytesIO()
-    np.savez(
-        arrays,
-        ids=ids,
-        homes=homes,
-        degrees=np.bincount(tails, minlength=len(ids)).astype(np.int32),
-        heads=heads[order].astype(np.int32),
-        weights=weights[order],
-        closed_in=closed_in if (closed_in != _NEVER_CLOSED).any() else closed_in[:0],
-    )
+    closed_in = closed_in if (closed_in != _NEVER_CLOSED).any() else closed_in[:0]
+    arrays = pack_arcs(ids, homes, tails[order], heads[order], weights[order], closed_in)
     summary = {"cell": arcs.column("cell")[:1], "arcs": [len(order)], "least_weight": [float(weights.min())]}
-    return pa.table({**summary, "arrays": [arrays.getvalue()]})
+    return pa.table({**summary, "arrays": [arrays]})
 
 
 def cross_cell(lane: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,14 +176,12 @@ class _Cell:
     """A packed cell. Vertices of other cells appear as the far ends of its border arcs."""
 
     def __init__(self, row: dict):
-        with np.load(io.BytesIO(row["arrays"])) as arrays:
-            self.ids, self.homes, self.degrees = arrays["ids"], arrays["homes"], arrays["degrees"]
-            self.heads, self.closed_in = arrays["heads"], arrays["closed_in"]
-            self.weights = np.zeros((len(self.heads), 1), np.int64) if row.get("weightless") else arrays["weights"]
+        self.ids, self.homes, self.tails, self.heads, weights, self.closed_in = unpack_arcs(row["arrays"])
+        self.weights = np.zeros((len(self.heads), 1), np.int64) if row.get("weightless") else weights
+        self.degrees = np.bincount(self.tails, minlength=len(self.ids))
         self.number, self.size, self.has_closures = row["cell"], len(self.ids), len(self.closed_in) > 0
         self.unreached = np.inf if self.weights.dtype.kind == "f" else np.iinfo(np.int64).max
         self.first_arc = np.cumsum(self.degrees) - self.degrees
-        self.tails = np.repeat(np.arange(self.size), self.degrees)
         self.is_own = self.homes == self.number
         self.on_border = ~self.is_own
         self.on_border[self.heads[~self.is_own[self.tails]]] = True

@@ -5,7 +5,7 @@ A *segment* is two consecutive nodes of a road. An *edge* is a segment in a dire
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.functions.geo import great_circle_m, is_located, to_millimetres
@@ -54,6 +54,36 @@ def in_travel_directions(segments: DataFrame) -> DataFrame:
     return segments.selectExpr("*", directions).selectExpr(*columns, "is_forward")
 
 
+def paired_arcs(edges: DataFrame, **aggregates: str) -> DataFrame:
+    """``(src, dst, two_way)`` and the named SQL aggregate calls over the edges of each arc. Self-loops are dropped.
+
+    Opposite arcs with equal results share one ``two_way`` row, which about halves every later shuffle.
+    """
+
+    def summary(direction: str) -> Column:
+        fields = ", ".join(f"{call} FILTER (WHERE {direction}) AS {name}" for name, call in aggregates.items())
+        return F.expr(f"if(bool_or({direction}), struct({fields}), NULL)")
+
+    return (
+        edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .agg(summary("src < dst").alias("there"), summary("src > dst").alias("back"))
+        .selectExpr(
+            "there <=> back AS two_way",
+            "stack(2, a, b, there, b, a, if(there <=> back, NULL, back)) AS (src, dst, arc)",
+        )
+        .where("arc IS NOT NULL")
+        .select("src", "dst", "two_way", "arc.*")
+    )
+
+
+def each_way(arcs: DataFrame) -> DataFrame:
+    """One row per arc, if some rows are marked as ``two_way``."""
+    if "two_way" not in arcs.columns:
+        return arcs
+    segments = arcs.selectExpr("* EXCEPT (two_way)", "two_way IS NOT TRUE AS one_way")
+    return in_travel_directions(segments).drop("is_forward")
+
+
 def directed_edges(roads: DataFrame) -> DataFrame:
     """All edges of the roads, in one pass and without a shuffle. Repeats and self-loops stay."""
     edges = in_travel_directions(forward_segments(roads, "one_way"))

@@ -119,7 +119,8 @@ class CellGraph:
 
         Every search runs in a numbered *scenario*, 0 unless it says otherwise. If the weight column is
         an array, it holds an arc's weight in each scenario. If ``arcs`` has a column ``closed_in``,
-        that is the one scenario in which the arc cannot be used.
+        that is the one scenario in which the arc cannot be used. If it has ``two_way``, a row where that is
+        true also stands for the arc back.
 
         Raises:
             ValueError: If a weight is negative, null, NaN, infinite or not a number at all, or if a positive
@@ -128,17 +129,18 @@ class CellGraph:
         weights, cost_type = _checked_weights(arcs, weight)
         has_closures = "closed_in" in arcs.columns
         closed_in = "closed_in" if has_closures else "NULL"
+        ends = "bigint(src) AS src", "bigint(dst) AS dst", *{"two_way"}.intersection(arcs.columns)
         homed = (
-            arcs.selectExpr("bigint(src) AS src", "bigint(dst) AS dst", weights, f"bigint({closed_in}) AS closed_in")
+            arcs.selectExpr(*ends, weights, f"bigint({closed_in}) AS closed_in")
             .join(vertices.selectExpr("node_id AS src", "cell AS src_cell"), "src")
             .join(vertices.selectExpr("node_id AS dst", "cell AS dst_cell"), "dst")
         )
         packed = _pack(vertices, homed)
-        return cls(vertices, homed, **packed, cost_type=cost_type, cost_per_mm=cost_per_mm, has_closures=has_closures)
+        return cls(vertices, **packed, cost_type=cost_type, cost_per_mm=cost_per_mm, has_closures=has_closures)
 
     def repacked(self, arcs: DataFrame) -> CellGraph:
         """The same vertices in the same cells, with other :attr:`arcs`."""
-        return replace(self, arcs=arcs, **_pack(self.vertices, arcs))
+        return replace(self, **_pack(self.vertices, arcs))
 
     def reversed(self) -> CellGraph:
         """The graph with every arc turned around."""
@@ -225,6 +227,7 @@ def _pack(vertices: DataFrame, arcs: DataFrame) -> dict:
         arcs.selectExpr("*", f"explode({end_cells}) AS cell")
         .where(f"cell != {NO_CELL}")
         .repartitionById(shuffle_tasks(arcs.sparkSession), "cell")
+        .transform(each_way)
         .groupBy("cell")
         .applyInArrow(pack_cell, "cell int, arcs bigint, least_weight double, arrays binary")
         .selectExpr("*", f"{region()} AS region")
@@ -232,12 +235,12 @@ def _pack(vertices: DataFrame, arcs: DataFrame) -> dict:
     cells, seen = materialize_observed(
         packed, "region", cells="count(*)", arcs="coalesce(sum(arcs), 0)", rejected="count_if(least_weight < 0)"
     )
-    hub_arcs, rejected_at_hubs = None, 0
+    arcs, hub_arcs, rejected_at_hubs = each_way(arcs), None, 0
     if vertices.where(f"cell = {NO_CELL}").count():
         hub_arcs, rejected_at_hubs = materialize_counted(arcs.where(f"src_cell = {NO_CELL}"), "array_min(weights) < 0")
     if seen["rejected"] or rejected_at_hubs:
         raise ValueError("The arcs have negative, null, NaN or infinite weights")
-    return {"cells": cells, "hub_arcs": hub_arcs, "cell_count": seen["cells"], "arc_count": seen["arcs"]}
+    return {"arcs": arcs, "cells": cells, "hub_arcs": hub_arcs, "cell_count": seen["cells"], "arc_count": seen["arcs"]}
 
 
 def _checked_weights(arcs: DataFrame, weight: str) -> tuple[str, str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macadam.functions.tags import BACKWARD, FORWARD, is_drivable, usual_direction
 from macadam.functions.times import utc_hour
 from macadam.operators.insights.speeds import median_speeds, usable_readings
+from macadam.operators.network.edges import paired_arcs
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import CellGraph
 
@@ -37,13 +38,10 @@ def by_hourly_travel_time(graph: RoadGraph, readings: DataFrame) -> CellGraph:
         .groupBy("way_id")
         .agg(F.expr("map_from_entries(collect_list(struct(hour, kmh))) AS kmh_at"))
     )
-    times = ", ".join(f"min({_travel_ms(f'kmh_at[{hour}], kmh')})" for hour in range(ANY_HOUR + 1))
-    arcs = (
-        graph.routable_edges.join(median_speeds(usable, "way_id").join(hourly, "way_id", "left"), "way_id", "left")
-        .groupBy("src", "dst")
-        .agg(F.expr(f"array({times}) AS travel_ms"))
-    )
-    return _timed(graph, arcs)
+    times = {f"ms_{hour}": f"min({_travel_ms(f'kmh_at[{hour}], kmh')})" for hour in range(ANY_HOUR + 1)}
+    speeds = median_speeds(usable, "way_id").join(hourly, "way_id", "left")
+    arcs = paired_arcs(graph.routable_edges.join(speeds, "way_id", "left"), **times)
+    return _timed(graph, arcs.withColumn("travel_ms", F.array(*times)))
 
 
 def hour_scenario(hour: str) -> Column:

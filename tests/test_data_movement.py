@@ -78,6 +78,33 @@ def test_a_narrowed_graph_keeps_the_best_routes_and_their_ties(fine_spark):
     assert narrowed.arc_count < whole.arc_count
 
 
+@pytest.mark.parametrize("unit", [1, 0.25])
+def test_a_packed_cell_is_small_and_loses_nothing(unit):
+    links = np.arange(2_000) + 2**62
+    weights = np.repeat(np.random.default_rng(1).integers(0, 99_999, (2_000, 1)), 25, axis=1) * unit
+    weights[::7, 8] *= 2
+    ends = {"src": np.r_[links, links + 1, -(2**63)], "dst": np.r_[links + 1, links, 2**63 - 1]}
+    arcs = pa.table(
+        {
+            **ends,
+            **dict.fromkeys(("cell", "src_cell", "dst_cell"), np.zeros(4_001, np.int32)),
+            "weights": list(np.r_[weights, weights, weights[:1]]),
+            "closed_in": pa.nulls(4_001, pa.int64()),
+        }
+    )
+    (packed,) = cell_search.pack_cell(arcs).to_pylist()
+    cell = cell_search._Cell(packed)
+    unpacked = zip(cell.ids[cell.tails], cell.ids[cell.heads], cell.weights.tolist(), strict=True)
+    assert list(unpacked) == sorted(zip(*ends.values(), arcs.column("weights").to_pylist(), strict=True))
+    assert len(packed["arrays"]) < 8 * arcs.num_rows
+
+
+def test_hourly_times_travel_once_per_link(data, graph, monkeypatch):
+    packed = rows_given_to(monkeypatch, cells, "_pack", 1)
+    assert profiles.by_hourly_travel_time(graph, data.speed_readings()).arc_count == 2 * TOWN_LINKS
+    assert packed == [TOWN_LINKS]
+
+
 def test_a_step_joins_no_idle_cells(spark, capsys):
     vertices = spark.range(100).selectExpr("id AS node_id", "int(id div 5) AS cell")
     chain = CellGraph.build(vertices, spark.range(99).selectExpr("id AS src", "id + 1 AS dst", "1 AS dist_mm"))
