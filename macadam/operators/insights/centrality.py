@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macadam.kernels.neighbourhoods import list_neighbourhoods, pack_surroundings
 from macadam.operators.network.graph import RoadGraph, is_hub
-from macadam.operators.routing.cells import CellGraph, assign_cells
+from macadam.operators.routing.cells import NO_CELL, CellGraph, assign_cells
 from macadam.operators.routing.narrowing import narrowed_to
 from macadam.operators.routing.routes import route_requests, shortest_distances
 from macadam.operators.routing.search import sweep
 from macadam.operators.skew import lookup, spread_join
 from macadam.operators.topology.strong import strong_components
-from macadam.scratch import discard, materialize, materialize_counted
+from macadam.scratch import discard, materialize, materialize_bucketed, materialize_counted
+from macadam.session import task_slots
 
 # Sketches have 2 ** 9 registers, for a standard error under five percent.
 _SKETCH_BITS = 9
+# A cell fetches at most this many arcs around it. Vertices that reach beyond them merge sketches instead.
+SURROUNDING_ARCS = 1_000_000
+_BUCKET_VERTICES = 500_000
+# Merging a sketch with itself drops the part of its estimate that depends on the order of updates.
+_ESTIMATE = "hll_sketch_estimate(hll_union(sketch, sketch))"
 # Reaches only steer a sample, so a few ranks will do. They are whole multiples of one part in the unit.
 _RANKS = 8
 _RANK_UNIT = 2**50
@@ -29,22 +37,80 @@ _SAMPLE = ["source", "source_chance", "target_chance", "weight"]
 def approx_reach_counts(graph: RoadGraph, max_hops: int = 10) -> DataFrame:
     """``(node_id, reach_estimate)``: how many vertices lie within ``max_hops`` arcs, the vertex included.
 
-    Each vertex keeps a sketch of what it reaches and merges those of its successors once per hop
-    (Boldi, Rosa and Vigna, 2011). The work does not depend on how large the neighbourhoods are.
+    Each cell fetches the roads around it once, and lists and sketches its vertices' neighbourhoods in place. Only
+    near hubs and in very dense places does a vertex keep a sketch and merge those of its successors once per hop
+    (Boldi, Rosa and Vigna, 2011). Both ways give the same estimate, and the work per arc is bounded in either.
     """
+    if max_hops < 1:
+        return graph.vertices.selectExpr("node_id", "1L AS reach_estimate")
+    vertices = assign_cells(graph.vertices.select("node_id", "place", "is_hub"), graph.size)
+    onward = materialize_bucketed(
+        vertices.where(f"cell != {NO_CELL}")
+        .join(graph.routable_edges, F.expr("node_id = src"), "left")
+        .groupBy("node_id", F.col("cell").alias("home"))
+        .agg(F.expr("array_append(collect_set(dst), node_id) AS successors")),
+        "node_id",
+        max(task_slots(vertices.sparkSession), graph.size // _BUCKET_VERTICES),
+    )
+    lanes, count = materialize_counted(
+        _with_surroundings(onward, max_hops)
+        .groupBy("cell")
+        .applyInArrow(pack_surroundings, "cell int, lane bigint, arrays binary")
+    )
+    listed = materialize(
+        lanes.repartitionByRange(max(count, 1), "cell", "lane")
+        .mapInArrow(partial(list_neighbourhoods, max_hops), "node_id bigint, members array<bigint>")
+        .selectExpr("node_id", "explode(members) AS member")
+        .groupBy("node_id")
+        .agg(F.hll_sketch_agg("member", _SKETCH_BITS).alias("sketch"))
+        .selectExpr("node_id", f"{_ESTIMATE} AS reach_estimate")
+    )
+    others, count = materialize_counted(vertices.select("node_id").join(listed, "node_id", "left_anti"))
+    return listed.unionByName(_merge_sketches(graph, others, max_hops)) if count else listed
+
+
+def _with_surroundings(onward: DataFrame, max_hops: int) -> DataFrame:
+    """Each row for the ``cell`` that is its ``home``, and for those that reach it in under ``max_hops`` arcs."""
+    own = onward.selectExpr("*", "home AS cell", f"{SURROUNDING_ARCS}L AS room")
+    ring, around = own, own.where("false")
+    room = F.col("room") - F.sum(F.size("successors")).over(Window.partitionBy("cell"))
+    for _ in range(max_hops - 1):
+        ring, count = materialize_counted(
+            ring.selectExpr("cell", "room", "explode(successors) AS node_id")
+            .groupBy("cell", "node_id")
+            .agg(F.min("room").alias("room"))
+            .join(around, ["cell", "node_id"], "left_anti")
+            .join(onward, "node_id")
+            .where("home != cell")
+            .withColumn("room", room)
+            .where("room >= 0")
+        )
+        if not count:
+            break
+        around = around.unionByName(ring)
+    return own.unionByName(around).drop("room")
+
+
+def _merge_sketches(graph: RoadGraph, wanted: DataFrame, max_hops: int) -> DataFrame:
+    """The estimates of some vertices. Each hop merges only the sketches that can still get to those."""
     stays = graph.vertices.selectExpr("node_id AS src", "node_id AS dst")
-    moves = materialize(graph.arcs.select("src", "dst").unionByName(stays))
-    sketches = stays.groupBy(F.col("src").alias("node_id")).agg(F.hll_sketch_agg("dst", _SKETCH_BITS).alias("sketch"))
-    for _ in range(max_hops):
+    buckets = max(task_slots(wanted.sparkSession), graph.size // _BUCKET_VERTICES)
+    moves = materialize_bucketed(graph.arcs.select("src", "dst").unionByName(stays), "src", buckets)
+    tails = [wanted.selectExpr("node_id AS src")]
+    for _ in range(max_hops - 1):
+        tails.append(materialize(moves.join(tails[-1], "src").selectExpr("dst AS src").distinct()))
+    vertex = F.col("src").alias("node_id")
+    sketches = moves.join(tails.pop(), "src").groupBy(vertex).agg(F.hll_sketch_agg("dst", _SKETCH_BITS).alias("sketch"))
+    while tails:
         previous = sketches
         sketches = materialize(
-            moves.join(previous, F.expr("dst = node_id"))
-            .groupBy(F.col("src").alias("node_id"))
+            moves.join(tails.pop(), "src")
+            .join(previous, F.expr("dst = node_id"))
+            .groupBy(vertex)
             .agg(F.hll_union_agg("sketch").alias("sketch"))
         )
         discard(previous)
-    # Merging a sketch with itself drops the part of its estimate that depends on the order of updates.
-    return sketches.selectExpr("node_id", "hll_sketch_estimate(hll_union(sketch, sketch)) AS reach_estimate")
+    return sketches.selectExpr("node_id", f"{_ESTIMATE} AS reach_estimate")
 
 
 def approx_betweenness(

@@ -105,6 +105,17 @@ def test_hourly_times_travel_once_per_link(data, graph, monkeypatch):
     assert packed == [TOWN_LINKS]
 
 
+def test_reach_counts_merge_sketches_only_where_a_cell_cannot_see_far_enough(fine_spark, town, monkeypatch):
+    graph, mergers, merge = DataFolder(fine_spark, town).graph(), [], F.hll_union_agg
+    monkeypatch.setattr(F, "hll_union_agg", lambda column: mergers.append(column) or merge(column))
+    listed = rows_of(centrality.approx_reach_counts(graph))
+    CHECKS["approx_reach_counts"](listed, World(town))
+    assert not mergers
+    monkeypatch.setattr(centrality, "SURROUNDING_ARCS", 100)
+    assert_same_rows(rows_of(centrality.approx_reach_counts(graph)), listed)
+    assert mergers
+
+
 def test_a_step_joins_no_idle_cells(spark, capsys):
     vertices = spark.range(100).selectExpr("id AS node_id", "int(id div 5) AS cell")
     chain = CellGraph.build(vertices, spark.range(99).selectExpr("id AS src", "id + 1 AS dst", "1 AS dist_mm"))
