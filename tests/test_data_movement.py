@@ -116,6 +116,14 @@ def test_reach_counts_merge_sketches_only_where_a_cell_cannot_see_far_enough(fin
     assert mergers
 
 
+def test_a_link_is_not_shuffled_for_each_of_its_patches(spark, monkeypatch):
+    shuffled = rows_given_to(monkeypatch, lines, "salt_sides", 1)
+    points = frame(spark, "point_id bigint, lat double, lon double", [(1, 0.5, 0.5001), (2, 0.5, 0.502)])
+    links = frame(spark, "lat_a double, lon_a double, lat_b double, lon_b double", [(0.0, 0.0, 1.0, 1.0)])
+    assert rows_of(lines.links_near(points, links, "point_id", 50_000).select("point_id")) == [(1,)]
+    assert 0 < sum(shuffled) < 250
+
+
 def test_a_step_joins_no_idle_cells(spark, capsys):
     vertices = spark.range(100).selectExpr("id AS node_id", "int(id div 5) AS cell")
     chain = CellGraph.build(vertices, spark.range(99).selectExpr("id AS src", "id + 1 AS dst", "1 AS dist_mm"))
