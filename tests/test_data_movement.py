@@ -124,6 +124,16 @@ def test_a_link_is_not_shuffled_for_each_of_its_patches(spark, monkeypatch):
     assert 0 < sum(shuffled) < 250
 
 
+def test_the_candidates_of_a_point_are_chosen_where_they_were_found(spark, graph, monkeypatch, capsys):
+    store = traces.materialize
+    monkeypatch.setattr(traces, "materialize", lambda rows: rows.explain() or store(rows))
+    points = frame(spark, "position bigint, lat double, lon double", [(0, 0.00001, 0.0005)])
+    (fix,) = traces._with_candidates(points, graph).collect()
+    assert [(arc.src, arc.dst) for arc in fix.candidates] == [(0, 1), (1, 0)]
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "hashpartitioning(position" not in plan
+
+
 def test_a_step_joins_no_idle_cells(spark, capsys):
     vertices = spark.range(100).selectExpr("id AS node_id", "int(id div 5) AS cell")
     chain = CellGraph.build(vertices, spark.range(99).selectExpr("id AS src", "id + 1 AS dst", "1 AS dist_mm"))
