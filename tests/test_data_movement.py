@@ -142,3 +142,9 @@ def test_a_step_joins_no_idle_cells(spark, capsys):
     offers.explain()
     assert "Join" not in capsys.readouterr().out
     assert rows_of(offers.select("node", "cost")) == [(55, 3)]
+
+
+def test_only_road_nodes_are_joined_to_segments(data, monkeypatch):
+    joined = rows_given_to(monkeypatch, road_graph, "with_end_nodes", 1)
+    assert data.graph().vertices.count() == TOWN_VERTICES
+    assert joined == [TOWN_VERTICES]
