@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.functions.tags import tag_value
+from macadam.operators.network.edges import paired_arcs
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import AGAINST, ALONG, CellGraph
 from macadam.operators.routing.routes import (
@@ -97,9 +98,8 @@ def closure_detours(graph: RoadGraph, roads: DataFrame, max_mm: int = 2_000_000)
 
     Each closure is a scenario of one shared graph. A diversion over ``max_mm`` is reported as null.
     """
-    arcs = graph.routable_edges.groupBy("src", "dst").agg(
-        F.expr("min(dist_mm) AS dist_mm"), F.expr("if(min(way_id) = max(way_id), min(way_id), NULL) AS closed_in")
-    )
+    arcs = paired_arcs(graph.routable_edges, dist_mm="min(dist_mm)", first_way="min(way_id)", last_way="max(way_id)")
+    arcs = arcs.selectExpr("*", "if(first_way = last_way, first_way, NULL) AS closed_in")
     closures = roads.selectExpr(
         "way_id AS scenario", "get(refs, 0) AS source", "get(refs, size(refs) - 1) AS target", f"{max_mm}L AS max_cost"
     )

@@ -148,3 +148,9 @@ def test_only_road_nodes_are_joined_to_segments(data, monkeypatch):
     joined = rows_given_to(monkeypatch, road_graph, "with_end_nodes", 1)
     assert data.graph().vertices.count() == TOWN_VERTICES
     assert joined == [TOWN_VERTICES]
+
+
+def test_closures_travel_once_per_link(data, graph, monkeypatch):
+    packed = rows_given_to(monkeypatch, cells, "_pack", 1)
+    assert rows_of(reports.closure_detours(graph, data.roads()).where("detour_mm IS NULL")) == [(20, 90, 102, None)]
+    assert packed == [TOWN_LINKS]
