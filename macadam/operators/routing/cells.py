@@ -96,17 +96,12 @@ class CellGraph:
     @classmethod
     def both_ways(cls, graph: RoadGraph) -> CellGraph:
         """The graph by length, to be searched along the arcs in scenario ``ALONG`` and back in ``AGAINST``."""
-        arcs = (
-            graph.routable_edges.selectExpr(
-                "dist_mm", f"stack(2, src, dst, {ALONG}, dst, src, {AGAINST}) AS (src, dst, open_in)"
-            )
-            .groupBy("src", "dst")
-            .agg(
-                F.expr("min(dist_mm) AS dist_mm"),
-                F.expr(f"if(min(open_in) = max(open_in), {ALONG + AGAINST} - min(open_in), NULL) AS closed_in"),
-            )
+        edges = graph.routable_edges.selectExpr(
+            "dist_mm", f"stack(2, src, dst, {ALONG}, dst, src, {AGAINST}) AS (src, dst, open_in)"
         )
-        return cls.with_arcs(graph, arcs)
+        arcs = paired_arcs(edges, dist_mm="min(dist_mm)", first="min(open_in)", last="max(open_in)")
+        closed_in = f"if(first = last, {ALONG + AGAINST} - first, NULL) AS closed_in"
+        return cls.with_arcs(graph, arcs.selectExpr("*", closed_in))
 
     @classmethod
     def with_arcs(cls, graph: RoadGraph, arcs: DataFrame, weight: str = "dist_mm", cost_per_mm: float = 1) -> CellGraph:

@@ -154,3 +154,9 @@ def test_closures_travel_once_per_link(data, graph, monkeypatch):
     packed = rows_given_to(monkeypatch, cells, "_pack", 1)
     assert rows_of(reports.closure_detours(graph, data.roads()).where("detour_mm IS NULL")) == [(20, 90, 102, None)]
     assert packed == [TOWN_LINKS]
+
+
+def test_the_ways_there_and_back_travel_once_per_link(graph, monkeypatch):
+    packed = rows_given_to(monkeypatch, cells, "_pack", 1)
+    assert CellGraph.both_ways(graph).arc_count == 2 * TOWN_LINKS
+    assert packed == [TOWN_LINKS]
