@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macadam.operators.network.edges import paired_arcs
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.ordering import with_position
 from macadam.operators.routing.cells import CellGraph, assign_cells
@@ -66,7 +67,7 @@ def _states(graph: RoadGraph, rules: DataFrame) -> DataFrame:
 
 
 def _permitted_moves(edges: DataFrame, rules: DataFrame, states: DataFrame) -> DataFrame:
-    """``(src, dst, dist_mm)`` between states."""
+    """``(src, dst, two_way, dist_mm)`` between states."""
     free, arrivals = states.where("kind = 'free'"), states.where("kind = 'arrival'")
     obligations = rules.where("is_only").groupBy("src", "arrival_way").agg(
         F.min("way_id").alias("first_only"), F.max("way_id").alias("last_only")
@@ -86,4 +87,4 @@ def _permitted_moves(edges: DataFrame, rules: DataFrame, states: DataFrame) -> D
         .join(states.where("kind = 'end'").selectExpr("vertex", "node_id AS dst"), "vertex")
         .selectExpr("node_id AS src", "dst", "0L AS dist_mm")
     )
-    return moves.distinct().unionByName(endings)
+    return paired_arcs(moves.unionByName(endings), dist_mm="min(dist_mm)")

@@ -160,3 +160,9 @@ def test_the_ways_there_and_back_travel_once_per_link(graph, monkeypatch):
     packed = rows_given_to(monkeypatch, cells, "_pack", 1)
     assert CellGraph.both_ways(graph).arc_count == 2 * TOWN_LINKS
     assert packed == [TOWN_LINKS]
+
+
+def test_unrestricted_moves_travel_once_per_link(spark, data, graph, monkeypatch):
+    packed, request = rows_given_to(monkeypatch, cells, "_pack", 1), frame(spark, "source long, target long", [(2, 0)])
+    assert turns.turn_restricted_routes(graph, data.turn_restrictions(), request).first().path == [2, 1, 0]
+    assert packed == [TOWN_LINKS]
