@@ -91,7 +91,9 @@ class CellGraph:
     @classmethod
     def by_weight(cls, graph: RoadGraph, weight: str, cost_per_mm: float = 1) -> CellGraph:
         """The road graph weighted by any numeric column of its edges."""
-        return cls.with_arcs(graph, graph.routable_edges.select("src", "dst", weight).distinct(), weight, cost_per_mm)
+        links = graph.routable_edges.groupBy(F.least("src", "dst"), F.greatest("src", "dst"), weight)
+        arcs = links.agg(*map(F.expr, ("min(src) AS src", "max(dst) AS dst", "min(src) < max(src) AS two_way")))
+        return cls.with_arcs(graph, arcs.select("src", "dst", "two_way", weight), weight, cost_per_mm)
 
     @classmethod
     def both_ways(cls, graph: RoadGraph) -> CellGraph:

@@ -166,3 +166,10 @@ def test_unrestricted_moves_travel_once_per_link(spark, data, graph, monkeypatch
     packed, request = rows_given_to(monkeypatch, cells, "_pack", 1), frame(spark, "source long, target long", [(2, 0)])
     assert turns.turn_restricted_routes(graph, data.turn_restrictions(), request).first().path == [2, 1, 0]
     assert packed == [TOWN_LINKS]
+
+
+def test_lengths_travel_once_per_link(graph, monkeypatch):
+    packed = rows_given_to(monkeypatch, cells, "_pack", 1)
+    arcs = CellGraph.by_length(graph).arcs
+    assert_same_rows(rows_of(arcs.selectExpr("src", "dst", "weights[0]")), rows_of(graph.arcs.drop("dist_m")))
+    assert packed == [TOWN_LINKS]
