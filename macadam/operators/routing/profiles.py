@@ -19,12 +19,8 @@ ANY_HOUR = 24
 
 def by_travel_time(graph: RoadGraph, readings: DataFrame) -> CellGraph:
     """The graph weighted in milliseconds, at the median speed of the fastest road along each arc."""
-    arcs = (
-        graph.routable_edges.join(median_speeds(usable_readings(readings), "way_id"), "way_id", "left")
-        .groupBy("src", "dst")
-        .agg(F.expr(f"min({_travel_ms('kmh')}) AS travel_ms"))
-    )
-    return _timed(graph, arcs)
+    edges = graph.routable_edges.join(median_speeds(usable_readings(readings), "way_id"), "way_id", "left")
+    return _timed(graph, paired_arcs(edges, travel_ms=f"min({_travel_ms('kmh')})"))
 
 
 def by_hourly_travel_time(graph: RoadGraph, readings: DataFrame) -> CellGraph:

@@ -173,3 +173,9 @@ def test_lengths_travel_once_per_link(graph, monkeypatch):
     arcs = CellGraph.by_length(graph).arcs
     assert_same_rows(rows_of(arcs.selectExpr("src", "dst", "weights[0]")), rows_of(graph.arcs.drop("dist_m")))
     assert packed == [TOWN_LINKS]
+
+
+def test_travel_times_travel_once_per_link(data, graph, monkeypatch):
+    packed = rows_given_to(monkeypatch, cells, "_pack", 1)
+    assert profiles.by_travel_time(graph, data.speed_readings()).arc_count == 2 * TOWN_LINKS
+    assert packed == [TOWN_LINKS]
