@@ -54,8 +54,7 @@ def for_cars(graph: RoadGraph, roads: DataFrame) -> CellGraph:
         .join(rules, "way_id")
         .selectExpr("dist_mm", "direction", both_ways)
         .where("direction != barred_by")
-        .select("src", "dst", "dist_mm")
-        .distinct()
+        .transform(paired_arcs, dist_mm="min(dist_mm)")
     )
     return CellGraph.with_arcs(graph, arcs)
 

@@ -175,7 +175,19 @@ def test_lengths_travel_once_per_link(graph, monkeypatch):
     assert packed == [TOWN_LINKS]
 
 
+def test_drivable_roads_travel_once_per_link(data, graph, monkeypatch):
+    packed = rows_given_to(monkeypatch, cells, "_pack", 1)
+    assert profiles.for_cars(graph, data.roads()).arc_count == 2 * TOWN_LINKS
+    assert packed == [TOWN_LINKS]
+
+
 def test_travel_times_travel_once_per_link(data, graph, monkeypatch):
     packed = rows_given_to(monkeypatch, cells, "_pack", 1)
     assert profiles.by_travel_time(graph, data.speed_readings()).arc_count == 2 * TOWN_LINKS
     assert packed == [TOWN_LINKS]
+
+
+def test_links_on_local_cycles_need_no_spanning_forest(graph, town, monkeypatch):
+    spanned = rows_given_to(monkeypatch, forest, "spanning_forest", 0)
+    CHECKS["cul_de_sac_trees"](rows_of(forest.cul_de_sac_trees(graph)), World(town))
+    assert spanned == [3]
