@@ -29,6 +29,21 @@ def find_cycles(arcs: pa.Table) -> pa.Table:
     return pa.table({"node_a": ids[root[merged]], "node_b": ids[merged]})
 
 
+def peel_block(links: pa.Table) -> pa.Table:
+    """Add ``through``: whether a link lies on or between cycles of this block, and so outlasts all peeling of ends."""
+    _, a, b = number_ends(values(links, "node_a"), values(links, "node_b"))
+    ends, through = np.concatenate([a, b]), np.ones(len(a), bool)
+    degree = np.bincount(ends)
+    # The exclusive or of a vertex's link numbers is its last link, once the others are gone.
+    last_link = np.zeros(len(degree), np.int64)
+    np.bitwise_xor.at(last_link, ends, np.tile(np.arange(len(a)), 2))
+    while len(peeled := np.unique(last_link[ends[degree[ends] == 1]])):
+        through[peeled], ends = False, np.concatenate([a[peeled], b[peeled]])
+        np.subtract.at(degree, ends, 1)
+        np.bitwise_xor.at(last_link, ends, np.concatenate([peeled, peeled]))
+    return links.append_column("through", pa.array(through))
+
+
 def grow_forest(links: pa.Table) -> pa.Table:
     """Borůvka's method for the trees whose links are all in this block.
 

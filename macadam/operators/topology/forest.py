@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macadam.kernels.connectivity import grow_forest
+from macadam.kernels.connectivity import grow_forest, peel_block
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.ordering import with_next_value
-from macadam.operators.skew import lookup
+from macadam.operators.skew import having_key_in, lookup
 from macadam.operators.topology.blocks import fits_one_block, map_blocks, with_end_degrees
 from macadam.operators.topology.components import label_components, relabel
 from macadam.operators.topology.pointers import follow_pointers
@@ -18,6 +18,7 @@ from macadam.scratch import materialize, materialize_counted
 
 _LINK = ("node_a", "node_b", "dist_mm", "place")
 _GROWN = ", ".join(f"{name} bigint" for name in (*_LINK, "tree_a", "tree_b")) + ", chosen boolean"
+_PEELED = ", ".join(f"{name} bigint" for name in _LINK) + ", through boolean"
 _MARKS = ("mark_0", "mark_1")
 
 
@@ -62,8 +63,9 @@ def cul_de_sac_trees(graph: RoadGraph) -> DataFrame:
     ``root_id`` is where its branch leaves the through network. The last three columns are null in a
     component without any cycle.
     """
+    doubtful, through = _settle_in_blocks(graph.links)
     # A tree link with no cycle on one side leads into a dead-end branch.
-    sides = _tree_links(graph.links).selectExpr(
+    sides = _tree_links(doubtful).selectExpr(
         "dist_mm",
         "place",
         """stack(2, child, parent, cycle_ends_below, cycle_ends_above,
@@ -79,7 +81,22 @@ def cul_de_sac_trees(graph: RoadGraph) -> DataFrame:
     exits = follow_pointers(attached, sums=["hops", "dist_mm"]).selectExpr(
         "id AS node_id", "root AS root_id", "int(hops) AS hops", "dist_mm"
     )
-    return graph.vertices.select("node_id").join(exits, "node_id", "left").where("NOT hops <=> 0")
+    others = graph.vertices.select("node_id").join(through, "node_id", "left_anti")
+    return others.join(exits, "node_id", "left").where("NOT hops <=> 0")
+
+
+def _settle_in_blocks(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links that no block can show to be in the through network, and the ``node_id`` at each end of the others.
+
+    Most cycles are local, so few links stay in doubt. Where one meets a settled vertex, a loop stands for its cycles.
+    """
+    links, count = materialize_counted(links.select(*_LINK))
+    peeled = materialize(map_blocks(links, count, ["place", "node_a", "node_b"], peel_block, _PEELED))
+    doubtful, ends = peeled.where("NOT through").drop("through"), "explode(array(node_a, node_b)) AS node_id"
+    through = peeled.where("through").selectExpr(ends).distinct()
+    met = having_key_in(through, doubtful.selectExpr(ends), "node_id")
+    loops = met.selectExpr("node_id AS node_a", "node_id AS node_b")
+    return doubtful.unionByName(loops, allowMissingColumns=True), through
 
 
 def _lightest_per_tree(links: DataFrame) -> DataFrame:
@@ -98,7 +115,8 @@ def _tree_links(links: DataFrame) -> DataFrame:
         (ends of links outside the forest), each as ``_below`` and ``_above``.
     """
     links = materialize(links.select(*_LINK))
-    forest = materialize(spanning_forest(links).withColumn("link_no", F.monotonically_increasing_id()))
+    forest = spanning_forest(links.where("node_a != node_b"))
+    forest = materialize(forest.withColumn("link_no", F.monotonically_increasing_id()))
     walk = _walk_around(forest, links.join(forest, ["node_a", "node_b"], "left_anti"))
     ahead = follow_pointers(walk, sums=["steps", "vertices", "cycle_ends"], xors=_MARKS)
     trees = ahead.groupBy("root").agg(F.max("vertices").alias("vertices"), F.max("cycle_ends").alias("cycle_ends"))
