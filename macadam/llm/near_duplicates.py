@@ -124,7 +124,7 @@ def _seats_across_tiles(waiting: DataFrame) -> DataFrame:
     blocs = waiting.groupBy("component").agg(F.expr("if(sum(load) >= 0.25, component, NULL) AS bloc"))
     tiled = store(_with_tiles(lookup(waiting, blocs, "component"), "leader", "bloc"))
     postings = tiled.selectExpr("node", "component", "tile", "bloc", "explode(keys) AS key")
-    present = postings.select("key", "tile", "bloc").distinct()
+    present = store(_lists_of_tiles(tiled))
     largest = present.groupBy("key").agg(F.mode("bloc", True).alias("largest"))
     hosts = lookup(present, largest, "key").where("bloc IS NULL OR bloc != largest")
     meetings = (
@@ -143,6 +143,12 @@ def _seats_across_tiles(waiting: DataFrame) -> DataFrame:
     )
 
 
+def _lists_of_tiles(tiled: DataFrame) -> DataFrame:
+    """``(key, tile, bloc)`` without repeats. Near copies share their keys, so each tile merges them first."""
+    merged = tiled.groupBy("tile", "bloc").agg(F.expr("array_distinct(flatten(collect_list(keys))) AS keys"))
+    return merged.selectExpr("explode(keys) AS key", "tile", "bloc")
+
+
 def _hold_meetings(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links within each ``meeting``, which is one tile or two."""
     seated = lookup(seats, candidates.select("node", "prefix", "text"), "node")

@@ -9,7 +9,7 @@ import pytest
 
 from macadam.llm.jobs import report_near_duplicates
 from macadam.llm.minhash import MinHash
-from macadam.llm.near_duplicates import group_near_duplicates
+from macadam.llm.near_duplicates import _lists_of_tiles, group_near_duplicates
 from macadam.llm.statements import NEAR_DUPLICATES
 from tests.llm.corpora import ODD_TEXTS, assert_equals_statement, assert_rows_kept, documents, edited, prose
 
@@ -64,6 +64,15 @@ def test_crowds_and_chains_lose_no_link(spark, tile_texts):
     assert sizes[150] == 50 and sizes[200] == 100 and list(sizes.values()).count(1) > 10
 
 
+def test_a_tile_lists_the_keys_of_its_near_copies_once(spark, capsys):
+    tiled = spark.range(600).selectExpr("id % 2 AS tile", "bigint(NULL) AS bloc", "array(7L, 8L, id % 2) AS keys")
+    listed = _lists_of_tiles(tiled)
+    listed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Aggregate")
+    assert sorted(row[:2] for row in listed.collect()) == [(0, 0), (1, 1), (7, 0), (7, 1), (8, 0), (8, 1)]
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
