@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import CellGraph
 from macadam.operators.routing.routes import route_requests
-from macadam.operators.skew import lookup
+from macadam.operators.skew import having_key_in, lookup
 from macadam.scratch import materialize
 
 _TRIP = ["source", "goal"]
@@ -64,35 +64,43 @@ def alternative_routes(
 
 
 def _detours(graph: RoadGraph, cells: CellGraph, best: DataFrame, max_stretch: float) -> DataFrame:
-    """Every short enough ``detour`` that leaves a best route at its vertex ``fork_no`` and rejoins at ``join_no``."""
+    """Every short enough ``detour`` that leaves a best route at its vertex ``fork_no`` and rejoins at ``join_no``.
+
+    All routes from a source reach a junction the same way, so its detours are worked out for one of them only.
+    """
     junction = "struct(dst, i AS join_no, best_costs[i] AS join_mm, get(best, i - 1) AS pred)"
     junctions = best.selectExpr(*_TRIP, "shortest_mm", f"inline(transform(best, (dst, i) -> {junction}))")
-    longest_approach = f"floor({max_stretch}D * shortest_mm) - (shortest_mm - join_mm) - side_mm"
+    slack = f"floor({max_stretch}D * shortest_mm) - shortest_mm"
+    trees = junctions.groupBy("source", "dst", "join_no", "join_mm", "pred").agg(
+        F.expr(f"max({slack}) AS slack_mm"), F.expr("min(goal) AS goal")
+    )
+    arcs = graph.routable_edges.selectExpr("src AS target", "dst", "dist_mm AS side_mm")
     side_streets = (
-        lookup(junctions, graph.arcs.selectExpr("src AS target", "dst", "dist_mm AS side_mm"), "dst")
+        lookup(trees, having_key_in(arcs, junctions, "dst").distinct(), "dst")
         .where("target != pred")
-        .selectExpr(*_TRIP, "target", "join_no", "join_mm", "side_mm", f"{longest_approach} AS max_cost")
+        .selectExpr("* EXCEPT (pred, slack_mm)", "join_mm + slack_mm - side_mm AS max_cost")
         .where("max_cost >= 0")
     )
-    return (
+    detours = (
         route_requests(cells, side_streets)
-        .where("cost IS NOT NULL")
-        .join(best, _TRIP)
+        .where("cost IS NOT NULL AND NOT get(path, join_no) <=> dst")
+        .join(best.select(*_TRIP, "best"), _TRIP)
         .withColumn("common", F.expr(_common_start("path", "best")))
-        .where("common <= join_no")
         .selectExpr(
-            *_TRIP,
-            "shortest_mm",
+            "source",
+            "dst",
             "join_no",
             "join_mm",
             "common - 1 AS fork_no",
-            "best_costs[common - 1] AS fork_mm",
-            "cost + side_mm + shortest_mm - join_mm AS dist_mm",
-            "best_costs[common - 1] + shortest_mm - join_mm AS shared_mm",
+            "path_costs[common - 1] AS fork_mm",
+            "cost + side_mm - join_mm AS extra_mm",
             "slice(path, common, size(path)) AS detour",
             "slice(path_costs, common, size(path)) AS detour_costs",
         )
     )
+    totals = "shortest_mm + extra_mm AS dist_mm", "fork_mm + shortest_mm - join_mm AS shared_mm"
+    offered = lookup(junctions.select(*_TRIP, "shortest_mm", "dst"), detours, ["source", "dst"])
+    return offered.where(f"extra_mm <= {slack}").selectExpr("* EXCEPT (dst, extra_mm)", *totals)
 
 
 def _common_start(path: str, other: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.functions.tags import tag_value
-from macadam.operators.network.edges import paired_arcs
+from macadam.operators.network.edges import first_roads, paired_arcs
 from macadam.operators.network.graph import RoadGraph
 from macadam.operators.routing.cells import AGAINST, ALONG, CellGraph
 from macadam.operators.routing.routes import (
@@ -18,6 +18,7 @@ from macadam.operators.routing.routes import (
     straight_line_mm,
 )
 from macadam.operators.skew import lookup
+from macadam.scratch import materialize
 
 _PAIR = ["source", "target"]
 
@@ -25,21 +26,19 @@ _PAIR = ["source", "target"]
 def route_directions(graph: RoadGraph, roads: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's best route as legs along one street name each.
 
-    Where roads overlap, the one with the smallest ``way_id`` names the arc.
+    Where roads overlap, the one with the smallest ``way_id`` names the arc. Only arcs on a route are named.
 
     Returns:
         ``(request_id, leg_no, street_name, from_node, to_node, hops, dist_mm)``.
     """
     routes = route_requests(CellGraph.by_length(graph), requests.select(*_PAIR).distinct())
-    names = (
-        graph.routable_edges.groupBy("src", "dst")
-        .agg(F.min("way_id").alias("way_id"))
-        .join(roads.select("way_id", tag_value("name").alias("street_name")), "way_id")
-    )
+    arcs = route_arcs(materialize(routes.where("hops > 0")), *_PAIR)
+    streets = roads.select("way_id", tag_value("name").alias("street_name"))
+    names = first_roads(graph.routable_edges, arcs).join(streets, "way_id").select("src", "dst", "street_name")
     along = Window.partitionBy(*_PAIR).orderBy("arc_no")
     turns = (F.col("arc_no") == 0) | ~F.lag("street_name").over(along).eqNullSafe(F.col("street_name"))
     legs = (
-        lookup(route_arcs(routes, *_PAIR), names, ["src", "dst"])
+        lookup(arcs, names, ["src", "dst"])
         .withColumn("turns", turns)
         .withColumn("leg_no", F.count_if("turns").over(along).cast("int"))
         .groupBy(*_PAIR, "leg_no", "street_name")
