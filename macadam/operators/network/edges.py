@@ -118,11 +118,11 @@ def pad_dead_ends(edges: DataFrame) -> DataFrame:
     return edges.unionByName(dead_ends(edges).selectExpr("node_id AS src"), allowMissingColumns=True)
 
 
-def with_end_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add ``_lat``, ``_lon`` and ``_declared`` (whether the node exists) for ``src`` and ``dst``."""
+def with_end_nodes(edges: DataFrame, nodes: DataFrame, *carried: str) -> DataFrame:
+    """Add ``_lat``, ``_lon``, each ``carried`` node column and ``_declared`` (the node exists) for both ends."""
     for end in ("src", "dst"):
-        declared = f"{end}_declared"
-        known = nodes.selectExpr(f"node_id AS {end}", f"lat AS {end}_lat", f"lon AS {end}_lon", f"true AS {declared}")
+        declared, columns = f"{end}_declared", (f"{name} AS {end}_{name}" for name in ("lat", "lon", *carried))
+        known = nodes.selectExpr(f"node_id AS {end}", *columns, f"true AS {declared}")
         edges = lookup(edges, known, end, "left").fillna({declared: False})
     return edges
 
@@ -147,9 +147,15 @@ def located_segments(roads: DataFrame, nodes: DataFrame, *carried: str) -> DataF
     return edge_lengths(segments.where(is_located("src_lat", "src_lon") & is_located("dst_lat", "dst_lon")))
 
 
-def drop_isolated_vertices(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Keep the nodes at either end of some edge."""
-    return nodes.join(edges.selectExpr("explode(array(src, dst)) AS node_id").distinct(), "node_id", "left_semi")
+def drop_isolated_vertices(nodes: DataFrame, edges: DataFrame, *summaries: Column) -> DataFrame:
+    """Keep the nodes at either end of some edge.
+
+    ``summaries`` are aggregates to add over a node's edges, which name its ``neighbour`` and whether it ``is_src``.
+    """
+    ends = edges.selectExpr("*", "stack(2, src, dst, true, dst, src, false) AS (node_id, neighbour, is_src)")
+    if summaries:
+        return nodes.join(ends.groupBy("node_id").agg(*summaries), "node_id")
+    return nodes.join(ends.select("node_id").distinct(), "node_id", "left_semi")
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macadam.functions.geo import is_located, z_order
+from macadam.functions.geo import great_circle_m, is_located, z_order
 from macadam.operators.network.edges import (
     drop_isolated_vertices,
+    each_way,
     edge_lengths,
     forward_segments,
     in_travel_directions,
@@ -36,7 +37,8 @@ class RoadGraph:
             by ``place`` brings neighbouring vertices together. A hub has hundreds of neighbours or more.
         edges: ``(way_id, segment_no, is_forward, src, dst, dst_declared, dist_m, dist_mm)`` and both
             ends' coordinates, for every edge that leaves a vertex. Repeats, self-loops and edges
-            to undeclared ids stay, and each dead end has one edge with a null ``dst``.
+            to undeclared ids stay, and each dead end has one edge with a null ``dst``. An edge ``has_reverse``
+            if its road is two-way, and is ``at_hub`` if either end is one.
         size: Roughly the number of vertices, for choosing partition counts.
     """
 
@@ -50,13 +52,22 @@ class RoadGraph:
 
         Segments are matched to nodes and measured before they are doubled into edges, which halves
         the rows in the two largest joins. Nodes off the roads, which are most nodes, take no part in those.
+        Vertices are summed up from the ids of their segments, so coordinates travel only to the segments.
         """
-        drawn = materialize(forward_segments(roads, "one_way"))
-        measured = edge_lengths(with_end_nodes(drawn, drop_isolated_vertices(nodes, drawn)))
-        segments, size = materialize_counted(measured)
-        discard(drawn)
-        vertices = materialize(_vertices(segments))
-        edges = in_travel_directions(segments).where("src_declared").drop("src_declared")
+        lines = materialize(roads.select("way_id", "refs", "one_way"))
+        drawn, has_exit = forward_segments(lines, "one_way"), F.expr("bool_or(is_src OR NOT one_way) AS has_exit")
+        ends = drop_isolated_vertices(nodes.select("node_id", "lat", "lon"), drawn, is_hub("neighbour"), has_exit)
+        ends = materialize(ends.select("node_id", "lat", "lon", z_order().alias("place"), "is_hub", "has_exit"))
+        measured = edge_lengths(with_end_nodes(drawn, ends, "is_hub")).selectExpr(
+            "* EXCEPT (src_is_hub, dst_is_hub)",
+            "NOT one_way AS has_reverse",
+            "(src_is_hub OR dst_is_hub) IS TRUE AS at_hub",
+        )
+        segments, size = materialize_counted(measured.drop("dist_m"))
+        discard(lines)
+        vertices = _with_all_places(ends, segments)
+        segments = segments.withColumn("dist_m", great_circle_m("src_lat", "src_lon", "dst_lat", "dst_lon"))
+        edges = in_travel_directions(segments.select(measured.columns)).where("src_declared").drop("src_declared")
         padding = vertices.where("NOT has_exit").selectExpr(
             "node_id AS src",
             "lat AS src_lat",
@@ -83,6 +94,11 @@ class RoadGraph:
         """The edges between two different vertices, once for each road that gives them."""
         return self.edges.where("dst_declared AND src != dst")
 
+    @property
+    def segments(self) -> DataFrame:
+        """The routable edges in drawing order. One that is ``two_way`` also stands for the edge back."""
+        return self.routable_edges.where("is_forward").withColumnRenamed("has_reverse", "two_way")
+
     @property
     def arcs(self) -> DataFrame:
         """``(src, dst, dist_m, dist_mm)``: the routable edges without repeats."""
@@ -92,8 +108,17 @@ class RoadGraph:
     @property
     def placed_arcs(self) -> DataFrame:
         """``(src, dst, dist_mm, place)``: the arcs, both directions of a link having the link's place."""
-        edges = self.routable_edges.selectExpr("src", "dst", "dist_mm", *_COORDINATES_BY_ID)
-        return edges.select("src", "dst", "dist_mm", _link_place().alias("place")).dropDuplicates(["src", "dst"])
+        return each_way(self.placed_pairs)
+
+    @property
+    def placed_pairs(self) -> DataFrame:
+        """:attr:`placed_arcs` with opposite arcs as one row that is marked as ``two_way``."""
+        first, last = "min(if(two_way, least(src, dst), src))", "max(if(two_way, greatest(src, dst), dst))"
+        segments = self.segments.selectExpr("src", "dst", "dist_mm", "two_way", *_COORDINATES_BY_ID)
+        links = segments.withColumn("place", _link_place()).groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
+        columns = {"src": first, "dst": last, "dist_mm": "min(dist_mm)", "place": "min(place)"}
+        columns["two_way"] = "bool_or(two_way OR src < dst) AND bool_or(two_way OR src > dst)"
+        return links.agg(*(F.expr(value).alias(name) for name, value in columns.items())).select(*columns)
 
     @property
     def links(self) -> DataFrame:
@@ -119,18 +144,12 @@ def _link_place() -> Column:
     return F.coalesce(z_order("lat_a", "lon_a"), z_order("lat_b", "lon_b"), F.lit(0))
 
 
-def _vertices(segments: DataFrame) -> DataFrame:
-    """The declared segment ends. One without a usable position takes its place beside a neighbour."""
-    ends = segments.selectExpr(
-        """stack(2, src, src_declared, true,        src_lat, src_lon, dst, dst_lat, dst_lon,
-                    dst, dst_declared, NOT one_way, dst_lat, dst_lon, src, src_lat, src_lon)
-           AS (node_id, declared, has_exit, lat, lon, near_id, near_lat, near_lon)"""
-    ).where("declared")
-    located_neighbour = F.when(~is_located() & is_located("near_lat", "near_lon"), F.col("near_id"))
-    vertices = ends.groupBy("node_id").agg(
-        *(F.expr(f"max({name}) AS {name}") for name in ("lat", "lon", "has_exit")),
-        *(F.min_by(name, located_neighbour).alias(name) for name in ("near_lat", "near_lon")),
-        is_hub("near_id"),
+def _with_all_places(vertices: DataFrame, segments: DataFrame) -> DataFrame:
+    """A vertex without a usable position takes its place beside a neighbour."""
+    half_located = segments.where(is_located("src_lat", "src_lon") != is_located("dst_lat", "dst_lon"))
+    neighbours = half_located.selectExpr(
+        "stack(2, src, dst, dst_lat, dst_lon, dst, src, src_lat, src_lon) AS (node_id, neighbour, lat, lon)"
     )
-    place = F.coalesce(z_order(), z_order("near_lat", "near_lon"), F.lit(0))
-    return vertices.select("node_id", "lat", "lon", place.alias("place"), "is_hub", "has_exit")
+    places = neighbours.where(is_located()).groupBy("node_id").agg(F.min_by(z_order(), "neighbour").alias("place"))
+    strays = vertices.where("place IS NULL").drop("place").join(places, "node_id", "left").fillna({"place": 0})
+    return vertices.where("place IS NOT NULL").unionByName(materialize(strays))

@@ -191,3 +191,15 @@ def test_links_on_local_cycles_need_no_spanning_forest(graph, town, monkeypatch)
     spanned = rows_given_to(monkeypatch, forest, "spanning_forest", 0)
     CHECKS["cul_de_sac_trees"](rows_of(forest.cul_de_sac_trees(graph)), World(town))
     assert spanned == [3]
+
+
+def test_vertices_are_summed_up_without_moving_their_positions(spark, tmp_path, monkeypatch, capsys):
+    store = road_graph.materialize
+    monkeypatch.setattr(road_graph, "materialize", lambda rows: rows.explain() or store(rows))
+    nodes = [node(n, n, n) if n in (2, 3) else node(n, None, None) for n in range(1, 6)]
+    ways = [way(1, [3, 1, 2], "highway=path"), way(2, [4, 5], "highway=path", "oneway=yes")]
+    graph = DataFolder(spark, write_folder(tmp_path, map_nodes=nodes, map_ways=ways)).graph()
+    assert "max(lat" not in capsys.readouterr().out
+    places = dict(rows_of(graph.vertices.select("node_id", "place")))
+    assert places[3] > places[2] == places[1] > places[4] == places[5] == 0
+    assert rows_of(graph.edges.where("dst IS NULL").select("src")) == [(5,)]
