@@ -203,3 +203,13 @@ def test_vertices_are_summed_up_without_moving_their_positions(spark, tmp_path,
     places = dict(rows_of(graph.vertices.select("node_id", "place")))
     assert places[3] > places[2] == places[1] > places[4] == places[5] == 0
     assert rows_of(graph.edges.where("dst IS NULL").select("src")) == [(5,)]
+
+
+def test_segments_find_their_cells_without_a_join(fine_spark, town, monkeypatch):
+    joined = rows_given_to(monkeypatch, cells, "_with_end_cells", 0)
+    packed = CellGraph.by_length(DataFolder(fine_spark, town).graph())
+    homes = dict(rows_of(packed.vertices.select("node_id", "cell")))
+    arcs = rows_of(packed.arcs.select("src", "dst", "src_cell", "dst_cell"))
+    assert len(arcs) == 2 * TOWN_LINKS and all(ends == [homes[src], homes[dst]] for src, dst, *ends in arcs)
+    assert packed.cell_count > 1 and np.bincount(list(homes.values())).max() <= 40
+    assert joined == [0]
