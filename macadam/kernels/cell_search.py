@@ -82,6 +82,34 @@ def label_cell(lane: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table(trees.labels(own_slots)).to_batches(_BATCH_ROWS)
 
 
+def route_inside(lane: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer requests from a ``source`` to a ``node`` of the same cell, unless a way out of it might be as cheap.
+
+    All rows come back. An answered one is no longer ``pending``, and has the ``cost``, ``hops`` and ``path`` of
+    its route if there is one within its ``max_cost``.
+    """
+    rows, cell = _read_lane(lane)
+    ids = [] if cell is None else cell.ids
+    has_arcs = np.isin(values(rows, "source"), ids) & np.isin(values(rows, "node"), ids)
+    yield from rows.filter(~has_arcs).to_batches()
+    if not has_arcs.any():
+        return
+    rows = rows.filter(has_arcs)
+    for trees in _grow_in_batches(_searches_for(rows, cell), cell, stay_inside=True):
+        asked, rows = rows[: len(trees.goals)], rows[len(trees.goals) :]
+        cost, max_cost = trees.cost[trees.goals], values(asked, "max_cost")
+        way_out = trees.way_out[trees.goals // cell.size]
+        is_answered = (np.minimum(cost, max_cost) < way_out) | (way_out == cell.unreached)
+        is_found = is_answered & (cost <= max_cost) & (cost != cell.unreached)
+        yield from with_columns(
+            asked,
+            pending=~is_answered,
+            cost=pa.array(cost, mask=~is_found),
+            hops=pa.array(trees.hops[trees.goals], mask=~is_found),
+            path=trees.legs(trees.goals, np.zeros_like(trees.goals), is_found & is_set(asked, "path")),
+        ).to_batches()
+
+
 def through_arcs(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(src, dst, weight)`` of the best routes from each cell's border and ``sources`` to its border and ``ends``."""
     for row in (batch.slice(number, 1).to_pylist()[0] for batch in cells for number in range(batch.num_rows)):
@@ -110,6 +138,24 @@ def _fresh_searches(starts: np.ndarray, cell: _Cell) -> pa.Table:
     return pa.table({**columns, "source": starts, "node": starts, "reach": zero + cell.unreached})
 
 
+def _searches_for(requests: pa.Table, cell: _Cell) -> pa.Table:
+    """The state rows of sorted requests inside a cell: each search's start, and then a goal for each request."""
+    search_no, max_cost = _number_searches(requests), values(requests, "max_cost")
+    firsts = np.flatnonzero(np.diff(search_no, prepend=-1))
+    row = np.insert(np.arange(len(search_no)), firsts, firsts)
+    is_start = np.insert(np.zeros(len(search_no), bool), firsts, True)
+    columns = {name: values(requests, name)[row] for name in ("source", "scenario")}
+    columns |= dict.fromkeys(("cost", "hops"), np.zeros_like(row)) | dict.fromkeys(("entry", "pending"), is_start)
+    return with_columns(
+        pa.table(columns),
+        node=np.where(is_start, columns["source"], values(requests, "node")[row]),
+        pred=pa.nulls(len(row), pa.int64()),
+        max_cost=pa.array(max_cost[row], mask=is_start),
+        reach=np.maximum.reduceat(max_cost, firsts)[search_no[row]],
+        goal_cell=np.full(len(row), cell.number),
+    )
+
+
 def _read_lane(lane: Iterator[pa.RecordBatch]) -> tuple[pa.Table, _Cell | None]:
     """A lane's state rows sorted by search and vertex, and its cell unless that has no arcs or no work."""
     table = pa.Table.from_batches(list(lane))
@@ -158,7 +204,7 @@ def _border_and_goal_labels(trees: _Trees) -> pa.Table:
     )
 
 
-def _grow_in_batches(rows: pa.Table, cell: _Cell) -> Iterator[_Trees]:
+def _grow_in_batches(rows: pa.Table, cell: _Cell, stay_inside: bool = False) -> Iterator[_Trees]:
     """Yield the trees of the searches that have a pending entry, as many at a time as fit the label arrays."""
     search_no, has_arcs = _number_searches(rows), np.isin(values(rows, "node"), cell.ids)
     awake = search_no[has_arcs & values(rows, "pending") & values(rows, "entry")]
@@ -168,7 +214,7 @@ def _grow_in_batches(rows: pa.Table, cell: _Cell) -> Iterator[_Trees]:
     search_no = _number_searches(rows)
     searches = search_no[-1] + 1
     batch_size = int(np.clip(LABEL_SLOTS // cell.size, 1, searches))
-    trees = _Trees(cell, batch_size)
+    trees = _Trees(cell, batch_size, stay_inside)
     for first in range(0, searches, batch_size):
         start, stop = np.searchsorted(search_no, [first, first + batch_size])
         trees.grow(rows[start:stop], search_no[start:stop] - first)
@@ -211,11 +257,12 @@ class _Trees:
     """The route trees of a batch of searches. Search ``s`` labels vertex ``v`` in slot ``s * cell.size + v``.
 
     A label is ``(cost, hops, arc)`` and the least one wins. Arcs are numbered in the order of their
-    tails' ids, so the least arc is the one from the smallest predecessor.
+    tails' ids, so the least arc is the one from the smallest predecessor. Searches that are to ``stay_inside``
+    look no further than their cheapest ``way_out`` of the cell.
     """
 
-    def __init__(self, cell: _Cell, batch_size: int):
-        self.cell = cell
+    def __init__(self, cell: _Cell, batch_size: int, stay_inside: bool = False):
+        self.cell, self.stay_inside = cell, stay_inside
         self.cost = np.full(batch_size * cell.size, cell.unreached, cell.weights.dtype)
         self.hops = np.zeros(len(self.cost), np.int64)
         self.arc = np.zeros(len(self.cost), np.int32)
@@ -229,6 +276,7 @@ class _Trees:
         first_rows = np.flatnonzero(np.diff(search_no, prepend=-1))
         self.source, self.scenario = (values(rows, name)[first_rows] for name in ("source", "scenario"))
         self.reach = np.minimum.reduceat(values(rows, "reach"), first_rows)
+        self.way_out = np.full(len(first_rows), cell.unreached, cell.weights.dtype)
         self.row_slots = search_no * cell.size + np.searchsorted(cell.ids, values(rows, "node"))
         self.entries = np.flatnonzero(values(rows, "entry"))
         self.goals = self.row_slots[is_set(rows, "max_cost")]
@@ -246,7 +294,11 @@ class _Trees:
             frontier, queue = self._take_cheapest(queue, first_cost)
             improved, is_new = self._accept(*self._offers(frontier))
             reached.append(improved[is_new])
-            joining = improved[cell.is_own[improved % cell.size] & ~self.is_queued[improved]]
+            is_inside = cell.is_own[improved % cell.size]
+            if self.stay_inside and len(outside := improved[~is_inside]):
+                np.minimum.at(self.way_out, outside // cell.size, self.cost[outside])
+                self.reach = np.minimum(self.reach, self.way_out)
+            joining = improved[is_inside & ~self.is_queued[improved]]
             self.is_queued[joining] = True
             queue = np.concatenate([queue, joining])
         self.reached = np.concatenate(reached)

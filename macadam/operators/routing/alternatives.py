@@ -36,7 +36,7 @@ def alternative_routes(
     """
     cells = CellGraph.by_length(graph)
     best = materialize(
-        route_requests(cells, requests.select("source", "target").distinct())
+        route_requests(cells, requests.select("source", "target").distinct(), distinct=True)
         .where("cost > 0")
         .selectExpr("source", "target AS goal", "cost AS shortest_mm", "path AS best", "path_costs AS best_costs")
     )
@@ -82,7 +82,7 @@ def _detours(graph: RoadGraph, cells: CellGraph, best: DataFrame, max_stretch: f
         .where("max_cost >= 0")
     )
     detours = (
-        route_requests(cells, side_streets)
+        route_requests(cells, side_streets, ends=cells.vertices.select("node_id", "cell"), distinct=True)
         .where("cost IS NOT NULL AND NOT get(path, join_no) <=> dst")
         .join(best.select(*_TRIP, "best"), _TRIP)
         .withColumn("common", F.expr(_common_start("path", "best")))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from macadam.functions.geo import great_circle_mm, is_located
 from macadam.functions.parsing import format_route
+from macadam.kernels.cell_search import route_inside
 from macadam.operators.network.graph import RoadGraph
-from macadam.operators.routing.cells import CellGraph
+from macadam.operators.routing.cells import NO_CELL, CellGraph
 from macadam.operators.routing.funnels import find_targets
 from macadam.operators.routing.search import sweep
-from macadam.operators.routing.steps import MAX_STEPS, SEARCH
+from macadam.operators.routing.steps import MAX_STEPS, SEARCH, path_type
 from macadam.operators.skew import lookup
 from macadam.scratch import materialize_observed
 
@@ -20,6 +21,8 @@ OK, UNREACHABLE, UNKNOWN_SOURCE, UNKNOWN_TARGET = "ok", "unreachable", "unknown_
 # Nearly all routes are shorter than this multiple of the straight line plus this allowance.
 _USUAL_DETOUR = 3
 _USUAL_ALLOWANCE_MM = 1_000_000
+# Positions to about a hundred metres do for that guess, and take few bytes.
+ROUGH_POSITION = [f"float(rint({degrees} * 1024) / 1024) AS {degrees}" for degrees in ("lat", "lon")]
 _SOURCE_POSITION, _TARGET_POSITION = ("source_lat", "source_lon"), ("target_lat", "target_lon")
 
 
@@ -39,6 +42,7 @@ def route_requests(
     paths: bool = True,
     max_steps: int = MAX_STEPS,
     ends: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Answer every request. Requests from one source share one search, and all searches run together.
 
@@ -49,6 +53,9 @@ def route_requests(
             :meth:`CellGraph.build`) and ``max_cost``, beyond which a target counts as unreachable.
         paths: Whether to return the routes themselves, or only their totals.
         ends: The rows of ``graph.vertices`` that the requests name, if they are at hand from an earlier search.
+            Positions only serve to guess how far to look, so they may be left out where every ``max_cost`` is tight.
+        distinct: Whether no pair of ends is asked for more than a few times. Requests then travel to their cell,
+            and those whose routes cannot leave it are answered there, without any state being kept for them.
 
     Returns:
         The requests with ``status``, ``cost`` and ``hops``, and with ``paths`` also ``path`` (the
@@ -60,32 +67,46 @@ def route_requests(
         NotConvergedError: If a search is unfinished after ``max_steps``.
     """
     max_cost = f"{graph.cost_type}(max_cost)" if "max_cost" in requests.columns else "NULL"
-    likely_mm = F.coalesce(straight_line_mm(), F.lit(0)) * _USUAL_DETOUR + _USUAL_ALLOWANCE_MM
-    asked = requests.selectExpr(
-        "struct(*) AS request",
+    ends = graph.vertices if ends is None else ends
+    if "lat" in ends.columns:
+        ends = ends.selectExpr("node_id", "cell", *ROUGH_POSITION)
+        likely_mm = F.coalesce(straight_line_mm(), F.lit(0)) * _USUAL_DETOUR + _USUAL_ALLOWANCE_MM
+    else:
+        ends, likely_mm = ends.select("node_id", "cell"), F.expr("bigint(NULL)")
+    # The ends travel beside the rest of a request, and so are blanked in it.
+    carried = F.struct("*").withField("source", F.lit(False)).withField("target", F.lit(False))
+    restored = (name if name in ("source", "target") else f"request.`{name}`" for name in requests.columns)
+    asked = requests.select("*", carried.alias("_request")).selectExpr(
+        "_request AS request",
         "source",
         "target",
         _scenario(requests),
         f"coalesce({max_cost}, {graph.cost_limit()}) AS max_cost",
     )
     both_known = "source_known AND target_known"
+    is_local = f"(source_cell = target_cell AND source_cell != {NO_CELL}) IS TRUE" if distinct else "false"
     asked, seen = materialize_observed(
-        check_endpoints(asked, graph.vertices if ends is None else ends, "cell", "lat", "lon")
+        check_endpoints(asked, ends, *ends.columns[1:])
         .withColumn("guess", likely_mm * graph.cost_per_mm)
         .drop(*_SOURCE_POSITION, *_TARGET_POSITION),
-        searches=f"approx_count_distinct(if({both_known}, xxhash64(source, scenario), NULL))",
+        searches=_searches_where(f"{both_known} AND NOT ({is_local})"),
+        local=_searches_where(is_local),
     )
+    searches, stops = seen["searches"], ", path.node AS path, path.cost AS path_costs" if paths else ""
+    answer = f"if(cost IS NULL, NULL, struct(cost, int(hops) AS hops{stops})) AS answer"
+    if seen["local"]:
+        tried, left = _route_inside_cells(graph, asked.where(is_local), seen["local"], paths)
+        asked = asked.where(f"NOT ({is_local})").unionByName(tried.where("pending").select(asked.columns))
+        searches += left
     goals = asked.where(both_known).selectExpr(
         *SEARCH, "source_cell", "target AS node", "target_cell AS cell", "max_cost", "guess"
     )
-    found = find_targets(graph, goals, seen["searches"], paths, max_steps)
-    stops = ", path.node AS path, path.cost AS path_costs" if paths else ""
-    answers = found.selectExpr(*SEARCH, "node AS target", f"struct(cost, int(hops) AS hops{stops}) AS answer")
-    return (
-        lookup(asked, answers, [*SEARCH, "target"], "left")
-        .withColumn("answer", F.expr("if(answer.cost <= max_cost, answer, NULL)"))
-        .select("request.*", route_status("answer"), "answer.*")
-    )
+    answers = find_targets(graph, goals, searches, paths, max_steps).selectExpr(*SEARCH, "node AS target", answer)
+    answered = lookup(asked, answers, [*SEARCH, "target"], "left")
+    if seen["local"]:
+        answered = answered.unionByName(tried.where("NOT pending").selectExpr(*asked.columns, answer))
+    answered = answered.withColumn("answer", F.expr("if(answer.cost <= max_cost, answer, NULL)"))
+    return answered.select(*restored, route_status("answer"), "answer.*")
 
 
 def straight_line_mm() -> Column:
@@ -154,5 +175,25 @@ def route_line() -> Column:
     )
 
 
+def _route_inside_cells(graph: CellGraph, asked: DataFrame, searches: int, paths: bool) -> tuple[DataFrame, int]:
+    """Store requests with their ``cost``, ``hops`` and ``path``, and count the searches of those still ``pending``."""
+    rows = asked.withColumnRenamed("target", "node").selectExpr(
+        "*",
+        "source_cell AS cell",
+        "true AS pending",
+        f"{graph.cost_type}(NULL) AS cost",
+        "bigint(NULL) AS hops",
+        f"cast({'array()' if paths else 'NULL'} AS {path_type(graph)}) AS path",
+    )
+    tried = graph.visit(rows, searches, route_inside, rows.schema.toNullable().toDDL())
+    tried = tried.withColumn("path", F.expr("concat(path, array(struct(node, cost)))"))
+    tried, seen = materialize_observed(tried.withColumnRenamed("node", "target"), left=_searches_where("pending"))
+    return tried, seen["left"]
+
+
+def _searches_where(condition: str) -> str:
+    return f"approx_count_distinct(if({condition}, xxhash64(source, scenario), NULL))"
+
+
 def _scenario(rows: DataFrame) -> str:
     return "bigint(scenario) AS scenario" if "scenario" in rows.columns else "0L AS scenario"

@@ -283,3 +283,19 @@ def test_an_unfinished_search_fails(spark):
 def test_unusable_weights_are_rejected(spark, weight, weight_type):
     with pytest.raises(ValueError, match="weight"):
         cell_graph(spark, [(1, 2, weight)], lambda node: 0, weight_type)
+
+
+def test_distinct_requests_are_answered_inside_their_cells_unless_a_way_out_may_tie(spark, monkeypatch):
+    arcs, pairs = random_islands(seed=12, islands=60, size=12)
+    graph = cell_graph(spark, arcs, lambda node: node // 10 % 3 if node % 50 else NO_CELL)
+    limited = [(*pair, limit) for pair in pairs for limit in (3, None)]
+    states = spy_on(monkeypatch, search, "first_rows")
+    routes = route_requests(graph, frame(spark, "source long, target long, max_cost int", limited), distinct=True)
+    best = slow.best_routes(ends_of(arcs), arcs, pairs)
+    expected = [
+        (source, target, limit, *(("unreachable", None, None) if limit and (answer[1] or 0) > limit else answer))
+        for source, target, limit in limited
+        for answer in [best[source, target]]
+    ]
+    assert_same_rows(rows_of(routes.select("source", "target", "max_cost", "status", "cost", "path")), expected)
+    assert states[0].count() < 0.9 * sum(status in ("ok", "unreachable") for status, *_ in best.values())
