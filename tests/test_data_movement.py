@@ -213,3 +213,15 @@ def test_segments_find_their_cells_without_a_join(fine_spark, town, monkeypatch)
     assert len(arcs) == 2 * TOWN_LINKS and all(ends == [homes[src], homes[dst]] for src, dst, *ends in arcs)
     assert packed.cell_count > 1 and np.bincount(list(homes.values())).max() <= 40
     assert joined == [0]
+
+
+def test_a_busy_cell_is_not_shuffled_for_each_of_its_lanes(spark, monkeypatch):
+    vertices, slots = spark.range(100).selectExpr("id AS node_id", "int(id div 5) AS cell"), cells.task_slots(spark)
+    chain = CellGraph.build(vertices, spark.range(99).selectExpr("id AS src", "id + 1 AS dst", "1 AS dist_mm"))
+    dealt, deal = [], type(vertices).repartitionById
+    monkeypatch.setattr(type(vertices), "repartitionById", lambda rows, *how: dealt.append(rows) or deal(rows, *how))
+    start = "id AS source", "0 AS scenario", "52 AS node", "10 AS cell", "0 AS cost", "0 AS hops"
+    rows = steps.with_fixed_reach(chain, steps.first_rows(chain, spark.range(320 * slots).selectExpr(*start)))
+    offers = steps.cross_cells(chain, rows, 1)
+    assert_same_rows(rows_of(offers.select("source", "node", "cost")), [(n, 55, 3) for n in range(320 * slots)])
+    assert 0 < dealt[0].where("packed IS NOT NULL").count() < 3 * slots
