@@ -31,7 +31,7 @@ def route_directions(graph: RoadGraph, roads: DataFrame, requests: DataFrame) ->
     Returns:
         ``(request_id, leg_no, street_name, from_node, to_node, hops, dist_mm)``.
     """
-    routes = route_requests(CellGraph.by_length(graph), requests.select(*_PAIR).distinct())
+    routes = route_requests(CellGraph.by_length(graph), requests.select(*_PAIR).distinct(), distinct=True)
     arcs = route_arcs(materialize(routes.where("hops > 0")), *_PAIR)
     streets = roads.select("way_id", tag_value("name").alias("street_name"))
     names = first_roads(graph.routable_edges, arcs).join(streets, "way_id").select("src", "dst", "street_name")

@@ -225,3 +225,10 @@ def test_a_busy_cell_is_not_shuffled_for_each_of_its_lanes(spark, monkeypatch):
     offers = steps.cross_cells(chain, rows, 1)
     assert_same_rows(rows_of(offers.select("source", "node", "cost")), [(n, 55, 3) for n in range(320 * slots)])
     assert 0 < dealt[0].where("packed IS NOT NULL").count() < 3 * slots
+
+
+def test_directions_inside_a_cell_take_no_search_step(spark, data, graph, monkeypatch):
+    monkeypatch.setattr(steps, "_advance", lambda *_: pytest.fail("A search step was taken"))
+    requests = frame(spark, "request_id long, source long, target long", [(1, 80, 102), (2, 80, 102), (3, 80, None)])
+    legs = reports.route_directions(graph, data.roads(), requests).drop("dist_mm")
+    assert_same_rows(rows_of(legs), [(1, 1, None, 80, 102, 4), (2, 1, None, 80, 102, 4)])
