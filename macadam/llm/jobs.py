@@ -87,13 +87,17 @@ def report_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what removing all repeated strings of 400 bytes takes from each document."""
-    return remove_repeats(_texts(spark, data_dir)).selectExpr(
+    """Measure what removing all repeated strings of 400 bytes takes from each document.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, whether or not they are removed.
+    """
+    return remove_repeats(_texts(spark, data_dir), min_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "n_repeated_words",
     )
 
 

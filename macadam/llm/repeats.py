@@ -8,6 +8,8 @@ their text, and a piece whose anchor occurs nowhere else cannot repeat and stays
 Tasks sort the suffixes of their pieces by bucket-pointer refinement. A window is repeated if its final
 bucket has a second member. An anchor with too many pieces for one block is salted into chunks, and the
 chunks' buckets are then merged by a 128-bit name of their bytes.
+
+Repeated runs of words are found the same way, in texts whose words are replaced by hashes of one width.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.kernels.arrays import expand_ranges, values
-from macadam.llm.batches import cut_bytes, flat_bytes, in_slices, is_run_start, run_starts
-from macadam.llm.frames import merge_spans, span_total, store, store_numbered, with_row_results
+from macadam.llm.batches import cut_bytes, flat_bytes, in_slices, is_run_start, map_column, run_starts
+from macadam.llm.frames import merge_spans, span_total, store, store_numbered, text_or_empty, with_row_results
 from macadam.llm.suffix_buckets import MAX_BLOCK_BYTES, sort_suffixes
-from macadam.llm.words import MULTIPLIER, slide, windows_inside
+from macadam.llm.words import MULTIPLIER, NON_SPACE, hash_words, slide, split_words, windows_inside
 from macadam.operators.skew import lookup
 from macadam.scratch import discard
 from macadam.session import shuffle_tasks
@@ -34,6 +36,7 @@ MIN_BYTES = 400
 CHUNK_BYTES = 1 << 18
 
 _LONGEST_WINDOW = 10_000
+_HASH_BYTES = 8
 # Texts are hashed this many windows at a time, however long they are.
 _SCAN_WINDOWS = 1 << 16
 # A chunk's report on one bucket: its name, and where its only window lies.
@@ -41,10 +44,13 @@ _BUCKET = np.dtype([("high", "<u8"), ("low", "<u8"), ("row", "<i8"), ("start", "
 # Stands for the start when the bucket is already known to be repeated.
 _SETTLED = -1
 
+_PIECES = "row bigint, anchor bigint, start int, length int, recurs boolean"
 _SPANS = "row bigint, start bigint, stop bigint"
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes: int = CHUNK_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``min_bytes`` bytes which also starts somewhere else.
 
     All occurrences go, within one text too, and they may overlap. Matches never cross texts, and are judged
@@ -55,12 +61,20 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes
     that a span cuts through. Every row is a text of its own, so repeated rows remove each other, and no id
     is needed. A null text has no bytes and stays null. Texts of any length are read whole, and an empty
     table gives an empty result.
+
+    A passage of many short words can have too few bytes to be removed. To show these too, ``min_words`` adds
+    ``n_repeated_words``: how many words of the input lie in a run of that many words which also starts somewhere
+    else. Words are split at ASCII white space, with A to Z in lower case. This takes a second pass over the
+    corpus, and never changes what is removed.
     """
     if not 1 <= min_bytes <= _LONGEST_WINDOW or not 1 <= chunk_bytes <= MAX_BLOCK_BYTES // 7:
         raise ValueError(f"min_bytes must be 1 to {_LONGEST_WINDOW}, and chunk_bytes 1 to {MAX_BLOCK_BYTES // 7}")
+    if min_words is not None and not 1 <= min_words <= _LONGEST_WINDOW // _HASH_BYTES:
+        raise ValueError(f"min_words must be 1 to {_LONGEST_WINDOW // _HASH_BYTES}")
     rows, number = store_numbered(documents)
+    texts = rows.select(F.col(number).alias("row"), "text")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    removed = _repeated_spans(rows.select(F.col(number).alias("row"), data.alias("data")), min_bytes, chunk_bytes)
+    found = _repeated_spans(texts, data, min_bytes, chunk_bytes).toDF("row", "removed_spans")
     spans = F.coalesce("removed_spans", F.array())
     added = {
         "removed_spans": spans,
@@ -69,15 +83,33 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes
         "kept_bytes": _without(data, spans),
         "kept_text": F.when(F.col("text").isNotNull(), _without(data, spans, whole_characters=True).cast("string")),
     }
-    return with_row_results(rows, number, removed.toDF("row", "removed_spans")).withColumns(added)
+    if min_words is not None:
+        found = found.join(_repeated_words(texts, min_words, chunk_bytes), "row", "full")
+        added["n_repeated_words"] = F.coalesce("n_repeated_words", F.lit(0))
+    return with_row_results(rows, number, found).withColumns(added)
+
+
+def _repeated_words(texts: DataFrame, min_words: int, chunk_bytes: int) -> DataFrame:
+    """``(row, n_repeated_words)`` for the texts ``(row, text)`` that have a repeated run of words."""
+    hashes = map_column(text_or_empty("text"), lambda: _word_hashes, "binary")
+    spans = _repeated_spans(texts, hashes, min_words * _HASH_BYTES, chunk_bytes)
+    # Hashes of different words can begin or end alike, so a span may reach into the words beside it.
+    whole_words = f"span.stop div {_HASH_BYTES} - (span.start + {_HASH_BYTES - 1}) div {_HASH_BYTES}"
+    return spans.selectExpr("row", f"aggregate(spans, 0L, (total, span) -> total + {whole_words}) AS n_repeated_words")
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, chunk_bytes: int) -> DataFrame:
-    """``(row, spans)`` for the texts ``(row, data)`` that have a repeated window."""
+def _word_hashes(texts: pa.Array) -> pa.BinaryArray:
+    """The hashes of each text's words, end to end."""
+    words, offsets = split_words(texts, NON_SPACE)
+    return cut_bytes(hash_words(words), offsets)
+
+
+def _repeated_spans(texts: DataFrame, data: Column, min_bytes: int, chunk_bytes: int) -> DataFrame:
+    """``(row, spans)`` for the texts ``(row, text)`` whose bytes, as ``data`` gives them, have a repeated window."""
     pieces = store(
-        texts.where(F.length("data") >= min_bytes).mapInArrow(
-            partial(_find_pieces, min_bytes), "row bigint, anchor bigint, start int, length int, recurs boolean"
-        )
+        texts.select("row", data.alias("data"))
+        .where(F.length("data") >= min_bytes)
+        .mapInArrow(partial(_find_pieces, min_bytes), _PIECES)
     )
     shared = (
         pieces.groupBy("anchor")
@@ -92,6 +124,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, chunk_bytes: int) -> DataF
     discard(pieces)
     findings = store(
         texts.join(wanted, "row")
+        .withColumn("data", data)
         .selectExpr("row", "data", "inline(pieces)")
         .selectExpr("row", "anchor", "chunks", "start", "substring(data, start + 1, length) AS data")
         .withColumn("chunk", F.expr("xxhash64(anchor, pmod(xxhash64(row, start), chunks))"))

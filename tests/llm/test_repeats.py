@@ -34,6 +34,16 @@ def brute_force(texts: list[str | None], size: int) -> dict[str | None, tuple[li
     return expected
 
 
+def repeated_words(texts: list[str | None], size: int) -> dict[str | None, int]:
+    split = [tuple((text or "").encode().lower().split()) for text in texts]
+    windows = [[words[at : at + size] for at in range(len(words) - size + 1)] for words in split]
+    counts = Counter(window for own in windows for window in own)
+    return {
+        text: len({word for at, window in enumerate(own) if counts[window] > 1 for word in range(at, at + size)})
+        for text, own in zip(texts, windows, strict=True)
+    }
+
+
 def check(spark, rows: list[tuple], size: int, **options) -> list:
     result = remove_repeats(documents(spark, rows, "n_bytes", "removed_spans"), size, **options).collect()
     expected = brute_force([text for _, text in rows], size)
@@ -87,3 +97,37 @@ def test_report_on_the_sample(spark, sample_dir):
     for row in report:
         spans, kept, _ = expected[texts[row.doc_id]]
         assert (row.n_spans, row.kept_sha256) == (len(spans), hashlib.sha256(kept).hexdigest())
+
+
+def test_report_counts_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    short, fifty, long = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50)), prose(1, 90)
+    texts = [f"{side} {passage} {side}" for passage in (short, fifty, long) for side in "xy"] + [prose(2, 300), None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    report = report_repeats(spark, str(tmp_path))
+    rows = report.orderBy("doc_id").collect()
+    assert report.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, *[len(f" {long} ".encode())] * 2, 0, 0]
+    assert [row.n_repeated_words for row in rows] == [51, 51, 0, 0, 90, 90, 0, 0]
+
+
+@pytest.mark.parametrize("size, chunk_bytes", [(51, 50_000), (6, 300), (1, 5_000)])
+def test_repeated_words_equal_a_count_of_all_runs(spark, size, chunk_bytes):
+    passage, halves = prose(0, 60), prose(1, 80).split()
+    # Among so many neighbours of one passage, some have hashes that begin or end alike.
+    texts = [f"before{n} {edited(passage, 0.01, n)} after{n}" for n in range(300)]
+    texts += [" ".join(halves), " ".join(halves[:40]), " ".join(halves[40:]), "z " * 51, "y " * 52, prose(2, 9_000)]
+    texts += [prose(3, 55), prose(3, 55).replace(" ", "\t\n").replace("ka", "KA")]
+    rows = [*enumerate(texts + ODD_TEXTS), (None, prose(4, 70)), *[(99, prose(5, 70))] * 2]
+    result = check(spark, rows, 400, chunk_bytes=chunk_bytes, min_words=size)
+    expected = repeated_words([text for _, text in rows], size)
+    assert [row.n_repeated_words for row in result] == [expected[row.text] for row in result]
+
+
+def test_words_are_counted_only_on_request(spark):
+    empty = documents(spark, [])
+    assert "n_repeated_words" not in remove_repeats(empty).columns
+    assert remove_repeats(empty, min_words=3).select("n_repeated_words").collect() == []
+    wordless = remove_repeats(documents(spark, [(1, None), (2, " ")], "n_repeated_words"), min_words=3)
+    assert [row.n_repeated_words for row in wordless.collect()] == [0, 0]
+    with pytest.raises(ValueError, match="min_words"):
+        remove_repeats(empty, min_words=0)
